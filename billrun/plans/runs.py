@@ -77,6 +77,10 @@ class RunStore:
     attempts_path: str
     log: D.DeliveryLog
 
+    def attempt_folder(self, run_id: str, attempt: str) -> str:
+        """Tables of one attempt of one run: manifest, outcomes, events."""
+        return f"{self.attempts_path}/run_id={run_id}/attempt={attempt}"
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, earlier_logs=()) -> "RunStore":
         folder = folder.rstrip("/")
@@ -169,7 +173,7 @@ def prepare_run(
     candidates = classify_candidates(select_candidates(customers, invoices, settings),
                                      statement_index(files))
     remaining = D.skip_logged_successes(candidates, store.log.read())
-    manifest_path = f"{store.attempts_path}/{attempt}/manifest"
+    manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     outbox = build_outbox(manifest.where(F.col("status") == M.READY), statement_content(files), settings)
@@ -195,8 +199,8 @@ def statement_run(
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     manifest, outbox = prepare_run(spark, customers, invoices, files, settings, store, attempt)
-    outcomes = D.dispatch(outbox, sender_factory, concurrency,
-                          f"{store.attempts_path}/{attempt}/outcomes")
+    folder = store.attempt_folder(settings.run_id, attempt)
+    outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes")
     presend = manifest.where(F.col("status") != M.READY).select(
         F.localtimestamp().alias("ts"), "run_id", "message_id", "cu_id", "recipient", "status",
         F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("error"),
@@ -206,7 +210,7 @@ def statement_run(
         "ts", "run_id", "message_id", "cu_id", "recipient", "status", "status_code",
         F.col("detail").alias("error"), F.lit(None).cast("string").alias("expected_path"),
     )
-    events_path = f"{store.attempts_path}/{attempt}/events"
+    events_path = f"{folder}/events"
     events_to_log(presend.unionByName(sent), settings.log_day).write.mode("overwrite").parquet(events_path)
     events = spark.read.schema(schemas.DELIVERY_LOG).parquet(events_path)
     store.log.append(events)
