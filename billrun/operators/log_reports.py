@@ -39,32 +39,40 @@ def latest_sort_key(ts: Column, status: Column) -> Column:
     )
 
 
-def latest_status_per_customer(log: DataFrame) -> DataFrame:
-    """Each (run, customer): final status, its time and the number of distinct events."""
+def _latest_with_span(log: DataFrame) -> DataFrame:
     events = distinct_events(log)
     best = events.groupBy("run_id", "cu_id").agg(
         F.min(latest_sort_key(F.col("ts"), F.col("status"))).alias("best"),
         F.count(F.lit(1)).alias("attempts"),
+        F.min("ts").alias("first_ts"),
     )
     return best.select(
         "run_id", "cu_id",
         F.col("best.status").alias("status"),
         F.col("best.ts").alias("last_ts"),
         "attempts",
+        "first_ts",
     )
 
 
+def latest_status_per_customer(log: DataFrame) -> DataFrame:
+    """Each (run, customer): final status, its time and the number of distinct events."""
+    return _latest_with_span(log).drop("first_ts")
+
+
 def run_summary(log: DataFrame) -> DataFrame:
-    """Per run: time span, customers touched and how many ended in each status."""
-    span = log.groupBy("run_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    latest = latest_status_per_customer(log)
-    counts = latest.groupBy("run_id").agg(
+    """Per run: time span, customers touched and how many ended in each status.
+
+    One pass over the log: the per-customer aggregate also keeps each pair's
+    first and last time, and the run's span is the span of its pairs.
+    """
+    latest = _latest_with_span(log)
+    return latest.groupBy("run_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("customers"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES],
     )
-    return span.join(counts, "run_id").select(
-        "run_id", "first_ts", "last_ts", "customers", *STATUSES
-    )
 
 
 def resend_candidates(log: DataFrame) -> DataFrame:
@@ -124,13 +132,13 @@ def format_log_line(log: DataFrame) -> DataFrame:
     return log.select("log_day", line.alias("line"))
 
 
-def dedupe_delivery_log(log_path: str, staging_path: str, spark) -> list[str]:
+def dedupe_delivery_log(spark, log_path: str, staging_path: str) -> None:
     """Rewrite, day by day, the log partitions that hold identical repeated rows.
 
-    Only days with repeats are rewritten (dynamic partition overwrite); other
-    days' files are not touched.  The de-duplicated days are staged first so
-    the log is never read and overwritten by the same job.  Returns the days
-    rewritten.
+    Only days with repeats are rewritten (dynamic partition overwrite replaces
+    just the partitions present in the output); other days' files are not
+    touched.  The de-duplicated days are staged first so the log is never read
+    and overwritten by the same job.
     """
     from billrun import schemas
 
@@ -139,18 +147,14 @@ def dedupe_delivery_log(log_path: str, staging_path: str, spark) -> list[str]:
     repeated_days = (
         log.groupBy(*cols).count().where(F.col("count") > 1).select("log_day").distinct()
     )
-    days = [r.log_day for r in repeated_days.collect()]
-    if not days:
-        return []
-    affected = log.where(F.col("log_day").isin(days)).dropDuplicates()
-    affected.write.mode("overwrite").partitionBy("log_day").parquet(staging_path)
+    affected = log.join(repeated_days, "log_day", "left_semi").dropDuplicates()
+    affected.select(*cols).write.mode("overwrite").partitionBy("log_day").parquet(staging_path)
     staged = spark.read.schema(schemas.DELIVERY_LOG).parquet(staging_path)
     (
         staged.select(*cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_day").parquet(log_path)
     )
-    return days
 
 
 # Reference SQL (DuckDB dialect) for the log reports; the log is a view named

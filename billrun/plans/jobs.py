@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billrun import schemas
 from billrun.functions import ids, money
 from billrun.functions import render as R
 from billrun.functions import mime
@@ -317,8 +318,9 @@ def build_outbox_mime(spark: SparkSession, folder: str) -> DataFrame:
 def _dispatch_runs(spark: SparkSession, folder: str, run_ids, label: str) -> DataFrame:
     store = run_store(spark, folder, label)
     outbox = build_outboxes(spark, folder, run_ids, store)
+    logged = store.log.read().where(F.col("run_id").isin(*run_ids))
     outcomes = D.dispatch(outbox, D.SimulatedSender, SENDERS, f"{store.attempts_path}/dispatch",
-                          log=store.log.read())
+                          log=logged)
     return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
 
 
@@ -500,9 +502,7 @@ def dedupe_delivery_log(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "dedupe")
     log_path = f"{work}/delivery_log"
     _log(spark, folder).write.partitionBy("log_day").parquet(log_path)
-    L.dedupe_delivery_log(log_path, f"{work}/staging", spark)
-    from billrun import schemas
-
+    L.dedupe_delivery_log(spark, log_path, f"{work}/staging")
     return spark.read.schema(schemas.DELIVERY_LOG).parquet(log_path)
 
 

@@ -110,6 +110,12 @@ def select_candidates(customers: DataFrame, invoices: DataFrame, settings: RunSe
     ).withColumn("run_id", F.lit(settings.run_id))
 
 
+def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
+    """Log rows of one run.  Every attempt of a run starts on or after the run's
+    own day, so older ``log_day`` partitions are pruned before they are read."""
+    return log.where((F.col("run_id") == settings.run_id) & (F.col("log_day") >= settings.log_day))
+
+
 def classify_candidates(candidates: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``file_name`` and the pre-send ``status`` judged on the recipient."""
     flagged = M.with_statement_flag(candidates, index)
@@ -172,7 +178,7 @@ def prepare_run(
     """Write the run's manifest and outbox; return (manifest, outbox) as read back."""
     candidates = classify_candidates(select_candidates(customers, invoices, settings),
                                      statement_index(files))
-    remaining = D.skip_logged_successes(candidates, store.log.read())
+    remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
