@@ -148,8 +148,9 @@ def dispatch(
 
     ``concurrency`` is the number of partitions, hence of concurrent senders
     and clients (one per partition).  Rows already sent according to ``log``
-    are skipped.  Outcomes are written to ``outcome_path`` in one action and
-    read back; the result never triggers another send.
+    are skipped.  Outcomes are written to ``outcome_path``, which must not
+    exist yet, in one action and read back; the result never triggers another
+    send.
     """
     spark = outbox.sparkSession
     check_no_speculation(spark)
@@ -159,7 +160,7 @@ def dispatch(
         _send_partition(sender_factory), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
-        outcomes.write.mode("overwrite").parquet(outcome_path)
+        outcomes.write.parquet(outcome_path)
     return spark.read.schema(schemas.OUTCOME).parquet(outcome_path)
 
 

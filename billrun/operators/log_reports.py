@@ -137,8 +137,9 @@ def dedupe_delivery_log(spark, log_path: str, staging_path: str) -> None:
 
     Only days with repeats are rewritten (dynamic partition overwrite replaces
     just the partitions present in the output); other days' files are not
-    touched.  The de-duplicated days are staged first so the log is never read
-    and overwritten by the same job.
+    touched.  The de-duplicated days are staged first, at ``staging_path``
+    (which must not exist yet), so the log is never read and overwritten by
+    the same job.
     """
     from billrun import schemas
 
@@ -148,7 +149,7 @@ def dedupe_delivery_log(spark, log_path: str, staging_path: str) -> None:
         log.groupBy(*cols).count().where(F.col("count") > 1).select("log_day").distinct()
     )
     affected = log.join(repeated_days, "log_day", "left_semi").dropDuplicates()
-    affected.select(*cols).write.mode("overwrite").partitionBy("log_day").parquet(staging_path)
+    affected.select(*cols).write.partitionBy("log_day").parquet(staging_path)
     staged = spark.read.schema(schemas.DELIVERY_LOG).parquet(staging_path)
     (
         staged.select(*cols).write.mode("overwrite")

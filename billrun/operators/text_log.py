@@ -56,6 +56,21 @@ def entry_starts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     ).where(F.col("entry_line").isNotNull())
 
 
+def stamp_time(stamp: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss,SSS`` as a timestamp without time zone.
+
+    Built from its fields, so an impossible date such as 02-30 gives null
+    instead of failing the job.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(stamp, start, length).cast("int")
+
+    seconds = F.concat(F.substring(stamp, 18, 2), F.lit("."), F.substring(stamp, 21, 3)).cast(
+        "decimal(9,6)"
+    )
+    return F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
+
+
 def ingest_text_log(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One structured event per log entry.
 
@@ -74,7 +89,7 @@ def ingest_text_log(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     message = F.regexp_extract(F.col("text"), "(?s)" + STAMP + "(.*)$", 3)
     events = entries.select(
         "file_name", "line_no",
-        F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss,SSS")).alias("ts"),
+        stamp_time(stamp).alias("ts"),
         level.alias("level"),
         message.alias("message"),
     )

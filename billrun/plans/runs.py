@@ -137,20 +137,31 @@ def build_outbox(ready: DataFrame, content: DataFrame, settings: RunSettings) ->
     )
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    """Replace the outbox partitions of the runs and channels present."""
+OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
+
+
+def write_outbox(outbox: DataFrame, path: str, attempt: str) -> None:
+    """Append an attempt's messages, partitioned by run, channel and attempt.
+
+    Earlier attempts stay as they were; readers pick the attempt they want.
+    """
     (
-        outbox.select(*[f.name for f in schemas.OUTBOX.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "channel")
+        outbox.select(*OUTBOX_COLUMNS).withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy("run_id", "channel", "attempt")
         .parquet(path)
     )
 
 
-def read_outbox(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    df = spark.read.schema(schemas.OUTBOX).parquet(path)
-    return df if run_id is None else df.where(F.col("run_id") == run_id)
+def read_outbox(spark: SparkSession, path: str, run_id: str | None = None,
+                attempt: str | None = None) -> DataFrame:
+    """Outbox rows, optionally of one run and one attempt (partition-pruned)."""
+    df = spark.read.schema(schemas.STORED_OUTBOX).parquet(path)
+    if run_id is not None:
+        df = df.where(F.col("run_id") == run_id)
+    if attempt is not None:
+        df = df.where(F.col("attempt") == attempt)
+    return df.select(*OUTBOX_COLUMNS)
 
 
 def events_to_log(events: DataFrame, log_day: str) -> DataFrame:
@@ -180,11 +191,11 @@ def prepare_run(
                                      statement_index(files))
     remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
-    remaining.write.mode("overwrite").parquet(manifest_path)
+    remaining.write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     outbox = build_outbox(manifest.where(F.col("status") == M.READY), statement_content(files), settings)
-    write_outbox(outbox, store.outbox_path)
-    return manifest, read_outbox(spark, store.outbox_path, settings.run_id)
+    write_outbox(outbox, store.outbox_path, attempt)
+    return manifest, read_outbox(spark, store.outbox_path, settings.run_id, attempt)
 
 
 def statement_run(
@@ -217,7 +228,7 @@ def statement_run(
         F.col("detail").alias("error"), F.lit(None).cast("string").alias("expected_path"),
     )
     events_path = f"{folder}/events"
-    events_to_log(presend.unionByName(sent), settings.log_day).write.mode("overwrite").parquet(events_path)
+    events_to_log(presend.unionByName(sent), settings.log_day).write.parquet(events_path)
     events = spark.read.schema(schemas.DELIVERY_LOG).parquet(events_path)
     store.log.append(events)
     return events

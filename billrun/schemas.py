@@ -100,6 +100,8 @@ OUTBOX = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+STORED_OUTBOX = T.StructType(OUTBOX.fields + [T.StructField("attempt", T.StringType())])
+
 OUTCOME = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("run_id", T.StringType()),

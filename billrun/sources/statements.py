@@ -94,7 +94,7 @@ def compact_statement_archive(files: DataFrame, table_path: str, rejects_path: s
     ``cu_key`` is the text between ``os_`` and ``.pdf``.  The table is range
     partitioned and sorted on ``file_name`` so later lookups by name prune row
     groups by their min/max statistics.  Files that cannot be used are written
-    apart with their path and a reason.
+    apart with their path and a reason.  Both paths must not exist yet.
     """
     reason = rejection_reason(file_name_of(F.col("path")), F.col("length"))
     tagged = files.withColumn("file_name", file_name_of(F.col("path"))).withColumn("reason", reason)
@@ -108,12 +108,9 @@ def compact_statement_archive(files: DataFrame, table_path: str, rejects_path: s
         "modification_time",
         "content",
     )
-    (
-        usable.repartitionByRange("file_name")
-        .sortWithinPartitions("file_name")
-        .write.mode("overwrite")
-        .parquet(table_path)
+    usable.repartitionByRange("file_name").sortWithinPartitions("file_name").write.parquet(
+        table_path
     )
     tagged.where(F.col("reason").isNotNull()).select(
         "path", "file_name", "length", "reason"
-    ).write.mode("overwrite").parquet(rejects_path)
+    ).write.parquet(rejects_path)

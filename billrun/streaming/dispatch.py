@@ -4,23 +4,41 @@ Each micro-batch of new outbox rows is dispatched once: rows whose run,
 customer and recipient are already logged as sent are skipped, outcomes of
 batch ``n`` are written under their own folder, then appended to the delivery
 log.  If a batch is re-run after a failure and its outcomes were already
-written, they are reused and nothing is sent again.  The checkpoint records
-which outbox files were taken, so a restart resumes with the next ones.
+committed, they are reused and nothing is sent again; an attempt that failed
+before committing left no outcomes, so the re-run writes a fresh attempt
+folder.  The checkpoint records which outbox files were taken, so a restart
+resumes with the next ones.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun import schemas
 from billrun.operators import delivery as D
+from billrun.streaming.sources import committed
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(batch_folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    for status in fs.listStatus(p):
+        child = status.getPath().toString()
+        if status.isDirectory() and committed(spark, child):
+            return child
+    return None
+
+
+def read_outcomes(spark: SparkSession, outcomes_root: str) -> DataFrame:
+    """Committed outcomes of every batch (``batch_id=n/attempt=k`` folders)."""
+    cols = [f.name for f in schemas.OUTCOME.fields]
+    return spark.read.parquet(outcomes_root).select(*cols)
 
 
 def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
@@ -49,10 +67,12 @@ def start_dispatch(
     spark = outbox_stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        path = f"{outcomes_root}/batch_id={batch_id}"
-        if _done(spark, path):
-            outcomes = spark.read.schema(schemas.OUTCOME).parquet(path)
+        batch_folder = f"{outcomes_root}/batch_id={batch_id}"
+        done = _committed_attempt(spark, batch_folder)
+        if done is not None:
+            outcomes = spark.read.schema(schemas.OUTCOME).parquet(done)
         else:
+            path = f"{batch_folder}/attempt={uuid.uuid4().hex[:12]}"
             outcomes = D.dispatch(batch, sender_factory, concurrency, path, log=log.read())
         log.append(outcome_log_rows(outcomes, log_days))
 

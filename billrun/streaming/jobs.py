@@ -47,7 +47,7 @@ def stream_dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
         D.SimulatedSender, jobs.SENDERS, f"{work}/stream_outcomes", f"{work}/checkpoint", DRAIN,
     )
     _drain(query)
-    outcomes = spark.read.schema(schemas.OUTCOME).parquet(f"{work}/stream_outcomes")
+    outcomes = SD.read_outcomes(spark, f"{work}/stream_outcomes")
     return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
 
 
@@ -59,7 +59,7 @@ def stream_delivery_status_counts(spark: SparkSession, folder: str) -> DataFrame
         f"{work}/counts", f"{work}/checkpoint", DRAIN,
     )
     _drain(query)
-    return spark.read.parquet(f"{work}/counts").select("log_day", "status", "events", "failed_codes")
+    return SC.current_counts(spark, f"{work}/counts")
 
 
 def stream_ingest_text_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,10 @@ def stream_folder(spark: SparkSession, path: str, schema, files_per_batch: int |
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

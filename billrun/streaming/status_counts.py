@@ -4,12 +4,13 @@ Counts are a streaming aggregation whose state lives in the query's
 checkpoint, so a restart neither loses nor double-counts rows.  Rows count in
 their ``log_day`` however late they arrive: there is no watermark, and the
 state holds one row per (day, status), which grows with calendar days only.
-After every micro-batch the complete result replaces the result table.
+After every micro-batch the complete result is appended as a new version
+(``batch_id=n``); the newest version is the current table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,10 +22,12 @@ def status_counts(log_stream: DataFrame) -> DataFrame:
 
 
 def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str, trigger: dict):
-    """Start the query; each batch overwrites ``result_path`` with the full counts."""
+    """Start the query; each batch appends the full counts as version ``batch_id``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(result_path)
 
     return (
         status_counts(log_stream).writeStream.outputMode("complete")
@@ -33,3 +36,12 @@ def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str
         .trigger(**trigger)
         .start()
     )
+
+
+def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest version of the counts table."""
+    versions = spark.read.parquet(result_path)
+    latest = versions.agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(latest, "batch_id", "left_semi").select(
+        "log_day", "status", "events", "failed_codes"
+    )

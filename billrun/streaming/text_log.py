@@ -1,10 +1,10 @@
 """Parsing legacy text logs as their files arrive.
 
 Each input file holds whole text-log files, so a micro-batch can be parsed on
-its own with the batch parser.  Output of batch ``n`` is written to its own
-partition with overwrite, so a batch re-run after a failure replaces its
-earlier partial output instead of adding to it; the checkpoint records which
-input files were taken, so a file is parsed once across restarts.
+its own with the batch parser.  Batch ``n`` writes to its own folder; if a
+batch is re-run after a failure and its folder was already committed, it is
+skipped, so no entry is written twice.  The checkpoint records which input
+files were taken, so a file is parsed once across restarts.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billrun.operators.text_log import ingest_text_log
+from billrun.streaming.sources import committed
 
 
 def start_ingest(line_stream: DataFrame, output_path: str, checkpoint: str, trigger: dict):
+    spark = line_stream.sparkSession
+
     def parse(batch: DataFrame, batch_id: int) -> None:
-        (
-            ingest_text_log(batch).write.mode("overwrite")
-            .parquet(f"{output_path}/batch_id={batch_id}")
-        )
+        path = f"{output_path}/batch_id={batch_id}"
+        if not committed(spark, path):
+            ingest_text_log(batch).write.mode("append").parquet(path)
 
     return (
         line_stream.writeStream.option("checkpointLocation", checkpoint)

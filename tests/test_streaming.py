@@ -50,7 +50,7 @@ def test_status_counts_survive_restarts(spark):
         q = SC.start_status_counts(stream_folder(spark, live, schemas.DELIVERY_LOG, 1),
                                    f"{work}/counts", f"{work}/cp", DRAIN)
         run_until_drained(q)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/counts").collect())
+    got = sorted(tuple(r) for r in SC.current_counts(spark, f"{work}/counts").collect())
     expected = log.groupBy("log_day", "status").agg(
         F.count(F.lit(1)).alias("events"), F.count("status_code").alias("failed_codes"))
     assert got == sorted(tuple(r) for r in expected.collect())
@@ -84,7 +84,7 @@ def test_dispatch_stream_sends_once_across_restarts(spark):
         q = SD.start_dispatch(stream_folder(spark, live, schemas.OUTBOX, 1), st.log, days,
                               D.SimulatedSender, 2, f"{work}/outcomes", f"{work}/cp", DRAIN)
         run_until_drained(q)
-    got = spark.read.schema(schemas.OUTCOME).parquet(f"{work}/outcomes").drop("ts")
+    got = SD.read_outcomes(spark, f"{work}/outcomes").drop("ts")
     ids = [r.message_id for r in got.collect()]
     assert len(ids) == len(set(ids)) == outbox.count()
     batch = jobs.dispatch_outcomes(spark, folder)
