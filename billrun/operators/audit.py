@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billrun import schemas
 from billrun.operators.balances import filter_open_invoices
+from billrun.operators.skew import salted_join
 
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def orphan_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
         "inv_cu_id",
         F.when(F.col("padding"), F.lit("padding")).otherwise(F.lit("unknown")).alias("reason"),
     )
-    with_id = invoices.join(reasons, "inv_cu_id", "inner")
+    with_id = salted_join(invoices, reasons.withColumnRenamed("inv_cu_id", "orphan_id"),
+                          "inv_cu_id", "orphan_id", "inner")
     null_id = invoices.where(F.col("inv_cu_id").isNull()).withColumn("reason", F.lit("null_id"))
     cols = [f.name for f in schemas.INV_HEAD.fields] + ["reason"]
     return with_id.select(*cols).unionByName(null_id.select(*cols))

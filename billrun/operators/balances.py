@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from billrun import schemas
 from billrun.functions.ids import trim_customer_id
+from billrun.operators.skew import salted_join
 
 KEYS = schemas.CUSTOMER_KEYS
 DEFAULT_GROUP = "ECRE"
@@ -54,9 +55,14 @@ def project_customer_fields(customers: DataFrame) -> DataFrame:
     )
 
 
-def join_invoice_customer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every invoice paired with every customer row holding exactly its stored id."""
-    return invoices.join(customers, invoices["inv_cu_id"] == customers["cu_id"], "inner")
+def join_invoice_customer(invoices: DataFrame, customers: DataFrame, salts: int = 64) -> DataFrame:
+    """Every invoice paired with every customer row holding exactly its stored id.
+
+    One row per pair, so the hot customer's invoices cannot be combined
+    first; they are spread over ``salts`` tasks instead (``operators.skew``).
+    """
+    joined = salted_join(invoices, customers, "inv_cu_id", "cu_id", "inner", salts=salts)
+    return joined.select(*invoices.columns, *customers.columns)
 
 
 def invoice_sums_by_id(invoices: DataFrame) -> DataFrame:

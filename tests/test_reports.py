@@ -113,3 +113,17 @@ def test_scan_sql_table_keeps_every_row(spark):
     assert got.count() == src.count()
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
     assert [f.dataType for f in got.schema.fields] == [f.dataType for f in schemas.INV_HEAD.fields]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from billrun.operators.skew import hot_keys, salted_join
+
+    left = spark.createDataFrame(
+        [("hot" if i % 3 else f"k{i % 7}", i) for i in range(3000)] + [(None, -1)], "k string, v long")
+    right = spark.createDataFrame(
+        [("hot", "a"), ("hot", "b"), ("k0", "c"), ("k3", "d"), (None, "e")], "rk string, w string")
+    assert [r._hot_key for r in hot_keys(left, F.col("k"), 0.1).collect()] == ["hot"]
+    for how in ("inner", "left"):
+        got = salted_join(left, right, "k", "rk", how, salts=8).select("k", "v", "rk", "w")
+        plain = left.join(right, left["k"] == right["rk"], how).select("k", "v", "rk", "w")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
