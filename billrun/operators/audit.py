@@ -32,7 +32,8 @@ def orphan_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``null_id``; ``padding`` when the id matches a customer id once spaces are
     trimmed from both ends of both; else ``unknown``.  The set of unmatched ids
-    is found from distinct ids first, so the hot ids never meet a join whole.
+    is found from distinct ids first, and invoices are matched to it with a
+    salted join, so the hot ids never meet a join whole.
     """
     known = customers.select(F.col("cu_id").alias("inv_cu_id")).distinct()
     ids = invoices.select("inv_cu_id").where(F.col("inv_cu_id").isNotNull()).distinct()
