@@ -18,7 +18,9 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrun import schemas
@@ -210,3 +212,69 @@ FROM ({BALANCE_DUE_SQL})
 """
 
 TRIM_CUSTOMER_ID_SQL = "SELECT cu_id AS stored_id, ltrim(cu_id, ' ') AS cu_id FROM bill_customer"
+
+
+AGE_BUCKETS = ["days_0_30", "days_31_60", "days_61_90", "days_over_90", "undated"]
+
+
+def age_bucket(inv_date: Column, as_of: Column) -> Column:
+    """Days from invoice date to ``as_of``: 0-30 (or future-dated), 31-60, 61-90, over 90."""
+    age = F.datediff(as_of, inv_date)
+    return (
+        F.when(inv_date.isNull(), F.lit("undated"))
+        .when(age <= 30, F.lit("days_0_30"))
+        .when(age <= 60, F.lit("days_31_60"))
+        .when(age <= 90, F.lit("days_61_90"))
+        .otherwise(F.lit("days_over_90"))
+    )
+
+
+def balance_aging(
+    customers: DataFrame, invoices: DataFrame, as_of: datetime.date, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Each debtor's open balance split by invoice age as of a date.
+
+    The rows are those of ``balance_due``; the five age columns add up to
+    ``balance_due``.  Open amounts are summed per stored id and age bucket
+    first (combined on the map side), then paired with customer rows.
+    """
+    as_of = F.lit(as_of).cast("date")
+    owed = F.col("inv_total") - F.col("inv_paid")
+    bucket = age_bucket(F.col("inv_date"), as_of)
+    per_id = (
+        filter_open_invoices(invoices)
+        .where(F.col("inv_cu_id").isNotNull())
+        .groupBy("inv_cu_id")
+        .agg(*[F.sum(F.when(bucket == b, owed)).alias(b) for b in AGE_BUCKETS],
+             F.sum(owed).alias("owed"))
+    )
+    pairs = filter_customer_group(customers, group).select(*KEYS).join(
+        per_id, F.col("cu_id") == F.col("inv_cu_id"), "inner"
+    )
+    grouped = pairs.groupBy(*KEYS).agg(
+        *[F.coalesce(F.sum(b), F.lit(0)).cast(schemas.BALANCE).alias(b) for b in AGE_BUCKETS],
+        F.sum("owed").cast(schemas.BALANCE).alias("balance_due"),
+    )
+    return grouped.where(F.col("balance_due") > 0).select(
+        trim_customer_id(F.col("cu_id")).alias("cu_id"),
+        "num", "bill_name", "greeting", "email", *AGE_BUCKETS, "balance_due",
+    )
+
+
+BALANCE_AGING_SQL = """
+WITH as_of_day AS (SELECT CAST(run_ts AS DATE) AS d FROM billing_run WHERE run_id = 'run-202702-raw'),
+pairs AS (
+  SELECT c.cu_id, c.num, c.bill_name, c.greeting, c.email,
+         i.inv_total - i.inv_paid AS owed, i.inv_date,
+         date_diff('day', i.inv_date, (SELECT d FROM as_of_day)) AS age
+  FROM inv_head i JOIN bill_customer c ON i.inv_cu_id = c.cu_id
+  WHERE i.inv_total > i.inv_paid AND c.p_grp_code = 'ECRE')
+SELECT ltrim(cu_id, ' ') AS cu_id, num, bill_name, greeting, email,
+  CAST(coalesce(SUM(owed) FILTER (WHERE inv_date IS NOT NULL AND age <= 30), 0) AS DECIMAL(30,4)) AS days_0_30,
+  CAST(coalesce(SUM(owed) FILTER (WHERE age > 30 AND age <= 60), 0) AS DECIMAL(30,4)) AS days_31_60,
+  CAST(coalesce(SUM(owed) FILTER (WHERE age > 60 AND age <= 90), 0) AS DECIMAL(30,4)) AS days_61_90,
+  CAST(coalesce(SUM(owed) FILTER (WHERE age > 90), 0) AS DECIMAL(30,4)) AS days_over_90,
+  CAST(coalesce(SUM(owed) FILTER (WHERE inv_date IS NULL), 0) AS DECIMAL(30,4)) AS undated,
+  CAST(SUM(owed) AS DECIMAL(30,4)) AS balance_due
+FROM pairs GROUP BY cu_id, num, bill_name, greeting, email HAVING SUM(owed) > 0
+"""

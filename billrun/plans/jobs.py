@@ -110,6 +110,13 @@ def sort_by_stored_id(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(*KEYS, "balance_due", "pos")
 
 
+def balance_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors' open balances by invoice age, as of the February raw run's start date."""
+    t = _tables(spark, folder)
+    run = RUNS.RunSettings.load(t.billing_run, "run-202702-raw")
+    return B.balance_aging(t.bill_customer, t.inv_head, run.run_ts.date(), GROUP)
+
+
 def top_n_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The first three debtors in trimmed-id text order (not the largest balances)."""
     return B.top_n(_balances(spark, folder), 3, F.col("cu_id"))

@@ -26,6 +26,7 @@ CASES = {
     "join_invoice_customer": (jobs.join_invoice_customer, BAL.JOIN_INVOICE_CUSTOMER_SQL),
     "override_recipient": (jobs.override_recipient, BAL.OVERRIDE_RECIPIENT_SQL),
     "trim_customer_id": (jobs.trim_customer_id, BAL.TRIM_CUSTOMER_ID_SQL),
+    "balance_aging": (jobs.balance_aging, BAL.BALANCE_AGING_SQL),
     "statement_path": (jobs.statement_path, IDS.STATEMENT_PATH_SQL),
     "attachment_name": (jobs.attachment_name, IDS.ATTACHMENT_NAME_SQL),
     "log_day_key": (jobs.log_day_key, IDS.LOG_DAY_KEY_SQL),
