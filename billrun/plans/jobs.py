@@ -325,9 +325,9 @@ def build_outbox_mime(spark: SparkSession, folder: str) -> DataFrame:
 def _dispatch_runs(spark: SparkSession, folder: str, run_ids, label: str) -> DataFrame:
     store = run_store(spark, folder, label)
     outbox = build_outboxes(spark, folder, run_ids, store)
-    logged = store.log.read().where(F.col("run_id").isin(*run_ids))
-    outcomes = D.dispatch(outbox, D.SimulatedSender, SENDERS, f"{store.attempts_path}/dispatch",
-                          log=logged)
+    log_days = RUNS.run_log_days(read_table(spark, folder, "billing_run"))
+    outcomes = RUNS.dispatch_and_log(outbox, store, log_days, D.SimulatedSender, SENDERS,
+                                     f"{store.attempts_path}/dispatch")
     return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
 
 

@@ -234,5 +234,42 @@ def statement_run(
     return events
 
 
+def run_log_days(billing_run: DataFrame) -> DataFrame:
+    """run_id -> its log day (start time as yyyyMMdd), from the run schedule."""
+    return billing_run.select("run_id", F.date_format("run_ts", "yyyyMMdd").alias("log_day"))
+
+
+def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
+    """Delivery-log rows of dispatch outcomes; ``log_days`` maps run_id to its log day."""
+    joined = outcomes.join(log_days, "run_id", "left")
+    return joined.select(
+        "ts",
+        D.level_of(F.col("status")).alias("level"),
+        "run_id", "message_id", "cu_id", "recipient", "status", "status_code",
+        D.event_detail(F.col("status"), F.col("recipient"), F.col("cu_id"), F.col("detail"),
+                       F.lit(None).cast("string")).alias("detail"),
+        "log_day",
+    )
+
+
+def dispatch_and_log(
+    outbox: DataFrame,
+    store: RunStore,
+    log_days: DataFrame,
+    sender_factory: D.SenderFactory,
+    concurrency: int,
+    outcome_path: str,
+) -> DataFrame:
+    """Dispatch an outbox, skipping logged successes, and append the outcomes to the log.
+
+    Running it again on the same store hands over only what was not sent.
+    """
+    run_ids = outbox.select("run_id").distinct()
+    logged = store.log.read().join(run_ids, "run_id", "left_semi")
+    outcomes = D.dispatch(outbox, sender_factory, concurrency, outcome_path, log=logged)
+    store.log.append(outcome_log_rows(outcomes, log_days))
+    return outcomes
+
+
 def run_result(events: DataFrame) -> DataFrame:
     return events.select(*RUN_RESULT_COLUMNS)

@@ -15,10 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billrun import schemas
 from billrun.operators import delivery as D
+from billrun.plans.runs import outcome_log_rows
 from billrun.streaming.sources import committed
 
 
@@ -41,19 +41,6 @@ def read_outcomes(spark: SparkSession, outcomes_root: str) -> DataFrame:
     return spark.read.parquet(outcomes_root).select(*cols)
 
 
-def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
-    """Delivery-log rows of outcomes; ``log_days`` maps run_id to its log day."""
-    joined = outcomes.join(log_days, "run_id", "left")
-    return joined.select(
-        "ts",
-        D.level_of(F.col("status")).alias("level"),
-        "run_id", "message_id", "cu_id", "recipient", "status", "status_code",
-        D.event_detail(F.col("status"), F.col("recipient"), F.col("cu_id"), F.col("detail"),
-                       F.lit(None).cast("string")).alias("detail"),
-        "log_day",
-    )
-
-
 def start_dispatch(
     outbox_stream: DataFrame,
     log: D.DeliveryLog,

@@ -9,11 +9,11 @@ completed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billrun import schemas
 from billrun.operators import delivery as D
 from billrun.plans import jobs
+from billrun.plans import runs as RUNS
 from billrun.session import new_work_folder
 from billrun.sources.tables import read_table
 from billrun.streaming import dispatch as SD
@@ -31,11 +31,6 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def run_log_days(billing_run: DataFrame) -> DataFrame:
-    """run_id -> its log day (start time as yyyyMMdd)."""
-    return billing_run.select("run_id", F.date_format("run_ts", "yyyyMMdd").alias("log_day"))
-
-
 def stream_dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the February outboxes as a stream, one batch per outbox file."""
     store = jobs.run_store(spark, folder, "stream-dispatch")
@@ -43,7 +38,7 @@ def stream_dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
     work = store.attempts_path
     outbox = stream_folder(spark, store.outbox_path, schemas.OUTBOX, files_per_batch=1)
     query = SD.start_dispatch(
-        outbox, store.log, run_log_days(read_table(spark, folder, "billing_run")),
+        outbox, store.log, RUNS.run_log_days(read_table(spark, folder, "billing_run")),
         D.SimulatedSender, jobs.SENDERS, f"{work}/stream_outcomes", f"{work}/checkpoint", DRAIN,
     )
     _drain(query)

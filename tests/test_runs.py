@@ -173,3 +173,19 @@ def test_failed_send_detail_and_code(spark):
     assert failed and all(r.detail and r.status_code is None for r in failed)
     assert all(r.status_code == 202 and r.detail is None for r in out if r.status == "sent")
     assert all(int(r.cu_id) % 13 == 0 for r in failed)
+
+
+def test_dispatch_again_after_logging_hands_over_only_failures(spark, tables):
+    folder = store("sf0.001")
+    st = jobs.run_store(spark, folder, "dispatch-twice")
+    outbox = jobs.build_outboxes(spark, folder, jobs.FEBRUARY_RUNS, st)
+    days = RUNS.run_log_days(tables.billing_run)
+    first = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3,
+                                  tempfile.mkdtemp() + "/first").collect()
+    second = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3,
+                                   tempfile.mkdtemp() + "/second").collect()
+    assert sorted(r.message_id for r in second) == sorted(
+        r.message_id for r in first if r.status == "failed")
+    logged = st.log.read().where(F.col("run_id").isin(*jobs.FEBRUARY_RUNS))
+    assert logged.count() == len(first) + len(second)
+    assert {r.log_day for r in logged.collect()} == {"20270205"}

@@ -11,7 +11,7 @@ from billrun.operators import delivery as D
 from billrun.operators import text_log as TL
 from billrun.plans import jobs
 from billrun.streaming import dispatch as SD
-from billrun.streaming import jobs as sjobs
+from billrun.plans import runs as RUNS
 from billrun.streaming import status_counts as SC
 from billrun.streaming import text_log as ST
 from billrun.streaming.sources import stream_folder
@@ -78,7 +78,7 @@ def test_dispatch_stream_sends_once_across_restarts(spark):
     work = tempfile.mkdtemp(prefix="billrun-stream-")
     pieces = split_into_files(outbox, f"{work}/pieces", F.col("message_id"), 3)
     live = f"{work}/live"
-    days = sjobs.run_log_days(jobs.read_table(spark, folder, "billing_run"))
+    days = RUNS.run_log_days(jobs.read_table(spark, folder, "billing_run"))
     for piece in pieces:
         copy_into(spark, piece, live, schemas.OUTBOX)
         q = SD.start_dispatch(stream_folder(spark, live, schemas.OUTBOX, 1), st.log, days,
