@@ -100,7 +100,55 @@ def _conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def _send_partition(sender_factory: SenderFactory):
+def _journal_fs(journal: str):
+    """The filesystem and base path of a journal folder (local, S3, HDFS, ...)."""
+    from pyarrow import fs
+
+    if journal.startswith("file:"):
+        path = journal[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return fs.LocalFileSystem(), path
+    if "://" not in journal:
+        return fs.LocalFileSystem(), journal
+    return fs.FileSystem.from_uri(journal)
+
+
+def read_journal(journal: str, partition: int) -> dict:
+    """Outcomes an earlier attempt of this partition recorded, by message id."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+
+    filesystem, base = _journal_fs(journal)
+    prefix = f"p{partition:05d}-"
+    info = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    done = {}
+    for item in info:
+        if item.type == pafs.FileType.File and item.base_name.startswith(prefix):
+            for row in pq.read_table(item.path, filesystem=filesystem).to_pylist():
+                done[row["message_id"]] = row
+    return done
+
+
+def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -> None:
+    """Record one sent batch's outcomes, so a retried task does not send them again."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    filesystem, base = _journal_fs(journal)
+    filesystem.create_dir(base, recursive=True)
+    name = f"{base}/p{partition:05d}-a{attempt:03d}-b{seq:07d}.parquet"
+    pq.write_table(pa.Table.from_batches([batch]), name, filesystem=filesystem)
+
+
+def _send_partition(sender_factory: SenderFactory, journal: str | None):
+    """The per-partition send loop run by ``mapInArrow``.
+
+    One client per partition.  With a journal, each batch's outcomes are
+    recorded after it is sent, and a retried task takes recorded outcomes
+    instead of sending those messages again; at most the one batch that was
+    in flight when a task died can be sent twice.
+    """
     import pyarrow as pa
 
     arrow_schema = pa.schema([
@@ -110,13 +158,26 @@ def _send_partition(sender_factory: SenderFactory):
     ])
 
     def run(batches: Iterator) -> Iterator:
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        partition = ctx.partitionId() if ctx else 0
+        attempt = ctx.attemptNumber() if ctx else 0
+        done = read_journal(journal, partition) if journal else {}
         sender = None
         try:
-            for batch in batches:
-                if sender is None:
-                    sender = sender_factory()
+            for seq, batch in enumerate(batches):
                 out = {name: [] for name in arrow_schema.names}
+                fresh = False
                 for row in batch.to_pylist():
+                    prior = done.get(row["message_id"])
+                    if prior is not None:
+                        for key in arrow_schema.names:
+                            out[key].append(prior[key])
+                        continue
+                    if sender is None:
+                        sender = sender_factory()
+                    fresh = True
                     try:
                         code, status, detail = sender.send(row), SENT, None
                     except Exception as exc:  # one failed message must not stop the others
@@ -128,7 +189,10 @@ def _send_partition(sender_factory: SenderFactory):
                     out["status_code"].append(code if status == SENT else None)
                     out["detail"].append(detail)
                     out["ts"].append(dt.datetime.now())
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                result = pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                if journal and fresh:
+                    write_journal(journal, partition, attempt, seq, result)
+                yield result
         finally:
             if sender is not None:
                 sender.close()
@@ -143,6 +207,7 @@ def dispatch(
     outcome_path: str,
     log: DataFrame | None = None,
     batch_rows: int = 64,
+    journal: str | None = None,
 ) -> DataFrame:
     """Hand each pending outbox message to the sender once and record the outcome.
 
@@ -150,14 +215,21 @@ def dispatch(
     and clients (one per partition).  Rows already sent according to ``log``
     are skipped.  Outcomes are written to ``outcome_path``, which must not
     exist yet, in one action and read back; the result never triggers another
-    send.
+    send.  ``journal`` is a shared folder where each sent batch is recorded,
+    so a task retried after an executor loss does not resend what its
+    earlier attempt sent; by default it sits beside ``outcome_path`` under a
+    name starting with ``_`` and holding no ``=``, which Spark's file listing
+    skips.
     """
     spark = outbox.sparkSession
     check_no_speculation(spark)
     pending = outbox if log is None else skip_logged_successes(outbox, log)
     pending = pending.select("message_id", "run_id", "channel", "cu_id", "recipient", "payload")
+    if journal is None:
+        parent, _, name = outcome_path.rstrip("/").rpartition("/")
+        journal = f"{parent}/_journal-{name.replace('=', '-')}"
     outcomes = pending.repartition(max(1, int(concurrency))).mapInArrow(
-        _send_partition(sender_factory), schemas.OUTCOME
+        _send_partition(sender_factory, journal), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
         outcomes.write.parquet(outcome_path)

@@ -189,3 +189,37 @@ def test_dispatch_again_after_logging_hands_over_only_failures(spark, tables):
     logged = st.log.read().where(F.col("run_id").isin(*jobs.FEBRUARY_RUNS))
     assert logged.count() == len(first) + len(second)
     assert {r.log_day for r in logged.collect()} == {"20270205"}
+
+
+def test_retried_dispatch_task_reuses_journaled_outcomes(tmp_path):
+    import pyarrow as pa
+
+    from billrun.operators.delivery import _send_partition
+
+    rows = [{"message_id": f"m{i}", "run_id": "r", "channel": "raw", "cu_id": str(i),
+             "recipient": f"c{i}@example.com", "payload": "{}"} for i in range(1, 31)]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 10]) for i in range(0, 30, 10)]
+    calls = []
+
+    def factory():
+        class Counting:
+            def send(self, message):
+                calls.append(message["message_id"])
+                return 202
+
+            def close(self):
+                pass
+
+        return Counting()
+
+    journal = str(tmp_path / "journal")
+    first = _send_partition(factory, journal)(iter(batches))
+    next(first)
+    next(first)
+    first.close()  # the task dies after two batches
+    assert len(calls) == 20
+    out = list(_send_partition(factory, journal)(iter(batches)))
+    assert len(calls) == 30  # the retry sends only the third batch
+    got = [r for b in out for r in b.to_pylist()]
+    assert sorted(r["message_id"] for r in got) == sorted(r["message_id"] for r in rows)
+    assert all(r["status"] == "sent" and r["status_code"] == 202 for r in got)
