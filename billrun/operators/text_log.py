@@ -35,15 +35,19 @@ def drop_trailing_cr(line: Column) -> Column:
 
 def entry_starts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each line with ``entry_line``, the line number of the entry it belongs to."""
-    text = lines.select("file_name", "line_no", "line").withColumn("line", drop_trailing_cr(F.col("line")))
+    text = (
+        lines.select("file_name", "line_no", "line")
+        .where(F.col("file_name").isNotNull())
+        .withColumn("line", drop_trailing_cr(F.col("line")))
+    )
     text = text.withColumn("is_start", F.col("line").rlike("(?s)" + STAMP))
     text = text.withColumn("block", F.floor((F.col("line_no") - 1) / block_lines))
     start_no = F.when(F.col("is_start"), F.col("line_no"))
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    text = text.withColumn("start_in_block", F.max(start_no).over(in_block))
     block_max = text.groupBy("file_name", "block").agg(F.max(start_no).alias("block_start"))
+    text = text.withColumn("start_in_block", F.max(start_no).over(in_block))
     earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
