@@ -1,6 +1,6 @@
 """Subjects and bodies of the three channels.
 
-Templates use ``{name}`` placeholders.  Each is split once, on the driver, into
+Templates use ``{name}`` placeholders.  Each is split once, on the Spark driver, into
 literal text and named values, and becomes a single ``concat`` expression, so
 rendering a billion rows is plain JVM string work.
 """

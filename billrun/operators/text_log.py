@@ -21,7 +21,7 @@ STAMP = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([A-Z]+) - "
 ENTRY = STAMP + r"(.*)$"
 BLOCK_LINES = 1 << 16
 
-# The three message forms the mailer wrote, with recipient A and customer C.
+# The three message forms of the text logs, with recipient A and customer C.
 SENT_FORM = r"(?s)^Email sent to (.*?) for cu_id (.*)$"
 FAILED_FORM = r"(?s)^Failed to send email to (.*?) for cu_id (.*?): (.*)$"
 MISSING_FORM = r"(?s)^PDF not found for cu_id (.*?): (.*)$"

@@ -51,7 +51,7 @@ def read_invoice_table(
     """The invoice header table, split into ``parts`` ranges of ``column``.
 
     Types are declared through ``customSchema`` so they do not depend on the
-    driver's type mapping; the id keeps its padding.
+    JDBC driver's type mapping; the id keeps its padding.
     """
     props = dict(properties)
     props["customSchema"] = _custom_schema(schemas.INV_HEAD)

@@ -136,6 +136,7 @@ def test_base64_line_widths_do_not_depend_on_session_setting(spark):
 
 
 def test_status_order_and_zero_byte_files(spark):
+    # addresses made up for the test, one of them a header-injection attempt
     bal = spark.createDataFrame(
         [("1", None, D("1")), ("2", "", D("1")), ("3", "a\r\nBcc: x@example.com", D("1")),
          ("4", "d@example.com", D("1")), ("5", "e@example.com", D("1")),
