@@ -13,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billrun.functions import render as R
+
 RESULT = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("run_id", T.StringType()),
@@ -115,3 +118,18 @@ def validate_payloads(rows: DataFrame) -> DataFrame:
     cols = ["message_id", "run_id", "channel", "cu_id", "recipient", "payload",
             "exp_subject", "exp_body", "content"]
     return rows.select(*cols).mapInPandas(_check_batches, RESULT)
+
+
+def expected_message(manifest: DataFrame, settings) -> DataFrame:
+    """``message_id, file_name, exp_subject, exp_body`` a run's messages should carry."""
+    company, greeting, balance = F.lit(settings.company), F.col("greeting"), F.col("balance_due")
+    if settings.channel == "raw":
+        subject, body = R.subject_raw(company), R.body_raw(greeting, balance)
+    elif settings.channel == "mime":
+        subject, body = R.subject_mime(company), R.body_mime(greeting, balance, company)
+    else:
+        subject = R.subject_json(balance, company, F.lit(settings.date_label))
+        body = R.body_html(greeting, balance, company)
+    return manifest.select(
+        "message_id", "file_name", subject.alias("exp_subject"), body.alias("exp_body")
+    )

@@ -24,6 +24,7 @@ from billrun.operators import matching as M
 from billrun.operators import log_reports as L
 from billrun.operators import messages as MSG
 from billrun.operators import text_log as TL
+from billrun.operators import validation as V
 from billrun.operators.ordering import with_position
 from billrun.plans import runs as RUNS
 from billrun.session import new_work_folder
@@ -303,10 +304,8 @@ FEBRUARY_RUNS = ("run-202702-raw", "run-202702-json", "run-202702-mime")
 
 def build_outboxes(spark: SparkSession, folder: str, run_ids, store: RUNS.RunStore) -> DataFrame:
     t = _tables(spark, folder)
-    for run_id in run_ids:
-        settings = RUNS.RunSettings.load(t.billing_run, run_id)
-        RUNS.prepare_run(spark, t.bill_customer, t.inv_head, t.statement_file, settings,
-                         store, "outbox")
+    settings = [RUNS.RunSettings.load(t.billing_run, run_id) for run_id in run_ids]
+    RUNS.prepare_runs(spark, t.bill_customer, t.inv_head, t.statement_file, settings, store, "outbox")
     return RUNS.read_outbox(spark, store.outbox_path).where(F.col("run_id").isin(*run_ids))
 
 
@@ -606,29 +605,24 @@ def scan_sql_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_outbox_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every February outbox payload and check it against its own row."""
-    from billrun.functions import render as R2
-    from billrun.operators.validation import validate_payloads
-
     t = _tables(spark, folder)
     store = run_store(spark, folder, "validate")
+    settings = [RUNS.RunSettings.load(t.billing_run, run_id) for run_id in FEBRUARY_RUNS]
+    prepared = RUNS.prepare_runs(spark, t.bill_customer, t.inv_head, t.statement_file,
+                                 settings, store, "validate")
+    expected = [V.expected_message(prepared[s.run_id][0], s) for s in settings]
+    outboxes = [prepared[s.run_id][1] for s in settings]
     content = statement_content(t.statement_file).select("file_name", "content")
-    checked = None
-    for run_id in FEBRUARY_RUNS:
-        settings = RUNS.RunSettings.load(t.billing_run, run_id)
-        manifest, outbox = RUNS.prepare_run(spark, t.bill_customer, t.inv_head, t.statement_file,
-                                            settings, store, "validate")
-        company, g, bal = F.lit(settings.company), F.col("greeting"), F.col("balance_due")
-        if settings.channel == "raw":
-            subject, body = R2.subject_raw(company), R2.body_raw(g, bal)
-        elif settings.channel == "mime":
-            subject, body = R2.subject_mime(company), R2.body_mime(g, bal, company)
-        else:
-            subject = R2.subject_json(bal, company, F.lit(settings.date_label))
-            body = R2.body_html(g, bal, company)
-        expected = manifest.select(
-            "message_id", "file_name", subject.alias("exp_subject"), body.alias("exp_body")
-        )
-        rows = outbox.join(expected, "message_id").join(content, "file_name", "left")
-        part = validate_payloads(rows)
-        checked = part if checked is None else checked.unionByName(part)
-    return checked
+    rows = (
+        _union(outboxes)
+        .join(_union(expected), "message_id")
+        .join(content, "file_name", "left")
+    )
+    return V.validate_payloads(rows)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -73,6 +73,7 @@ class RunSettings:
 class RunStore:
     """Where a run writes: outbox, per-attempt tables and the delivery log."""
 
+    folder: str
     outbox_path: str
     attempts_path: str
     log: D.DeliveryLog
@@ -85,15 +86,16 @@ class RunStore:
     def in_folder(cls, spark: SparkSession, folder: str, earlier_logs=()) -> "RunStore":
         folder = folder.rstrip("/")
         return cls(
+            folder=folder,
             outbox_path=f"{folder}/outbox",
             attempts_path=f"{folder}/attempts",
             log=D.DeliveryLog(spark, f"{folder}/delivery_log", earlier_logs),
         )
 
 
-def select_candidates(customers: DataFrame, invoices: DataFrame, settings: RunSettings) -> DataFrame:
-    """Debtors of the run with ``recipient`` and a stable ``message_id``."""
-    debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
+def select_candidates(debtors: DataFrame, settings: RunSettings) -> DataFrame:
+    """The run's debtors (from ``balances.debtor_balances`` for its group) with
+    ``recipient`` and a stable ``message_id``."""
     if settings.max_customers is not None:
         key = F.col("stored_id") if settings.sorts_by_stored_id else F.col("cu_id")
         debtors = B.top_n(debtors, int(settings.max_customers), key)
@@ -179,16 +181,17 @@ def events_to_log(events: DataFrame, log_day: str) -> DataFrame:
 
 def prepare_run(
     spark: SparkSession,
-    customers: DataFrame,
-    invoices: DataFrame,
+    debtors: DataFrame,
     files: DataFrame,
     settings: RunSettings,
     store: RunStore,
     attempt: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the run's manifest and outbox; return (manifest, outbox) as read back."""
-    candidates = classify_candidates(select_candidates(customers, invoices, settings),
-                                     statement_index(files))
+    """Write the run's manifest and outbox; return (manifest, outbox) as read back.
+
+    ``debtors`` are the balances of the run's group (``balances.debtor_balances``).
+    """
+    candidates = classify_candidates(select_candidates(debtors, settings), statement_index(files))
     remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.parquet(manifest_path)
@@ -198,6 +201,33 @@ def prepare_run(
     return manifest, read_outbox(spark, store.outbox_path, settings.run_id, attempt)
 
 
+def prepare_runs(
+    spark: SparkSession,
+    customers: DataFrame,
+    invoices: DataFrame,
+    files: DataFrame,
+    settings: list[RunSettings],
+    store: RunStore,
+    attempt: str,
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Prepare several runs from one pass over the invoices.
+
+    Balances of each billing group involved are computed once and written;
+    every run then selects its candidates from that table.  Returns
+    ``run_id -> (manifest, outbox)``.
+    """
+    prepared = {}
+    groups = sorted({s.p_grp_code for s in settings})
+    for n, group in enumerate(groups):
+        path = f"{store.folder}/debtors/attempt={attempt}/group={n}"
+        B.debtor_balances(customers, invoices, group).write.parquet(path)
+        debtors = spark.read.parquet(path)
+        for run in settings:
+            if run.p_grp_code == group:
+                prepared[run.run_id] = prepare_run(spark, debtors, files, run, store, attempt)
+    return prepared
+
+
 def statement_run(
     spark: SparkSession,
     customers: DataFrame,
@@ -215,7 +245,8 @@ def statement_run(
     The same events are appended to the delivery log.
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    manifest, outbox = prepare_run(spark, customers, invoices, files, settings, store, attempt)
+    debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
+    manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
     folder = store.attempt_folder(settings.run_id, attempt)
     outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes")
     presend = manifest.where(F.col("status") != M.READY).select(
