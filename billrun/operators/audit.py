@@ -7,7 +7,7 @@ invoices is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrun import schemas
@@ -119,6 +119,43 @@ def balance_quantiles_approx(
     )
 
 
+
+ADDRESS_PROBLEMS = ["missing", "empty", "blank", "line_break", "several", "no_at", "padded", "upper_case"]
+
+
+def address_problem(email: Column) -> Column:
+    """The first problem of an address, or ``ok``.
+
+    missing (null), empty, blank (spaces or tabs only), line_break (CR or LF),
+    several (``;``, ``,`` or two ``@``), no_at, padded (leading or trailing
+    space or tab), upper_case.
+    """
+    return (
+        F.when(email.isNull(), F.lit("missing"))
+        .when(email == "", F.lit("empty"))
+        .when(email.rlike("^[ \t]+$"), F.lit("blank"))
+        .when(email.contains("\r") | email.contains("\n"), F.lit("line_break"))
+        .when(email.contains(";") | email.contains(",") | email.rlike("@.*@"), F.lit("several"))
+        .when(~email.contains("@"), F.lit("no_at"))
+        .when(email.rlike("^[ \t]|[ \t]$"), F.lit("padded"))
+        .when(email != F.lower(email), F.lit("upper_case"))
+        .otherwise(F.lit("ok"))
+    )
+
+
+def address_problems(balances: DataFrame) -> DataFrame:
+    """Debtor rows whose address has a problem, and whether a run would still try it.
+
+    ``would_send`` is true when the run's address checks let the row through
+    (an address that is not null, not empty and has no line break), so the
+    message goes out to an address that is probably wrong.
+    """
+    email = F.col("email")
+    flagged = balances.withColumn("problem", address_problem(email))
+    would_send = email.isNotNull() & (email != "") & ~(email.contains("\r") | email.contains("\n"))
+    return flagged.where(F.col("problem") != "ok").withColumn("would_send", would_send)
+
+
 # Reference SQL (DuckDB dialect) for the audit reports.
 DUPLICATE_CUSTOMER_IDS_SQL = """
 WITH r AS (SELECT cu_id, num, bill_name, greeting, email, p_grp_code, COUNT(*) AS copies
@@ -160,3 +197,29 @@ FROM inv_head i JOIN bill_customer c ON i.inv_cu_id = c.cu_id
 WHERE i.inv_total > i.inv_paid
 GROUP BY c.p_grp_code
 """
+
+
+ADDRESS_PROBLEMS_SQL = """
+WITH debtors AS (
+  SELECT ltrim(c.cu_id, ' ') AS cu_id, c.num, c.bill_name, c.greeting, c.email,
+         CAST(SUM(i.inv_total) - SUM(i.inv_paid) AS DECIMAL(30,4)) AS balance_due
+  FROM inv_head i JOIN bill_customer c ON i.inv_cu_id = c.cu_id
+  WHERE i.inv_total > i.inv_paid AND c.p_grp_code = 'ECRE'
+  GROUP BY c.cu_id, c.num, c.bill_name, c.greeting, c.email
+  HAVING SUM(i.inv_total) - SUM(i.inv_paid) > 0),
+flagged AS (
+  SELECT *, CASE
+      WHEN email IS NULL THEN 'missing'
+      WHEN email = '' THEN 'empty'
+      WHEN regexp_full_match(email, '[ \t]+') THEN 'blank'
+      WHEN contains(email, chr(13)) OR contains(email, chr(10)) THEN 'line_break'
+      WHEN contains(email, ';') OR contains(email, ',') OR regexp_matches(email, '@.*@') THEN 'several'
+      WHEN NOT contains(email, '@') THEN 'no_at'
+      WHEN regexp_matches(email, '^[ \t]|[ \t]$') THEN 'padded'
+      WHEN email <> lower(email) THEN 'upper_case'
+      ELSE 'ok' END AS problem
+  FROM debtors)
+SELECT *, (email IS NOT NULL AND email <> '' AND NOT contains(email, chr(13))
+           AND NOT contains(email, chr(10))) AS would_send
+FROM flagged WHERE problem <> 'ok'
+"""

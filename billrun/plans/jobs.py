@@ -548,6 +548,11 @@ def invoice_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.invoice_status_counts(read_table(spark, folder, "inv_head"))
 
 
+def address_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """ECRE debtors whose address is missing, malformed or suspicious."""
+    return A.address_problems(_balances(spark, folder))
+
+
 def balance_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return A.balance_quantiles_approx(_balances(spark, folder))
 

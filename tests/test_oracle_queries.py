@@ -59,6 +59,7 @@ CASES = {
     "ignored_credits": (jobs.ignored_credits, AUD.IGNORED_CREDITS_SQL),
     "invoice_status_counts": (jobs.invoice_status_counts, AUD.INVOICE_STATUS_COUNTS_SQL),
     "balance_by_group": (jobs.balance_by_group, AUD.BALANCE_BY_GROUP_SQL),
+    "address_problems": (jobs.address_problems, AUD.ADDRESS_PROBLEMS_SQL),
 }
 
 
