@@ -9,7 +9,8 @@
 4. Candidates whose run, customer and recipient are already logged as sent are
    dropped, so a re-run finishes a stopped run without resending.
 5. The run's manifest (candidates with status and message id) is written once,
-   so the limit and every later step see the same rows.
+   so the limit and every later step see the same rows.  Outcomes of earlier
+   attempts that died before logging are recovered into the log first.
 6. Ready rows get their statement bytes and their channel's payload and are
    written to the outbox, partitioned by run and channel.
 7. The outbox is dispatched (one eager action); pre-send statuses and
@@ -30,6 +31,7 @@ from billrun.operators import balances as B
 from billrun.operators import delivery as D
 from billrun.operators import matching as M
 from billrun.operators import messages as MSG
+from billrun.session import glob_exists
 from billrun.sources.statements import statement_content, statement_index
 
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
@@ -228,6 +230,42 @@ def prepare_runs(
     return prepared
 
 
+def earlier_outcomes(spark: SparkSession, store: RunStore, run_id: str) -> DataFrame | None:
+    """Outcomes earlier attempts of a run recorded: committed outcome tables and
+    the send journals of attempts that died while sending."""
+    run_folder = f"{store.attempts_path}/run_id={run_id}"
+    frames = [
+        spark.read.schema(schemas.OUTCOME).parquet(folder)
+        for folder in (f"{run_folder}/attempt=*/outcomes", f"{run_folder}/attempt=*/_journal-outcomes")
+        if glob_exists(spark, folder + "/*.parquet")
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.dropDuplicates(["message_id", "ts"])
+
+
+def recover_unlogged_outcomes(spark: SparkSession, store: RunStore, settings: RunSettings) -> None:
+    """Append outcomes of earlier attempts that never reached the log.
+
+    An attempt can die after sending but before its events are logged; its
+    outcomes (or its send journal) are still in the store.  Appending them
+    first means the logged-success check sees those sends, so nothing is
+    sent twice and the log is complete again.
+    """
+    prior = earlier_outcomes(spark, store, settings.run_id)
+    if prior is None:
+        return
+    logged = run_events(store.log.read(), settings).select("message_id", "ts")
+    missing = prior.join(logged, ["message_id", "ts"], "left_anti")
+    if missing.isEmpty():
+        return
+    days = spark.createDataFrame([(settings.run_id, settings.log_day)], "run_id string, log_day string")
+    store.log.append(outcome_log_rows(missing, days))
+
+
 def statement_run(
     spark: SparkSession,
     customers: DataFrame,
@@ -245,6 +283,7 @@ def statement_run(
     The same events are appended to the delivery log.
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
+    recover_unlogged_outcomes(spark, store, settings)
     debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
     manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
     folder = store.attempt_folder(settings.run_id, attempt)

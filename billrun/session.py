@@ -42,6 +42,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/billrun/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def check_no_speculation(spark: SparkSession) -> None:
     """Sending is a side effect: a speculative copy of a task would send twice."""
     value = spark.sparkContext.getConf().get("spark.speculation", "false")

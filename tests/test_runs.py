@@ -223,3 +223,53 @@ def test_retried_dispatch_task_reuses_journaled_outcomes(tmp_path):
     got = [r for b in out for r in b.to_pylist()]
     assert sorted(r["message_id"] for r in got) == sorted(r["message_id"] for r in rows)
     assert all(r["status"] == "sent" and r["status_code"] == 202 for r in got)
+
+
+def test_rerun_after_a_crash_before_logging_does_not_resend(spark, tables):
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202702-json")
+    st, rec = new_store(spark), tempfile.mkdtemp(prefix="billrun-rec-")
+    debtors = jobs._debtors(spark, store(FOLDER))
+    # first attempt: prepared and dispatched, then the job died before logging
+    _, outbox = RUNS.prepare_run(spark, debtors, tables.statement_file, settings, st, "crashed")
+    first = D.dispatch(outbox, recording_factory(rec), 2,
+                       f"{st.attempt_folder(settings.run_id, 'crashed')}/outcomes").collect()
+    sent_first = {r.message_id for r in first if r.status == "sent"}
+    assert sent_first
+    events = run(spark, tables, settings, st, rec).collect()
+    handed = sent_ids(rec)
+    assert all(handed.count(m) == 1 for m in sent_first)
+    assert not sent_first & {e.message_id for e in events}
+    logged = st.log.read().where(F.col("run_id") == settings.run_id)
+    assert sent_first <= {r.message_id for r in logged.where(F.col("status") == "sent").collect()}
+
+
+def test_rerun_after_dispatch_died_midway_uses_the_journal(spark, tables):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from billrun.operators.delivery import write_journal
+
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202702-mime")
+    st, rec = new_store(spark), tempfile.mkdtemp(prefix="billrun-rec-")
+    debtors = jobs._debtors(spark, store(FOLDER))
+    _, outbox = RUNS.prepare_run(spark, debtors, tables.statement_file, settings, st, "died")
+    some = outbox.limit(5).collect()
+    # the journal a dying dispatch task would have left behind for its first batch
+    batch = pa.RecordBatch.from_pylist(
+        [{"message_id": r.message_id, "run_id": r.run_id, "channel": r.channel, "cu_id": r.cu_id,
+          "recipient": r.recipient, "status": "sent", "status_code": 202, "detail": None,
+          "ts": dt.datetime(2027, 2, 5, 21, 31)} for r in some],
+        schema=pa.schema([("message_id", pa.string()), ("run_id", pa.string()),
+                          ("channel", pa.string()), ("cu_id", pa.string()),
+                          ("recipient", pa.string()), ("status", pa.string()),
+                          ("status_code", pa.int32()), ("detail", pa.string()),
+                          ("ts", pa.timestamp("us"))]))
+    journal = f"{st.attempt_folder(settings.run_id, 'died')}/_journal-outcomes"
+    write_journal(journal, 0, 0, 0, batch)
+    events = run(spark, tables, settings, st, rec).collect()
+    journaled = {r.message_id for r in some}
+    assert not journaled & set(sent_ids(rec))
+    assert not journaled & {e.message_id for e in events}
+    logged = {r.message_id for r in st.log.read().where(F.col("status") == "sent").collect()}
+    assert journaled <= logged
