@@ -5,7 +5,8 @@ inside JSON for the raw API, JSON for the vendor API, MIME text for SMTP) and
 compared with what the row should carry: recipient, subject, body and the
 statement's bytes.  Decoding needs Python's ``email`` and ``json`` parsers,
 so it runs in ``mapInPandas`` over Arrow batches, one Spark task per
-partition; the expected values are computed by Spark beforehand.
+partition; the expected values are computed by Spark beforehand, and the
+statement is compared by its SHA-256, so file bytes never cross into Python.
 """
 
 from __future__ import annotations
@@ -74,8 +75,10 @@ def decode_payload(channel: str, payload: str):
     raise ValueError(f"unknown channel {channel!r}")
 
 
-def check_row(channel, payload, recipient, subject, body, content) -> str | None:
+def check_row(channel, payload, recipient, subject, body, content_sha256) -> str | None:
     """The first part that differs, or None when the payload is right."""
+    import hashlib
+
     try:
         got_to, got_subject, got_body, got_attachment = decode_payload(channel, payload)
     except Exception:  # any decoding failure is reported as such
@@ -86,7 +89,7 @@ def check_row(channel, payload, recipient, subject, body, content) -> str | None
         return "subject"
     if got_body != body:
         return "body"
-    if got_attachment is None or bytes(got_attachment) != bytes(content or b""):
+    if got_attachment is None or hashlib.sha256(bytes(got_attachment)).hexdigest() != content_sha256:
         return "attachment"
     return None
 
@@ -99,7 +102,7 @@ def _check_batches(batches: Iterator) -> Iterator:
             check_row(ch, pl, rc, sj, bd, ct)
             for ch, pl, rc, sj, bd, ct in zip(
                 pdf["channel"], pdf["payload"], pdf["recipient"],
-                pdf["exp_subject"], pdf["exp_body"], pdf["content"],
+                pdf["exp_subject"], pdf["exp_body"], pdf["content_sha256"],
             )
         ]
         yield pd.DataFrame({
@@ -116,8 +119,9 @@ def validate_payloads(rows: DataFrame) -> DataFrame:
     """Check rows of ``message_id, run_id, channel, cu_id, recipient, payload,
     exp_subject, exp_body, content``; return ``ok`` and ``problem`` per row."""
     cols = ["message_id", "run_id", "channel", "cu_id", "recipient", "payload",
-            "exp_subject", "exp_body", "content"]
-    return rows.select(*cols).mapInPandas(_check_batches, RESULT)
+            "exp_subject", "exp_body"]
+    digest = F.sha2(F.col("content"), 256).alias("content_sha256")
+    return rows.select(*cols, digest).mapInPandas(_check_batches, RESULT)
 
 
 def expected_message(manifest: DataFrame, settings) -> DataFrame:

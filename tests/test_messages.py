@@ -131,15 +131,21 @@ def test_validator_accepts_every_payload(spark):
 
 
 def test_validator_flags_a_tampered_payload():
+    import hashlib
+
     from billrun.operators.validation import check_row
 
-    assert check_row("json", "{not json", "a@example.com", "s", "b", b"x") == "decode"
+    def sha(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    assert check_row("json", "{not json", "a@example.com", "s", "b", sha(b"x")) == "decode"
     payload = json.dumps({"personalizations": [{"to": [{"email": "a@example.com"}]}],
                           "subject": "s", "content": [{"type": "text/html", "value": "b"}],
                           "attachments": [{"content": base64.b64encode(b"y").decode()}]})
-    assert check_row("json", payload, "a@example.com", "s", "b", b"x") == "attachment"
-    assert check_row("json", payload, "z@example.com", "s", "b", b"y") == "recipient"
-    assert check_row("json", payload, "a@example.com", "s", "b", b"y") is None
+    assert check_row("json", payload, "a@example.com", "s", "b", sha(b"x")) == "attachment"
+    assert check_row("json", payload, "z@example.com", "s", "b", sha(b"y")) == "recipient"
+    assert check_row("json", payload, "a@example.com", "t", "b", sha(b"y")) == "subject"
+    assert check_row("json", payload, "a@example.com", "s", "b", sha(b"y")) is None
 
 
 def test_message_ids_stable_and_distinct(spark):
