@@ -5,9 +5,10 @@ dispatch is an *eager* function: it runs exactly one action that hands each
 pending message to the sender and writes the outcomes, then returns a read of
 what it wrote.  Messages already logged as sent for the same run, customer and
 recipient are skipped before that action, so re-running a run never resends a
-logged success.  A task retried after an executor loss can still resend the
-messages of its partition: delivery is at least once, and the message id goes
-with every message so a receiver can drop repeats.
+logged success.  Each task journals the outcomes of every batch it sends to a
+shared folder, and a retried task takes them from there, so an executor loss
+can resend at most the batch that was in flight: delivery is at least once,
+and the message id goes with every message so a receiver can drop repeats.
 """
 
 from __future__ import annotations
@@ -56,16 +57,13 @@ class SimulatedSender:
 
     It accepts every message with status 202, except for customers whose
     trimmed id is all digits and divisible by ``reject_every``, which it
-    refuses, so failure handling can be rehearsed end to end.  ``sessions``
-    counts how many clients were opened in this process.
+    refuses, so failure handling can be rehearsed end to end.
     """
 
-    sessions = 0
     _digits = re.compile(r"[0-9]+")
 
     def __init__(self, reject_every: int = 13):
         self.reject_every = reject_every
-        SimulatedSender.sessions += 1
 
     def send(self, message: dict) -> int:
         cu_id = message.get("cu_id") or ""
