@@ -139,16 +139,23 @@ def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -
     pq.write_table(pa.Table.from_batches([batch]), name, filesystem=filesystem)
 
 
-def _send_partition(sender_factory: SenderFactory, journal: str | None):
+def _send_partition(sender_factory: SenderFactory, journal: str | None,
+                    per_second: float | None = None):
     """The per-partition send loop run by ``mapInArrow``.
 
     One client per partition.  With a journal, each batch's outcomes are
     recorded after it is sent, and a retried task takes recorded outcomes
     instead of sending those messages again; at most the one batch that was
-    in flight when a task died can be sent twice.
+    in flight when a task died can be sent twice.  ``per_second`` caps each
+    sender's rate, so the whole dispatch sends at most ``concurrency *
+    per_second`` messages a second.
     """
+    import time
+
     import pyarrow as pa
 
+    gap = 1.0 / per_second if per_second else 0.0
+
     arrow_schema = pa.schema([
         ("message_id", pa.string()), ("run_id", pa.string()), ("channel", pa.string()),
         ("cu_id", pa.string()), ("recipient", pa.string()), ("status", pa.string()),
@@ -163,6 +170,7 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None):
         attempt = ctx.attemptNumber() if ctx else 0
         done = read_journal(journal, partition) if journal else {}
         sender = None
+        next_at = 0.0
         try:
             for seq, batch in enumerate(batches):
                 out = {name: [] for name in arrow_schema.names}
@@ -176,6 +184,11 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None):
                     if sender is None:
                         sender = sender_factory()
                     fresh = True
+                    if gap:
+                        wait = next_at - time.monotonic()
+                        if wait > 0:
+                            time.sleep(wait)
+                        next_at = time.monotonic() + gap
                     try:
                         code, status, detail = sender.send(row), SENT, None
                     except Exception as exc:  # one failed message must not stop the others
@@ -206,6 +219,7 @@ def dispatch(
     log: DataFrame | None = None,
     batch_rows: int = 64,
     journal: str | None = None,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Hand each pending outbox message to the sender once and record the outcome.
 
@@ -217,7 +231,7 @@ def dispatch(
     so a task retried after an executor loss does not resend what its
     earlier attempt sent; by default it sits beside ``outcome_path`` under a
     name starting with ``_`` and holding no ``=``, which Spark's file listing
-    skips.
+    skips.  ``per_second`` caps each sender's rate.
     """
     spark = outbox.sparkSession
     check_no_speculation(spark)
@@ -227,7 +241,7 @@ def dispatch(
         parent, _, name = outcome_path.rstrip("/").rpartition("/")
         journal = f"{parent}/_journal-{name.replace('=', '-')}"
     outcomes = pending.repartition(max(1, int(concurrency))).mapInArrow(
-        _send_partition(sender_factory, journal), schemas.OUTCOME
+        _send_partition(sender_factory, journal, per_second), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
         outcomes.write.parquet(outcome_path)

@@ -276,6 +276,7 @@ def statement_run(
     sender_factory: D.SenderFactory,
     concurrency: int = 4,
     attempt: str | None = None,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Run one statement run end to end and return its events.
 
@@ -287,7 +288,8 @@ def statement_run(
     debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
     manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
     folder = store.attempt_folder(settings.run_id, attempt)
-    outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes")
+    outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes",
+                          per_second=per_second)
     presend = manifest.where(F.col("status") != M.READY).select(
         F.localtimestamp().alias("ts"), "run_id", "message_id", "cu_id", "recipient", "status",
         F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("error"),
@@ -329,6 +331,7 @@ def dispatch_and_log(
     sender_factory: D.SenderFactory,
     concurrency: int,
     outcome_path: str,
+    per_second: float | None = None,
 ) -> DataFrame:
     """Dispatch an outbox, skipping logged successes, and append the outcomes to the log.
 
@@ -336,7 +339,8 @@ def dispatch_and_log(
     """
     run_ids = outbox.select("run_id").distinct()
     logged = store.log.read().join(run_ids, "run_id", "left_semi")
-    outcomes = D.dispatch(outbox, sender_factory, concurrency, outcome_path, log=logged)
+    outcomes = D.dispatch(outbox, sender_factory, concurrency, outcome_path, log=logged,
+                          per_second=per_second)
     store.log.append(outcome_log_rows(outcomes, log_days))
     return outcomes
 

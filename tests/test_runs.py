@@ -273,3 +273,19 @@ def test_rerun_after_dispatch_died_midway_uses_the_journal(spark, tables):
     assert not journaled & {e.message_id for e in events}
     logged = {r.message_id for r in st.log.read().where(F.col("status") == "sent").collect()}
     assert journaled <= logged
+
+
+def test_rate_limit_spaces_out_sends(tmp_path):
+    import time
+
+    import pyarrow as pa
+
+    from billrun.operators.delivery import _send_partition
+
+    rows = [{"message_id": f"m{i}", "run_id": "r", "channel": "raw", "cu_id": str(i),
+             "recipient": "x@example.com", "payload": "{}"} for i in range(1, 11)]
+    start = time.monotonic()
+    out = list(_send_partition(D.SimulatedSender, None, per_second=50.0)(
+        iter([pa.RecordBatch.from_pylist(rows)])))
+    assert time.monotonic() - start >= 9 / 50.0
+    assert sum(b.num_rows for b in out) == 10
