@@ -1,7 +1,8 @@
 """Run one billrun job from the command line.
 
-    spark-submit --py-files billrun.zip -m billrun balance_due /data/billing --out /data/reports/balance_due
     python -m billrun run_summary /data/billing --show 20
+    spark-submit --py-files billrun.zip billrun/__main__.py balance_due /data/billing \
+        --out /data/reports/balance_due
 
 The job's result is written as Parquet to ``--out`` (which must not exist
 yet) or its first rows are printed with ``--show``.
