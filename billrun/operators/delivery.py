@@ -169,6 +169,7 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
         partition = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
         done = read_journal(journal, partition) if journal else {}
+        seen: set[str] = set()
         sender = None
         next_at = 0.0
         try:
@@ -176,6 +177,9 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
                 out = {name: [] for name in arrow_schema.names}
                 fresh = False
                 for row in batch.to_pylist():
+                    if row["message_id"] in seen:
+                        continue  # the same message listed twice is handed over once
+                    seen.add(row["message_id"])
                     prior = done.get(row["message_id"])
                     if prior is not None:
                         for key in arrow_schema.names:
@@ -240,7 +244,9 @@ def dispatch(
     if journal is None:
         parent, _, name = outcome_path.rstrip("/").rpartition("/")
         journal = f"{parent}/_journal-{name.replace('=', '-')}"
-    outcomes = pending.repartition(max(1, int(concurrency))).mapInArrow(
+    # hash partitioning on the id puts every copy of a message in one task,
+    # where repeats are dropped before sending
+    outcomes = pending.repartition(max(1, int(concurrency)), "message_id").mapInArrow(
         _send_partition(sender_factory, journal, per_second), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):

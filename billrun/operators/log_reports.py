@@ -132,18 +132,22 @@ def format_log_line(log: DataFrame) -> DataFrame:
     return log.select("log_day", line.alias("line"))
 
 
-def dedupe_delivery_log(spark, log_path: str, staging_path: str) -> None:
+def dedupe_delivery_log(spark, log_path: str, staging_path: str, before_day: str | None = None) -> None:
     """Rewrite, day by day, the log partitions that hold identical repeated rows.
 
     Only days with repeats are rewritten (dynamic partition overwrite replaces
     just the partitions present in the output); other days' files are not
     touched.  The de-duplicated days are staged first, at ``staging_path``
     (which must not exist yet), so the log is never read and overwritten by
-    the same job.
+    the same job.  Rows appended to a day while it is being rewritten would be
+    lost, so run this when no run writes to the days it covers; ``before_day``
+    (yyyyMMdd) limits it to days before that one.
     """
     from billrun import schemas
 
     log = spark.read.schema(schemas.DELIVERY_LOG).parquet(log_path)
+    if before_day is not None:
+        log = log.where(F.col("log_day") < before_day)
     cols = [f.name for f in schemas.DELIVERY_LOG.fields]
     repeated_days = (
         log.groupBy(*cols).count().where(F.col("count") > 1).select("log_day").distinct()

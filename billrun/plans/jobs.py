@@ -222,7 +222,8 @@ def anti_join_missing_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_statement_content(spark: SparkSession, folder: str) -> DataFrame:
-    return M.join_statement_content(_balances(spark, folder), scan_statement_content(spark, folder))
+    files = read_table(spark, folder, "statement_file")
+    return M.join_statement_content(_balances(spark, folder), S.statement_by_name(files))
 
 
 def classify_recipients(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,8 +326,7 @@ def _dispatch_runs(spark: SparkSession, folder: str, run_ids, label: str) -> Dat
     store = run_store(spark, folder, label)
     outbox = build_outboxes(spark, folder, run_ids, store)
     log_days = RUNS.run_log_days(read_table(spark, folder, "billing_run"))
-    outcomes = RUNS.dispatch_and_log(outbox, store, log_days, D.SimulatedSender, SENDERS,
-                                     f"{store.attempts_path}/dispatch")
+    outcomes = RUNS.dispatch_and_log(outbox, store, log_days, D.SimulatedSender, SENDERS)
     return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
 
 
@@ -355,7 +355,7 @@ def _ready(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     ready = M.ready_rows(B.balance_due(t.bill_customer, t.inv_head, GROUP),
                          statement_index(t.statement_file))
-    content = statement_content(t.statement_file).select("file_name", "content")
+    content = S.statement_by_name(t.statement_file)
     return ready.join(content, "file_name", "inner").withColumn("recipient", F.col("email"))
 
 
@@ -617,7 +617,7 @@ def validate_outbox_payloads(spark: SparkSession, folder: str) -> DataFrame:
                                  settings, store, "validate")
     expected = [V.expected_message(prepared[s.run_id][0], s) for s in settings]
     outboxes = [prepared[s.run_id][1] for s in settings]
-    content = statement_content(t.statement_file).select("file_name", "content")
+    content = S.statement_by_name(t.statement_file)
     rows = (
         _union(outboxes)
         .join(_union(expected), "message_id")

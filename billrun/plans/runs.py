@@ -32,7 +32,7 @@ from billrun.operators import delivery as D
 from billrun.operators import matching as M
 from billrun.operators import messages as MSG
 from billrun.session import glob_exists
-from billrun.sources.statements import statement_content, statement_index
+from billrun.sources.statements import statement_by_name, statement_index
 
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
 
@@ -129,7 +129,10 @@ def classify_candidates(candidates: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def build_outbox(ready: DataFrame, content: DataFrame, settings: RunSettings) -> DataFrame:
-    """Outbox rows of ready candidates: bytes joined last, payload per channel."""
+    """Outbox rows of ready candidates: bytes joined last, payload per channel.
+
+    ``content`` holds one row per file name (``statement_by_name``).
+    """
     with_bytes = ready.join(content.select("file_name", "content"), "file_name", "inner")
     body = MSG.payload(
         settings, F.col("recipient"), F.col("greeting"), F.col("balance_due"),
@@ -192,13 +195,19 @@ def prepare_run(
     """Write the run's manifest and outbox; return (manifest, outbox) as read back.
 
     ``debtors`` are the balances of the run's group (``balances.debtor_balances``).
+    Outcomes of earlier attempts of the run that never reached the log are
+    logged first, so their sends count as done.
     """
+    run_days = spark.createDataFrame([(settings.run_id, settings.log_day)], "run_id string, log_day string")
+    prior = recorded_outcomes(spark, f"{store.attempts_path}/run_id={settings.run_id}/attempt=*")
+    if prior is not None:
+        log_unlogged(store.log, prior, run_days)
     candidates = classify_candidates(select_candidates(debtors, settings), statement_index(files))
     remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
-    outbox = build_outbox(manifest.where(F.col("status") == M.READY), statement_content(files), settings)
+    outbox = build_outbox(manifest.where(F.col("status") == M.READY), statement_by_name(files), settings)
     write_outbox(outbox, store.outbox_path, attempt)
     return manifest, read_outbox(spark, store.outbox_path, settings.run_id, attempt)
 
@@ -230,42 +239,6 @@ def prepare_runs(
     return prepared
 
 
-def earlier_outcomes(spark: SparkSession, store: RunStore, run_id: str) -> DataFrame | None:
-    """Outcomes earlier attempts of a run recorded: committed outcome tables and
-    the send journals of attempts that died while sending."""
-    run_folder = f"{store.attempts_path}/run_id={run_id}"
-    frames = [
-        spark.read.schema(schemas.OUTCOME).parquet(folder)
-        for folder in (f"{run_folder}/attempt=*/outcomes", f"{run_folder}/attempt=*/_journal-outcomes")
-        if glob_exists(spark, folder + "/*.parquet")
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.dropDuplicates(["message_id", "ts"])
-
-
-def recover_unlogged_outcomes(spark: SparkSession, store: RunStore, settings: RunSettings) -> None:
-    """Append outcomes of earlier attempts that never reached the log.
-
-    An attempt can die after sending but before its events are logged; its
-    outcomes (or its send journal) are still in the store.  Appending them
-    first means the logged-success check sees those sends, so nothing is
-    sent twice and the log is complete again.
-    """
-    prior = earlier_outcomes(spark, store, settings.run_id)
-    if prior is None:
-        return
-    logged = run_events(store.log.read(), settings).select("message_id", "ts")
-    missing = prior.join(logged, ["message_id", "ts"], "left_anti")
-    if missing.isEmpty():
-        return
-    days = spark.createDataFrame([(settings.run_id, settings.log_day)], "run_id string, log_day string")
-    store.log.append(outcome_log_rows(missing, days))
-
-
 def statement_run(
     spark: SparkSession,
     customers: DataFrame,
@@ -284,7 +257,6 @@ def statement_run(
     The same events are appended to the delivery log.
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    recover_unlogged_outcomes(spark, store, settings)
     debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
     manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
     folder = store.attempt_folder(settings.run_id, attempt)
@@ -312,8 +284,14 @@ def run_log_days(billing_run: DataFrame) -> DataFrame:
 
 
 def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
-    """Delivery-log rows of dispatch outcomes; ``log_days`` maps run_id to its log day."""
-    joined = outcomes.join(log_days, "run_id", "left")
+    """Delivery-log rows of dispatch outcomes.
+
+    ``log_days`` maps run_id to its log day; a run missing from it logs under
+    the day of the event itself.
+    """
+    joined = outcomes.join(log_days, "run_id", "left").withColumn(
+        "log_day", F.coalesce(F.col("log_day"), F.date_format("ts", "yyyyMMdd"))
+    )
     return joined.select(
         "ts",
         D.level_of(F.col("status")).alias("level"),
@@ -324,22 +302,59 @@ def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
     )
 
 
+def recorded_outcomes(spark: SparkSession, attempts: str) -> DataFrame | None:
+    """Outcomes recorded under the attempt folders matching the glob ``attempts``:
+    committed outcome tables and the send journals of attempts that died while
+    sending.  None when there are none."""
+    frames = [
+        spark.read.schema(schemas.OUTCOME).parquet(folder)
+        for folder in (f"{attempts}/outcomes", f"{attempts}/_journal-outcomes")
+        if glob_exists(spark, folder + "/*.parquet")
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.dropDuplicates(["message_id", "ts"])
+
+
+def log_unlogged(log: D.DeliveryLog, outcomes: DataFrame, log_days: DataFrame) -> None:
+    """Append the outcomes the log does not hold yet (matched on message id and time).
+
+    Safe to repeat: outcomes already logged are not appended again.
+    """
+    runs = outcomes.select("run_id").distinct()
+    logged = log.read().join(runs, "run_id", "left_semi").select("message_id", "ts")
+    missing = outcomes.join(logged, ["message_id", "ts"], "left_anti")
+    if not missing.isEmpty():
+        log.append(outcome_log_rows(missing, log_days))
+
+
 def dispatch_and_log(
     outbox: DataFrame,
     store: RunStore,
     log_days: DataFrame,
     sender_factory: D.SenderFactory,
     concurrency: int,
-    outcome_path: str,
+    attempt: str | None = None,
     per_second: float | None = None,
 ) -> DataFrame:
     """Dispatch an outbox, skipping logged successes, and append the outcomes to the log.
 
-    Running it again on the same store hands over only what was not sent.
+    Outcomes and send journals of earlier dispatch attempts in the store that
+    never reached the log are logged first.  Running it again on the same
+    store hands over only what was not sent.
     """
+    attempts = f"{store.attempts_path}/dispatch"
+    prior = recorded_outcomes(outbox.sparkSession, f"{attempts}/attempt=*")
+    if prior is not None:
+        log_unlogged(store.log, prior, log_days)
+    attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     run_ids = outbox.select("run_id").distinct()
     logged = store.log.read().join(run_ids, "run_id", "left_semi")
-    outcomes = D.dispatch(outbox, sender_factory, concurrency, outcome_path, log=logged,
+    outcomes = D.dispatch(outbox, sender_factory, concurrency,
+                          f"{attempts}/attempt={attempt}/outcomes", log=logged,
                           per_second=per_second)
     store.log.append(outcome_log_rows(outcomes, log_days))
     return outcomes

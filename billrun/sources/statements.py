@@ -77,6 +77,24 @@ def statement_content(files: DataFrame) -> DataFrame:
     )
 
 
+def statement_by_name(files: DataFrame) -> DataFrame:
+    """One usable statement per file name: ``file_name, content``.
+
+    A flat folder holds each name once.  Should a listing hold a name under
+    several paths, the most recently written file wins (then the greatest
+    path); the choice is made on names, sizes and times alone, and only the
+    chosen files' bytes are read.
+    """
+    listed = files.select("path", "modification_time", "length").withColumn(
+        "file_name", file_name_of(F.col("path"))
+    )
+    usable = listed.where(is_statement_name(F.col("file_name")) & (F.col("length") > 0))
+    chosen = usable.groupBy("file_name").agg(
+        F.max_by("path", F.struct("modification_time", "path")).alias("path")
+    )
+    return chosen.join(files.select("path", "content"), "path", "inner").select("file_name", "content")
+
+
 def rejection_reason(name: Column, length: Column) -> Column:
     """Why a file in the statement folder cannot be used, or null if it can."""
     lowered = F.lower(name)

@@ -1,13 +1,14 @@
 """Draining the outbox as a stream.
 
 Each micro-batch of new outbox rows is dispatched once: rows whose run,
-customer and recipient are already logged as sent are skipped, outcomes of
-batch ``n`` are written under their own folder, then appended to the delivery
-log.  If a batch is re-run after a failure and its outcomes were already
-committed, they are reused and nothing is sent again; an attempt that failed
-before committing left no outcomes, so the re-run writes a fresh attempt
-folder.  The checkpoint records which outbox files were taken, so a restart
-resumes with the next ones.
+customer and recipient are already logged as sent are skipped, and outcomes
+of batch ``n`` are written under ``batch_id=n/attempt=k``, then appended to
+the delivery log.  If a batch is re-run after a failure, messages that any
+earlier attempt of it handed over (its committed outcomes, or the send
+journal of an attempt that died while sending) are not handed over again;
+their recorded outcomes stand and reach the log if they had not.  The
+checkpoint records which outbox files were taken, so a restart resumes with
+the next ones.
 """
 
 from __future__ import annotations
@@ -18,27 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billrun import schemas
 from billrun.operators import delivery as D
-from billrun.plans.runs import outcome_log_rows
-from billrun.streaming.sources import committed
-
-
-def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(batch_folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    for status in fs.listStatus(p):
-        child = status.getPath().toString()
-        if status.isDirectory() and committed(spark, child):
-            return child
-    return None
+from billrun.plans.runs import log_unlogged, recorded_outcomes
 
 
 def read_outcomes(spark: SparkSession, outcomes_root: str) -> DataFrame:
-    """Committed outcomes of every batch (``batch_id=n/attempt=k`` folders)."""
-    cols = [f.name for f in schemas.OUTCOME.fields]
-    return spark.read.parquet(outcomes_root).select(*cols)
+    """Outcomes of every batch, one row per message."""
+    found = recorded_outcomes(spark, f"{outcomes_root}/batch_id=*/attempt=*")
+    if found is None:
+        return spark.createDataFrame([], schemas.OUTCOME)
+    return found.dropDuplicates(["message_id"])
 
 
 def start_dispatch(
@@ -54,14 +43,16 @@ def start_dispatch(
     spark = outbox_stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch_folder = f"{outcomes_root}/batch_id={batch_id}"
-        done = _committed_attempt(spark, batch_folder)
-        if done is not None:
-            outcomes = spark.read.schema(schemas.OUTCOME).parquet(done)
-        else:
-            path = f"{batch_folder}/attempt={uuid.uuid4().hex[:12]}"
-            outcomes = D.dispatch(batch, sender_factory, concurrency, path, log=log.read())
-        log.append(outcome_log_rows(outcomes, log_days))
+        attempts = f"{outcomes_root}/batch_id={batch_id}/attempt=*"
+        prior = recorded_outcomes(spark, attempts)
+        pending = batch if prior is None else batch.join(
+            prior.select("message_id"), "message_id", "left_anti")
+        if not pending.isEmpty():
+            path = f"{outcomes_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}/outcomes"
+            D.dispatch(pending, sender_factory, concurrency, path, log=log.read())
+        recorded = recorded_outcomes(spark, attempts)
+        if recorded is not None:
+            log_unlogged(log, recorded, log_days)
 
     return (
         outbox_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -180,10 +180,8 @@ def test_dispatch_again_after_logging_hands_over_only_failures(spark, tables):
     st = jobs.run_store(spark, folder, "dispatch-twice")
     outbox = jobs.build_outboxes(spark, folder, jobs.FEBRUARY_RUNS, st)
     days = RUNS.run_log_days(tables.billing_run)
-    first = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3,
-                                  tempfile.mkdtemp() + "/first").collect()
-    second = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3,
-                                   tempfile.mkdtemp() + "/second").collect()
+    first = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3, "first").collect()
+    second = RUNS.dispatch_and_log(outbox, st, days, D.SimulatedSender, 3, "second").collect()
     assert sorted(r.message_id for r in second) == sorted(
         r.message_id for r in first if r.status == "failed")
     logged = st.log.read().where(F.col("run_id").isin(*jobs.FEBRUARY_RUNS))
@@ -289,3 +287,26 @@ def test_rate_limit_spaces_out_sends(tmp_path):
         iter([pa.RecordBatch.from_pylist(rows)])))
     assert time.monotonic() - start >= 9 / 50.0
     assert sum(b.num_rows for b in out) == 10
+
+
+def test_doubled_outbox_rows_are_handed_over_once(spark):
+    outbox = jobs.build_outbox_raw(spark, store("sf0.001"))
+    rec = tempfile.mkdtemp(prefix="billrun-rec-")
+    out = D.dispatch(outbox.unionByName(outbox), recording_factory(rec), 3,
+                     tempfile.mkdtemp() + "/o").collect()
+    handed = sent_ids(rec)
+    assert len(handed) == len(set(handed)) == outbox.count() == len(out)
+
+
+def test_one_statement_per_name_newest_wins(spark):
+    import datetime as dt
+
+    from billrun.sources.statements import statement_by_name
+
+    files = spark.createDataFrame(
+        [("file:/a/os_1.pdf", dt.datetime(2027, 1, 1), 3, b"old"),
+         ("file:/b/os_1.pdf", dt.datetime(2027, 2, 1), 3, b"new"),
+         ("file:/b/os_2.pdf", dt.datetime(2027, 2, 1), 0, b"")],
+        schemas.STATEMENT_FILE)
+    got = {r.file_name: bytes(r.content) for r in statement_by_name(files).collect()}
+    assert got == {"os_1.pdf": b"new"}

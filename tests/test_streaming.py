@@ -92,3 +92,44 @@ def test_dispatch_stream_sends_once_across_restarts(spark):
         map(tuple, batch.collect()))
     logged = st.log.read().where(F.col("run_id").isin(*jobs.FEBRUARY_RUNS)).count()
     assert logged == len(ids)
+
+
+def test_dispatch_stream_skips_what_a_dead_attempt_sent(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from billrun.operators.delivery import write_journal
+
+    folder = store("sf0.001")
+    st = jobs.run_store(spark, folder, "stream-dead")
+    outbox = jobs.build_outboxes(spark, folder, ["run-202702-raw"], st)
+    work = tempfile.mkdtemp(prefix="billrun-stream-")
+    live = f"{work}/live"
+    outbox.coalesce(1).write.parquet(live)
+    some = outbox.limit(4).collect()
+    # the journal an attempt of batch 0 would have left when it died mid-send
+    rows = [{"message_id": r.message_id, "run_id": r.run_id, "channel": r.channel, "cu_id": r.cu_id,
+             "recipient": r.recipient, "status": "sent", "status_code": 202, "detail": None,
+             "ts": dt.datetime(2027, 2, 5, 21, 40)} for r in some]
+    arrow_schema = pa.schema([("message_id", pa.string()), ("run_id", pa.string()),
+                              ("channel", pa.string()), ("cu_id", pa.string()),
+                              ("recipient", pa.string()), ("status", pa.string()),
+                              ("status_code", pa.int32()), ("detail", pa.string()),
+                              ("ts", pa.timestamp("us"))])
+    write_journal(f"{work}/outcomes/batch_id=0/attempt=dead/_journal-outcomes", 0, 0, 0,
+                  pa.RecordBatch.from_pylist(rows, schema=arrow_schema))
+    days = RUNS.run_log_days(jobs.read_table(spark, folder, "billing_run"))
+    rec = tempfile.mkdtemp(prefix="billrun-rec-")
+    from tests.test_runs import recording_factory, sent_ids
+
+    q = SD.start_dispatch(stream_folder(spark, live, schemas.OUTBOX, 1), st.log, days,
+                          recording_factory(rec), 2, f"{work}/outcomes", f"{work}/cp", DRAIN)
+    run_until_drained(q)
+    handed = sent_ids(rec)
+    assert not {r.message_id for r in some} & set(handed)
+    got = SD.read_outcomes(spark, f"{work}/outcomes").collect()
+    assert len(got) == outbox.count() == len({r.message_id for r in got})
+    logged = st.log.read().where(F.col("run_id") == "run-202702-raw").collect()
+    assert {r.message_id for r in some} <= {r.message_id for r in logged if r.status == "sent"}
+    assert len(logged) == len(got)
