@@ -39,7 +39,7 @@ def message_id(*cols: Column) -> Column:
 
 
 def is_all_digits(text: Column) -> Column:
-    return text.rlike(r"^[0-9]+$")
+    return text.rlike(r"^[0-9]+\z")
 
 
 # Reference SQL (DuckDB dialect) for the id and name queries.

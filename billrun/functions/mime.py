@@ -20,12 +20,23 @@ CRLF = "\r\n"
 
 
 def header_value(text: Column) -> Column:
-    """Printable ASCII as is; anything else as one RFC 2047 ``B`` encoded word."""
-    return F.when(text.rlike(r"^[\x20-\x7e]*$"), text).otherwise(
+    """Printable ASCII as is; anything else (line breaks included) as one RFC 2047
+    ``B`` encoded word."""
+    return F.when(text.rlike(r"^[\x20-\x7e]*\z"), text).otherwise(
         F.concat(F.lit("=?utf-8?b?"), base64_flat(utf8(text)), F.lit("?="))
     )
 
 
+def filename_param(name: Column) -> Column:
+    """``filename="..."`` for plain names; RFC 2231 ``filename*=utf-8''...`` for
+    names with quotes, backslashes or characters outside printable ASCII."""
+    plain = name.rlike(r'^[\x20-\x7e]*\z') & ~name.contains('"') & ~name.contains("\\")
+    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    return F.when(plain, F.concat(F.lit('filename="'), name, F.lit('"'))).otherwise(
+        F.concat(F.lit("filename*=utf-8''"), encoded)
+    )
+
+
 def _headers(sender: Column, recipient: Column, subject: Column) -> list[Column]:
     return [
         F.lit("MIME-Version: 1.0" + CRLF + "To: "),
@@ -66,9 +77,9 @@ def mime_with_attachment(
         *_text_part(body),
         F.lit(f"--{BOUNDARY}" + CRLF),
         F.lit(f"Content-Type: {content_type}" + CRLF + "Content-Transfer-Encoding: base64" + CRLF),
-        F.lit('Content-Disposition: attachment; filename="'),
-        filename,
-        F.lit('"' + CRLF + CRLF),
+        F.lit("Content-Disposition: attachment; "),
+        filename_param(filename),
+        F.lit(CRLF + CRLF),
         base64_mime(content),
         F.lit(CRLF + f"--{BOUNDARY}--" + CRLF),
     )

@@ -133,11 +133,11 @@ def address_problem(email: Column) -> Column:
     return (
         F.when(email.isNull(), F.lit("missing"))
         .when(email == "", F.lit("empty"))
-        .when(email.rlike("^[ \t]+$"), F.lit("blank"))
+        .when(email.rlike("^[ \t]+\\z"), F.lit("blank"))
         .when(email.contains("\r") | email.contains("\n"), F.lit("line_break"))
         .when(email.contains(";") | email.contains(",") | email.rlike("@.*@"), F.lit("several"))
         .when(~email.contains("@"), F.lit("no_at"))
-        .when(email.rlike("^[ \t]|[ \t]$"), F.lit("padded"))
+        .when(email.rlike("^[ \t]|[ \t]\\z"), F.lit("padded"))
         .when(email != F.lower(email), F.lit("upper_case"))
         .otherwise(F.lit("ok"))
     )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STAMP = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([A-Z]+) - "
-ENTRY = STAMP + r"(.*)$"
 BLOCK_LINES = 1 << 16
 
 # The three message forms of the text logs, with recipient A and customer C.

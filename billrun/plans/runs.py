@@ -100,7 +100,10 @@ def select_candidates(debtors: DataFrame, settings: RunSettings) -> DataFrame:
     ``recipient`` and a stable ``message_id``."""
     if settings.max_customers is not None:
         key = F.col("stored_id") if settings.sorts_by_stored_id else F.col("cu_id")
-        debtors = B.top_n(debtors, int(settings.max_customers), key)
+        # rows tied on the id are ordered by their other key fields, so a re-run
+        # picks the same rows at the cut
+        ties = [F.col(c) for c in ("stored_id", "num", "bill_name", "greeting", "email")]
+        debtors = B.top_n(debtors, int(settings.max_customers), key, *ties)
     if settings.recipient_override is not None:
         recipient = F.lit(settings.recipient_override)
     else:

@@ -90,9 +90,12 @@ def statement_by_name(files: DataFrame) -> DataFrame:
     )
     usable = listed.where(is_statement_name(F.col("file_name")) & (F.col("length") > 0))
     chosen = usable.groupBy("file_name").agg(
-        F.max_by("path", F.struct("modification_time", "path")).alias("path")
-    )
-    return chosen.join(files.select("path", "content"), "path", "inner").select("file_name", "content")
+        F.max(F.struct("modification_time", "path")).alias("pick")
+    ).select("file_name", "pick.modification_time", "pick.path")
+    picked = chosen.join(files.select("path", "modification_time", "content"),
+                         ["path", "modification_time"], "inner")
+    # a listing that repeats a path with the same time would still give two rows
+    return picked.dropDuplicates(["file_name"]).select("file_name", "content")
 
 
 def rejection_reason(name: Column, length: Column) -> Column:

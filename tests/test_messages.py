@@ -157,3 +157,27 @@ def test_message_ids_stable_and_distinct(spark):
     assert {key(r): r.message_id for r in a} == {key(r): r.message_id for r in b}
     assert len({r.message_id for r in a}) == len(a)
     assert all(r.message_id for r in a)
+
+
+def test_odd_subjects_and_file_names_parse_back(spark):
+    from pyspark.sql import functions as F
+
+    from billrun.functions import mime
+
+    # names and subjects made up for the test
+    cases = [("Invoice from Acme\r\n", 'os_AB"1.pdf'), ("Zoë – Statement", "os_Zoë 7.pdf"),
+             ("Plain subject", "os_7.pdf"), ("Tab\tin subject", "os_back\\slash.pdf")]
+    df = spark.createDataFrame(cases, "subject string, name string")
+    built = df.select(
+        "subject", "name",
+        mime.mime_with_attachment(F.lit("s@example.com"), F.lit("r@example.com"), F.col("subject"),
+                                  F.lit("body"), F.lit(b"%PDF").cast("binary"), F.col("name"))
+        .alias("m"),
+    ).collect()
+    for r in built:
+        msg = email.message_from_string(r.m)
+        assert msg.is_multipart()
+        assert str(make_header(decode_header(msg["Subject"]))) == r.subject
+        (att,) = [p for p in msg.walk() if p.get_content_disposition() == "attachment"]
+        assert att.get_filename() == r.name
+        assert att.get_payload(decode=True) == b"%PDF"
