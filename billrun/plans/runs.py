@@ -226,19 +226,21 @@ def prepare_runs(
 ) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Prepare several runs from one pass over the invoices.
 
-    Balances of each billing group involved are computed once and written;
-    every run then selects its candidates from that table.  Returns
+    Balances of each billing group shared by several runs are computed once
+    and written; every run then selects its candidates from that table.  Returns
     ``run_id -> (manifest, outbox)``.
     """
     prepared = {}
     groups = sorted({s.p_grp_code for s in settings})
     for n, group in enumerate(groups):
-        path = f"{store.folder}/debtors/attempt={attempt}/group={n}"
-        B.debtor_balances(customers, invoices, group).write.parquet(path)
-        debtors = spark.read.parquet(path)
-        for run in settings:
-            if run.p_grp_code == group:
-                prepared[run.run_id] = prepare_run(spark, debtors, files, run, store, attempt)
+        runs = [run for run in settings if run.p_grp_code == group]
+        debtors = B.debtor_balances(customers, invoices, group)
+        if len(runs) > 1:
+            path = f"{store.folder}/debtors/attempt={attempt}/group={n}"
+            debtors.write.parquet(path)
+            debtors = spark.read.parquet(path)
+        for run in runs:
+            prepared[run.run_id] = prepare_run(spark, debtors, files, run, store, attempt)
     return prepared
 
 
