@@ -231,7 +231,9 @@ def dispatch(
     and clients (one per partition).  Rows already sent according to ``log``
     are skipped.  Outcomes are written to ``outcome_path``, which must not
     exist yet, in one action and read back; the result never triggers another
-    send.  ``journal`` is a shared folder where each sent batch is recorded,
+    send.  ``status_code`` is the service's code for a sent message and null
+    for a failure, whose error text (with any code the service gave) is in
+    ``detail``.  ``journal`` is a shared folder where each sent batch is recorded,
     so a task retried after an executor loss does not resend what its
     earlier attempt sent; by default it sits beside ``outcome_path`` under a
     name starting with ``_`` and holding no ``=``, which Spark's file listing

@@ -56,7 +56,12 @@ class SmtpSender:
             refused = self._session.sendmail(
                 self.envelope_from, [message["recipient"]], message["payload"].encode("utf-8")
             )
+        except smtplib.SMTPServerDisconnected as exc:
+            self._session = None  # reconnect for the next message
+            raise SendError(f"SMTP connection lost: {exc}") from None
         except smtplib.SMTPResponseException as exc:
+            if exc.smtp_code == 421:  # the server is closing the session
+                self._drop_session()
             raise SendError(f"SMTP {exc.smtp_code}: {exc.smtp_error!r}", exc.smtp_code) from None
         except smtplib.SMTPRecipientsRefused as exc:
             raise SendError(f"recipient refused: {list(exc.recipients)}") from None
@@ -64,10 +69,19 @@ class SmtpSender:
             raise SendError(f"recipient refused: {sorted(refused)}")
         return 250
 
+    def _drop_session(self) -> None:
+        session, self._session = self._session, None
+        try:
+            session.close()
+        except (OSError, smtplib.SMTPException):
+            pass
+
     def close(self) -> None:
         if self._session is not None:
             try:
                 self._session.quit()
+            except (OSError, smtplib.SMTPException):
+                pass
             finally:
                 self._session = None
 

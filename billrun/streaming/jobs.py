@@ -1,9 +1,10 @@
 """Streaming jobs over a billing store folder, each a function of (spark, folder).
 
 Each job runs its stream until the input available now is drained
-(``availableNow``), in batches of a few files, and returns the result table
-as written; running it again with the same checkpoint resumes after the last
-completed batch.
+(``availableNow``) and returns the result table as written.  ``work`` names
+the folder holding the stream's checkpoint and outputs; a call with the same
+``work`` resumes after the last completed batch, and without it every call
+starts afresh in a new folder under the shared folder.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from billrun import schemas
 from billrun.operators import delivery as D
 from billrun.plans import jobs
 from billrun.plans import runs as RUNS
-from billrun.session import new_work_folder
-from billrun.sources.tables import read_table
+from billrun.session import glob_exists, new_work_folder
+from billrun.sources.tables import read_table, table_path
 from billrun.streaming import dispatch as SD
 from billrun.streaming import status_counts as SC
 from billrun.streaming import text_log as ST
@@ -26,15 +27,22 @@ TIMEOUT_S = 3600
 
 
 def _drain(query) -> None:
-    query.awaitTermination(TIMEOUT_S)
+    finished = query.awaitTermination(TIMEOUT_S)
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"stream {query.name or query.id} did not drain within {TIMEOUT_S} s")
     if query.exception() is not None:
         raise query.exception()
 
 
-def stream_dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dispatch_outbox(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Drain the February outboxes as a stream, one batch per outbox file."""
-    store = jobs.run_store(spark, folder, "stream-dispatch")
-    jobs.build_outboxes(spark, folder, jobs.FEBRUARY_RUNS, store)
+    if work is None:
+        store = jobs.run_store(spark, folder, "stream-dispatch")
+    else:
+        store = RUNS.RunStore.in_folder(spark, work, earlier_logs=[table_path(folder, "delivery_log")])
+    if not glob_exists(spark, store.outbox_path):
+        jobs.build_outboxes(spark, folder, jobs.FEBRUARY_RUNS, store)
     work = store.attempts_path
     outbox = stream_folder(spark, store.outbox_path, schemas.OUTBOX, files_per_batch=1)
     query = SD.start_dispatch(
@@ -46,9 +54,9 @@ def stream_dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
 
 
-def stream_delivery_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delivery_status_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running event counts per log day and status over the delivery log stream."""
-    work = new_work_folder(spark, "stream-counts")
+    work = work or new_work_folder(spark, "stream-counts")
     query = SC.start_status_counts(
         stream_table(spark, folder, "delivery_log", files_per_batch=1),
         f"{work}/counts", f"{work}/checkpoint", DRAIN,
@@ -57,11 +65,15 @@ def stream_delivery_status_counts(spark: SparkSession, folder: str) -> DataFrame
     return SC.current_counts(spark, f"{work}/counts")
 
 
-def stream_ingest_text_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse arriving text-log files into events, each input file once."""
-    work = new_work_folder(spark, "stream-text-log")
+def stream_ingest_text_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Parse arriving text-log files into events, each input file once.
+
+    Every batch takes all files that have arrived, since lines of one text
+    log may be spread over several files of one arrival.
+    """
+    work = work or new_work_folder(spark, "stream-text-log")
     query = ST.start_ingest(
-        stream_table(spark, folder, "mail_log_text", files_per_batch=1),
+        stream_table(spark, folder, "mail_log_text"),
         f"{work}/events", f"{work}/checkpoint", DRAIN,
     )
     _drain(query)

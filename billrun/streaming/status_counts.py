@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billrun.streaming.sources import committed
+
 
 def status_counts(log_stream: DataFrame) -> DataFrame:
     return log_stream.groupBy("log_day", "status").agg(
@@ -24,10 +26,12 @@ def status_counts(log_stream: DataFrame) -> DataFrame:
 def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str, trigger: dict):
     """Start the query; each batch appends the full counts as version ``batch_id``."""
 
+    spark = log_stream.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(result_path)
+        path = f"{result_path}/batch_id={batch_id}"
+        if not committed(spark, path):  # a batch re-run after its write committed adds nothing
+            batch.write.mode("append").parquet(path)
 
     return (
         status_counts(log_stream).writeStream.outputMode("complete")

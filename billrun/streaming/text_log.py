@@ -1,7 +1,8 @@
 """Parsing legacy text logs as their files arrive.
 
-Each input file holds whole text-log files, so a micro-batch can be parsed on
-its own with the batch parser.  Batch ``n`` writes to its own folder; if a
+Each arrival holds whole text-log files, so a micro-batch that takes every
+file of an arrival can be parsed on its own with the batch parser (do not
+cap files per batch below an arrival).  Batch ``n`` writes to its own folder; if a
 batch is re-run after a failure and its folder was already committed, it is
 skipped, so no entry is written twice.  The checkpoint records which input
 files were taken, so a file is parsed once across restarts.

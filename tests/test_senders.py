@@ -116,3 +116,34 @@ def test_dispatch_through_smtp_sender_opens_one_session_per_partition(spark):
     lines = sum(len(open(os.path.join(record, n)).read().splitlines()) for n in os.listdir(record)
                 if n.startswith("msg-"))
     assert lines == len(out) == outbox.count()
+
+
+def test_smtp_sender_reconnects_after_the_server_drops_the_session():
+    class Flaky:
+        """A made-up SMTP session that drops the connection on its second message."""
+
+        opened = 0
+
+        def __init__(self, host, port, timeout):
+            Flaky.opened += 1
+            self.count = 0
+
+        def sendmail(self, sender, to, data):
+            self.count += 1
+            if Flaky.opened == 1 and self.count == 2:
+                raise smtplib.SMTPServerDisconnected("connection closed")
+            return {}
+
+        def quit(self):
+            pass
+
+        def close(self):
+            pass
+
+    sender = SmtpSender("smtp.example.com", "s@example.com", starttls=False, connect=Flaky)
+    msg = {"recipient": "c@example.com", "payload": "x"}
+    assert sender.send(msg) == 250
+    with pytest.raises(SendError):
+        sender.send(msg)
+    assert sender.send(msg) == 250 and Flaky.opened == 2
+    sender.close()

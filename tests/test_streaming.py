@@ -12,6 +12,7 @@ from billrun.operators import text_log as TL
 from billrun.plans import jobs
 from billrun.streaming import dispatch as SD
 from billrun.plans import runs as RUNS
+from billrun.streaming import jobs as sjobs
 from billrun.streaming import status_counts as SC
 from billrun.streaming import text_log as ST
 from billrun.streaming.sources import stream_folder
@@ -133,3 +134,15 @@ def test_dispatch_stream_skips_what_a_dead_attempt_sent(spark):
     logged = st.log.read().where(F.col("run_id") == "run-202702-raw").collect()
     assert {r.message_id for r in some} <= {r.message_id for r in logged if r.status == "sent"}
     assert len(logged) == len(got)
+
+
+def test_stream_jobs_resume_with_the_same_work_folder(spark):
+    work = tempfile.mkdtemp(prefix="billrun-resume-") + "/w"
+    first = sjobs.stream_ingest_text_log(spark, store("sf0.001"), work=work)
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    again = sjobs.stream_ingest_text_log(spark, store("sf0.001"), work=work)
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
+    counts = sjobs.stream_delivery_status_counts(spark, store("sf0.001"), work=work + "-counts")
+    counted = sorted(map(tuple, counts.collect()))
+    assert sorted(map(tuple, sjobs.stream_delivery_status_counts(
+        spark, store("sf0.001"), work=work + "-counts").collect())) == counted
