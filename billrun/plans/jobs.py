@@ -59,41 +59,50 @@ def balance_due(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed and paid sums of open invoices per ECRE customer key, id as stored."""
     t = _tables(spark, folder)
     return B.agg_customer_totals(t.bill_customer, t.inv_head, GROUP)
 
 
 def agg_balance_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed minus paid over all invoices per ECRE customer key, before any open filter."""
     t = _tables(spark, folder)
     return B.agg_balance_due(t.bill_customer, t.inv_head, GROUP)
 
 
 def having_positive_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of agg_balance_due that owe money."""
     return B.having_positive_balance(agg_balance_due(spark, folder))
 
 
 def filter_open_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices not fully paid (billed above paid; nulls drop)."""
     return B.filter_open_invoices(read_table(spark, folder, "inv_head"))
 
 
 def filter_customer_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of group ECRE, compared exactly."""
     return B.filter_customer_group(read_table(spark, folder, "bill_customer"), GROUP)
 
 
 def project_customer_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer fields a statement needs, id's leading padding removed."""
     return B.project_customer_fields(read_table(spark, folder, "bill_customer"))
 
 
 def join_invoice_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice paired with every customer row of exactly its stored id."""
     t = _tables(spark, folder)
     return B.join_invoice_customer(t.inv_head, t.bill_customer)
 
 
 def override_recipient(spark: SparkSession, folder: str) -> DataFrame:
+    """Test mode: every debtor's address replaced by the test address."""
     return B.override_recipient(_balances(spark, folder), TEST_ADDRESS)
 
 
 def trim_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ids beside their trimmed form."""
     cust = read_table(spark, folder, "bill_customer")
     return cust.select(
         F.col("cu_id").alias("stored_id"), ids.trim_customer_id(F.col("cu_id")).alias("cu_id")
@@ -127,6 +136,7 @@ def top_n_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statement_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's expected statement file name and path."""
     cust = read_table(spark, folder, "bill_customer")
     cu = ids.trim_customer_id(F.col("cu_id"))
     return cust.select(
@@ -137,6 +147,7 @@ def statement_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attachment_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's attachment name on the file and JSON channels."""
     cust = read_table(spark, folder, "bill_customer")
     cu = ids.trim_customer_id(F.col("cu_id"))
     return cust.select(
@@ -147,10 +158,12 @@ def attachment_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_money_2dp(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors' balances printed as money at two decimals, half to even."""
     return _balances(spark, folder).withColumn("money", money.format_money_2dp(F.col("balance_due")))
 
 
 def format_money_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors' balances printed at four decimals."""
     return _balances(spark, folder).withColumn(
         "balance_text", money.format_money_raw(F.col("balance_due"))
     )
@@ -161,6 +174,7 @@ def _run_row(spark: SparkSession, folder: str, run_id: str) -> RUNS.RunSettings:
 
 
 def render_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's subject line per debtor."""
     run = _run_row(spark, folder, "run-202702-json")
     company, label = F.lit(run.company), F.lit(run.date_label)
     bal = F.col("balance_due")
@@ -174,6 +188,7 @@ def render_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_text_body(spark: SparkSession, folder: str) -> DataFrame:
+    """The two plain-text bodies per debtor (raw and mime channels)."""
     run = _run_row(spark, folder, "run-202702-raw")
     g, bal = F.col("greeting"), F.col("balance_due")
     return _balances(spark, folder).select(
@@ -185,6 +200,7 @@ def render_text_body(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_html_body(spark: SparkSession, folder: str) -> DataFrame:
+    """The HTML body per debtor, greeting escaped."""
     run = _run_row(spark, folder, "run-202702-json")
     return _balances(spark, folder).select(
         *KEYS,
@@ -206,40 +222,49 @@ def scan_statement_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_statement_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable statement files with their bytes."""
     return statement_content(read_table(spark, folder, "statement_file"))
 
 
 def filter_deliverable(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors with an address and a positive balance."""
     return M.filter_deliverable(_balances(spark, folder))
 
 
 def semi_join_has_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors whose statement file exists."""
     return M.semi_join_has_statement(_balances(spark, folder), _index(spark, folder))
 
 
 def anti_join_missing_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors whose statement file is missing, with the expected path."""
     return M.anti_join_missing_statement(_balances(spark, folder), _index(spark, folder))
 
 
 def join_statement_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors with their statement's name and bytes."""
     files = read_table(spark, folder, "statement_file")
     return M.join_statement_content(_balances(spark, folder), S.statement_by_name(files))
 
 
 def classify_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ECRE debtor with its pre-send status."""
     return M.classify_recipients(_balances(spark, folder), _index(spark, folder))
 
 
 def invalid_header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors whose address holds CR or LF (and who have a statement)."""
     classified = classify_recipients(spark, folder)
     return classified.where(F.col("status") == M.INVALID_HEADER).select(*KEYS, "balance_due")
 
 
 def run_readiness_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, customers and balance per pre-send status."""
     return M.run_readiness_summary(classify_recipients(spark, folder))
 
 
 def unclaimed_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement files no current debtor's message would use."""
     files = read_table(spark, folder, "statement_file")
     return M.unclaimed_statements(files, _balances(spark, folder))
 
@@ -250,6 +275,7 @@ SENDERS = 4
 
 
 def run_store(spark: SparkSession, folder: str, label: str) -> RUNS.RunStore:
+    """A fresh run store for a job, layered over the folder's delivery log."""
     return RUNS.RunStore.in_folder(
         spark, new_work_folder(spark, label), earlier_logs=[table_path(folder, "delivery_log")]
     )
@@ -304,6 +330,7 @@ FEBRUARY_RUNS = ("run-202702-raw", "run-202702-json", "run-202702-mime")
 
 
 def build_outboxes(spark: SparkSession, folder: str, run_ids, store: RUNS.RunStore) -> DataFrame:
+    """Prepare the given runs in ``store`` and return their outbox rows."""
     t = _tables(spark, folder)
     settings = [RUNS.RunSettings.load(t.billing_run, run_id) for run_id in run_ids]
     RUNS.prepare_runs(spark, t.bill_customer, t.inv_head, t.statement_file, settings, store, "outbox")
@@ -311,14 +338,17 @@ def build_outboxes(spark: SparkSession, folder: str, run_ids, store: RUNS.RunSto
 
 
 def build_outbox_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbox of the February raw run: URL-safe MIME in a JSON body."""
     return build_outboxes(spark, folder, ["run-202702-raw"], run_store(spark, folder, "outbox-raw"))
 
 
 def build_outbox_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbox of the February JSON run: HTML request bodies."""
     return build_outboxes(spark, folder, ["run-202702-json"], run_store(spark, folder, "outbox-json"))
 
 
 def build_outbox_mime(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbox of the February mime run: MIME text."""
     return build_outboxes(spark, folder, ["run-202702-mime"], run_store(spark, folder, "outbox-mime"))
 
 
@@ -336,14 +366,17 @@ def dispatch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_smtp(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatch the mime outbox, one session per worker, with the stand-in sender."""
     return _dispatch_runs(spark, folder, ["run-202702-mime"], "sink-mime")
 
 
 def sink_mail_api_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatch the raw outbox with the stand-in sender."""
     return _dispatch_runs(spark, folder, ["run-202702-raw"], "sink-raw")
 
 
 def sink_mail_api_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatch the JSON outbox with the stand-in sender."""
     return _dispatch_runs(spark, folder, ["run-202702-json"], "sink-json")
 
 
@@ -360,6 +393,7 @@ def _ready(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope of each ready JSON-run message."""
     run = _run_row(spark, folder, "run-202702-json")
     return _ready(spark, folder).select(
         *KEYS, MSG.envelope(run, F.col("recipient"), F.col("balance_due")).alias("envelope")
@@ -367,6 +401,7 @@ def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_attachment(spark: SparkSession, folder: str) -> DataFrame:
+    """Attachment list of each ready JSON-run message."""
     return _ready(spark, folder).select(
         *KEYS, MSG.attachments(F.col("content"), F.col("cu_id")).alias("attachments")
     )
@@ -385,6 +420,7 @@ def build_message_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_json_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON request body of each ready JSON-run message."""
     run = _run_row(spark, folder, "run-202702-json")
     return _ready(spark, folder).select(
         *KEYS,
@@ -394,6 +430,7 @@ def build_json_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_mime_message(spark: SparkSession, folder: str) -> DataFrame:
+    """MIME message of each ready raw-run message."""
     run = _run_row(spark, folder, "run-202702-raw")
     return _ready(spark, folder).select(
         *KEYS,
@@ -403,6 +440,7 @@ def build_mime_message(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_raw_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw API request body of each ready raw-run message."""
     run = _run_row(spark, folder, "run-202702-raw")
     return _ready(spark, folder).select(
         *KEYS,
@@ -448,16 +486,19 @@ def assign_message_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_attachment_mime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement file as base64 in 76-character lines."""
     files = read_table(spark, folder, "statement_file")
     return files.select("path", base64_mime(F.col("content")).alias("encoded"))
 
 
 def encode_attachment_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement file as one-line base64."""
     files = read_table(spark, folder, "statement_file")
     return files.select("path", base64_flat(F.col("content")).alias("encoded"))
 
 
 def encode_message_urlsafe(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement file as one-line URL-safe base64."""
     files = read_table(spark, folder, "statement_file")
     return files.select("path", base64_urlsafe(F.col("content")).alias("encoded"))
 
@@ -476,30 +517,37 @@ def log_day_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_log_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery-log rows as legacy text lines."""
     return L.format_log_line(_log(spark, folder))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: time span, customers and final statuses."""
     return L.run_summary(_log(spark, folder))
 
 
 def latest_status_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's final status in each run."""
     return L.latest_status_per_customer(_log(spark, folder))
 
 
 def resend_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and never-sent messages per run: the retry list."""
     return L.resend_candidates(_log(spark, folder))
 
 
 def delivery_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and customers per log day and status."""
     return L.delivery_daily_counts(_log(spark, folder))
 
 
 def delivery_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct failed send with the first line of its error."""
     return L.delivery_failures(_log(spark, folder))
 
 
 def approx_distinct_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct recipients and exact customers per run."""
     return L.approx_distinct_recipients(_log(spark, folder))
 
 
@@ -516,10 +564,12 @@ def dedupe_delivery_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_text_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy text-log lines parsed into one event per entry."""
     return TL.ingest_text_log(read_table(spark, folder, "mail_log_text"))
 
 
 def legacy_log_send_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sends, failures, missing files and errors per text-log host and day."""
     return TL.legacy_log_send_counts(ingest_text_log(spark, folder))
 
 
@@ -527,24 +577,29 @@ def legacy_log_send_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Open pairs, debtors and balance per stored group code."""
     t = _tables(spark, folder)
     return A.balance_by_group(t.bill_customer, t.inv_head)
 
 
 def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customer ids held by more than one row."""
     return A.duplicate_customer_ids(read_table(spark, folder, "bill_customer"))
 
 
 def orphan_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices that reach no customer, with the reason."""
     t = _tables(spark, folder)
     return A.orphan_invoices(t.inv_head, t.bill_customer)
 
 
 def ignored_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Overpayments per invoice customer id that balances never offset."""
     return A.ignored_credits(read_table(spark, folder, "inv_head"))
 
 
 def invoice_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and sums per open, settled, overpaid and null_amount class."""
     return A.invoice_status_counts(read_table(spark, folder, "inv_head"))
 
 
@@ -554,6 +609,7 @@ def address_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of ECRE balances."""
     return A.balance_quantiles_approx(_balances(spark, folder))
 
 
