@@ -124,6 +124,26 @@ def approx_distinct_recipients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def unreached_debtors(balances: DataFrame, log: DataFrame) -> DataFrame:
+    """Debtor rows whose customer id has no successful delivery in the log.
+
+    Adds the customer's last logged status and its time (the latest event
+    over all runs, ties as in ``latest_status_per_customer``), or nulls when
+    the customer was never tried.  The log is reduced to one row per customer
+    id before it meets the debtors.
+    """
+    per_customer = log.groupBy("cu_id").agg(
+        F.max((F.col("status") == "sent").cast("int")).alias("_was_sent"),
+        F.min(latest_sort_key(F.col("ts"), F.col("status"))).alias("_last"),
+    )
+    joined = balances.join(per_customer, "cu_id", "left")
+    return joined.where(F.coalesce(F.col("_was_sent"), F.lit(0)) == 0).select(
+        *balances.columns,
+        F.col("_last.status").alias("last_status"),
+        F.col("_last.ts").alias("last_ts"),
+    )
+
+
 def format_log_line(log: DataFrame) -> DataFrame:
     """Each row as a legacy text line: ``time - LEVEL - detail`` (ms truncated)."""
     line = F.concat_ws(
@@ -224,3 +244,21 @@ FROM delivery_log
 """
 
 DEDUPE_DELIVERY_LOG_SQL = "SELECT DISTINCT * FROM delivery_log"
+
+UNREACHED_DEBTORS_SQL = """
+WITH debtors AS (
+  SELECT ltrim(c.cu_id, ' ') AS cu_id, c.num, c.bill_name, c.greeting, c.email,
+         CAST(SUM(i.inv_total) - SUM(i.inv_paid) AS DECIMAL(30,4)) AS balance_due
+  FROM inv_head i JOIN bill_customer c ON i.inv_cu_id = c.cu_id
+  WHERE i.inv_total > i.inv_paid AND c.p_grp_code = 'ECRE'
+  GROUP BY c.cu_id, c.num, c.bill_name, c.greeting, c.email
+  HAVING SUM(i.inv_total) - SUM(i.inv_paid) > 0),
+last AS (
+  SELECT cu_id, status AS last_status, ts AS last_ts FROM (
+    SELECT cu_id, status, ts, row_number() OVER (PARTITION BY cu_id ORDER BY ts DESC,
+             CASE status WHEN 'sent' THEN 0 WHEN 'failed' THEN 1 ELSE 2 END, status) AS rn
+    FROM delivery_log) WHERE rn = 1)
+SELECT d.*, l.last_status, l.last_ts
+FROM debtors d LEFT JOIN last l ON d.cu_id = l.cu_id
+WHERE d.cu_id NOT IN (SELECT cu_id FROM delivery_log WHERE status = 'sent')
+"""

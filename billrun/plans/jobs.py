@@ -516,6 +516,11 @@ def log_day_key(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("run_id", F.date_format(F.col("run_ts"), "yyyyMMdd").alias("log_day"))
 
 
+def unreached_debtors(spark: SparkSession, folder: str) -> DataFrame:
+    """ECRE debtors never logged as sent, with their last logged status and time."""
+    return L.unreached_debtors(_balances(spark, folder), _log(spark, folder))
+
+
 def format_log_line(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery-log rows as legacy text lines."""
     return L.format_log_line(_log(spark, folder))

@@ -124,7 +124,7 @@ def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def classify_candidates(candidates: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``file_name`` and the pre-send ``status`` judged on the recipient."""
+    """Add ``file_name`` and the pre-send ``status`` decided on the recipient."""
     flagged = M.with_statement_flag(candidates, index)
     return flagged.withColumn(
         "status", M.pre_send_status(F.col("recipient"), F.col("has_statement"))
