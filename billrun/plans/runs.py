@@ -324,13 +324,28 @@ def recorded_outcomes(spark: SparkSession, attempts: str) -> DataFrame | None:
     return out.dropDuplicates(["message_id", "ts"])
 
 
+def runs_log(log: D.DeliveryLog, rows: DataFrame, log_days: DataFrame) -> DataFrame:
+    """The log rows of the runs that ``rows`` belong to.
+
+    The run ids are few (bounded by the run schedule), so they are looked up
+    first; filtering on them and on the earliest of their log days lets the
+    scan skip every older ``log_day`` partition instead of reading the whole
+    log.
+    """
+    run_ids = [r.run_id for r in rows.select("run_id").distinct().collect()]
+    if not run_ids:
+        return log.read().where(F.lit(False))
+    first_day = log_days.where(F.col("run_id").isin(run_ids)).agg(F.min("log_day")).first()[0]
+    scoped = log.read().where(F.col("run_id").isin(run_ids))
+    return scoped if first_day is None else scoped.where(F.col("log_day") >= first_day)
+
+
 def log_unlogged(log: D.DeliveryLog, outcomes: DataFrame, log_days: DataFrame) -> None:
     """Append the outcomes the log does not hold yet (matched on message id and time).
 
     Safe to repeat: outcomes already logged are not appended again.
     """
-    runs = outcomes.select("run_id").distinct()
-    logged = log.read().join(runs, "run_id", "left_semi").select("message_id", "ts")
+    logged = runs_log(log, outcomes, log_days).select("message_id", "ts")
     missing = outcomes.join(logged, ["message_id", "ts"], "left_anti")
     if not missing.isEmpty():
         log.append(outcome_log_rows(missing, log_days))
@@ -356,8 +371,7 @@ def dispatch_and_log(
     if prior is not None:
         log_unlogged(store.log, prior, log_days)
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    run_ids = outbox.select("run_id").distinct()
-    logged = store.log.read().join(run_ids, "run_id", "left_semi")
+    logged = runs_log(store.log, outbox, log_days)
     outcomes = D.dispatch(outbox, sender_factory, concurrency,
                           f"{attempts}/attempt={attempt}/outcomes", log=logged,
                           per_second=per_second)

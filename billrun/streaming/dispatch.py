@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billrun import schemas
 from billrun.operators import delivery as D
-from billrun.plans.runs import log_unlogged, recorded_outcomes
+from billrun.plans.runs import log_unlogged, recorded_outcomes, runs_log
 
 
 def read_outcomes(spark: SparkSession, outcomes_root: str) -> DataFrame:
@@ -49,7 +49,8 @@ def start_dispatch(
             prior.select("message_id"), "message_id", "left_anti")
         if not pending.isEmpty():
             path = f"{outcomes_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}/outcomes"
-            D.dispatch(pending, sender_factory, concurrency, path, log=log.read())
+            D.dispatch(pending, sender_factory, concurrency, path,
+                       log=runs_log(log, pending, log_days))
         recorded = recorded_outcomes(spark, attempts)
         if recorded is not None:
             log_unlogged(log, recorded, log_days)
