@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrun.functions.ids import statement_file_name, statement_path
+from billrun.sources.statements import attach_statements
 
 NO_EMAIL = "no_email"
 MISSING_STATEMENT = "missing_statement"
@@ -42,10 +43,12 @@ def anti_join_missing_statement(balances: DataFrame, index: DataFrame) -> DataFr
     return missing.withColumn("expected_path", statement_path(F.col("cu_id"))).drop("file_name")
 
 
-def join_statement_content(balances: DataFrame, content: DataFrame) -> DataFrame:
-    """Each row with its statement's ``file_name`` and bytes; unmatched rows and files drop."""
-    named = with_file_name(balances)
-    joined = named.join(content.select("file_name", "content"), "file_name", "inner")
+def join_statement_content(balances: DataFrame, files: DataFrame) -> DataFrame:
+    """Each row with its statement's ``file_name`` and bytes; unmatched rows and files drop.
+
+    ``files`` is the statement listing; bytes are read for matched files only.
+    """
+    joined = attach_statements(with_file_name(balances), files)
     return joined.select(*balances.columns, "file_name", "content")
 
 

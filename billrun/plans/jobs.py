@@ -244,7 +244,7 @@ def anti_join_missing_statement(spark: SparkSession, folder: str) -> DataFrame:
 def join_statement_content(spark: SparkSession, folder: str) -> DataFrame:
     """Debtors with their statement's name and bytes."""
     files = read_table(spark, folder, "statement_file")
-    return M.join_statement_content(_balances(spark, folder), S.statement_by_name(files))
+    return M.join_statement_content(_balances(spark, folder), files)
 
 
 def classify_recipients(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,8 +388,7 @@ def _ready(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     ready = M.ready_rows(B.balance_due(t.bill_customer, t.inv_head, GROUP),
                          statement_index(t.statement_file))
-    content = S.statement_by_name(t.statement_file)
-    return ready.join(content, "file_name", "inner").withColumn("recipient", F.col("email"))
+    return S.attach_statements(ready, t.statement_file).withColumn("recipient", F.col("email"))
 
 
 def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -678,11 +677,8 @@ def validate_outbox_payloads(spark: SparkSession, folder: str) -> DataFrame:
                                  settings, store, "validate")
     expected = [V.expected_message(prepared[s.run_id][0], s) for s in settings]
     outboxes = [prepared[s.run_id][1] for s in settings]
-    content = S.statement_by_name(t.statement_file)
-    rows = (
-        _union(outboxes)
-        .join(_union(expected), "message_id")
-        .join(content, "file_name", "left")
+    rows = S.attach_statements(
+        _union(outboxes).join(_union(expected), "message_id"), t.statement_file, "left"
     )
     return V.validate_payloads(rows)
 

@@ -32,7 +32,7 @@ from billrun.operators import delivery as D
 from billrun.operators import matching as M
 from billrun.operators import messages as MSG
 from billrun.session import glob_exists
-from billrun.sources.statements import statement_by_name, statement_index
+from billrun.sources.statements import attach_statements, statement_index
 
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
 
@@ -131,12 +131,13 @@ def classify_candidates(candidates: DataFrame, index: DataFrame) -> DataFrame:
     ).drop("has_statement")
 
 
-def build_outbox(ready: DataFrame, content: DataFrame, settings: RunSettings) -> DataFrame:
+def build_outbox(ready: DataFrame, files: DataFrame, settings: RunSettings) -> DataFrame:
     """Outbox rows of ready candidates: bytes joined last, payload per channel.
 
-    ``content`` holds one row per file name (``statement_by_name``).
+    ``files`` is the statement listing (``path, modification_time, length,
+    content``); only the ready rows' statements are read.
     """
-    with_bytes = ready.join(content.select("file_name", "content"), "file_name", "inner")
+    with_bytes = attach_statements(ready, files)
     body = MSG.payload(
         settings, F.col("recipient"), F.col("greeting"), F.col("balance_due"),
         F.col("content"), F.col("file_name"), F.col("cu_id"),
@@ -210,7 +211,7 @@ def prepare_run(
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
-    outbox = build_outbox(manifest.where(F.col("status") == M.READY), statement_by_name(files), settings)
+    outbox = build_outbox(manifest.where(F.col("status") == M.READY), files, settings)
     write_outbox(outbox, store.outbox_path, attempt)
     return manifest, read_outbox(spark, store.outbox_path, settings.run_id, attempt)
 

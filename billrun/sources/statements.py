@@ -77,25 +77,37 @@ def statement_content(files: DataFrame) -> DataFrame:
     )
 
 
-def statement_by_name(files: DataFrame) -> DataFrame:
-    """One usable statement per file name: ``file_name, content``.
+def statement_picks(files: DataFrame) -> DataFrame:
+    """One usable statement per file name: ``file_name, path, modification_time``.
 
     A flat folder holds each name once.  Should a listing hold a name under
     several paths, the most recently written file wins (then the greatest
-    path); the choice is made on names, sizes and times alone, and only the
-    chosen files' bytes are read.
+    path).  Only names, sizes and times are read.
     """
     listed = files.select("path", "modification_time", "length").withColumn(
         "file_name", file_name_of(F.col("path"))
     )
     usable = listed.where(is_statement_name(F.col("file_name")) & (F.col("length") > 0))
-    chosen = usable.groupBy("file_name").agg(
+    return usable.groupBy("file_name").agg(
         F.max(F.struct("modification_time", "path")).alias("pick")
-    ).select("file_name", "pick.modification_time", "pick.path")
-    picked = chosen.join(files.select("path", "modification_time", "content"),
-                         ["path", "modification_time"], "inner")
-    # a listing that repeats a path with the same time would still give two rows
-    return picked.dropDuplicates(["file_name"]).select("file_name", "content")
+    ).select("file_name", "pick.path", "pick.modification_time")
+
+
+def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` (which carry ``file_name``) with their statement's ``content``.
+
+    Rows are matched to the chosen file of their name on the content-free
+    side first, so statement bytes are read for those files only and cross
+    the cluster once, in the final join on path and write time.
+    """
+    located = rows.join(statement_picks(files), "file_name", how)
+    content = files.select("path", "modification_time", "content")
+    return located.join(content, ["path", "modification_time"], how).drop("path", "modification_time")
+
+
+def statement_by_name(files: DataFrame) -> DataFrame:
+    """One usable statement per file name with its bytes: ``file_name, content``."""
+    return attach_statements(statement_picks(files).select("file_name"), files)
 
 
 def rejection_reason(name: Column, length: Column) -> Column:
