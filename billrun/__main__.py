@@ -1,6 +1,8 @@
 """Run one billrun job from the command line.
 
     python -m billrun run_summary /data/billing --show 20
+    python -m billrun statement_run /data/billing --arg run_id=run-202703-raw \
+        --arg store=/shared/billing/store
     spark-submit --py-files billrun.zip billrun/__main__.py balance_due /data/billing \
         --out /data/reports/balance_due
 
@@ -20,19 +22,34 @@ from billrun.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules that take (spark, folder)."""
+    """Public functions of the job modules that take (spark, folder, ...).
+
+    Parameters after the folder are keyword arguments given with ``--arg``.
+    """
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = inspect.signature(fn).parameters
-            required = [n for n, p in params.items() if p.default is inspect.Parameter.empty]
-            if required == ["spark", "folder"]:
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
+            if [p.name for p in params[:2]] != ["spark", "folder"] or signature.return_annotation != "DataFrame":
+                continue
+            if all(p.annotation in ("str", "str | None", "int", "float") for p in params[2:]):
                 found[name] = fn
     return found
 
 
+def _parse_args(pairs: list[str]) -> dict[str, str]:
+    out = {}
+    for pair in pairs:
+        key, sep, value = pair.partition("=")
+        if not sep:
+            raise SystemExit(f"--arg expects key=value, got {pair!r}")
+        out[key] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="billrun", description="Run a billing-statement job.")
@@ -41,10 +58,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the billing tables as {name}.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--arg", action="append", default=[], metavar="KEY=VALUE",
+                        help="a further job parameter, such as run_id=run-202703-raw")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"billrun-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.folder)
+    result = registry[args.job](spark, args.folder, **_parse_args(args.arg))
     if args.out:
         result.write.parquet(args.out)
     if args.show or not args.out:

@@ -281,16 +281,32 @@ def run_store(spark: SparkSession, folder: str, label: str) -> RUNS.RunStore:
     )
 
 
-def _statement_run(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+def statement_run(
+    spark: SparkSession, folder: str, run_id: str, store: str | None = None, concurrency: int = SENDERS
+) -> DataFrame:
+    """Any scheduled run end to end with the stand-in sender.
+
+    ``store`` names the folder holding the run's outbox, attempts and log
+    appends; a later call with the same ``store`` finishes the run without
+    resending.  Without it, a fresh folder is used.
+    """
     t = _tables(spark, folder)
     settings = RUNS.RunSettings.load(t.billing_run, run_id)
+    if store is None:
+        run_folder = run_store(spark, folder, run_id)
+    else:
+        run_folder = RUNS.RunStore.in_folder(spark, store, earlier_logs=[table_path(folder, "delivery_log")])
     events = RUNS.statement_run(
         spark, t.bill_customer, t.inv_head, t.statement_file, settings,
-        run_store(spark, folder, run_id), D.SimulatedSender, SENDERS,
+        run_folder, D.SimulatedSender, int(concurrency),
     )
     return RUNS.run_result(events)
 
 
+def _statement_run(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+    return statement_run(spark, folder, run_id)
+
+
 def statement_run_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The February run on the API (raw) channel, with a stand-in sender."""
     return _statement_run(spark, folder, "run-202702-raw")
@@ -337,6 +353,11 @@ def build_outboxes(spark: SparkSession, folder: str, run_ids, store: RUNS.RunSto
     return RUNS.read_outbox(spark, store.outbox_path).where(F.col("run_id").isin(*run_ids))
 
 
+def outbox(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+    """Outbox rows of any scheduled run, built in a fresh store."""
+    return build_outboxes(spark, folder, [run_id], run_store(spark, folder, f"outbox-{run_id}"))
+
+
 def build_outbox_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Outbox of the February raw run: URL-safe MIME in a JSON body."""
     return build_outboxes(spark, folder, ["run-202702-raw"], run_store(spark, folder, "outbox-raw"))
