@@ -113,16 +113,20 @@ def _journal_fs(journal: str):
 
 
 def read_journal(journal: str, partition: int) -> dict:
-    """Outcomes an earlier attempt of this partition recorded, by message id."""
+    """Outcomes an earlier attempt of this partition recorded, by message id.
+
+    Each partition journals into its own subfolder, so a task lists only its
+    own files.
+    """
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
     filesystem, base = _journal_fs(journal)
-    prefix = f"p{partition:05d}-"
-    info = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    folder = f"{base}/p{partition:05d}"
+    info = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
     done = {}
     for item in info:
-        if item.type == pafs.FileType.File and item.base_name.startswith(prefix):
+        if item.type == pafs.FileType.File and item.base_name.endswith(".parquet"):
             for row in pq.read_table(item.path, filesystem=filesystem).to_pylist():
                 done[row["message_id"]] = row
     return done
@@ -134,8 +138,9 @@ def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -
     import pyarrow.parquet as pq
 
     filesystem, base = _journal_fs(journal)
-    filesystem.create_dir(base, recursive=True)
-    name = f"{base}/p{partition:05d}-a{attempt:03d}-b{seq:07d}.parquet"
+    folder = f"{base}/p{partition:05d}"
+    filesystem.create_dir(folder, recursive=True)
+    name = f"{folder}/a{attempt:03d}-b{seq:07d}.parquet"
     pq.write_table(pa.Table.from_batches([batch]), name, filesystem=filesystem)
 
 

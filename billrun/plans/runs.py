@@ -312,11 +312,14 @@ def recorded_outcomes(spark: SparkSession, attempts: str) -> DataFrame | None:
     """Outcomes recorded under the attempt folders matching the glob ``attempts``:
     committed outcome tables and the send journals of attempts that died while
     sending.  None when there are none."""
-    frames = [
-        spark.read.schema(schemas.OUTCOME).parquet(folder)
-        for folder in (f"{attempts}/outcomes", f"{attempts}/_journal-outcomes")
-        if glob_exists(spark, folder + "/*.parquet")
-    ]
+    frames = []
+    if glob_exists(spark, f"{attempts}/outcomes/*.parquet"):
+        frames.append(spark.read.schema(schemas.OUTCOME).parquet(f"{attempts}/outcomes"))
+    if glob_exists(spark, f"{attempts}/_journal-outcomes/*/*.parquet"):
+        frames.append(
+            spark.read.schema(schemas.OUTCOME).option("recursiveFileLookup", "true")
+            .parquet(f"{attempts}/_journal-outcomes")
+        )
     if not frames:
         return None
     out = frames[0]
