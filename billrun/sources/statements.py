@@ -110,6 +110,21 @@ def statement_by_name(files: DataFrame) -> DataFrame:
     return attach_statements(statement_picks(files).select("file_name"), files)
 
 
+def archive_listing(spark: SparkSession, archive_path: str, folder: str = "archive:") -> DataFrame:
+    """A compacted statement archive read back as a folder listing.
+
+    Columns are those of a listing (``path, modification_time, length,
+    content``), with ``path`` = ``folder/file_name``, so runs and matching take
+    the archive in place of the live folder.  The archive is sorted by file
+    name, so filters on names prune its row groups.
+    """
+    archive = spark.read.parquet(archive_path)
+    return archive.select(
+        F.concat(F.lit(folder.rstrip("/") + "/"), F.col("file_name")).alias("path"),
+        "modification_time", "length", "content",
+    )
+
+
 def rejection_reason(name: Column, length: Column) -> Column:
     """Why a file in the statement folder cannot be used, or null if it can."""
     lowered = F.lower(name)

@@ -310,3 +310,19 @@ def test_one_statement_per_name_newest_wins(spark):
         schemas.STATEMENT_FILE)
     got = {r.file_name: bytes(r.content) for r in statement_by_name(files).collect()}
     assert got == {"os_1.pdf": b"new"}
+
+
+def test_run_from_a_compacted_archive_matches_the_folder(spark, tables):
+    from billrun.sources.statements import archive_listing, compact_statement_archive
+
+    work = tempfile.mkdtemp(prefix="billrun-archive-")
+    compact_statement_archive(tables.statement_file, f"{work}/t", f"{work}/r")
+    listing = archive_listing(spark, f"{work}/t", "file:/data/billing/statements")
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202702-json")
+
+    def events(files):
+        out = RUNS.statement_run(spark, tables.bill_customer, tables.inv_head, files, settings,
+                                 new_store(spark), D.SimulatedSender, 2)
+        return sorted((e.cu_id, e.recipient, e.status, e.message_id) for e in out.collect())
+
+    assert events(listing) == events(tables.statement_file)
