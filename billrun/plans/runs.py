@@ -6,13 +6,14 @@
 2. Recipient: the override address in test mode, else the stored email.
 3. Pre-send status from the file index (no bytes read): no_email,
    missing_statement, invalid_header or ready.
-4. Candidates whose run, customer and recipient are already logged as sent are
-   dropped, so a re-run finishes a stopped run without resending.
+4. Outcomes (or send journals) of earlier attempts that died before logging
+   are recovered into the log; then candidates whose run, customer and
+   recipient are logged as sent are dropped, so a re-run finishes a stopped
+   run without resending.
 5. The run's manifest (candidates with status and message id) is written once,
-   so the limit and every later step see the same rows.  Outcomes of earlier
-   attempts that died before logging are recovered into the log first.
+   so the limit and every later step see the same rows.
 6. Ready rows get their statement bytes and their channel's payload and are
-   written to the outbox, partitioned by run and channel.
+   appended to the outbox, partitioned by run, channel and attempt.
 7. The outbox is dispatched (one eager action); pre-send statuses and
    outcomes become delivery-log events appended under the run's log day.
 """
