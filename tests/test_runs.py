@@ -326,3 +326,16 @@ def test_run_from_a_compacted_archive_matches_the_folder(spark, tables):
         return sorted((e.cu_id, e.recipient, e.status, e.message_id) for e in out.collect())
 
     assert events(listing) == events(tables.statement_file)
+
+
+def test_run_on_odd_rows_gives_every_debtor_its_status(spark):
+    odd = BillingTables.load(spark, store("odd"))
+    settings = RUNS.RunSettings.load(odd.billing_run, "run-202702-mime")
+    st = RUNS.RunStore.in_folder(spark, tempfile.mkdtemp(prefix="billrun-odd-"),
+                                 earlier_logs=[table_path(store("odd"), "delivery_log")])
+    events = RUNS.statement_run(spark, odd.bill_customer, odd.inv_head, odd.statement_file,
+                                settings, st, D.SimulatedSender, 3).collect()
+    classified = jobs.classify_recipients(spark, store("odd")).collect()
+    assert sorted(((e.cu_id, e.recipient, e.status) for e in events), key=repr) == sorted(
+        ((r.cu_id, r.email, expected_status(r)) for r in classified), key=repr)
+    assert len({e.message_id for e in events}) == len(events)
