@@ -1,0 +1,101 @@
+"""Log parsers and log reports on generated logs full of edge cases."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+import tempfile
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from billrun import schemas
+from billrun.operators import log_reports as L
+from billrun.operators import text_log as TL
+from tests.oracle import assert_same
+from tests.test_text_log import brute_force
+
+STATUSES = ["sent", "failed", "missing_statement", "no_email", "invalid_header"]
+
+
+def generated_text_logs(rng: random.Random) -> pd.DataFrame:
+    """Made-up text-log files: entries, continuations, torn and repeated lines."""
+    rows = []
+    for f in range(6):
+        name = f"/logs/mailer-{f % 3:02d}/email_log_2025{f + 1:02d}05.txt"
+        lines = []
+        if rng.random() < 0.5:
+            lines.append("junk before the first entry")
+        for _ in range(rng.randint(0, 40)):
+            stamp = f"2025-{f + 1:02d}-05 21:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d},{rng.randint(0, 999):03d}"
+            cu = str(rng.randint(1, 3000))
+            kind = rng.random()
+            if kind < 0.4:
+                msg = f"INFO - Email sent to x{cu}@example.com for cu_id {cu}"
+            elif kind < 0.6:
+                msg = f"ERROR - Failed to send email to x{cu}@example.com for cu_id {cu}: 550 rejected"
+            elif kind < 0.75:
+                msg = f"WARNING - PDF not found for cu_id {cu}: /data/billing/statements/os_{cu}.pdf"
+            else:
+                msg = "INFO - Attached PDF: /data/billing/statements/os_1.pdf"
+            lines.append(f"{stamp} - {msg}")
+            for _ in range(rng.choice([0, 0, 0, 1, 3])):
+                lines.append(rng.choice(["Traceback (most recent call last):", "  File x, line 1",
+                                         "", "socket.timeout: timed out"]))
+            if rng.random() < 0.1:
+                lines.append(lines[-1])
+        if lines and rng.random() < 0.3:
+            lines.append(lines[-1][: rng.randint(1, 15)])
+        crlf = rng.random() < 0.4
+        for i, line in enumerate(lines, start=1):
+            rows.append((name, i, line + ("\r" if crlf else "")))
+    return pd.DataFrame(rows, columns=["file_name", "line_no", "line"])
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_text_log_parser_on_generated_logs(spark, seed):
+    rng = random.Random(seed)
+    lines = generated_text_logs(rng)
+    df = spark.createDataFrame(lines, schemas.MAIL_LOG_TEXT)
+    for block in (2, 7, TL.BLOCK_LINES):
+        got = sorted((tuple(r) for r in TL.ingest_text_log(df, block).collect()), key=repr)
+        assert got == brute_force(lines)
+
+
+def generated_delivery_log(rng: random.Random) -> list[tuple]:
+    """Made-up delivery-log rows with many timestamp ties and repeats."""
+    base = dt.datetime(2026, 3, 5, 21, 30)
+    rows = []
+    for _ in range(400):
+        run = f"run-2026{rng.randint(1, 3):02d}"
+        cu = str(rng.randint(1, 25))
+        status = rng.choice(STATUSES)
+        ts = base + dt.timedelta(seconds=rng.randint(0, 5))
+        recipient = rng.choice([f"c{cu}@example.com", None, f"C{cu}@example.com "])
+        code = 202 if status == "sent" else rng.choice([None, 500])
+        rows.append((ts, "INFO", run, None, cu, recipient, status, code,
+                     f"detail {rng.randint(0, 3)}\nsecond line", ts.strftime("%Y%m%d")))
+        if rng.random() < 0.1:
+            rows.append(rows[-1])
+    return rows
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+@pytest.mark.parametrize("report,sql", [
+    (L.latest_status_per_customer, L.LATEST_STATUS_PER_CUSTOMER_SQL),
+    (L.run_summary, L.RUN_SUMMARY_SQL),
+    (L.resend_candidates, L.RESEND_CANDIDATES_SQL),
+    (L.delivery_daily_counts, L.DELIVERY_DAILY_COUNTS_SQL),
+    (L.delivery_failures, L.DELIVERY_FAILURES_SQL),
+])
+def test_log_reports_on_generated_logs(spark, seed, report, sql):
+    folder = tempfile.mkdtemp(prefix="billrun-genlog-")
+    names = [f.name for f in schemas.DELIVERY_LOG.fields]
+    arrow_schema = pa.schema([(n, pa.timestamp("us") if n == "ts" else pa.int32() if n == "status_code"
+                               else pa.string()) for n in names])
+    rows = [dict(zip(names, r)) for r in generated_delivery_log(random.Random(seed))]
+    pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), f"{folder}/delivery_log.parquet")
+    log = spark.read.schema(schemas.DELIVERY_LOG).parquet(f"{folder}/delivery_log.parquet")
+    assert_same(report(log), sql, folder)
