@@ -1,4 +1,4 @@
-"""Log parsers and log reports on generated logs full of edge cases."""
+"""Parsers, log reports and money queries on generated data full of edge cases."""
 
 from __future__ import annotations
 
@@ -99,3 +99,61 @@ def test_log_reports_on_generated_logs(spark, seed, report, sql):
     pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), f"{folder}/delivery_log.parquet")
     log = spark.read.schema(schemas.DELIVERY_LOG).parquet(f"{folder}/delivery_log.parquet")
     assert_same(report(log), sql, folder)
+
+
+def generated_billing(rng: random.Random) -> tuple[list[dict], list[dict]]:
+    """Made-up customers and invoices: repeats, nulls, padding variants, a hot customer."""
+    groups = ["ECRE", "ECRE", "ECRE", "ecre", "ECRE ", "RESI", None, ""]
+    customers = []
+    for k in range(60):
+        cu = f"{k:>6}" if rng.random() < 0.9 else f"K{k}"
+        row = {"cu_id": cu, "num": 1000 + k, "bill_name": f"Name {k}",
+               "greeting": rng.choice([None, "", f"G{k}", "Zoë"]),
+               "email": rng.choice([None, "", f"c{k}@example.com", f"c{k}@example.com\r\nBcc: x"]),
+               "p_grp_code": rng.choice(groups)}
+        customers.append(row)
+        if rng.random() < 0.1:
+            customers.append(dict(row))
+        if rng.random() < 0.05:
+            customers.append(dict(row, email=f"other{k}@example.com"))
+    invoices = []
+    ids = [c["cu_id"] for c in customers] + ["     1", "1", None, "999999"]
+    for i in range(700):
+        cu = "     0" if rng.random() < 0.33 else rng.choice(ids)
+        total = rng.choice([None, rng.randint(-5000, 500000) / 100])
+        paid = rng.choice([None, 0, total, (total or 0) * 0.25, (total or 0) + 10])
+        invoices.append({"inv_id": i, "inv_no": f"INV-{i:012d}",
+                         "inv_date": rng.choice([None, dt.date(2026, rng.randint(1, 12), rng.randint(1, 28))]),
+                         "inv_cu_id": cu,
+                         "inv_total": None if total is None else pa.scalar(total).cast(pa.decimal128(19, 4)).as_py(),
+                         "inv_paid": None if paid is None else pa.scalar(float(paid)).cast(pa.decimal128(19, 4), safe=False).as_py()})
+        if rng.random() < 0.02:
+            invoices.append(dict(invoices[-1]))
+    return customers, invoices
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_money_queries_on_generated_billing(spark, seed):
+    from billrun.operators import audit as A
+    from billrun.operators import balances as B
+
+    customers, invoices = generated_billing(random.Random(seed))
+    folder = tempfile.mkdtemp(prefix="billrun-genbill-")
+    cust_schema = pa.schema([("cu_id", pa.string()), ("num", pa.int64()), ("bill_name", pa.string()),
+                             ("greeting", pa.string()), ("email", pa.string()), ("p_grp_code", pa.string())])
+    inv_schema = pa.schema([("inv_id", pa.int64()), ("inv_no", pa.string()), ("inv_date", pa.date32()),
+                            ("inv_cu_id", pa.string()), ("inv_total", pa.decimal128(19, 4)),
+                            ("inv_paid", pa.decimal128(19, 4))])
+    pq.write_table(pa.Table.from_pylist(customers, schema=cust_schema), f"{folder}/bill_customer.parquet")
+    pq.write_table(pa.Table.from_pylist(invoices, schema=inv_schema), f"{folder}/inv_head.parquet")
+    run = {"run_id": "run-202702-raw", "run_ts": dt.datetime(2027, 2, 5, 21, 30)}
+    pq.write_table(pa.Table.from_pylist([run]), f"{folder}/billing_run.parquet")
+    cust = spark.read.schema(schemas.BILL_CUSTOMER).parquet(f"{folder}/bill_customer.parquet")
+    inv = spark.read.schema(schemas.INV_HEAD).parquet(f"{folder}/inv_head.parquet")
+    assert_same(B.balance_due(cust, inv), B.BALANCE_DUE_SQL, folder)
+    assert_same(B.agg_balance_due(cust, inv), B.AGG_BALANCE_DUE_SQL, folder)
+    assert_same(B.join_invoice_customer(inv, cust), B.JOIN_INVOICE_CUSTOMER_SQL, folder)
+    assert_same(B.balance_aging(cust, inv, dt.date(2027, 2, 5)), B.BALANCE_AGING_SQL, folder)
+    assert_same(A.orphan_invoices(inv, cust), A.ORPHAN_INVOICES_SQL, folder)
+    assert_same(A.balance_by_group(cust, inv), A.BALANCE_BY_GROUP_SQL, folder)
+    assert_same(A.duplicate_customer_ids(cust), A.DUPLICATE_CUSTOMER_IDS_SQL, folder)
