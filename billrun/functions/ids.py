@@ -38,9 +38,6 @@ def message_id(*cols: Column) -> Column:
     return F.substring(F.sha2(packed, 256), 1, 32)
 
 
-def is_all_digits(text: Column) -> Column:
-    return text.rlike(r"^[0-9]+\z")
-
 
 # Reference SQL (DuckDB dialect) for the id and name queries.
 STATEMENT_PATH_SQL = """

@@ -127,3 +127,12 @@ def test_salted_join_equals_plain_join(spark):
         got = salted_join(left, right, "k", "rk", how, salts=8).select("k", "v", "rk", "w")
         plain = left.join(right, left["k"] == right["rk"], how).select("k", "v", "rk", "w")
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_source_errors_fail_the_job(spark):
+    # a made-up JDBC address for which no driver exists: nothing is contacted
+    url = "jdbc:nosuchdatabase://billing.example.com/ledger"
+    with pytest.raises(Exception):
+        jdbc.read_query(spark, url, "SELECT 1", {}).collect()
+    with pytest.raises(Exception):
+        jdbc.read_invoice_table(spark, url, "inv_head", {}, 1, 100, 4).collect()
