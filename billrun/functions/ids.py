@@ -38,7 +38,6 @@ def message_id(*cols: Column) -> Column:
     return F.substring(F.sha2(packed, 256), 1, 32)
 
 
-
 # Reference SQL (DuckDB dialect) for the id and name queries.
 STATEMENT_PATH_SQL = """
 SELECT ltrim(cu_id, ' ') AS cu_id, 'os_' || ltrim(cu_id, ' ') || '.pdf' AS file_name,
