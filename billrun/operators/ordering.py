@@ -6,7 +6,9 @@ partition; each partition's row count gives its starting offset (a table with
 one row per partition, so broadcasting it is bounded by the partition count),
 and a row's position is its partition's offset plus its place inside the
 partition.  The sorted data is checkpointed so both passes see the same rows
-in the same partitions.
+in the same partitions: recomputed separately, a shuffled input can arrive in
+another order, the range partitioner can sample other boundaries, and the
+counts would no longer match the rows they place.
 """
 
 from __future__ import annotations
