@@ -98,12 +98,17 @@ def test_live_statement_folder(spark):
 
 
 def test_range_predicates_cover_every_row():
-    preds = jdbc.range_predicates("inv_id", 10, 1000, 7)
-    assert len(preds) == 7
-    df = pd.DataFrame({"inv_id": [None, -5, 10, 11, 500, 999, 1000, 5000]})
-    hits = [sum(df.query(p.replace("IS NULL", "!= inv_id").replace("OR", "or")
-                         .replace("AND", "and")).shape[0] for p in preds)]
-    assert hits == [len(df)]
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES (NULL), (-5), (10), (11), (500), (999), "
+                "(1000), (5000)) v(inv_id)")
+    for lower, upper, parts in [(10, 1000, 7), (10, 1000, 1), (5, 5, 3), (0, 3, 10)]:
+        preds = jdbc.range_predicates("inv_id", lower, upper, parts)
+        hits = con.execute(
+            "SELECT " + " + ".join(f"CASE WHEN {p} THEN 1 ELSE 0 END" for p in preds) + " FROM t"
+        ).fetchall()
+        assert [h[0] for h in hits] == [1] * 8, (lower, upper, parts, preds)
 
 
 def test_scan_sql_table_keeps_every_row(spark):
