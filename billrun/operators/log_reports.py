@@ -10,7 +10,7 @@ on each task, so a customer with many events never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATUSES = ["sent", "failed", "missing_statement", "no_email", "invalid_header"]
@@ -144,6 +144,24 @@ def unreached_debtors(balances: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def run_to_run_changes(log: DataFrame, billing_run: DataFrame) -> DataFrame:
+    """Each customer's final status in a run beside the previous run of the same channel.
+
+    The previous run is the latest earlier run (by start time) of the same
+    channel in which the customer appears; null for the first one.  Windows
+    are per customer and channel, so a window holds one row per run only.
+    """
+    latest = latest_status_per_customer(log)
+    runs = billing_run.select("run_id", "channel", "run_ts")
+    placed = latest.join(runs, "run_id", "inner")
+    earlier = Window.partitionBy("cu_id", "channel").orderBy("run_ts", "run_id")
+    return placed.select(
+        "run_id", "channel", "cu_id", "status",
+        F.lag("run_id").over(earlier).alias("previous_run_id"),
+        F.lag("status").over(earlier).alias("previous_status"),
+    )
+
+
 def format_log_line(log: DataFrame) -> DataFrame:
     """Each row as a legacy text line: ``time - LEVEL - detail`` (ms truncated)."""
     line = F.concat_ws(
@@ -245,6 +263,17 @@ FROM delivery_log
 
 DEDUPE_DELIVERY_LOG_SQL = "SELECT DISTINCT * FROM delivery_log"
 
+RUN_TO_RUN_CHANGES_SQL = f"""
+WITH latest AS ({LATEST_STATUS_PER_CUSTOMER_SQL}),
+placed AS (
+  SELECT l.run_id, r.channel, l.cu_id, l.status, r.run_ts
+  FROM latest l JOIN billing_run r ON l.run_id = r.run_id)
+SELECT run_id, channel, cu_id, status,
+       lag(run_id) OVER (PARTITION BY cu_id, channel ORDER BY run_ts, run_id) AS previous_run_id,
+       lag(status) OVER (PARTITION BY cu_id, channel ORDER BY run_ts, run_id) AS previous_status
+FROM placed
+"""
+
 UNREACHED_DEBTORS_SQL = """
 WITH debtors AS (
   SELECT ltrim(c.cu_id, ' ') AS cu_id, c.num, c.bill_name, c.greeting, c.email,

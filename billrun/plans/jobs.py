@@ -541,6 +541,11 @@ def unreached_debtors(spark: SparkSession, folder: str) -> DataFrame:
     return L.unreached_debtors(_balances(spark, folder), _log(spark, folder))
 
 
+def run_to_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's final status per run beside the previous run of the same channel."""
+    return L.run_to_run_changes(_log(spark, folder), read_table(spark, folder, "billing_run"))
+
+
 def format_log_line(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery-log rows as legacy text lines."""
     return L.format_log_line(_log(spark, folder))

@@ -52,6 +52,7 @@ CASES = {
     "latest_status_per_customer": (jobs.latest_status_per_customer, LOG.LATEST_STATUS_PER_CUSTOMER_SQL),
     "resend_candidates": (jobs.resend_candidates, LOG.RESEND_CANDIDATES_SQL),
     "unreached_debtors": (jobs.unreached_debtors, LOG.UNREACHED_DEBTORS_SQL),
+    "run_to_run_changes": (jobs.run_to_run_changes, LOG.RUN_TO_RUN_CHANGES_SQL),
     "delivery_daily_counts": (jobs.delivery_daily_counts, LOG.DELIVERY_DAILY_COUNTS_SQL),
     "delivery_failures": (jobs.delivery_failures, LOG.DELIVERY_FAILURES_SQL),
     "dedupe_delivery_log": (jobs.dedupe_delivery_log, LOG.DEDUPE_DELIVERY_LOG_SQL),
