@@ -339,3 +339,12 @@ def test_run_on_odd_rows_gives_every_debtor_its_status(spark):
     assert sorted(((e.cu_id, e.recipient, e.status) for e in events), key=repr) == sorted(
         ((r.cu_id, r.email, expected_status(r)) for r in classified), key=repr)
     assert len({e.message_id for e in events}) == len(events)
+
+
+def test_run_of_a_group_without_debtors_is_empty(spark, tables):
+    settings = dataclasses.replace(RUNS.RunSettings.load(tables.billing_run, "run-202702-raw"),
+                                   p_grp_code="NO-SUCH-GROUP")
+    st = new_store(spark)
+    events = run(spark, tables, settings, st, tempfile.mkdtemp())
+    assert events.count() == 0
+    assert st.log.read().where(F.col("run_id") == settings.run_id).count() == 0
