@@ -270,19 +270,32 @@ def level_of(status: Column) -> Column:
     )
 
 
+# Event wordings of the delivery log, the same as the legacy text logs use, so
+# log lines rendered from new events parse back with the text-log parser.
+DETAIL_SENT = "Email sent to {recipient} for cu_id {cu_id}"
+DETAIL_FAILED = "Failed to send email to {recipient} for cu_id {cu_id}: {error}"
+DETAIL_MISSING = "PDF not found for cu_id {cu_id}: {path}"
+DETAIL_NO_EMAIL = "No email address for cu_id {cu_id}"
+DETAIL_INVALID_HEADER = "CR or LF in a header value"
+
+
 def event_detail(status: Column, recipient: Column, cu_id: Column, error: Column,
                  expected_path: Column) -> Column:
-    """Free-text detail of a log event, worded like the legacy text log."""
-    to = F.coalesce(recipient, F.lit(""))
+    """Free-text detail of a log event, in the wordings above."""
+    from billrun.functions.render import render
+
+    values = {
+        "recipient": F.coalesce(recipient, F.lit("")),
+        "cu_id": F.coalesce(cu_id, F.lit("")),
+        "error": F.coalesce(error, F.lit("unknown error")),
+        "path": F.coalesce(expected_path, F.lit("")),
+    }
     return (
-        F.when(status == SENT, F.concat(F.lit("Email sent to "), to, F.lit(" for cu_id "), cu_id))
-        .when(status == FAILED, F.concat(
-            F.lit("Failed to send email to "), to, F.lit(" for cu_id "), cu_id, F.lit(": "),
-            F.coalesce(error, F.lit("unknown error"))))
-        .when(status == "missing_statement", F.concat(
-            F.lit("PDF not found for cu_id "), cu_id, F.lit(": "), expected_path))
-        .when(status == "no_email", F.concat(F.lit("No email address for cu_id "), cu_id))
-        .when(status == "invalid_header", F.lit("CR or LF in a header value"))
+        F.when(status == SENT, render(DETAIL_SENT, values))
+        .when(status == FAILED, render(DETAIL_FAILED, values))
+        .when(status == "missing_statement", render(DETAIL_MISSING, values))
+        .when(status == "no_email", render(DETAIL_NO_EMAIL, values))
+        .when(status == "invalid_header", F.lit(DETAIL_INVALID_HEADER))
         .otherwise(status)
     )
 

@@ -348,3 +348,22 @@ def test_run_of_a_group_without_debtors_is_empty(spark, tables):
     events = run(spark, tables, settings, st, tempfile.mkdtemp())
     assert events.count() == 0
     assert st.log.read().where(F.col("run_id") == settings.run_id).count() == 0
+
+
+def test_logged_events_render_as_lines_the_text_log_parser_reads_back(spark, tables):
+    from billrun.operators import log_reports as L
+    from billrun.operators import text_log as TL
+
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202702-raw")
+    events = run(spark, tables, settings, new_store(spark), tempfile.mkdtemp())
+    lines = L.format_log_line(events).select(
+        F.concat(F.lit("/logs/rendered/email_log_"), F.col("log_day"), F.lit(".txt")).alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"), "line")
+    parsed = TL.ingest_text_log(lines).collect()
+    logged = events.collect()
+    # only addresses without line breaks survive as one line
+    expected = sorted(((e.status, e.cu_id, e.recipient if e.status in ("sent", "failed") else None)
+                       for e in logged if e.status in ("sent", "failed", "missing_statement")),
+                      key=repr)
+    got = sorted(((p.status, p.cu_id, p.recipient) for p in parsed if p.status), key=repr)
+    assert got == expected
