@@ -367,3 +367,25 @@ def test_logged_events_render_as_lines_the_text_log_parser_reads_back(spark, tab
                       key=repr)
     got = sorted(((p.status, p.cu_id, p.recipient) for p in parsed if p.status), key=repr)
     assert got == expected
+
+
+def test_speculation_is_refused():
+    from billrun.session import check_no_speculation
+
+    class Conf:
+        def __init__(self, value):
+            self.value = value
+
+        def get(self, key, default=None):
+            return self.value if key == "spark.speculation" else default
+
+    class Session:
+        """A stand-in session exposing only the configuration the check reads."""
+
+        def __init__(self, value):
+            conf = Conf(value)
+            self.sparkContext = type("Context", (), {"getConf": lambda _self: conf})()
+
+    check_no_speculation(Session("false"))
+    with pytest.raises(RuntimeError):
+        check_no_speculation(Session("true"))
