@@ -157,3 +157,54 @@ def test_money_queries_on_generated_billing(spark, seed):
     assert_same(A.orphan_invoices(inv, cust), A.ORPHAN_INVOICES_SQL, folder)
     assert_same(A.balance_by_group(cust, inv), A.BALANCE_BY_GROUP_SQL, folder)
     assert_same(A.duplicate_customer_ids(cust), A.DUPLICATE_CUSTOMER_IDS_SQL, folder)
+
+
+def generated_statements(rng: random.Random, customers: list[dict]) -> list[dict]:
+    """Made-up statement listings: right, wrongly cased, padded, stray and empty files."""
+    rows, seen = [], set()
+    for c in customers:
+        trimmed = c["cu_id"].lstrip(" ")
+        name = rng.choice([f"os_{trimmed}.pdf", f"os_{trimmed}.pdf", f"OS_{trimmed}.PDF",
+                           f"os_{c['cu_id']}.pdf", f"os_{trimmed} .pdf", f"os_{trimmed}.pdf.tmp",
+                           f"~$os_{trimmed}.pdf", None])
+        if name is None or name in seen:
+            continue
+        seen.add(name)
+        size = rng.choice([0, 5, 57, 300])
+        rows.append({"path": f"file:/data/billing/statements/{name}",
+                     "modification_time": dt.datetime(2026, 12, rng.randint(1, 28)),
+                     "length": size, "content": bytes(rng.randrange(256) for _ in range(size))})
+    return rows
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_matching_queries_on_generated_folders(spark, seed):
+    from billrun.operators import balances as B
+    from billrun.operators import matching as M
+    from billrun.sources.statements import statement_index
+
+    rng = random.Random(seed)
+    customers, invoices = generated_billing(rng)
+    files = generated_statements(rng, customers)
+    folder = tempfile.mkdtemp(prefix="billrun-genmatch-")
+    cust_schema = pa.schema([("cu_id", pa.string()), ("num", pa.int64()), ("bill_name", pa.string()),
+                             ("greeting", pa.string()), ("email", pa.string()), ("p_grp_code", pa.string())])
+    inv_schema = pa.schema([("inv_id", pa.int64()), ("inv_no", pa.string()), ("inv_date", pa.date32()),
+                            ("inv_cu_id", pa.string()), ("inv_total", pa.decimal128(19, 4)),
+                            ("inv_paid", pa.decimal128(19, 4))])
+    file_schema = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us")),
+                             ("length", pa.int64()), ("content", pa.binary())])
+    pq.write_table(pa.Table.from_pylist(customers, schema=cust_schema), f"{folder}/bill_customer.parquet")
+    pq.write_table(pa.Table.from_pylist(invoices, schema=inv_schema), f"{folder}/inv_head.parquet")
+    pq.write_table(pa.Table.from_pylist(files, schema=file_schema), f"{folder}/statement_file.parquet")
+    cust = spark.read.schema(schemas.BILL_CUSTOMER).parquet(f"{folder}/bill_customer.parquet")
+    inv = spark.read.schema(schemas.INV_HEAD).parquet(f"{folder}/inv_head.parquet")
+    listing = spark.read.schema(schemas.STATEMENT_FILE).parquet(f"{folder}/statement_file.parquet")
+    balances = B.balance_due(cust, inv)
+    index = statement_index(listing)
+    assert_same(index, M.SCAN_STATEMENT_INDEX_SQL, folder)
+    assert_same(M.classify_recipients(balances, index), M.CLASSIFY_RECIPIENTS_SQL, folder)
+    assert_same(M.semi_join_has_statement(balances, index), M.SEMI_JOIN_HAS_STATEMENT_SQL, folder)
+    assert_same(M.anti_join_missing_statement(balances, index), M.ANTI_JOIN_MISSING_STATEMENT_SQL, folder)
+    assert_same(M.unclaimed_statements(listing, balances), M.UNCLAIMED_STATEMENTS_SQL, folder)
+    assert_same(M.join_statement_content(balances, listing), M.JOIN_STATEMENT_CONTENT_SQL, folder)
