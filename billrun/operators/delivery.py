@@ -133,14 +133,18 @@ def read_journal(journal: str, partition: int) -> dict:
 
 
 def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -> None:
-    """Record one sent batch's outcomes, so a retried task does not send them again."""
+    """Record one sent batch's outcomes, so a retried task does not send them again.
+
+    ``attempt`` must differ between every try of the task, stage retries
+    included (the task attempt id does).
+    """
     import pyarrow as pa
     import pyarrow.parquet as pq
 
     filesystem, base = _journal_fs(journal)
     folder = f"{base}/p{partition:05d}"
     filesystem.create_dir(folder, recursive=True)
-    name = f"{folder}/a{attempt:03d}-b{seq:07d}.parquet"
+    name = f"{folder}/a{attempt:012d}-b{seq:07d}.parquet"
     pq.write_table(pa.Table.from_batches([batch]), name, filesystem=filesystem)
 
 
@@ -172,7 +176,8 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
 
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
+        # unique over every try of the task, stage retries included
+        attempt = ctx.taskAttemptId() if ctx else 0
         done = read_journal(journal, partition) if journal else {}
         seen: set[str] = set()
         sender = None

@@ -65,6 +65,10 @@ class SmtpSender:
             raise SendError(f"SMTP {exc.smtp_code}: {exc.smtp_error!r}", exc.smtp_code) from None
         except smtplib.SMTPRecipientsRefused as exc:
             raise SendError(f"recipient refused: {list(exc.recipients)}") from None
+        except (OSError, smtplib.SMTPException) as exc:
+            # a timeout or protocol error leaves the session in an unknown state
+            self._drop_session()
+            raise SendError(f"SMTP error: {type(exc).__name__}: {exc}") from None
         if refused:
             raise SendError(f"recipient refused: {sorted(refused)}")
         return 250

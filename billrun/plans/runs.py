@@ -340,9 +340,11 @@ def runs_log(log: D.DeliveryLog, rows: DataFrame, log_days: DataFrame) -> DataFr
     run_ids = [r.run_id for r in rows.select("run_id").distinct().collect()]
     if not run_ids:
         return log.read().where(F.lit(False))
-    first_day = log_days.where(F.col("run_id").isin(run_ids)).agg(F.min("log_day")).first()[0]
+    days = {r.run_id: r.log_day for r in log_days.where(F.col("run_id").isin(run_ids)).collect()}
     scoped = log.read().where(F.col("run_id").isin(run_ids))
-    return scoped if first_day is None else scoped.where(F.col("log_day") >= first_day)
+    if any(days.get(run_id) is None for run_id in run_ids):
+        return scoped  # a run of unknown day logs under its events' days: no day cut
+    return scoped.where(F.col("log_day") >= min(days.values()))
 
 
 def log_unlogged(log: D.DeliveryLog, outcomes: DataFrame, log_days: DataFrame) -> None:

@@ -101,8 +101,14 @@ def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner") ->
     the cluster once, in the final join on path and write time.
     """
     located = rows.join(statement_picks(files), "file_name", how)
-    content = files.select("path", "modification_time", "content")
-    return located.join(content, ["path", "modification_time"], how).drop("path", "modification_time")
+    content = files.select(
+        F.col("path").alias("_path"), F.col("modification_time").alias("_time"), "content"
+    )
+    # a listing may lack write times: match them null-safely
+    same_file = (located["path"] == content["_path"]) & located["modification_time"].eqNullSafe(
+        content["_time"]
+    )
+    return located.join(content, same_file, how).drop("path", "modification_time", "_path", "_time")
 
 
 def statement_by_name(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import os
 import re
 import tempfile
@@ -389,3 +390,26 @@ def test_speculation_is_refused():
     check_no_speculation(Session("false"))
     with pytest.raises(RuntimeError):
         check_no_speculation(Session("true"))
+
+
+def test_statement_without_write_time_is_still_attached(spark):
+    from billrun.sources.statements import attach_statements
+
+    files = spark.createDataFrame(
+        [("file:/s/os_1.pdf", None, 3, b"abc"), ("file:/s/os_2.pdf", None, 2, b"xy")],
+        schemas.STATEMENT_FILE)
+    rows = spark.createDataFrame([("os_1.pdf",), ("os_2.pdf",), ("os_3.pdf",)], "file_name string")
+    got = {r.file_name: bytes(r.content) for r in attach_statements(rows, files).collect()}
+    assert got == {"os_1.pdf": b"abc", "os_2.pdf": b"xy"}
+
+
+def test_log_lookup_keeps_runs_of_unknown_day(spark):
+    st = new_store(spark)
+    # log rows made up for the test: one scheduled run, one unscheduled run logged earlier
+    rows = [(dt.datetime(2026, 12, 1), "INFO", "adhoc", "m1", "1", "a@example.com", "sent", 202, "d", "20261201"),
+            (dt.datetime(2027, 1, 5), "INFO", "sched", "m2", "2", "b@example.com", "sent", 202, "d", "20270105")]
+    st.log.append(spark.createDataFrame(rows, schemas.DELIVERY_LOG))
+    outbox = spark.createDataFrame([("adhoc",), ("sched",)], "run_id string")
+    days = spark.createDataFrame([("sched", "20270105")], "run_id string, log_day string")
+    got = {r.run_id for r in RUNS.runs_log(st.log, outbox, days).collect()}
+    assert got == {"adhoc", "sched"}

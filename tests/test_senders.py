@@ -147,3 +147,30 @@ def test_smtp_sender_reconnects_after_the_server_drops_the_session():
         sender.send(msg)
     assert sender.send(msg) == 250 and Flaky.opened == 2
     sender.close()
+
+
+def test_smtp_sender_drops_a_session_that_timed_out():
+    class Slow:
+        """A made-up SMTP session whose first message times out."""
+
+        opened = 0
+
+        def __init__(self, host, port, timeout):
+            Slow.opened += 1
+
+        def sendmail(self, sender, to, data):
+            if Slow.opened == 1:
+                raise TimeoutError("timed out waiting for the DATA reply")
+            return {}
+
+        def quit(self):
+            pass
+
+        def close(self):
+            pass
+
+    sender = SmtpSender("smtp.example.com", "s@example.com", starttls=False, connect=Slow)
+    msg = {"recipient": "c@example.com", "payload": "x"}
+    with pytest.raises(SendError):
+        sender.send(msg)
+    assert sender.send(msg) == 250 and Slow.opened == 2
