@@ -146,3 +146,28 @@ def test_stream_jobs_resume_with_the_same_work_folder(spark):
     counted = sorted(map(tuple, counts.collect()))
     assert sorted(map(tuple, sjobs.stream_delivery_status_counts(
         spark, store("sf0.001"), work=work + "-counts").collect())) == counted
+
+
+def test_late_rows_count_in_their_own_day_after_a_restart(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="billrun-late-")
+    live = f"{work}/live"
+
+    def row(day, status, code):
+        # log rows made up for the test
+        return (dt.datetime(2027, 1, int(day[-2:]), 9), "INFO", "run-x", None, "1", "a@example.com",
+                status, code, "d", day)
+
+    batches = [
+        [row("20270105", "sent", 202), row("20270105", "failed", None)],
+        [row("20270106", "sent", 202)],
+        [row("20270105", "sent", 202), row("20270105", "sent", 202)],  # late rows for an older day
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.DELIVERY_LOG).coalesce(1).write.mode("append").parquet(live)
+        q = SC.start_status_counts(stream_folder(spark, live, schemas.DELIVERY_LOG, 1),
+                                   f"{work}/counts", f"{work}/cp", DRAIN)
+        run_until_drained(q)
+    got = sorted(map(tuple, SC.current_counts(spark, f"{work}/counts").collect()))
+    assert got == [("20270105", "failed", 1, 0), ("20270105", "sent", 3, 3), ("20270106", "sent", 1, 1)]
