@@ -51,6 +51,7 @@ def _parse_args(pairs: list[str]) -> dict[str, str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="billrun", description="Run a billing-statement job.")
     parser.add_argument("job", choices=sorted(registry), metavar="job",

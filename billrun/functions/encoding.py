@@ -29,6 +29,7 @@ def base64_urlsafe(data: Column) -> Column:
 
 
 def utf8(text: Column) -> Column:
+    """Text as UTF-8 bytes."""
     return F.encode(text, "UTF-8")
 
 

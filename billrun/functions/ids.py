@@ -19,6 +19,7 @@ def statement_file_name(trimmed_id: Column) -> Column:
 
 
 def statement_path(trimmed_id: Column, folder: str = STATEMENT_FOLDER) -> Column:
+    """Full expected path of a customer's statement file."""
     return F.concat(F.lit(folder.rstrip("/") + "/"), statement_file_name(trimmed_id))
 
 

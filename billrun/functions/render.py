@@ -82,26 +82,32 @@ def _values(balance: Column, greeting: Column, company: Column, date_label: Colu
 
 
 def subject_raw(company: Column) -> Column:
+    """Subject of the API (raw) channel."""
     return render(SUBJECT_RAW, {"company": company})
 
 
 def subject_mime(company: Column) -> Column:
+    """Subject of the SMTP (mime) channel."""
     return render(SUBJECT_MIME, {"company": company})
 
 
 def subject_json(balance: Column, company: Column, date_label: Column) -> Column:
+    """Subject of the JSON channel: date label and the balance at two decimals."""
     return render(SUBJECT_JSON, {"company": company, "date_label": date_label, "M": round_2dp(balance)})
 
 
 def body_raw(greeting: Column, balance: Column) -> Column:
+    """Plain-text body of the API channel, balance at four decimals."""
     return render(BODY_RAW, _values(balance, greeting_or_default(greeting), F.lit("")))
 
 
 def body_mime(greeting: Column, balance: Column, company: Column) -> Column:
+    """Plain-text body of the SMTP channel, balance at two decimals and a sign-off."""
     return render(BODY_MIME, _values(balance, greeting_or_default(greeting), company))
 
 
 def body_html(greeting: Column, balance: Column, company: Column) -> Column:
+    """HTML body of the JSON channel, greeting escaped, balance in bold."""
     return render(BODY_HTML, _values(balance, html_escape(greeting_or_default(greeting)), company))
 
 

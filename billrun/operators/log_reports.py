@@ -17,6 +17,7 @@ STATUSES = ["sent", "failed", "missing_statement", "no_email", "invalid_header"]
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
+    """The log without identical repeated rows."""
     return log.dropDuplicates()
 
 

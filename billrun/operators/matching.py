@@ -21,6 +21,7 @@ READY = "ready"
 
 
 def with_file_name(balances: DataFrame) -> DataFrame:
+    """Add ``file_name``, the statement file each row's message would attach."""
     return balances.withColumn("file_name", statement_file_name(F.col("cu_id")))
 
 
@@ -53,6 +54,7 @@ def join_statement_content(balances: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def has_line_break(text: Column) -> Column:
+    """Whether text holds a CR or LF."""
     return text.contains("\r") | text.contains("\n")
 
 

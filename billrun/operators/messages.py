@@ -45,6 +45,7 @@ def attachments(content: Column, cu_id: Column) -> Column:
 
 
 def html_body(settings, greeting: Column, balance: Column) -> Column:
+    """The JSON channel's HTML body for a debtor row."""
     return R.body_html(greeting, balance, _lit(settings.company))
 
 

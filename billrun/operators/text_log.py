@@ -27,6 +27,7 @@ MISSING_FORM = r"(?s)^PDF not found for cu_id (.*?): (.*)$"
 
 
 def drop_trailing_cr(line: Column) -> Column:
+    """The line without one trailing CR (files written with CR LF endings)."""
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, char_length(line) - 1)")).otherwise(
         line
     )

@@ -387,4 +387,5 @@ def dispatch_and_log(
 
 
 def run_result(events: DataFrame) -> DataFrame:
+    """The columns a run reports per candidate."""
     return events.select(*RUN_RESULT_COLUMNS)

@@ -15,6 +15,7 @@ from billrun import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in a store folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

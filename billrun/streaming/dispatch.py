@@ -40,6 +40,7 @@ def start_dispatch(
     checkpoint: str,
     trigger: dict,
 ):
+    """Start draining ``outbox_stream``; see the module notes for retries."""
     spark = outbox_stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:

@@ -32,6 +32,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def stream_folder(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -17,6 +17,7 @@ from billrun.streaming.sources import committed
 
 
 def status_counts(log_stream: DataFrame) -> DataFrame:
+    """Events and rows with a status code per log day and status."""
     return log_stream.groupBy("log_day", "status").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.col("status_code")).alias("failed_codes"),

@@ -17,6 +17,7 @@ from billrun.streaming.sources import committed
 
 
 def start_ingest(line_stream: DataFrame, output_path: str, checkpoint: str, trigger: dict):
+    """Start parsing ``line_stream`` into ``output_path``, one folder per batch."""
     spark = line_stream.sparkSession
 
     def parse(batch: DataFrame, batch_id: int) -> None:
