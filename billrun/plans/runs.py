@@ -33,7 +33,7 @@ from billrun.operators import delivery as D
 from billrun.operators import matching as M
 from billrun.operators import messages as MSG
 from billrun.session import glob_exists
-from billrun.sources.statements import attach_statements, statement_index
+from billrun.sources.statements import statement_picks
 
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
 
@@ -124,21 +124,37 @@ def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
     return log.where((F.col("run_id") == settings.run_id) & (F.col("log_day") >= settings.log_day))
 
 
-def classify_candidates(candidates: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``file_name`` and the pre-send ``status`` decided on the recipient."""
-    flagged = M.with_statement_flag(candidates, index)
-    return flagged.withColumn(
-        "status", M.pre_send_status(F.col("recipient"), F.col("has_statement"))
-    ).drop("has_statement")
+def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``file_name``, the chosen statement file and the pre-send ``status``.
+
+    ``statement_path`` and ``statement_time`` name the file a ready row's
+    message attaches (one per file name, from names and sizes only), so its
+    bytes can later be fetched by a direct join.
+    """
+    picks = statement_picks(files).select(
+        "file_name",
+        F.col("path").alias("statement_path"),
+        F.col("modification_time").alias("statement_time"),
+    )
+    flagged = M.with_file_name(candidates).join(picks, "file_name", "left")
+    has_statement = F.col("statement_path").isNotNull()
+    return flagged.withColumn("status", M.pre_send_status(F.col("recipient"), has_statement))
 
 
 def build_outbox(ready: DataFrame, files: DataFrame, settings: RunSettings) -> DataFrame:
     """Outbox rows of ready candidates: bytes joined last, payload per channel.
 
-    ``files`` is the statement listing (``path, modification_time, length,
-    content``); only the ready rows' statements are read.
+    ``ready`` rows carry ``statement_path`` and ``statement_time`` from
+    ``classify_candidates``; ``files`` is the statement listing, and only the
+    chosen files' bytes are read.
     """
-    with_bytes = attach_statements(ready, files)
+    content = files.select(
+        F.col("path").alias("_path"), F.col("modification_time").alias("_time"), "content"
+    )
+    same_file = (ready["statement_path"] == content["_path"]) & ready["statement_time"].eqNullSafe(
+        content["_time"]
+    )
+    with_bytes = ready.join(content, same_file, "inner")
     body = MSG.payload(
         settings, F.col("recipient"), F.col("greeting"), F.col("balance_due"),
         F.col("content"), F.col("file_name"), F.col("cu_id"),
@@ -207,7 +223,7 @@ def prepare_run(
     prior = recorded_outcomes(spark, f"{store.attempts_path}/run_id={settings.run_id}/attempt=*")
     if prior is not None:
         log_unlogged(store.log, prior, run_days)
-    candidates = classify_candidates(select_candidates(debtors, settings), statement_index(files))
+    candidates = classify_candidates(select_candidates(debtors, settings), files)
     remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
     manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
     remaining.write.parquet(manifest_path)

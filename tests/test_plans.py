@@ -12,7 +12,6 @@ from billrun.operators import balances as B
 from billrun.operators import log_reports as L
 from billrun.plans import jobs
 from billrun.plans import runs as RUNS
-from billrun.sources.statements import statement_index
 from billrun.sources.tables import BillingTables
 from tests.conftest import store
 
@@ -28,8 +27,8 @@ def test_outbox_plans_run_without_python(spark):
     for run_id in ("run-202702-raw", "run-202702-json", "run-202702-mime"):
         settings = RUNS.RunSettings.load(t.billing_run, run_id)
         debtors = B.debtor_balances(t.bill_customer, t.inv_head)
-        ready = RUNS.classify_candidates(RUNS.select_candidates(debtors, settings),
-                                         statement_index(t.statement_file))
+        ready = RUNS.classify_candidates(RUNS.select_candidates(debtors, settings), t.statement_file)
+        ready = ready.where("status = 'ready'")
         outbox = RUNS.build_outbox(ready, t.statement_file, settings)
         plan = plan_of(outbox)
         assert not [node for node in PYTHON_NODES if node in plan], plan
