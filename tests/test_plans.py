@@ -75,3 +75,20 @@ def test_dedupe_rewrites_only_days_with_repeats(spark):
     assert {d: files(d) for d in clean} == before
     after = spark.read.schema(schemas.DELIVERY_LOG).parquet(log_path)
     assert after.count() == log.distinct().count()
+
+
+def test_dedupe_leaves_days_from_before_day_on_untouched(spark):
+    work = tempfile.mkdtemp(prefix="billrun-dedupe-")
+    log_path = f"{work}/log"
+    log = jobs.read_table(spark, store("sf0.01"), "delivery_log")
+    log.write.partitionBy("log_day").parquet(log_path)
+    repeated = sorted({r.log_day for r in log.groupBy(*log.columns).count().where("count > 1").collect()})
+    assert len(repeated) >= 2
+    cut = repeated[-1]
+    folder = f"{log_path}/log_day={cut}"
+    before = {n: os.path.getmtime(f"{folder}/{n}") for n in os.listdir(folder)}
+    L.dedupe_delivery_log(spark, log_path, f"{work}/staging", before_day=cut)
+    assert {n: os.path.getmtime(f"{folder}/{n}") for n in os.listdir(folder)} == before
+    after = spark.read.schema(schemas.DELIVERY_LOG).parquet(log_path)
+    early = after.where(f"log_day < '{cut}'")
+    assert early.count() == early.distinct().count()
