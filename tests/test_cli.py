@@ -34,3 +34,10 @@ def test_run_any_scheduled_run_and_finish_it_later(spark):
     out = tempfile.mkdtemp(prefix="billrun-cli-") + "/outbox"
     main(["outbox", store("sf0.001"), "--arg", "run_id=run-202702-json", "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_malformed_job_parameter_is_refused():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["statement_run", "/nowhere", "--arg", "run_id"])
