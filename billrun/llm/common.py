@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +34,25 @@ def settle(df: DataFrame, label: str) -> DataFrame:
 def utf8(column: str = "text"):
     """A text column as UTF-8 bytes, null as empty; Python tasks split bytes faster than strings."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
+
+
+ARRAYS = "at long, array binary"
+
+
+def array_batch(at: int, array: np.ndarray) -> pa.RecordBatch:
+    """One row of ARRAYS."""
+    return pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([array.tobytes()], pa.binary())], ["at", "array"])
+
+
+def add_arrays(parts: DataFrame, kind: type) -> dict[int, np.ndarray]:
+    """Add up the flat arrays of ``kind`` with the same ``at``; only the sums reach the driver."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, array in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[at] = sums.get(at, 0) + np.frombuffer(array, kind)
+        for at, array in sums.items():
+            yield array_batch(at, array)
+
+    return {at: np.frombuffer(bytes(array), kind) for at, array in parts.repartition("at").mapInArrow(add, ARRAYS).collect()}

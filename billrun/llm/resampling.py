@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.llm.common import read, utf8
+from billrun.llm.common import ARRAYS, add_arrays, array_batch, read, utf8
 
 #: Hashed n-grams that the models tell apart.
 BUCKETS = 1 << 20
@@ -82,21 +82,12 @@ def document_counts(docs: DataFrame, wanted: set[int]) -> tuple[np.ndarray, np.n
                     counts[kind, BUCKETS] += 1
         for i in range(0, BUCKETS + CHUNK, CHUNK):
             if counts[:, i : i + CHUNK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([counts[:, i : i + CHUNK].astype(np.int64).tobytes()])], ["at", "counts"])
+                yield array_batch(i, counts[:, i : i + CHUNK].astype(np.int64))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int64)
-        for at, counts in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([counts.tobytes()])], ["at", "counts"])
-
-    kind = "at long, counts binary"
-    parts = docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(count, kind)
+    parts = docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(count, ARRAYS)
     out = np.zeros((2, BUCKETS + CHUNK), np.int64)
-    for at, counts in parts.repartition("at").mapInArrow(add, kind).toLocalIterator():  # the size of the model
-        out[:, at : at + CHUNK] = np.frombuffer(bytes(counts), np.int64).reshape(2, CHUNK)
+    for at, counts in add_arrays(parts, np.int64).items():  # the size of the model
+        out[:, at : at + CHUNK] = counts.reshape(2, CHUNK)
     ids.unpersist()
     return out[0, :BUCKETS], out[1, :BUCKETS], int(out[0, BUCKETS]), int(out[1, BUCKETS])
 
