@@ -63,7 +63,7 @@ class WordIds(dict):
 
     def text(self, text: bytes) -> bytes:
         words = text.split()
-        if new := list(set(words).difference(self)):
+        if new := [w for w in set(words) if w not in self]:
             if len(self) > MEMO_WORDS:
                 self.clear()
                 new = list(set(words))
