@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun.session import new_work_folder
@@ -31,6 +31,15 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    The optimizer copies a column's expression to every place that reads it, filters
+    included; a lambda's argument stays one value.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def utf8(column: str = "text"):
     """A text column as UTF-8 bytes, null as empty; Python tasks split bytes faster than strings."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

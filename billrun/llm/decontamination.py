@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.llm.common import read, settle
+from billrun.llm.common import once, read, settle
 
 #: Template words that are matched at once; shorter questions match nothing.
 WINDOW = 8
@@ -34,12 +34,16 @@ def _marked(text: Column, names: bool = True) -> Column:
     return F.split(F.trim(F.regexp_replace(F.translate(out, "\u0001", "@"), r"\s+", " ")), " ")
 
 
-def _hashed(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each window of ``words``: its place and hash."""
-    plain = F.split(F.regexp_replace(F.array_join("words", " "), r"([#@~])[^ ]*", "$1"), " ")
-    some = df.withColumn("plain", plain).where(F.size("plain") >= WINDOW)
-    spots = F.transform(F.sequence(F.lit(1), F.size("plain") - WINDOW + 1), lambda i: F.xxhash64(F.slice("plain", i, WINDOW)))
-    return some.select(*keep, F.posexplode(spots).alias("at", "hash"))
+def _hashed(df: DataFrame, words: Column, *keep: str) -> DataFrame:
+    """One row for each window of marked words: its place and hash, placeholders without their values."""
+
+    def windows(plain: Column) -> Column:
+        spots = F.transform(F.sequence(F.lit(1), F.size(plain) - WINDOW + 1), lambda i: F.xxhash64(F.slice(plain, i, WINDOW)))
+        return F.when(F.size(plain) >= WINDOW, spots)
+
+    plain = F.split(F.regexp_replace(F.array_join(words, " "), r"([#@~])[^ ]*", "$1"), " ")
+    # The outer form, since the other one makes Spark compute all windows for a filter first.
+    return df.select(*keep, F.posexplode_outer(once(plain, windows)).alias("at", "hash")).where("hash is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
@@ -53,13 +57,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     items = benchmark.where("item_id is not null").select("item_id", "text")
     # Upper-case and lower-case copies show no names, so questions are matched with and without them.
     items = items.select("item_id", _marked(F.col("text")).alias("words")).union(items.select("item_id", _marked(F.col("text"), names=False)))
-    asked = settle(_hashed(items.distinct().withColumn("version", F.xxhash64("words")), ["item_id", "version", "words"]), "benchmark-windows")
+    asked = settle(_hashed(items.distinct().withColumn("version", F.xxhash64("words")), F.col("words"), "item_id", "version", "words"), "benchmark-windows")
     sizes = asked.groupBy("item_id", "version").agg((F.max("at") + 1).alias("windows"))
     keys = asked.select("item_id", "version", F.col("at").alias("item_at"), "hash")
     if keys.count() <= BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").alias("said"))
-    spread = _hashed(texts.select("doc_id", _marked(F.col("said")).alias("words")), ["doc_id"])
+    spread = _hashed(texts, _marked(F.col("said")), "doc_id")
     hits = settle(spread.join(keys, "hash").select("doc_id", "item_id", "version", "item_at", "at").distinct(), "benchmark-hits")
 
     # Values in placeholders, for the documents and questions that have any.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.llm.common import read, settle
+from billrun.llm.common import once, read, settle
 
 #: First words that lead through the tree.
 LEADING = 3
@@ -32,13 +32,17 @@ def _words(line: Column) -> Column:
 
 def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
     """``doc_id`` and ``line`` (a hash) of lines whose template occurs in ``recurring`` documents or more."""
-    lines = settle(
-        docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-        .select("doc_id", F.xxhash64("line").alias("line"), _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= LEAST_WORDS)
-        .select("doc_id", "line", F.xxhash64("words").alias("masked"), F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), "words"),
-        "lines",
-    )
+
+    def keys(line: Column) -> Column:
+        def found(words: Column) -> Column:
+            leaf = F.xxhash64(F.size(words), F.slice(words, 1, LEADING))
+            return F.struct(F.xxhash64(line).alias("line"), F.xxhash64(words).alias("masked"), leaf.alias("leaf"), words.alias("words"))
+
+        return once(_words(line), found)
+
+    every = F.transform(F.array_distinct(F.split("text", "\n")), keys)
+    # The outer form, since the other one makes Spark compute all lines for a filter first.
+    lines = settle(docs.select("doc_id", F.explode_outer(every).alias("l")).select("doc_id", "l.*").where(F.size("words") >= LEAST_WORDS), "lines")
     spread = lines.select("doc_id", "leaf", "masked", "words").groupBy("leaf", "masked").agg(
         F.count_distinct("doc_id").alias("docs"), F.first("words").alias("words")
     )

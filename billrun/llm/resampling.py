@@ -105,7 +105,9 @@ def fit_ratio(docs: DataFrame, wanted: set[int]) -> Ratio:
     if known.any():
         expected = expected * np.median(target[known] / expected[known])
     weights = np.log((target + 1) / (expected + 1))
-    weights[np.abs(target - expected) < CERTAIN * np.sqrt(expected) + 1] = 0
+    # Poisson deviance: the square of the standard deviations for large counts, and right for small ones.
+    surprise = 2 * (target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)) - (target - expected))
+    weights[surprise < CERTAIN**2] = 0
     return Ratio(weights.astype(np.float32))
 
 
