@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, start long, doc_ids array<long>, lengths array<int>, bits int, ids binary"
 #: Words whose ids a Python worker remembers.
 MEMO_WORDS = 400_000
+#: Documents whose new words are encoded together.
+TOGETHER = 512
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -61,16 +65,14 @@ class WordIds(dict):
 
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
 
-    def text(self, text: bytes) -> bytes:
-        words = text.split()
-        if new := [w for w in set(words) if w not in self]:
-            if len(self) > MEMO_WORDS:
-                self.clear()
-                new = list(set(words))
-            texts = [w.decode("utf-8", "replace") for w in new]
-            for word, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def texts(self, texts: list[bytes]) -> list[bytes]:
+        split = [text.split() for text in texts]
+        if len(self) > MEMO_WORDS:
+            self.clear()
+        if new := [w for w in set(chain.from_iterable(split)) if w not in self]:
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            self.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(new, found))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 _words: WordIds | None = None
@@ -114,13 +116,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         names = ["part", "block", "start", "doc_ids", "lengths", "bits", "ids"]
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                texts.append(words.text(text.as_py()) + end)
-                held += len(texts[-1]) // 4
-                if held >= block_ids:
-                    yield row()
-                    block, start, held, doc_ids, texts = block + 1, start + held, 0, [], []
+            for i in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(i, TOGETHER)
+                for doc_id, ids in zip(some.column(0).to_pylist(), words.texts(some.column(1).to_pylist())):
+                    doc_ids.append(doc_id)
+                    texts.append(ids + end)
+                    held += len(texts[-1]) // 4
+                    if held >= block_ids:
+                        yield row()
+                        block, start, held, doc_ids, texts = block + 1, start + held, 0, [], []
         if texts:
             yield row()
 

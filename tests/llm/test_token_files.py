@@ -27,7 +27,7 @@ def test_words_give_the_ids_of_whole_texts():
     words = word_ids(TOKENIZER)
     for text in TEXTS:
         whole = words.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(words.text((text or "").encode()), "<u4").tolist() == whole
+        assert np.frombuffer(words.texts([(text or "").encode()])[0], "<u4").tolist() == whole
 
 
 @pytest.mark.parametrize("block_ids", [1 << 18, 10])
