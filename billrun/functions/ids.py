@@ -35,7 +35,7 @@ def message_id(*cols: Column) -> Column:
     null and empty text differ) and hashed with SHA-256; the first 128 bits
     are kept.  The same run, channel and customer row always get the same id.
     """
-    packed = F.to_json(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)]))
+    packed = F.to_json(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)]), {"ignoreNullFields": "true"})
     return F.substring(F.sha2(packed, 256), 1, 32)
 
 

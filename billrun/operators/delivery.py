@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun import schemas
-from billrun.session import check_no_speculation
+from billrun.session import check_no_speculation, qualified_path
 
 SENT = "sent"
 FAILED = "failed"
@@ -109,7 +109,8 @@ def _journal_fs(journal: str):
         return fs.LocalFileSystem(), path
     if "://" not in journal:
         return fs.LocalFileSystem(), journal
-    return fs.FileSystem.from_uri(journal)
+    # Hadoop and Arrow name the same store differently.
+    return fs.FileSystem.from_uri(journal.replace("s3a://", "s3://", 1) if journal.startswith("s3a://") else journal)
 
 
 def read_journal(journal: str, partition: int) -> dict:
@@ -256,6 +257,8 @@ def dispatch(
     if journal is None:
         parent, _, name = outcome_path.rstrip("/").rpartition("/")
         journal = f"{parent}/_journal-{name.replace('=', '-')}"
+    # With its scheme: a bare path would mean each worker's own disk.
+    journal = qualified_path(outbox.sparkSession, journal)
     # hash partitioning on the id puts every copy of a message in one task,
     # where repeats are dropped before sending
     outcomes = pending.repartition(max(1, int(concurrency)), "message_id").mapInArrow(

@@ -21,9 +21,9 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
-def _ts_number(ts: Column) -> Column:
-    """Exact, order-preserving number of a timestamp without time zone."""
-    return F.date_format(ts, "yyyyMMddHHmmssSSSSSS").cast("decimal(20,0)")
+def _time_left(ts: Column) -> Column:
+    """Time from ``ts`` to the end of the calendar: later times are smaller, in any session time zone."""
+    return F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'") - ts
 
 
 def _status_rank(status: Column) -> Column:
@@ -33,7 +33,7 @@ def _status_rank(status: Column) -> Column:
 def latest_sort_key(ts: Column, status: Column) -> Column:
     """Smallest key = latest ts, then sent, then failed, then alphabetical status."""
     return F.struct(
-        (-_ts_number(ts)).alias("k_ts"),
+        _time_left(ts).alias("k_ts"),
         _status_rank(status).alias("k_rank"),
         status.alias("status"),
         ts.alias("ts"),
@@ -165,9 +165,10 @@ def run_to_run_changes(log: DataFrame, billing_run: DataFrame) -> DataFrame:
 
 def format_log_line(log: DataFrame) -> DataFrame:
     """Each row as a legacy text line: ``time - LEVEL - detail`` (ms truncated)."""
-    line = F.concat_ws(
-        " - ", F.date_format(F.col("ts"), "yyyy-MM-dd HH:mm:ss,SSS"), F.col("level"), F.col("detail")
-    )
+    # As text, since date_format would shift times that the session's zone skips.
+    written = F.col("ts").cast("string")
+    time = F.concat(F.substring(written, 1, 19), F.lit(","), F.rpad(F.substring(written, 21, 3), 3, "0"))
+    line = F.concat_ws(" - ", time, F.col("level"), F.col("detail"))
     return log.select("log_day", line.alias("line"))
 
 

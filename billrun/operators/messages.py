@@ -62,7 +62,8 @@ def json_payload(env: Column, body: Column, atts: Column) -> Column:
             F.array(F.struct(F.array(address(env["recipient"])).alias("to"))).alias("personalizations"),
             F.array(F.struct(F.lit(HTML).alias("type"), body.alias("value"))).alias("content"),
             atts.alias("attachments"),
-        )
+        ),
+        {"ignoreNullFields": "true"},
     )
 
 

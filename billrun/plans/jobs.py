@@ -20,6 +20,7 @@ from billrun.functions.encoding import base64_flat, base64_mime, base64_urlsafe
 from billrun.operators import audit as A
 from billrun.operators import balances as B
 from billrun.operators import delivery as D
+from billrun.operators import disputes as DP
 from billrun.operators import matching as M
 from billrun.operators import log_reports as L
 from billrun.operators import messages as MSG
@@ -27,7 +28,7 @@ from billrun.operators import text_log as TL
 from billrun.operators import validation as V
 from billrun.operators.ordering import with_position
 from billrun.plans import runs as RUNS
-from billrun.session import new_work_folder
+from billrun.session import glob_exists, new_work_folder
 from billrun.sources import statements as S
 from billrun.sources.statements import statement_content, statement_index
 from billrun.sources.tables import BillingTables, read_table, table_path
@@ -656,35 +657,23 @@ def compact_statement_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_sql_table(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
-    """The invoice table read as ``parts`` parallel ranges of ``inv_id``.
-
-    The ranges come from the same WHERE clauses the JDBC reader sends to the
-    database, so each row lands in exactly one range.
-    """
-    from billrun.sources.jdbc import range_predicates
-
-    inv = read_table(spark, folder, "inv_head")
-    bounds = inv.agg(F.min("inv_id").alias("lo"), F.max("inv_id").alias("hi")).first()
-    if bounds.lo is None:
-        return inv
-    slices = [inv.where(F.expr(pred)) for pred in range_predicates("inv_id", bounds.lo, bounds.hi, parts)]
-    out = slices[0]
-    for part in slices[1:]:
-        out = out.unionByName(part)
-    return out
+    """The invoice table in ``parts`` ranges of ``inv_id``, from one scan."""
+    return read_table(spark, folder, "inv_head").repartitionByRange(parts, "inv_id")
 
 
+#: Invoices are summed before they meet customers, so that a customer with very many is one row by then.
 TEST_MODE_BALANCE_SQL = """
-SELECT ltrim(c.cu_id) AS cu_id, c.num, c.bill_name, c.greeting,
-       'billing-test@example.com' AS email,
-       CAST(SUM(ih.inv_total) - SUM(ih.inv_paid) AS DECIMAL(30,4)) AS balance_due
-FROM {inv_head} ih
-INNER JOIN {bill_customer} c ON ih.inv_cu_id = c.cu_id
-WHERE ih.inv_total > ih.inv_paid AND c.p_grp_code = 'ECRE'
-GROUP BY c.cu_id, c.num, c.bill_name, c.greeting, c.email
-HAVING SUM(ih.inv_total) - SUM(ih.inv_paid) > 0
-ORDER BY ltrim(c.cu_id)
-LIMIT 3
+WITH owed AS (
+  SELECT inv_cu_id, SUM(inv_total - inv_paid) AS amount
+  FROM {inv_head} WHERE inv_paid < inv_total GROUP BY inv_cu_id
+), billed AS (
+  SELECT cu_id AS stored_id, num, bill_name, greeting, email, COUNT(*) AS copies
+  FROM {bill_customer} WHERE p_grp_code = 'ECRE' GROUP BY ALL
+)
+SELECT ltrim(stored_id) AS cu_id, num, bill_name, greeting, 'billing-test@example.com' AS email,
+       CAST(amount * copies AS DECIMAL(30,4)) AS balance_due
+FROM billed JOIN owed ON stored_id = inv_cu_id
+ORDER BY 1 LIMIT 3
 """
 
 
@@ -714,3 +703,53 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# ------------------------------------------------------ disputes and history
+
+
+def balance_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The open invoices behind every ECRE balance, with a running balance."""
+    t = _tables(spark, folder)
+    return DP.balance_lines(t.bill_customer, t.inv_head)
+
+
+def overstated_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """ECRE customers who would be asked for more than they owe."""
+    t = _tables(spark, folder)
+    return DP.overstated_balances(t.bill_customer, t.inv_head)
+
+
+def sent_statement_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement behind every message of the January run."""
+    return DP.sent_copies(_log(spark, folder), read_table(spark, folder, "monthly_statement"), "run-202701-raw", "202701")
+
+
+def check_month_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """February statements of ECRE debtors to hold back before the run."""
+    files, runs = read_table(spark, folder, "monthly_statement"), read_table(spark, folder, "billing_run")
+    return DP.suspect_statements(_balances(spark, folder), files, runs, "202702", "202701", "run-202701-raw")
+
+
+def run_send_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Sending speed, busiest minute and longest pause of every attempt of a run."""
+    return DP.send_pace(_log(spark, folder))
+
+
+def migrate_legacy_logs(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """One table of the whole sending history: the delivery log and the old text logs' entries.
+
+    ``history`` is the table to write, partitioned by log day; a new one without it.  Text
+    log files that the table holds already are skipped, so migrating again adds nothing.
+    """
+    history = history or new_work_folder(spark, "history")
+    if not glob_exists(spark, f"{history}/_SUCCESS"):
+        _log(spark, folder).write.mode("overwrite").partitionBy("log_day").parquet(history)
+    held = spark.read.schema(schemas.DELIVERY_LOG).parquet(history)
+    entries = TL.ingest_text_log(read_table(spark, folder, "mail_log_text")).where("status is not null")
+    new = entries.join(held.select(F.col("run_id").alias("file_name")).distinct(), "file_name", "left_anti").select(
+        "ts", "level", F.col("file_name").alias("run_id"), F.lit(None).cast("string").alias("message_id"), "cu_id", "recipient", "status",
+        F.lit(None).cast("int").alias("status_code"), F.col("message").alias("detail"), F.regexp_extract("file_name", r"(\d{8})[^/]*$", 1).alias("log_day"),
+    )
+    new.write.mode("append").partitionBy("log_day").parquet(history)
+    return spark.read.schema(schemas.DELIVERY_LOG).parquet(history)

@@ -119,9 +119,8 @@ def select_candidates(debtors: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
-    """Log rows of one run.  Every attempt of a run starts on or after the run's
-    own day, so older ``log_day`` partitions are pruned before they are read."""
-    return log.where((F.col("run_id") == settings.run_id) & (F.col("log_day") >= settings.log_day))
+    """Log rows of one run, whatever day they were logged under."""
+    return log.where(F.col("run_id") == settings.run_id)
 
 
 def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
@@ -345,22 +344,16 @@ def recorded_outcomes(spark: SparkSession, attempts: str) -> DataFrame | None:
     return out.dropDuplicates(["message_id", "ts"])
 
 
-def runs_log(log: D.DeliveryLog, rows: DataFrame, log_days: DataFrame) -> DataFrame:
-    """The log rows of the runs that ``rows`` belong to.
+def runs_log(log: D.DeliveryLog, rows: DataFrame) -> DataFrame:
+    """The delivery log's rows of the runs that ``rows`` belong to.
 
     The run ids are few (bounded by the run schedule), so they are looked up
-    first; filtering on them and on the earliest of their log days lets the
-    scan skip every older ``log_day`` partition instead of reading the whole
-    log.
+    first; the scan can then skip parts of the log that hold none of them.  Log
+    days play no part: a run that was moved to another day must still find
+    what it sent before.
     """
     run_ids = [r.run_id for r in rows.select("run_id").distinct().collect()]
-    if not run_ids:
-        return log.read().where(F.lit(False))
-    days = {r.run_id: r.log_day for r in log_days.where(F.col("run_id").isin(run_ids)).collect()}
-    scoped = log.read().where(F.col("run_id").isin(run_ids))
-    if any(days.get(run_id) is None for run_id in run_ids):
-        return scoped  # a run of unknown day logs under its events' days: no day cut
-    return scoped.where(F.col("log_day") >= min(days.values()))
+    return log.read().where(F.col("run_id").isin(run_ids) if run_ids else F.lit(False))
 
 
 def log_unlogged(log: D.DeliveryLog, outcomes: DataFrame, log_days: DataFrame) -> None:
@@ -368,7 +361,7 @@ def log_unlogged(log: D.DeliveryLog, outcomes: DataFrame, log_days: DataFrame) -
 
     Safe to repeat: outcomes already logged are not appended again.
     """
-    logged = runs_log(log, outcomes, log_days).select("message_id", "ts")
+    logged = runs_log(log, outcomes).select("message_id", "ts")
     missing = outcomes.join(logged, ["message_id", "ts"], "left_anti")
     if not missing.isEmpty():
         log.append(outcome_log_rows(missing, log_days))
@@ -394,7 +387,7 @@ def dispatch_and_log(
     if prior is not None:
         log_unlogged(store.log, prior, log_days)
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    logged = runs_log(store.log, outbox, log_days)
+    logged = runs_log(store.log, outbox)
     outcomes = D.dispatch(outbox, sender_factory, concurrency,
                           f"{attempts}/attempt={attempt}/outcomes", log=logged,
                           per_second=per_second)

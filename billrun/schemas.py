@@ -75,6 +75,7 @@ SOURCES = {
     "billing_run": BILLING_RUN,
     "delivery_log": DELIVERY_LOG,
     "mail_log_text": MAIL_LOG_TEXT,
+    "monthly_statement": STATEMENT_FILE,
 }
 
 ATTACHMENT = T.StructType([

@@ -42,6 +42,12 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/billrun/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark's file systems give it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a Hadoop glob pattern."""
     jvm = spark.sparkContext._jvm

@@ -7,7 +7,7 @@ so every later step sees the same types whatever the writer produced.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,4 +37,4 @@ class BillingTables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BillingTables":
-        return cls(**{name: read_table(spark, folder, name) for name in schemas.SOURCES})
+        return cls(**{f.name: read_table(spark, folder, f.name) for f in fields(cls)})

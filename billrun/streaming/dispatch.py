@@ -43,6 +43,11 @@ def start_dispatch(
     """Start draining ``outbox_stream``; see the module notes for retries."""
     spark = outbox_stream.sparkSession
 
+    def logged_before(logged: DataFrame) -> DataFrame:
+        """Without this stream's own messages: another one to the same customer is still due."""
+        own = recorded_outcomes(spark, f"{outcomes_root}/batch_id=*/attempt=*")
+        return logged if own is None else logged.join(own.select("message_id"), "message_id", "left_anti").select(logged.columns)
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         attempts = f"{outcomes_root}/batch_id={batch_id}/attempt=*"
         prior = recorded_outcomes(spark, attempts)
@@ -51,7 +56,7 @@ def start_dispatch(
         if not pending.isEmpty():
             path = f"{outcomes_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}/outcomes"
             D.dispatch(pending, sender_factory, concurrency, path,
-                       log=runs_log(log, pending, log_days))
+                       log=logged_before(runs_log(log, pending)))
         recorded = recorded_outcomes(spark, attempts)
         if recorded is not None:
             log_unlogged(log, recorded, log_days)

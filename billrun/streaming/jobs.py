@@ -23,14 +23,10 @@ from billrun.streaming import text_log as ST
 from billrun.streaming.sources import stream_folder, stream_table
 
 DRAIN = {"availableNow": True}
-TIMEOUT_S = 3600
 
 
 def _drain(query) -> None:
-    finished = query.awaitTermination(TIMEOUT_S)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not drain within {TIMEOUT_S} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -17,10 +17,10 @@ from billrun.streaming.sources import committed
 
 
 def status_counts(log_stream: DataFrame) -> DataFrame:
-    """Events and rows with a status code per log day and status."""
+    """Events and failures with a status code per log day and status."""
     return log_stream.groupBy("log_day", "status").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count(F.col("status_code")).alias("failed_codes"),
+        F.count(F.when(F.col("status") == "failed", F.col("status_code"))).alias("failed_codes"),
     )
 
 
@@ -32,7 +32,7 @@ def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = f"{result_path}/batch_id={batch_id}"
         if not committed(spark, path):  # a batch re-run after its write committed adds nothing
-            batch.write.mode("append").parquet(path)
+            batch.write.mode("overwrite").parquet(path)
 
     return (
         status_counts(log_stream).writeStream.outputMode("complete")

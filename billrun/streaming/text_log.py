@@ -23,7 +23,7 @@ def start_ingest(line_stream: DataFrame, output_path: str, checkpoint: str, trig
     def parse(batch: DataFrame, batch_id: int) -> None:
         path = f"{output_path}/batch_id={batch_id}"
         if not committed(spark, path):
-            ingest_text_log(batch).write.mode("append").parquet(path)
+            ingest_text_log(batch).write.mode("overwrite").parquet(path)
 
     return (
         line_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["bill_customer", "inv_head", "statement_file", "billing_run", "delivery_log", "mail_log_text"]
+TABLES = ["bill_customer", "inv_head", "statement_file", "billing_run", "delivery_log", "mail_log_text", "monthly_statement"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,7 @@ from billrun.functions import ids as IDS
 from billrun.functions import render as REN
 from billrun.operators import audit as AUD
 from billrun.operators import balances as BAL
+from billrun.operators import disputes as DIS
 from billrun.operators import log_reports as LOG
 from billrun.operators import matching as MAT
 from billrun.plans import jobs
@@ -62,6 +63,11 @@ CASES = {
     "invoice_status_counts": (jobs.invoice_status_counts, AUD.INVOICE_STATUS_COUNTS_SQL),
     "balance_by_group": (jobs.balance_by_group, AUD.BALANCE_BY_GROUP_SQL),
     "address_problems": (jobs.address_problems, AUD.ADDRESS_PROBLEMS_SQL),
+    "balance_statement_lines": (jobs.balance_statement_lines, DIS.BALANCE_LINES_SQL),
+    "overstated_balances": (jobs.overstated_balances, DIS.OVERSTATED_BALANCES_SQL),
+    "sent_statement_copies": (jobs.sent_statement_copies, DIS.SENT_COPIES_SQL),
+    "check_month_statements": (jobs.check_month_statements, DIS.SUSPECT_STATEMENTS_SQL),
+    "run_send_pace": (jobs.run_send_pace, DIS.SEND_PACE_SQL),
 }
 
 

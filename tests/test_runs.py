@@ -403,13 +403,11 @@ def test_statement_without_write_time_is_still_attached(spark):
     assert got == {"os_1.pdf": b"abc", "os_2.pdf": b"xy"}
 
 
-def test_log_lookup_keeps_runs_of_unknown_day(spark):
+def test_log_lookup_finds_a_run_under_any_day(spark):
     st = new_store(spark)
-    # log rows made up for the test: one scheduled run, one unscheduled run logged earlier
-    rows = [(dt.datetime(2026, 12, 1), "INFO", "adhoc", "m1", "1", "a@example.com", "sent", 202, "d", "20261201"),
-            (dt.datetime(2027, 1, 5), "INFO", "sched", "m2", "2", "b@example.com", "sent", 202, "d", "20270105")]
+    # log rows made up for the test: a run that was first tried a month before its present day
+    rows = [(dt.datetime(2026, 12, 1), "INFO", "moved", "m1", "1", "a@example.com", "sent", 202, "d", "20261201"),
+            (dt.datetime(2027, 1, 5), "INFO", "moved", "m2", "2", "b@example.com", "sent", 202, "d", "20270105")]
     st.log.append(spark.createDataFrame(rows, schemas.DELIVERY_LOG))
-    outbox = spark.createDataFrame([("adhoc",), ("sched",)], "run_id string")
-    days = spark.createDataFrame([("sched", "20270105")], "run_id string, log_day string")
-    got = {r.run_id for r in RUNS.runs_log(st.log, outbox, days).collect()}
-    assert got == {"adhoc", "sched"}
+    outbox = spark.createDataFrame([("moved",)], "run_id string")
+    assert {r.message_id for r in RUNS.runs_log(st.log, outbox).collect()} == {"m1", "m2"}

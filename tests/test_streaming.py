@@ -53,7 +53,7 @@ def test_status_counts_survive_restarts(spark):
         run_until_drained(q)
     got = sorted(tuple(r) for r in SC.current_counts(spark, f"{work}/counts").collect())
     expected = log.groupBy("log_day", "status").agg(
-        F.count(F.lit(1)).alias("events"), F.count("status_code").alias("failed_codes"))
+        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("status") == "failed", F.col("status_code"))).alias("failed_codes"))
     assert got == sorted(tuple(r) for r in expected.collect())
 
 
@@ -170,4 +170,4 @@ def test_late_rows_count_in_their_own_day_after_a_restart(spark):
                                    f"{work}/counts", f"{work}/cp", DRAIN)
         run_until_drained(q)
     got = sorted(map(tuple, SC.current_counts(spark, f"{work}/counts").collect()))
-    assert got == [("20270105", "failed", 1, 0), ("20270105", "sent", 3, 3), ("20270106", "sent", 1, 1)]
+    assert got == [("20270105", "failed", 1, 0), ("20270105", "sent", 3, 0), ("20270106", "sent", 1, 0)]
