@@ -14,7 +14,7 @@ CLASSES = 64
 CLASS_WORDS = 32
 WORDS = CLASSES * CLASS_WORDS
 WINDOW = 32
-LANES = 128
+LANES = 256
 
 
 def new_model(counts: np.ndarray) -> dict[str, np.ndarray]:
