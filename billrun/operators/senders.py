@@ -94,24 +94,25 @@ class HttpJsonSender:
     """POSTs each stored payload, a JSON request body, to one API endpoint.
 
     The message id goes in an ``Idempotency-Key`` header, so a receiver that
-    honours it drops a repeat sent after a task retry.
+    honours it drops a repeat sent after a task retry.  ``headers`` may be a
+    function, called for every message, so that an expired token can be renewed.
     """
 
     def __init__(
         self,
         url: str,
-        headers: dict[str, str] | None = None,
+        headers: dict[str, str] | Callable[[], dict[str, str]] | None = None,
         timeout: float = 30.0,
         opener: Callable = urllib.request.urlopen,
     ):
         self.url = url
-        self._headers = dict(headers or {})
+        self._headers = headers if callable(headers) else dict(headers or {})
         self.timeout = timeout
         self._open = opener
 
     def send(self, message: dict) -> int:
         headers = {"Content-Type": "application/json", "Idempotency-Key": message["message_id"]}
-        headers.update(self._headers)
+        headers.update(self._headers() if callable(self._headers) else self._headers)
         request = urllib.request.Request(
             self.url, data=message["payload"].encode("utf-8"), headers=headers, method="POST"
         )

@@ -174,3 +174,20 @@ def test_smtp_sender_drops_a_session_that_timed_out():
     with pytest.raises(SendError):
         sender.send(msg)
     assert sender.send(msg) == 250 and Slow.opened == 2
+
+
+def test_headers_are_asked_for_with_every_message():
+    from contextlib import nullcontext
+    from types import SimpleNamespace
+
+    from billrun.operators.senders import HttpJsonSender
+
+    tokens, seen = iter("ab"), []
+
+    def opener(request, timeout):
+        seen.append(request.get_header("Authorization"))
+        return nullcontext(SimpleNamespace(status=202))
+
+    sender = HttpJsonSender("https://api.example.com/", lambda: {"Authorization": next(tokens)}, opener=opener)
+    assert [sender.send({"message_id": i, "payload": "{}"}) for i in "12"] == [202, 202]
+    assert seen == ["a", "b"]
