@@ -100,6 +100,8 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = find_secrets(read(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in STRONG]
+    # Spark hands a second argument the element's index, so the rank cannot be bound as a default.
+    ranks = F.transform("spans", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(STRONG)]
     strong = F.filter("spans", lambda s: s["rank"] < len(STRONG))
     return found.select("doc_id", *counts, F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
