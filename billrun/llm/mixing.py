@@ -9,12 +9,16 @@ programming for the last part.  Seeded hashes choose which documents fill the co
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from billrun.llm.common import WORD, read, settle
+from billrun.llm.common import read, settle, utf8
 from billrun.operators.ordering import with_position
 
 #: Words of a budget that dynamic programming fits; an even share fills the rest before.
@@ -61,6 +65,19 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, window: int =
     return take
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size``, the words of every text; null has none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Bytes split at ASCII white space only.
+            sizes = pa.array([len(text.as_py().split()) for text in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], sizes], ["doc_id", "source", "size"])
+
+    given = docs.select("doc_id", "source", utf8())
+    return given.mapInArrow(run, StructType([*given.schema.fields[:2], StructField("size", LongType())]))
+
+
 def source_targets(totals: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """Share the words of all sources by weight, each at most ``most`` times its own.
 
@@ -94,12 +111,7 @@ def mix(
     repeated as often as its whole source.  The same rows, seed and weights give the
     same mix however they are stored.
     """
-    sized = settle(
-        docs.select(
-            "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
-        ).withColumn("pick", F.xxhash64("doc_id", F.lit(seed))),
-        "sizes",
-    )
+    sized = settle(word_counts(docs).withColumn("pick", F.xxhash64("doc_id", F.lit(seed))), "sizes")
     # Documents of one source and length are dealt into slots, so that a common length is no single group.
     slot = F.shiftrightunsigned("pick", 54).cast("int")
     slots = settle(sized.groupBy("source", "size", slot.alias("slot")).agg(F.count("*").alias("n")), "sizes-by-slot")
