@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.llm.common import once, read, settle
+from billrun.llm.common import read, settle
 
 #: First words that lead through the tree.
 LEADING = 3
@@ -22,27 +22,44 @@ ALIKE = 0.8
 RECURRING = 3
 #: Shorter lines are too common to be anybody's boilerplate.
 LEAST_WORDS = 3
-#: A word with a digit is a field: a number, date, price, address or code.
-FIELD = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.regexp_replace(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), FIELD, "*"), " ")
+    for blank in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
-    """``doc_id`` and ``line`` (a hash) of lines whose template occurs in ``recurring`` documents or more."""
+def _masked(word: Column) -> Column:
+    """A word with a digit is a field: a number, date, price, address or code."""
+    return F.when(word.rlike("[0-9]"), "*").otherwise(word)
 
-    def keys(line: Column) -> Column:
-        def found(words: Column) -> Column:
-            leaf = F.xxhash64(F.size(words), F.slice(words, 1, LEADING))
-            return F.struct(F.xxhash64(line).alias("line"), F.xxhash64(words).alias("masked"), leaf.alias("leaf"), words.alias("words"))
 
-        return once(_words(line), found)
+def _lines_in_busy_leaves(docs: DataFrame, recurring: int) -> DataFrame:
+    """``doc_id`` and ``busy``, the hashes of its lines whose leaf occurs in ``recurring`` documents or more.
 
-    every = F.transform(F.array_distinct(F.split("text", "\n")), keys)
+    No template can recur in any other leaf.  A leaf follows from a line's length and
+    first words alone, so most lines are never looked at in full.
+    """
     # The outer form, since the other one makes Spark compute all lines for a filter first.
-    lines = settle(docs.select("doc_id", F.explode_outer(every).alias("l")).select("doc_id", "l.*").where(F.size("words") >= LEAST_WORDS), "lines")
+    every = docs.select("doc_id", F.explode_outer(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    words = every.withColumn("words", _words(F.col("line")))
+    leaf = F.xxhash64(F.size("words"), *[_masked(F.get("words", F.lit(i))) for i in range(LEADING)])
+    leaves = settle(words.select("doc_id", F.xxhash64("line").alias("line"), F.size("words").alias("n"), leaf.alias("leaf")), "leaves")
+    leaves = leaves.where(F.col("n") >= LEAST_WORDS)
+    busy = leaves.select("doc_id", "leaf").distinct().groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= recurring)
+    # At most a document's own lines.
+    return settle(leaves.join(busy, "leaf", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("busy")), "busy-lines")
+
+
+def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
+    """``doc_id`` and ``line`` (a hash) of lines whose template occurs in ``recurring`` documents or more."""
+    own = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: F.array_contains("busy", F.xxhash64(line)))
+    texts = docs.join(_lines_in_busy_leaves(docs, recurring), "doc_id").select("doc_id", F.explode_outer(own).alias("text"))
+    words = texts.withColumn("words", F.transform(_words(F.col("text")), _masked))
+    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))
+    lines = settle(words.select("doc_id", F.xxhash64("text").alias("line"), F.xxhash64("words").alias("masked"), leaf.alias("leaf"), "words"), "lines")
+    lines = lines.where("words is not null")
     spread = lines.select("doc_id", "leaf", "masked", "words").groupBy("leaf", "masked").agg(
         F.count_distinct("doc_id").alias("docs"), F.first("words").alias("words")
     )
@@ -68,8 +85,7 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
     neither makes lines recur nor loses any.
     """
     found = recurring_lines(docs.where("doc_id is not null").select("doc_id", "text"), recurring)
-    # At most a document's own lines.
-    drop = found.groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
+    drop = settle(found.groupBy("doc_id").agg(F.collect_set("line").alias("drop")), "dropped-lines")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("drop", F.xxhash64(line)))
     joined = docs.select("doc_id", "text").join(drop, "doc_id", "left")
