@@ -27,9 +27,11 @@ from billrun.session import new_work_folder
 BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, start long, doc_ids array<long>, lengths array<int>, bits int, ids binary"
 #: Words whose ids a Python worker remembers.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 #: Documents whose new words are encoded together.
-TOGETHER = 512
+TOGETHER = 128
+#: Words encoded in one call; their encodings take far more room than their ids.
+ENCODED_TOGETHER = 4096
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -61,6 +63,8 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str):
+        # Every core has a task of its own; more threads only take turns and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
@@ -69,9 +73,11 @@ class WordIds(dict):
         split = [text.split() for text in texts]
         if len(self) > MEMO_WORDS:
             self.clear()
-        if new := [w for w in set(chain.from_iterable(split)) if w not in self]:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(new, found))
+        new = [w for w in set(chain.from_iterable(split)) if w not in self]
+        for i in range(0, len(new), ENCODED_TOGETHER):
+            some = new[i : i + ENCODED_TOGETHER]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
+            self.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(some, found))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
