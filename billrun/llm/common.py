@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from billrun.session import new_work_folder
 
-#: One word: a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``{folder}/{name}.parquet``."""
