@@ -32,6 +32,8 @@ MEMO_WORDS = 150_000
 TOGETHER = 128
 #: Words encoded in one call; their encodings take far more room than their ids.
 ENCODED_TOGETHER = 4096
+#: End of the Latin letters, before the first marks that combine with letters.
+LATIN = 0x250
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -59,7 +61,9 @@ class WordIds(dict):
     """Token ids of words as little-endian 32-bit numbers, for tokenizers that never join words.
 
     A tokenizer that drops white space gives a text the ids of its words in turn.
-    Each word is then encoded once and remembered.
+    Each word is then encoded once and remembered.  Words of Latin letters, with or
+    without a mark at the end, go straight to the tokenizer's model, as far as the steps
+    before it treat each of their letters alone.
     """
 
     def __init__(self, path: str):
@@ -68,16 +72,43 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        # What the model gets for each letter; none of these letters combine with each other.
+        pieces = {c: self._pieces(f"a{c}a") for c in map(chr, range(LATIN)) if c.isalpha()}
+        self.letters = {ord(c): p[0][1:-1] for c, p in pieces.items() if len(p) == 1 and p[0][:1] == p[0][-1:] == "a"}
+        if any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            self.letters = {}
+        self.plain = frozenset(map(chr, self.letters))
+        self.marks = {mark: self._encode([mark])[0] for mark in ".,;:!?" if self._pieces(f"a{mark}") == ["a", mark]}
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        before, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = before.normalize_str(text) if before else text
+        return [piece for piece, _ in split.pre_tokenize_str(text)] if split else [text]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        rest = []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            mark = self.marks.get(text[-1], b"")
+            letters = text[:-1] if mark else text
+            if letters and self.plain.issuperset(letters):
+                self[word] = array("I", [token.id for token in self.model.tokenize(letters.translate(self.letters))]).tobytes() + mark
+            else:
+                rest.append(word)
+        for i in range(0, len(rest), ENCODED_TOGETHER):
+            some = rest[i : i + ENCODED_TOGETHER]
+            self.update(zip(some, self._encode([word.decode("utf-8", "replace") for word in some])))
 
     def texts(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self) > MEMO_WORDS:
             self.clear()
-        new = [w for w in set(chain.from_iterable(split)) if w not in self]
-        for i in range(0, len(new), ENCODED_TOGETHER):
-            some = new[i : i + ENCODED_TOGETHER]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(some, found))
+        self._learn([w for w in set(chain.from_iterable(split)) if w not in self])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
