@@ -20,11 +20,15 @@ CRLF = "\r\n"
 
 
 def header_value(text: Column) -> Column:
-    """Printable ASCII as is; anything else (line breaks included) as one RFC 2047
-    ``B`` encoded word."""
-    return F.when(text.rlike(r"^[\x20-\x7e]*\z"), text).otherwise(
-        F.concat(F.lit("=?utf-8?b?"), base64_flat(utf8(text)), F.lit("?="))
-    )
+    """Printable ASCII as is; anything else (line breaks included) as RFC 2047 ``B``
+    encoded words, one on each line.
+
+    A word may have 75 characters and must hold whole characters of the text, of which
+    11 take at most 44 bytes.
+    """
+    parts = F.regexp_extract_all(text, F.lit(r"(?s).{1,11}"), F.lit(0))
+    words = F.transform(parts, lambda part: F.concat(F.lit("=?utf-8?b?"), base64_flat(utf8(part)), F.lit("?=")))
+    return F.when(text.rlike(r"^[\x20-\x7e]*\z"), text).otherwise(F.array_join(words, CRLF + " "))
 
 
 def filename_param(name: Column) -> Column:

@@ -32,11 +32,13 @@ def orphan_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``null_id``; ``padding`` when the id matches a customer id once spaces are
     trimmed from both ends of both; else ``unknown``.  The set of unmatched ids
-    is found from distinct ids first, and invoices are matched to it with a
-    salted join, so the hot ids never meet a join whole.
+    is found from counts per id first, and invoices are matched to it with a
+    salted join, so the hot ids never meet a join whole.  The join takes its hot
+    ids from the same counts, which Spark computes once.
     """
     known = customers.select(F.col("cu_id").alias("inv_cu_id")).distinct()
-    ids = invoices.select("inv_cu_id").where(F.col("inv_cu_id").isNotNull()).distinct()
+    # The filter keeps the count in the plan, which makes it the one that the join's hot ids come from.
+    ids = invoices.where(F.col("inv_cu_id").isNotNull()).groupBy("inv_cu_id").agg(F.count(F.lit(1)).alias("n")).where("n > 0").drop("n")
     unmatched = ids.join(known, "inv_cu_id", "left_anti")
     trimmed_known = customers.select(F.trim(F.col("cu_id")).alias("trimmed")).distinct().withColumn(
         "padding", F.lit(True)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import heapq
 import re
 from collections.abc import Callable, Iterator
 from typing import Protocol
@@ -113,11 +114,12 @@ def _journal_fs(journal: str):
     return fs.FileSystem.from_uri(journal.replace("s3a://", "s3://", 1) if journal.startswith("s3a://") else journal)
 
 
-def read_journal(journal: str, partition: int) -> dict:
-    """Outcomes an earlier attempt of this partition recorded, by message id.
+def read_journal(journal: str, partition: int) -> Iterator[dict]:
+    """Outcomes that earlier attempts of this partition recorded, in ascending message id.
 
     Each partition journals into its own subfolder, so a task lists only its
-    own files.
+    own files.  An attempt sends in order of message id, so its files are read
+    one after another and never held together.
     """
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
@@ -125,12 +127,16 @@ def read_journal(journal: str, partition: int) -> dict:
     filesystem, base = _journal_fs(journal)
     folder = f"{base}/p{partition:05d}"
     info = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
-    done = {}
-    for item in info:
+    attempts: dict[str, list[str]] = {}
+    for item in sorted(info, key=lambda i: i.base_name):
         if item.type == pafs.FileType.File and item.base_name.endswith(".parquet"):
-            for row in pq.read_table(item.path, filesystem=filesystem).to_pylist():
-                done[row["message_id"]] = row
-    return done
+            attempts.setdefault(item.base_name.partition("-")[0], []).append(item.path)
+
+    def rows(paths: list[str]) -> Iterator[dict]:
+        for path in paths:
+            yield from pq.read_table(path, filesystem=filesystem).to_pylist()
+
+    return heapq.merge(*map(rows, attempts.values()), key=lambda row: row["message_id"])
 
 
 def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -> None:
@@ -151,7 +157,7 @@ def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -
 
 def _send_partition(sender_factory: SenderFactory, journal: str | None,
                     per_second: float | None = None):
-    """The per-partition send loop run by ``mapInArrow``.
+    """The per-partition send loop run by ``mapInArrow``, on rows in order of message id.
 
     One client per partition.  With a journal, each batch's outcomes are
     recorded after it is sent, and a retried task takes recorded outcomes
@@ -179,8 +185,8 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
         partition = ctx.partitionId() if ctx else 0
         # unique over every try of the task, stage retries included
         attempt = ctx.taskAttemptId() if ctx else 0
-        done = read_journal(journal, partition) if journal else {}
-        seen: set[str] = set()
+        done = read_journal(journal, partition) if journal else iter(())
+        prior, last = next(done, None), None
         sender = None
         next_at = 0.0
         try:
@@ -188,11 +194,12 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
                 out = {name: [] for name in arrow_schema.names}
                 fresh = False
                 for row in batch.to_pylist():
-                    if row["message_id"] in seen:
+                    if row["message_id"] == last:
                         continue  # the same message listed twice is handed over once
-                    seen.add(row["message_id"])
-                    prior = done.get(row["message_id"])
-                    if prior is not None:
+                    last = row["message_id"]
+                    while prior is not None and prior["message_id"] < last:
+                        prior = next(done, None)
+                    if prior is not None and prior["message_id"] == last:
                         for key in arrow_schema.names:
                             out[key].append(prior[key])
                         continue
@@ -260,8 +267,8 @@ def dispatch(
     # With its scheme: a bare path would mean each worker's own disk.
     journal = qualified_path(outbox.sparkSession, journal)
     # hash partitioning on the id puts every copy of a message in one task,
-    # where repeats are dropped before sending
-    outcomes = pending.repartition(max(1, int(concurrency)), "message_id").mapInArrow(
+    # where repeats, next to each other once sorted, are dropped before sending
+    outcomes = pending.repartition(max(1, int(concurrency)), "message_id").sortWithinPartitions("message_id").mapInArrow(
         _send_partition(sender_factory, journal, per_second), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):

@@ -72,6 +72,11 @@ FROM c JOIN i ON i.inv_cu_id = cu_id JOIN o ON o.inv_cu_id = cu_id GROUP BY cu_i
 """
 
 
+def month_folder(month: str) -> str:
+    """The folder that keeps a month's statements."""
+    return f"{MONTHS}{month}/"
+
+
 def month_file(month: str, customer: Column) -> Column:
     """Where a month's statement of a trimmed customer id lies."""
     return F.concat(F.lit(f"{MONTHS}{month}/os_"), customer, F.lit(".pdf"))

@@ -19,10 +19,11 @@ def hot_keys(df: DataFrame, key: Column, hot_fraction: float) -> DataFrame:
     """Keys above ``hot_fraction`` of the rows: at most ``1 / hot_fraction`` of them.
 
     Counts are combined on the map side, so the hot key itself never lands
-    whole in one task.  The row total is a one-row table joined on a constant.
+    whole in one task.  The row total, a one-row table joined on a constant, is
+    summed from them, so the rows are read once.
     """
     counts = df.groupBy(key.alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
     return (
         counts.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")

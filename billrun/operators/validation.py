@@ -83,7 +83,8 @@ def check_row(channel, payload, recipient, subject, body, content_sha256) -> str
         got_to, got_subject, got_body, got_attachment = decode_payload(channel, payload)
     except Exception:  # any decoding failure is reported as such
         return "decode"
-    if (got_to or "").strip() != (recipient or "").strip():
+    # Headers cannot keep white space around an address; JSON can.
+    if got_to != recipient if channel == "json" else (got_to or "").strip() != (recipient or "").strip():
         return "recipient"
     if got_subject != subject:
         return "subject"
@@ -117,11 +118,10 @@ def _check_batches(batches: Iterator) -> Iterator:
 
 def validate_payloads(rows: DataFrame) -> DataFrame:
     """Check rows of ``message_id, run_id, channel, cu_id, recipient, payload,
-    exp_subject, exp_body, content``; return ``ok`` and ``problem`` per row."""
+    exp_subject, exp_body, content_sha256``; return ``ok`` and ``problem`` per row."""
     cols = ["message_id", "run_id", "channel", "cu_id", "recipient", "payload",
-            "exp_subject", "exp_body"]
-    digest = F.sha2(F.col("content"), 256).alias("content_sha256")
-    return rows.select(*cols, digest).mapInPandas(_check_batches, RESULT)
+            "exp_subject", "exp_body", "content_sha256"]
+    return rows.select(*cols).mapInPandas(_check_batches, RESULT)
 
 
 def expected_message(manifest: DataFrame, settings) -> DataFrame:

@@ -9,6 +9,8 @@ cluster's shared folder, so every call starts from the store as it is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,18 +330,42 @@ def statement_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     return _statement_run(spark, folder, "run-202701-raw")
 
 
+def statement_run_catch_up(spark: SparkSession, folder: str, store: str | None = None, concurrency: int = SENDERS) -> DataFrame:
+    """January's own statement for customers whom the January run tried and never reached.
+
+    By now the statement folder holds February's files, so the files come from January's
+    month folder.  Customers who no longer owe anything are left alone.  A later call
+    with the same ``store`` skips the customers that this one reached.
+    """
+    month, attempt = "202701", f"catch-up-{uuid.uuid4().hex[:12]}"
+    t = _tables(spark, folder)
+    settings = RUNS.RunSettings.load(t.billing_run, "run-202701-raw")
+    if store is None:
+        run_folder = run_store(spark, folder, "catch-up")
+    else:
+        run_folder = RUNS.RunStore.in_folder(spark, store, earlier_logs=[table_path(folder, "delivery_log")])
+    files = read_table(spark, folder, "monthly_statement").where(F.col("path").startswith(DP.month_folder(month)))
+    events = RUNS.statement_run(
+        spark, t.bill_customer, t.inv_head, files, settings, run_folder, D.SimulatedSender, int(concurrency), attempt,
+        among=RUNS.unreached_customers(run_folder.log.read(), settings), expected_path=DP.month_file(month, F.col("cu_id")),
+    )
+    manifest = spark.read.parquet(f"{run_folder.attempt_folder(settings.run_id, attempt)}/manifest")
+    found = manifest.select("message_id", F.col("statement_path").alias("path"))
+    return events.join(found, "message_id").select("run_id", "cu_id", "recipient", "path", "status", "status_code", "message_id")
+
+
 def statement_run_trial(spark: SparkSession, folder: str) -> DataFrame:
     """The February trial: first three debtors, every message to the test address."""
     return _statement_run(spark, folder, "run-202702-trial")
 
 
-def sink_delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+def sink_delivery_log(spark: SparkSession, folder: str, concurrency: int = SENDERS) -> DataFrame:
     """The log rows the February raw run appends (existing rows untouched)."""
     t = _tables(spark, folder)
     settings = RUNS.RunSettings.load(t.billing_run, "run-202702-raw")
     return RUNS.statement_run(
         spark, t.bill_customer, t.inv_head, t.statement_file, settings,
-        run_store(spark, folder, "run-202702-raw"), D.SimulatedSender, SENDERS,
+        run_store(spark, folder, "run-202702-raw"), D.SimulatedSender, int(concurrency),
     )
 
 
@@ -692,10 +718,11 @@ def validate_outbox_payloads(spark: SparkSession, folder: str) -> DataFrame:
                                  settings, store, "validate")
     expected = [V.expected_message(prepared[s.run_id][0], s) for s in settings]
     outboxes = [prepared[s.run_id][1] for s in settings]
-    rows = S.attach_statements(
-        _union(outboxes).join(_union(expected), "message_id"), t.statement_file, "left"
-    )
-    return V.validate_payloads(rows)
+    # Hashed where they are read, so that no file's bytes cross the cluster.
+    digests = t.statement_file.withColumn("content", F.sha2("content", 256))
+    # A payload that no manifest row explains stays, and fails the check.
+    rows = S.attach_statements(_union(outboxes).join(_union(expected), "message_id", "left"), digests, "left")
+    return V.validate_payloads(rows.withColumnRenamed("content", "content_sha256"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun import schemas
@@ -123,6 +123,12 @@ def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
     return log.where(F.col("run_id") == settings.run_id)
 
 
+def unreached_customers(log: DataFrame, settings: RunSettings) -> DataFrame:
+    """``cu_id`` of the customers that a run tried and never reached."""
+    reached = F.max(F.coalesce(F.col("status") == D.SENT, F.lit(False)))
+    return run_events(log, settings).groupBy("cu_id").agg(reached.alias("reached")).where("not reached").select("cu_id")
+
+
 def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``file_name``, the chosen statement file and the pre-send ``status``.
 
@@ -272,14 +278,20 @@ def statement_run(
     concurrency: int = 4,
     attempt: str | None = None,
     per_second: float | None = None,
+    among: DataFrame | None = None,
+    expected_path: Column | None = None,
 ) -> DataFrame:
     """Run one statement run end to end and return its events.
 
     Columns: ``run_id, cu_id, recipient, status, status_code, message_id``.
-    The same events are appended to the delivery log.
+    The same events are appended to the delivery log.  ``among`` (``cu_id``)
+    leaves all other customers out.  ``expected_path`` is where a customer's
+    statement should lie, for the log; by default in the statement folder.
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
+    if among is not None:
+        debtors = debtors.join(among, "cu_id", "left_semi")
     manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
     folder = store.attempt_folder(settings.run_id, attempt)
     outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes",
@@ -287,7 +299,7 @@ def statement_run(
     presend = manifest.where(F.col("status") != M.READY).select(
         F.localtimestamp().alias("ts"), "run_id", "message_id", "cu_id", "recipient", "status",
         F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("error"),
-        ids.statement_path(F.col("cu_id")).alias("expected_path"),
+        (ids.statement_path(F.col("cu_id")) if expected_path is None else expected_path).alias("expected_path"),
     )
     sent = outcomes.select(
         "ts", "run_id", "message_id", "cu_id", "recipient", "status", "status_code",

@@ -64,5 +64,6 @@ def test_escape_trim_and_header_values_match_python(spark):
         got = str(make_header(decode_header(msg["Subject"]))) if r.hv else ""
         if r.hv == r.t:  # printable ASCII is written as is; the parser drops leading blanks
             assert got == r.t.lstrip(" \t")
-        else:  # anything else is an encoded word and comes back exactly
+        else:  # anything else is encoded words and comes back exactly
             assert got == r.t
+            assert all(len(word) <= 75 for word in r.hv.split())

@@ -195,7 +195,7 @@ def test_retried_dispatch_task_reuses_journaled_outcomes(tmp_path):
 
     from billrun.operators.delivery import _send_partition
 
-    rows = [{"message_id": f"m{i}", "run_id": "r", "channel": "raw", "cu_id": str(i),
+    rows = [{"message_id": f"m{i:02d}", "run_id": "r", "channel": "raw", "cu_id": str(i),
              "recipient": f"c{i}@example.com", "payload": "{}"} for i in range(1, 31)]
     batches = [pa.RecordBatch.from_pylist(rows[i:i + 10]) for i in range(0, 30, 10)]
     calls = []
@@ -411,3 +411,31 @@ def test_log_lookup_finds_a_run_under_any_day(spark):
     st.log.append(spark.createDataFrame(rows, schemas.DELIVERY_LOG))
     outbox = spark.createDataFrame([("moved",)], "run_id string")
     assert {r.message_id for r in RUNS.runs_log(st.log, outbox).collect()} == {"m1", "m2"}
+
+
+def test_catch_up_sends_the_months_own_file_to_unreached_customers_once(spark, tables):
+    work, month = tempfile.mkdtemp(prefix="billrun-catch-up-"), "file:/data/billing/months/202701/os_"
+    log = tables.delivery_log.where(F.col("run_id") == "run-202701-raw").select("cu_id", "status").collect()
+    unreached = {r.cu_id for r in log} - {r.cu_id for r in log if r.status == "sent"}
+    debtors = [(r.cu_id, r.email) for r in jobs._debtors(spark, store(FOLDER)).collect() if r.cu_id in unreached]
+    listed = spark.read.parquet(store(FOLDER) + "/monthly_statement.parquet").where("length > 0").select("path").collect()
+    files = {r.path for r in listed}
+
+    def expected(cu_id, email):
+        path = f"{month}{cu_id}.pdf" if f"{month}{cu_id}.pdf" in files else None
+        if not email:
+            return path, "no_email"
+        if path is None:
+            return path, "missing_statement"
+        if "\r" in email or "\n" in email:
+            return path, "invalid_header"
+        return path, "failed" if cu_id.isdigit() and int(cu_id) % 13 == 0 else "sent"
+
+    first = jobs.statement_run_catch_up(spark, store(FOLDER), work).collect()
+    assert first and len({r.message_id for r in first}) == len(first)
+    assert sorted(map(repr, [(r.cu_id, r.recipient, r.path, r.status) for r in first])) == sorted(
+        repr((*d, *expected(*d))) for d in debtors)
+    assert all(r.status_code == (202 if r.status == "sent" else None) for r in first)
+    reached = {r.cu_id for r in first if r.status == "sent"}
+    second = jobs.statement_run_catch_up(spark, store(FOLDER), work).collect()
+    assert sorted(r.message_id for r in second) == sorted(r.message_id for r in first if r.cu_id not in reached)
