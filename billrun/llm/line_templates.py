@@ -2,13 +2,15 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their first words, with numbers and codes masked.  In each leaf, the most
-widespread line sets the template; lines that share most of its words in place belong to
-it, and the places where they differ are its variable fields.  A template found in
-enough documents is boilerplate.
+widespread lines set templates; lines that share most of a template's words in place
+belong to it, and the places where they differ are its variable fields.  A template found
+in enough documents is boilerplate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,52 @@ def _lines_in_busy_leaves(docs: DataFrame, recurring: int) -> DataFrame:
     return settle(leaves.join(busy, "leaf", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("busy")), "busy-lines")
 
 
+def _blocks(words: Column, leaf: Column) -> Column:
+    """Keys of a masked line; any two lines of a leaf that are alike share at least one.
+
+    The words after the leading ones are cut into one piece more than alike lines have
+    places that differ, so one piece is the same in both.
+    """
+    n = F.size(words)
+    pieces = n - F.ceil(n * ALIKE) + 1
+
+    def key(i: Column) -> Column:
+        start, end = (F.floor(j * (n - LEADING) / pieces).cast("int") for j in (i, i + 1))
+        return F.xxhash64(leaf, i, F.slice(words, start + LEADING + 1, end - start))
+
+    return F.when(pieces > 1, F.transform(F.sequence(F.lit(0), (pieces - 1).cast("int")), key))
+
+
+def _in_templates(kinds: DataFrame, held: DataFrame, recurring: int) -> list[DataFrame]:
+    """``masked`` of lines that belong to a template with others, one table for each round.
+
+    In each round, the most widespread lines of every block set templates.  Lines of a
+    template in enough documents are settled; the others go on until each has set one.
+    Every round tries more templates a block, so that few rounds are needed.
+    """
+    words = kinds.select("masked", "words")
+    left = kinds.select("masked", "docs", F.lit(False).alias("tried"), F.explode(_blocks(F.col("words"), F.col("leaf"))).alias("block"))
+    found, tops = [], 1
+    while True:
+        # Only a block in enough documents, with a line yet to be tried, can hold another template.
+        full = left.groupBy("block").agg(F.sum("docs").alias("most"), F.count("*").alias("n"), F.bool_and("tried").alias("done"))
+        left = settle(left.join(full.where((F.col("most") >= recurring) & (F.col("n") > 1) & ~F.col("done")), "block", "left_semi"), "blocks")
+        if left.isEmpty():
+            return found
+        top = left.where("not tried").groupBy("block", F.pmod("masked", F.lit(tops))).agg(F.max(F.struct("docs", "masked")).alias("top"))
+        pairs = settle(left.join(top.select("block", F.col("top.masked").alias("template")), "block").select("masked", "template").distinct(), "pairs")
+        shared = F.size(F.filter(F.zip_with("words", "other", lambda a, b: a == b), lambda same: same))
+        others = words.select(F.col("masked").alias("template"), F.col("words").alias("other"))
+        alike = settle(pairs.join(words, "masked").join(others, "template").where(shared >= F.size("words") * ALIKE).select("masked", "template"), "alike")
+        # Counted from one row for each document and template, so that a template in every document is no hot key.
+        often = held.join(alike, "masked").select("doc_id", "template").distinct().groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= recurring)
+        found.append(settle(alike.join(often, "template", "left_semi").select("masked").distinct(), "in-templates"))
+        tried = pairs.select(F.col("template").alias("masked"), F.lit(True).alias("now")).distinct()
+        left = left.join(found[-1], "masked", "left_anti").join(tried, "masked", "left")
+        left = left.select("masked", "docs", (F.col("tried") | F.col("now").isNotNull()).alias("tried"), "block")
+        tops *= 8
+
+
 def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
     """``doc_id`` and ``line`` (a hash) of lines whose template occurs in ``recurring`` documents or more."""
     own = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: F.array_contains("busy", F.xxhash64(line)))
@@ -64,15 +112,8 @@ def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
         F.count_distinct("doc_id").alias("docs"), F.first("words").alias("words")
     )
     kinds = settle(spread, "masked-lines")
-    top = kinds.groupBy("leaf").agg(F.max(F.struct("docs", "masked", "words")).alias("top"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = F.size(F.filter(F.zip_with("words", "top.words", lambda a, b: a == b), lambda same: same))
-    joined = (
-        kinds.join(top, "leaf").where(shared >= F.size("words") * ALIKE).select("masked", F.col("top.masked").alias("template"))
-    )
-    named = lines.select("doc_id", "line", "masked").join(joined, "masked", "left").withColumn("template", F.coalesce("template", "masked"))
-    # Counted from one row for each document and template, so that a template in every document is no hot key.
-    often = named.select("doc_id", "template").distinct().groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= recurring)
-    return named.join(often, "template", "left_semi").select("doc_id", "line").distinct()
+    found = [kinds.where(F.col("docs") >= recurring).select("masked"), *_in_templates(kinds, lines.select("doc_id", "masked"), recurring)]
+    return lines.join(reduce(DataFrame.union, found).distinct(), "masked", "left_semi").select("doc_id", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:

@@ -21,6 +21,15 @@ def test_templates_go_and_text_stays(spark):
     assert clean(spark, texts) == sorted(expected, key=str)
 
 
+def test_several_templates_among_lines_that_begin_alike(spark):
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    texts = [(i, f"Posted in the news section by {name} at noon") for i, name in enumerate(names)]
+    texts += [(10 + i, f"Posted in the news section while {name} was out") for i, name in enumerate(names)]
+    texts += [(20 + i, "Posted in the news section are two equal copies") for i in range(2)]
+    texts += [(30 + i, "Posted in the hall hangs a very old map") for i in range(2)]
+    assert clean(spark, texts) == sorted(((i, "", 1) if i < 20 else (i, t, 0) for i, t in texts), key=str)
+
+
 def test_line_in_every_document(spark):
     texts = [(i, f"one line for all\nown {'x' * i} line of it y{'z' * i}") for i in range(200)]
     assert all(r[1].startswith("own ") and r[2] == 1 for r in clean(spark, texts))
