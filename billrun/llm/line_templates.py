@@ -22,8 +22,6 @@ LEADING = 3
 ALIKE = 0.8
 #: Documents in which a template must occur to be dropped.
 RECURRING = 3
-#: Shorter lines are too common to be anybody's boilerplate.
-LEAST_WORDS = 3
 
 
 def _words(line: Column) -> Column:
@@ -48,7 +46,7 @@ def _lines_in_busy_leaves(docs: DataFrame, recurring: int) -> DataFrame:
     words = every.withColumn("words", _words(F.col("line")))
     leaf = F.xxhash64(F.size("words"), *[_masked(F.get("words", F.lit(i))) for i in range(LEADING)])
     leaves = settle(words.select("doc_id", F.xxhash64("line").alias("line"), F.size("words").alias("n"), leaf.alias("leaf")), "leaves")
-    leaves = leaves.where(F.col("n") >= LEAST_WORDS)
+    leaves = leaves.where("n > 0")
     busy = leaves.select("doc_id", "leaf").distinct().groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= recurring)
     # At most a document's own lines.
     return settle(leaves.join(busy, "leaf", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("busy")), "busy-lines")
@@ -121,7 +119,8 @@ def drop_recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFra
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``text`` and ``dropped``, the number of lines taken out, one row per row
-    of ``docs``.  A line within one document only, however often, stays.  Null texts stay
+    of ``docs``.  A line within one document only, however often, stays, and so do blank
+    lines; a line of one word counts like any other.  Null texts stay
     null; rows that repeat a doc_id count as one document; a document without an id
     neither makes lines recur nor loses any.
     """

@@ -17,7 +17,7 @@ def test_templates_go_and_text_stays(spark):
     texts = [(i, f"{name} has {'abcdefgh'[i]} page {name} alone wrote\n{note.format(f'{i}.3.2020', name)}\n\nThe end") for i, name in enumerate(["Ann", "Bo", "Cy", "Di"])]
     texts += [(10, "twice here only\ntwice here only\ntwice here only"), (11, None), (12, ""), (13, "a b c d e f g\n" * 30_000), (None, note.format("1.1.1999", "Ed"))]
     texts += [(14, "shared by two"), (15, "shared by two"), (15, "shared by two"), (16, "shared  by\ttwo x")]
-    expected = [(i, t.split("\n")[0] + "\n\nThe end", 1) if i is not None and i < 4 else (i, t, 0) for i, t in texts]
+    expected = [(i, t.split("\n")[0] + "\n", 2) if i is not None and i < 4 else (i, t, 0) for i, t in texts]
     assert clean(spark, texts) == sorted(expected, key=str)
 
 
@@ -30,6 +30,12 @@ def test_several_templates_among_lines_that_begin_alike(spark):
     assert clean(spark, texts) == sorted(((i, "", 1) if i < 20 else (i, t, 0) for i, t in texts), key=str)
 
 
+def test_short_lines_recur_like_others(spark):
+    own = ["first text of its own", "another one here", "yet more words"]
+    texts = [(i, f"Les.\n{text}\n \nRead more\n{'abc'[i]}") for i, text in enumerate(own)] + [(3, "Read less"), (4, "Read less")]
+    assert clean(spark, texts) == [(i, f"{text}\n \n{'abc'[i]}", 2) for i, text in enumerate(own)] + [(3, "Read less", 0), (4, "Read less", 0)]
+
+
 def test_line_in_every_document(spark):
     texts = [(i, f"one line for all\nown {'x' * i} line of it y{'z' * i}") for i in range(200)]
     assert all(r[1].startswith("own ") and r[2] == 1 for r in clean(spark, texts))
