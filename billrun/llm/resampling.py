@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from billrun.llm.common import ARRAYS, add_arrays, array_batch, read, utf8
 
-#: Hashed n-grams that the models tell apart.
-BUCKETS = 1 << 20
+#: Hashed single words that the models tell apart, and as many pairs of neighbours after them.
+SINGLE = 1 << 20
+BUCKETS = 2 * SINGLE
 #: Labelled documents used at most, of each kind: wanted and unwanted.
 LABELLED = 20_000
 #: Standard deviations by which an n-gram must differ between the models to count.
@@ -31,6 +32,8 @@ CHUNK = 1 << 14
 TWICE = 0
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 MEMO_WORDS = 300_000
+#: An odd factor whose product's upper 20 bits hash a pair.
+PAIR_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(dict):
@@ -39,21 +42,22 @@ class Words(dict):
     def __missing__(self, word: bytes) -> int:
         core = word.strip(MARKS)
         marks = word.replace(core, b"", 1) if core else word
-        first = xxhash.xxh64_intdigest(core or b" " + marks) % (BUCKETS - 1) + 1
-        second = xxhash.xxh64_intdigest(b" " + marks) % (BUCKETS - 1) + 1 if core and marks else first
+        first = xxhash.xxh64_intdigest(core or b" " + marks) % (SINGLE - 1) + 1
+        second = xxhash.xxh64_intdigest(b" " + marks) % (SINGLE - 1) + 1 if core and marks else first
         self[word] = out = first << 32 | second
         return out
 
 
 def ngrams(text: bytes, words: Words) -> np.ndarray:
-    """The distinct buckets of a document's words, their marks and words repeated in a row."""
+    """The distinct buckets of a document's words, their marks, pairs of neighbours and words repeated in a row."""
     found = text.lower().split()
     both = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
     if len(words) > MEMO_WORDS:
         words.clear()
     core = both >> 32
     twice = [TWICE] if (core[1:] == core[:-1]).sum() > len(core) // 20 + 1 else []
-    return np.unique(np.concatenate([core, both & 0xFFFFFFFF, np.array(twice, np.int64)]))
+    pairs = ((core[:-1] << 20 | core[1:]).astype(np.uint64) * PAIR_HASH >> np.uint64(44)) + np.uint64(SINGLE)
+    return np.unique(np.concatenate([part.astype(np.int32) for part in (core, both & 0xFFFFFFFF, pairs, np.array(twice, np.int64))]))
 
 
 @dataclass
@@ -100,10 +104,11 @@ def fit_ratio(docs: DataFrame, wanted: set[int]) -> Ratio:
     """
     raw, target, n_raw, n_target = document_counts(docs, wanted)
     expected = raw * (n_target / max(n_raw, 1))
-    # Documents outside the target make ordinary words look rarer in the raw corpus; the median ratio undoes that.
-    known = expected > 100
-    if known.any():
-        expected = expected * np.median(target[known] / expected[known])
+    # Documents outside the target make ordinary words and pairs look rarer in the raw corpus; the median ratio of each undoes that.
+    for own in (slice(0, SINGLE), slice(SINGLE, BUCKETS)):
+        known = expected[own] > 100
+        if known.any():
+            expected[own] *= np.median(target[own][known] / expected[own][known])
     weights = np.log((target + 1) / (expected + 1))
     # Poisson deviance: the square of the standard deviations for large counts, and right for small ones.
     surprise = 2 * (target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)) - (target - expected))
