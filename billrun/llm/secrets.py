@@ -23,14 +23,14 @@ STRONG = {
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
 }
 WEAK = {
-    "login": (r"""\b(?:user|username|login|account|client_id|key_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 1, 3, "name"),
+    "login": (r"""(?<![A-Za-z0-9])(?i:user|username|login|account|client_id|key_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 1, 3, "name"),
     "opaque": (r"\b(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}", 0, 32, "secret"),
     "endpoint": (r"""\b(?:https?|ftp|ssh|jdbc:\w+|mongodb|postgres|mysql|redis|amqp)://[^\x00-\x20"'<>]+""", 0, 8, "endpoint"),
 }
 #: The parts that must stand within reach of a weak one.
 NEEDS = {"login": ["secret"], "opaque": ["name or endpoint"], "endpoint": ["name", "secret"]}
 KINDS = STRONG | WEAK
-#: Characters within which parts belong together.
+#: Characters between the end of one part and the start of the next within which they belong together.
 REACH = 200
 
 
@@ -74,12 +74,13 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
         Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0)
     )
     weak = parts.withColumn("taken", strong_end).where((F.col("rank") >= len(STRONG)) & (F.coalesce("taken", F.lit(0)) <= F.col("start")))
-    # Cells as wide as the reach: of a neighbouring cell, only its nearest member can matter.
-    cell = F.floor(F.col("start") / reach)
-    spots = parts.groupBy("row", cell.alias("cell"), "part").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    # Cells as wide as the reach, and parts in every cell they cover: of a neighbouring cell, only its nearest member can matter.
+    first_cell, last_cell = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    spots = parts.select("row", "part", "start", "end", F.explode(F.sequence(first_cell, last_cell)).alias("cell"))
+    spots = spots.groupBy("row", "cell", F.col("part").alias("other")).agg(F.min("start").alias("first"), F.max("end").alias("last"))
     near = (
-        weak.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1))).join(spots.withColumnRenamed("part", "other"), ["row", "cell"])
-        .where((F.col("last") >= F.col("start") - reach) & (F.col("first") <= F.col("start") + reach) & (F.col("other") != F.col("part")))
+        weak.withColumn("cell", F.explode(F.sequence(first_cell - 1, last_cell + 1))).join(spots, ["row", "cell"])
+        .where((F.col("last") >= F.col("start") - reach) & (F.col("first") <= F.col("end") + reach) & (F.col("other") != F.col("part")))
     )
     has = {part: F.max(F.when(F.col("other") == part, True)).isNotNull() for part in ("name", "secret", "endpoint")}
     has["name or endpoint"] = has["name"] | has["endpoint"]
