@@ -43,6 +43,10 @@ ASIDE_NAMES = frozenset(
     "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login share sharing social related recommended "
     "pagination pager comment comments commentlist disqus reply replies respond complementary contentinfo search".split()
 )
+#: Parts that may hold more text than the article, and articles of their own.
+BESIDE = frozenset("related recommended comment comments commentlist disqus reply replies respond".split())
+#: Words before a part's name that tell how the page is laid out, not what the element is.
+LAYOUT = frozenset("no has with without".split())
 #: Parts of a page's top; an article's own header belongs to it.
 TOP = frozenset(["header", "masthead", "topbar"])
 MAIN = frozenset(["article", "main"])
@@ -112,6 +116,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 def _is_aside(label: str, top: bool) -> bool:
     tag, *names = label.split()
+    if tag in ("html", "body"):
+        return False
+    names = [name for before, name in zip([tag, *names], names) if before not in LAYOUT]
     return tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or top and (tag in TOP or not TOP.isdisjoint(names))
 
 
@@ -177,16 +184,42 @@ def align(a: list, b: list) -> list:
     return a
 
 
+def _holders(wrapper: list) -> list[str]:
+    """Labels that look like an aside's, of elements that hold more of the main text than all that stands outside asides."""
+
+    def size(part: list, main: bool) -> int:
+        own = part[4] if main else 0
+        return own + sum(size(p, main or _is_main(p[0])) for p in part[5] if not _is_aside(p[0], True))
+
+    held, outside = [], size(wrapper, True)
+
+    def look(part: list) -> None:
+        for p in part[5]:
+            tag, *names = p[0].split()
+            if _is_aside(p[0], True):
+                if tag in ASIDE - {"form"} or not BESIDE.isdisjoint(names) or size(p, tag == "form" or _is_main(p[0])) <= outside:
+                    continue
+                held.append(p[0])
+            look(p)
+
+    look(wrapper)
+    return sorted(set(held))
+
+
 def main_part(wrapper: list) -> dict:
     """Where a host's pages hold their text: labels down to it, and texts around it that every page repeats."""
     weight: dict[str, int] = {}
+    holders = _holders(wrapper)
+
+    def aside(part: list) -> bool:
+        return part[0] not in holders and _is_aside(part[0], True)
 
     def size(part: list) -> int:
-        return part[4] + sum(size(p) for p in part[5] if not _is_aside(p[0], True))
+        return part[4] + sum(size(p) for p in part[5] if not aside(p))
 
     def named(part: list) -> None:
         for p in part[5]:
-            if _is_aside(p[0], True):
+            if aside(p):
                 continue
             if _is_main(p[0]):
                 weight[p[0]] = weight.get(p[0], 0) + size(p)
@@ -198,10 +231,10 @@ def main_part(wrapper: list) -> dict:
         # Of an article within a main part, the inner one holds it as closely.
         most = max(tags.values())
         inner = [k for k, v in tags.items() if v * 10 >= most * 9]
-        return {"main": sorted(inner, key=lambda k: (k.split()[0] != "article", k))[0], "fixed": []}
+        return {"main": sorted(inner, key=lambda k: (k.split()[0] != "article", k))[0], "fixed": [], "holders": holders}
     path, part = [], wrapper
     while True:
-        inner = [p for p in part[5] if not _is_aside(p[0], True)]
+        inner = [p for p in part[5] if not aside(p)]
         best = max(inner, key=size, default=None)
         if best is None or best[2] or size(best) * 10 < size(part) * 7:
             break
@@ -211,7 +244,7 @@ def main_part(wrapper: list) -> dict:
     def varies(p: list) -> bool:
         return p[3] is None or any(map(varies, p[5]))
 
-    return {"path": path, "fixed": sorted({p[3] for p in part[5] if p[3] and not p[2] and not p[1]}) if varies(part) else []}
+    return {"path": path, "fixed": sorted({p[3] for p in part[5] if p[3] and not p[2] and not p[1]}) if varies(part) else [], "holders": holders}
 
 
 def main_text(page: str, where: dict) -> str:
@@ -220,7 +253,7 @@ def main_text(page: str, where: dict) -> str:
     for path, said, _ in blocks(page):
         main = where.get("main")
         inside = path.index(main) if main in path else None
-        if any(_is_aside(label, inside is None or i < inside) for i, label in enumerate(path)):
+        if any(label not in where["holders"] and _is_aside(label, inside is None or i < inside) for i, label in enumerate(path)):
             continue
         rest.append(said)
         if main is not None:

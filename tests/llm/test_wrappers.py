@@ -32,6 +32,16 @@ def test_templates(spark, n):
         assert got[n + i] == f"Story no{i} begins here and has some length\nIt no{i} goes on for a while and then some more"
 
 
+AROUND = ['<body class="single has-sidebar">{}', '<div class="content no-sidebar">{}</div>', "<form action=/>{}</form>"]
+
+
+@pytest.mark.parametrize("around,tag", [(a, t) for a in AROUND for t in ("article", "div")] + [('<div class="promo">{}</div><p>Skip', "article")])
+def test_names_around_the_main_part(spark, around, tag):
+    inner = "<nav>Home</nav><{1}><p>Story {0} begins here</p><p>It {0} goes on for a while</p><div class=sidebar>Other</div></{1}><div id=comments><article id=c1>{2}</article></div>"
+    pages = [("https://c.example/%d" % i, around.format(inner.format(i, tag, "Nice words " * 30))) for i in range(3)]
+    assert texts(spark, pages) == [f"Story {i} begins here\nIt {i} goes on for a while" for i in range(3)]
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("x", ""), ("u", "just text < 3 & more"), ("u", "<article>" + "<p>a b</p>" * 20_000), ("u", "<div><div " * 2000), ("u", "<article><p>cut off <b"), ("u", "<p title='>'>A</p>")]
     got = texts(spark, pages)
