@@ -18,6 +18,7 @@ from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,8 @@ LAYOUT = frozenset("no has with without".split())
 TOP = frozenset(["header", "masthead", "topbar"])
 MAIN = frozenset(["article", "main"])
 MAIN_NAMES = frozenset(["article", "articlebody", "main", "content", "post", "entry", "story"])
+#: Elements whose text is taken as the page's own where no second page shows what varies.
+OWN_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Differences that one host's wrapper keeps apart; further elements only add to their parent's text.
 MOST_PARTS = 2000
 #: Elements within elements that a wrapper tells apart.
@@ -127,9 +130,14 @@ def _is_main(label: str) -> bool:
     return tag in MAIN or tag in ("div", "section", "td") and not MAIN_NAMES.isdisjoint(names)
 
 
+def _short(said: str) -> str:
+    """The text itself, or a hash of all of a long one."""
+    return said if len(said) <= 200 else xxhash.xxh3_128_hexdigest(said.encode("utf-8", "surrogatepass"))
+
+
 def page_wrapper(page: str) -> list:
-    """A page as an expression: [label, optional, repeated, text or None for a slot, characters outside links, parts]."""
-    root = ["", False, False, "", 0, []]
+    """A page as an expression: [label, optional, repeated, text or None for a slot, characters outside links, parts, pages]."""
+    root = ["", False, False, "", 0, [], 1]
     last: tuple[str, ...] = ()
     open_ = [root]
     for path, said, linked in blocks(page):
@@ -143,11 +151,12 @@ def page_wrapper(page: str) -> list:
             if parts and parts[-1][0] == label:
                 parts[-1][2] = True
             else:
-                parts.append([label, False, False, "", 0, []])
+                parts.append([label, False, False, "", 0, [], 1])
             open_.append(parts[-1])
         own = open_[-1]
         own[2] = own[2] or path == last != ()
-        own[3] = said[:200] if own[3] == "" else own[3] if own[3] == said[:200] else None
+        text = _short(said)
+        own[3] = text if own[3] in ("", text) else None
         own[4] += max(0, len(said) - linked)
         last = path
     return root
@@ -158,6 +167,7 @@ def align(a: list, b: list) -> list:
     a[1], a[2] = a[1] or b[1], a[2] or b[2]
     a[3] = a[3] if a[3] == b[3] else None
     a[4] += b[4]
+    a[6] += b[6]
     mine, other = [p[0] for p in a[5]], [p[0] for p in b[5]]
     if mine == other:
         for x, y in zip(a[5], b[5]):
@@ -232,19 +242,29 @@ def main_part(wrapper: list) -> dict:
         most = max(tags.values())
         inner = [k for k, v in tags.items() if v * 10 >= most * 9]
         return {"main": sorted(inner, key=lambda k: (k.split()[0] != "article", k))[0], "fixed": [], "holders": holders}
+    single = wrapper[6] == 1
+
+    def differs(p: list, optional: bool) -> bool:
+        """Whether the element's own text, links aside, is not the same on all pages."""
+        return p[4] > 0 and (p[3] is None or p[3] != "" and (optional or single and p[0].split(" ")[0] in OWN_TEXT))
+
+    def varies(p: list, optional: bool = False) -> bool:
+        optional = optional or p[1]
+        return differs(p, optional) or any(varies(q, optional) for q in p[5] if not aside(q))
+
+    def fixed(p: list) -> set[str]:
+        own = {p[3]} if p[3] and p[6] > 1 else set()
+        return own.union(*(fixed(q) for q in p[5] if not q[1] and not q[2]))
+
+    # Down to the innermost element that holds all text that varies.
     path, part = [], wrapper
-    while True:
-        inner = [p for p in part[5] if not aside(p)]
-        best = max(inner, key=size, default=None)
-        if best is None or best[2] or size(best) * 10 < size(part) * 7:
+    while not differs(part, False):
+        inner = [p for p in part[5] if not aside(p) and varies(p)]
+        if len(inner) != 1 or inner[0][1] or inner[0][2]:
             break
-        part = best
+        part = inner[0]
         path.append(part[0])
-
-    def varies(p: list) -> bool:
-        return p[3] is None or any(map(varies, p[5]))
-
-    return {"path": path, "fixed": sorted({p[3] for p in part[5] if p[3] and not p[2] and not p[1]}) if varies(part) else [], "holders": holders}
+    return {"path": path, "fixed": sorted(fixed(part)) if varies(part) else [], "holders": holders}
 
 
 def main_text(page: str, where: dict) -> str:
@@ -259,7 +279,7 @@ def main_text(page: str, where: dict) -> str:
         if main is not None:
             if inside is not None:
                 found.append(said)
-        elif list(path[: len(where["path"])]) == where["path"] and said[:200] not in where["fixed"]:
+        elif list(path[: len(where["path"])]) == where["path"] and _short(said) not in where["fixed"]:
             found.append(said)
     return "\n".join(found or rest)
 

@@ -42,6 +42,25 @@ def test_names_around_the_main_part(spark, around, tag):
     assert texts(spark, pages) == [f"Story {i} begins here\nIt {i} goes on for a while" for i in range(3)]
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_title_and_lead_beside_the_body(spark, n):
+    page = "<div class=top>Our site for all</div><div><h1>Title {0}</h1><p>Lead {0}</p><div><p>" + "Body {0} " * 40 + "</p><p>More {0}</p></div></div>"
+    flat = "<h1>Title {0}</h1><p>One {0}</p><p>Two {0}</p>"
+    got = texts(spark, [("https://d.example/", page.format(i)) for i in range(n)] + [("https://e.example/", flat.format(i)) for i in range(n)])
+    for i in range(n):
+        said = [f"Title {i}", f"Lead {i}", " ".join([f"Body {i}"] * 40), f"More {i}"]
+        assert [line for line in got[i].split("\n") if line != "Our site for all"] == said
+        assert n == 1 or "Our site" not in got[i]
+        assert got[n + i] == f"Title {i}\nOne {i}\nTwo {i}"
+
+
+def test_only_whole_texts_are_fixed(spark):
+    start = "Same long start of a text " * 10
+    page = "<div><div>{1}</div><p>One {0}</p><section>{1}but here it goes on {0}</section></div>"
+    got = texts(spark, [("https://f.example/", page.format(i, start)) for i in range(3)])
+    assert got == [f"One {i}\n{start}but here it goes on {i}" for i in range(3)]
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("x", ""), ("u", "just text < 3 & more"), ("u", "<article>" + "<p>a b</p>" * 20_000), ("u", "<div><div " * 2000), ("u", "<article><p>cut off <b"), ("u", "<p title='>'>A</p>")]
     got = texts(spark, pages)
