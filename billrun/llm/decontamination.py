@@ -2,8 +2,9 @@
 
 Texts become templates: lower-case words without punctuation, with typed placeholders
 for numbers, names and units.  Windows of template words are matched by hash.  What
-stands in the placeholders must then agree: a value of the question has to become the
-same value wherever it occurs in the copy.
+stands in the placeholders must then agree: a name or unit of the question has to become
+the same one wherever it occurs in the copy.  Numbers beside a plain word may each change,
+since equal numbers often count different things.
 """
 
 from __future__ import annotations
@@ -73,13 +74,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     own = texts.join(ids, "doc_id", "left_semi").select("doc_id", _marked(F.col("said")).alias("own"))
     place = F.explode(F.sequence(F.lit(1), F.lit(WINDOW)))
     shift = (F.col("at") - F.col("item_at")).alias("shift")
+    beside_plain = F.expr("exists(slice(words, greatest(item_at + i - 1, 1), if(item_at + i > 1, 3, 2)), w -> substr(w, 1, 1) not in ('#', '@', '~'))")
     values = (
         pairs.join(own, "doc_id").select("doc_id", "item_id", "version", shift, "item_at", "at", "words", "own", place.alias("i"))
-        .select("doc_id", "item_id", "version", "shift", F.expr("try_element_at(words, item_at + i)").alias("asked"), F.expr("try_element_at(own, at + i)").alias("found"))
-        .where(F.col("asked").substr(1, 1).isin("#", "@", "~"))
+        .select("doc_id", "item_id", "version", "shift", F.expr("try_element_at(words, item_at + i)").alias("asked"), F.expr("try_element_at(own, at + i)").alias("found"), beside_plain.alias("beside_plain"))
+        .where(F.col("asked").substr(1, 1).isin("@", "~") | F.col("asked").startswith("#") & ~F.col("beside_plain"))
     )
     torn = values.groupBy("doc_id", "item_id", "version", "shift", "asked").agg(F.min("found").alias("a"), F.max("found").alias("b")).where("a != b")
-    sound = hits.withColumn("shift", shift).join(torn, ["doc_id", "item_id", "version", "shift"], "left_anti")
+    # Only windows that hold such a value are lost.
+    lost = (
+        pairs.withColumn("shift", shift).join(torn, ["doc_id", "item_id", "version", "shift"])
+        .where(F.expr(f"array_contains(slice(words, item_at + 1, {WINDOW}), asked)")).select("doc_id", "item_id", "version", "item_at", "at").distinct()
+    )
+    sound = hits.join(lost, ["doc_id", "item_id", "version", "item_at", "at"], "left_anti")
     held = sound.select("doc_id", "item_id", "version", "item_at").distinct().groupBy("doc_id", "item_id", "version").agg(F.count("*").alias("n"))
     share = held.join(sizes, ["item_id", "version"]).withColumn("share", F.col("n") / F.col("windows"))
     return share.where(F.col("share") >= covered).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))

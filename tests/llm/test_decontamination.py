@@ -32,6 +32,13 @@ def test_copies_are_found(spark):
     assert found[5, 2] == 1.0
 
 
+def test_equal_numbers_may_differ_and_one_break_costs_its_own_windows_only(spark):
+    fruit = "A basket holds 2 apples and 2 pears, so how many pieces of fruit does it hold?"
+    trip = "When Anna leaves the house at dawn and walks along the river to the old mill, how long until the bells ring for Anna?"
+    texts = [(1, fruit.replace("2 apples", "3 apples").replace("2 pears", "5 pears")), (2, trip.replace("for Anna", "for Boris")), (3, fruit.replace("2 pears", "4 pears"))]
+    assert set(leaks(spark, texts, items=((1, fruit), (2, trip)))) == {(1, 1), (2, 2), (3, 1)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, PLAIN)], items=()) == {}
