@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun import schemas
-from billrun.session import check_no_speculation, qualified_path
+from billrun.session import check_no_speculation, qualified_path, store_filesystem
 
 SENT = "sent"
 FAILED = "failed"
@@ -99,21 +99,6 @@ def _conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def _journal_fs(journal: str):
-    """The filesystem and base path of a journal folder (local, S3, HDFS, ...)."""
-    from pyarrow import fs
-
-    if journal.startswith("file:"):
-        path = journal[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return fs.LocalFileSystem(), path
-    if "://" not in journal:
-        return fs.LocalFileSystem(), journal
-    # Hadoop and Arrow name the same store differently.
-    return fs.FileSystem.from_uri(journal.replace("s3a://", "s3://", 1) if journal.startswith("s3a://") else journal)
-
-
 def read_journal(journal: str, partition: int) -> Iterator[dict]:
     """Outcomes that earlier attempts of this partition recorded, in ascending message id.
 
@@ -124,7 +109,7 @@ def read_journal(journal: str, partition: int) -> Iterator[dict]:
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
-    filesystem, base = _journal_fs(journal)
+    filesystem, base = store_filesystem(journal)
     folder = f"{base}/p{partition:05d}"
     info = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
     attempts: dict[str, list[str]] = {}
@@ -148,7 +133,7 @@ def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    filesystem, base = _journal_fs(journal)
+    filesystem, base = store_filesystem(journal)
     folder = f"{base}/p{partition:05d}"
     filesystem.create_dir(folder, recursive=True)
     name = f"{folder}/a{attempt:012d}-b{seq:07d}.parquet"

@@ -48,6 +48,18 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
+def store_filesystem(path: str):
+    """The Arrow filesystem and the path there of a qualified path (local, S3, HDFS, ...), for files that tasks write."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    # Hadoop and Arrow name the same store differently.
+    return fs.FileSystem.from_uri("s3" + path[len("s3a"):] if path.startswith("s3a://") else path)
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a Hadoop glob pattern."""
     jvm = spark.sparkContext._jvm
