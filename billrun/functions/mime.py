@@ -44,9 +44,9 @@ def filename_param(name: Column) -> Column:
 def _headers(sender: Column, recipient: Column, subject: Column) -> list[Column]:
     return [
         F.lit("MIME-Version: 1.0" + CRLF + "To: "),
-        recipient,
+        header_value(recipient),
         F.lit(CRLF + "From: "),
-        sender,
+        header_value(sender),
         F.lit(CRLF + "Subject: "),
         header_value(subject),
         F.lit(CRLF),

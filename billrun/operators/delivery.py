@@ -16,6 +16,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import heapq
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from typing import Protocol
@@ -29,15 +30,25 @@ from billrun.session import check_no_speculation, qualified_path, store_filesyst
 SENT = "sent"
 FAILED = "failed"
 LOG_COLUMNS = [f.name for f in schemas.DELIVERY_LOG.fields]
-OUTCOME_COLUMNS = [f.name for f in schemas.OUTCOME.fields]
+#: What jobs return of an outcome.
+REPORTED = [f.name for f in schemas.OUTCOME.fields if f.name not in ("ts", "attempt")]
+
+
+#: The service asks its sender to slow down.
+RATE_LIMITED = 429
 
 
 class SendError(Exception):
-    """A delivery the sender refused; ``status_code`` is the service's code, if any."""
+    """A delivery the sender refused.
 
-    def __init__(self, message: str, status_code: int | None = None):
+    ``status_code`` is the service's code, if any, and ``retry_after`` the seconds it asks
+    to wait before the next message.
+    """
+
+    def __init__(self, message: str, status_code: int | None = None, retry_after: float | None = None):
         super().__init__(message)
         self.status_code = status_code
+        self.retry_after = retry_after
 
 
 class Sender(Protocol):
@@ -56,20 +67,30 @@ SenderFactory = Callable[[], Sender]
 class SimulatedSender:
     """A stand-in mail service for rehearsals: it delivers nothing.
 
-    It accepts every message with status 202, except for customers whose
-    trimmed id is all digits and divisible by ``reject_every``, which it
-    refuses, so failure handling can be rehearsed end to end.
+    It accepts every message with status 202, with two exceptions for customers whose
+    trimmed id is all digits.  Those divisible by ``reject_every`` are refused, with
+    ``reject_code`` if there is one.  Of the others, those divisible by ``limit_every``
+    are answered 429 ``limited_tries`` times before they are accepted.
     """
 
     _digits = re.compile(r"[0-9]+")
 
-    def __init__(self, reject_every: int = 13):
-        self.reject_every = reject_every
+    def __init__(self, reject_every: int = 13, reject_code: int | None = None, limit_every: int | None = None, limited_tries: int = 2):
+        self.reject_every, self.reject_code = reject_every, reject_code
+        self.limit_every, self.limited_tries = limit_every, limited_tries
+        self._limited: tuple[str | None, int] = (None, 0)
 
     def send(self, message: dict) -> int:
         cu_id = message.get("cu_id") or ""
-        if self._digits.fullmatch(cu_id) and int(cu_id) % self.reject_every == 0:
-            raise SendError(f"550 mailbox unavailable (simulated) for cu_id {cu_id}")
+        number = int(cu_id) if self._digits.fullmatch(cu_id) else None
+        if number is not None and number % self.reject_every == 0:
+            raise SendError(f"550 mailbox unavailable (simulated) for cu_id {cu_id}", self.reject_code)
+        if number is not None and self.limit_every and number % self.limit_every == 0:
+            last, times = self._limited
+            times = times + 1 if last == message["message_id"] else 1
+            self._limited = (message["message_id"], times)
+            if times <= self.limited_tries:
+                raise SendError(f"429 too many requests (simulated) for cu_id {cu_id}", RATE_LIMITED)
         return 202
 
     def close(self) -> None:
@@ -140,16 +161,15 @@ def write_journal(journal: str, partition: int, attempt: int, seq: int, batch) -
     pq.write_table(pa.Table.from_batches([batch]), name, filesystem=filesystem)
 
 
-def _send_partition(sender_factory: SenderFactory, journal: str | None,
-                    per_second: float | None = None):
+def _send_partition(sender_factory: SenderFactory, journal: str | None, per_second: float | None = None,
+                    wait: float = 1.0, tries: int | None = 1):
     """The per-partition send loop run by ``mapInArrow``, on rows in order of message id.
 
     One client per partition.  With a journal, each batch's outcomes are
     recorded after it is sent, and a retried task takes recorded outcomes
     instead of sending those messages again; at most the one batch that was
-    in flight when a task died can be sent twice.  ``per_second`` caps each
-    sender's rate, so the whole dispatch sends at most ``concurrency *
-    per_second`` messages a second.
+    in flight when a task died can be sent twice.  The other arguments are
+    those of ``dispatch``.
     """
     import time
 
@@ -160,9 +180,37 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
     arrow_schema = pa.schema([
         ("message_id", pa.string()), ("run_id", pa.string()), ("channel", pa.string()),
         ("cu_id", pa.string()), ("recipient", pa.string()), ("status", pa.string()),
-        ("status_code", pa.int32()), ("detail", pa.string()), ("ts", pa.timestamp("us")),
+        ("status_code", pa.int32()), ("detail", pa.string()), ("ts", pa.timestamp("us")), ("attempt", pa.int32()),
     ])
 
+    class Line:
+        """One sender and the time from which it may hand over again."""
+
+        def __init__(self):
+            self.sender, self.free_at, self.last_ts = sender_factory(), 0.0, dt.datetime.min
+
+        def attempts(self, row: dict) -> Iterator[dict]:
+            """Hand a message over, again while the service only asks to slow down; one outcome each time."""
+            for attempt in itertools.count(1):
+                time.sleep(max(0.0, self.free_at - time.monotonic()))
+                self.free_at, pause = time.monotonic() + gap, None
+                try:
+                    code, status, detail = self.sender.send(row), SENT, None
+                except Exception as exc:  # one failed message must not stop the others
+                    code, pause = getattr(exc, "status_code", None), getattr(exc, "retry_after", None)
+                    status, detail = FAILED, f"{type(exc).__name__}: {exc}"
+                    if pause is None and code == RATE_LIMITED:
+                        pause = wait
+                # Attempts are told apart by their times.
+                self.last_ts = max(dt.datetime.now(), self.last_ts + dt.timedelta(microseconds=1))
+                kept = {key: row[key] for key in ("message_id", "run_id", "channel", "cu_id", "recipient")}
+                yield kept | {"status": status, "status_code": code, "detail": detail, "ts": self.last_ts, "attempt": attempt}
+                if pause is None:
+                    return
+                self.free_at = max(self.free_at, time.monotonic() + pause)
+                if attempt == tries:
+                    return
+
     def run(batches: Iterator) -> Iterator:
         from pyspark import TaskContext
 
@@ -172,48 +220,31 @@ def _send_partition(sender_factory: SenderFactory, journal: str | None,
         attempt = ctx.taskAttemptId() if ctx else 0
         done = read_journal(journal, partition) if journal else iter(())
         prior, last = next(done, None), None
-        sender = None
-        next_at = 0.0
+        line = None
         try:
             for seq, batch in enumerate(batches):
-                out = {name: [] for name in arrow_schema.names}
-                fresh = False
+                out, fresh = [], False
                 for row in batch.to_pylist():
                     if row["message_id"] == last:
                         continue  # the same message listed twice is handed over once
-                    last = row["message_id"]
-                    while prior is not None and prior["message_id"] < last:
+                    last, recorded = row["message_id"], {}
+                    while prior is not None and prior["message_id"] <= last:
+                        if prior["message_id"] == last:
+                            recorded.setdefault(prior.get("attempt"), prior)
                         prior = next(done, None)
-                    if prior is not None and prior["message_id"] == last:
-                        for key in arrow_schema.names:
-                            out[key].append(prior[key])
+                    if recorded:
+                        out.extend(recorded.values())
                         continue
-                    if sender is None:
-                        sender = sender_factory()
+                    line = line or Line()
                     fresh = True
-                    if gap:
-                        wait = next_at - time.monotonic()
-                        if wait > 0:
-                            time.sleep(wait)
-                        next_at = time.monotonic() + gap
-                    try:
-                        code, status, detail = sender.send(row), SENT, None
-                    except Exception as exc:  # one failed message must not stop the others
-                        code = getattr(exc, "status_code", None)
-                        status, detail = FAILED, f"{type(exc).__name__}: {exc}"
-                    for key in ("message_id", "run_id", "channel", "cu_id", "recipient"):
-                        out[key].append(row[key])
-                    out["status"].append(status)
-                    out["status_code"].append(code if status == SENT else None)
-                    out["detail"].append(detail)
-                    out["ts"].append(dt.datetime.now())
-                result = pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    out.extend(line.attempts(row))
+                result = pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                 if journal and fresh:
                     write_journal(journal, partition, attempt, seq, result)
                 yield result
         finally:
-            if sender is not None:
-                sender.close()
+            if line is not None:
+                line.sender.close()
 
     return run
 
@@ -227,6 +258,8 @@ def dispatch(
     batch_rows: int = 64,
     journal: str | None = None,
     per_second: float | None = None,
+    wait: float = 1.0,
+    tries: int | None = 1,
 ) -> DataFrame:
     """Hand each pending outbox message to the sender once and record the outcome.
 
@@ -234,13 +267,19 @@ def dispatch(
     and clients (one per partition).  Rows already sent according to ``log``
     are skipped.  Outcomes are written to ``outcome_path``, which must not
     exist yet, in one action and read back; the result never triggers another
-    send.  ``status_code`` is the service's code for a sent message and null
-    for a failure, whose error text (with any code the service gave) is in
-    ``detail``.  ``journal`` is a shared folder where each sent batch is recorded,
+    send.  ``status_code`` is the service's code, for failures too, and null if
+    it gave none; a failure's error text is in ``detail``.  ``journal`` is a shared folder where each sent batch is recorded,
     so a task retried after an executor loss does not resend what its
     earlier attempt sent; by default it sits beside ``outcome_path`` under a
     name starting with ``_`` and holding no ``=``, which Spark's file listing
-    skips.  ``per_second`` caps each sender's rate.
+    skips.
+
+    ``per_second`` caps each sender's rate, so the whole dispatch sends at most
+    ``concurrency * per_second`` messages a second.  A sender whose service answers
+    429, or names a time to wait, hands over nothing for that time or ``wait``
+    seconds.  Such a message is then tried again, up to ``tries`` times in all, or
+    until another answer if that is None.  Every attempt has an outcome of its own,
+    numbered by ``attempt``.
     """
     spark = outbox.sparkSession
     check_no_speculation(spark)
@@ -254,7 +293,7 @@ def dispatch(
     # hash partitioning on the id puts every copy of a message in one task,
     # where repeats, next to each other once sorted, are dropped before sending
     outcomes = pending.repartition(max(1, int(concurrency)), "message_id").sortWithinPartitions("message_id").mapInArrow(
-        _send_partition(sender_factory, journal, per_second), schemas.OUTCOME
+        _send_partition(sender_factory, journal, per_second, wait, tries), schemas.OUTCOME
     )
     with _conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
         outcomes.write.parquet(outcome_path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billrun.functions.ids import trim_customer_id
+from billrun.functions.ids import statement_file_name, trim_customer_id
 from billrun.operators import balances as B
+from billrun.sources.statements import file_name_of
 
 MONTHS = "file:/data/billing/months/"
 
@@ -82,6 +85,11 @@ def month_file(month: str, customer: Column) -> Column:
     return F.concat(F.lit(f"{MONTHS}{month}/os_"), customer, F.lit(".pdf"))
 
 
+def month_statements(statements: DataFrame, month: str) -> DataFrame:
+    """The files that lie in a month's folder itself, not in folders below it."""
+    return statements.where(F.col("path") == F.concat(F.lit(month_folder(month)), F.substring_index("path", "/", -1)))
+
+
 def sent_copies(log: DataFrame, statements: DataFrame, run_id: str, month: str) -> DataFrame:
     """Every message a run sent, with the statement it carried.
 
@@ -108,7 +116,7 @@ def suspect_statements(debtors: DataFrame, statements: DataFrame, runs: DataFram
     A file may date from before the last run, repeat last month's content, or be the same
     as another customer's.  Contents are compared by digest, so they stay at the scan.
     """
-    name = rf"^{MONTHS}({earlier}|{month})/os_(.*)\.pdf$"
+    name = rf"^{MONTHS}({earlier}|{month})/os_(.*)\.pdf\z"
     files = statements.where((F.col("length") > 0) & F.col("path").rlike(f"(?s){name}")).select(
         "path", "modification_time", F.regexp_extract("path", f"(?s){name}", 1).alias("month"),
         F.regexp_extract("path", f"(?s){name}", 2).alias("cu_id"), F.sha2("content", 256).alias("digest"),
@@ -177,3 +185,68 @@ SELECT m.run_id, m.log_day, count(*) AS messages, count(*) FILTER (status_code =
 FROM m JOIN c ON c.run_id = m.run_id AND c.log_day = m.log_day AND c.r = 1
 LEFT JOIN q ON q.run_id = m.run_id AND q.log_day = m.log_day AND q.r = 1 GROUP BY m.run_id, m.log_day
 """
+
+
+def outdated_statements(customers: DataFrame, invoices: DataFrame, statements: DataFrame, group: str = B.DEFAULT_GROUP) -> DataFrame:
+    """Debtors' statement files that are older than open invoices in the balance a run would state.
+
+    Invoices are summed by customer and day before they meet the files, so a customer with
+    very many is some hundred rows by then.
+    """
+    once = B.filter_open_invoices(invoices).groupBy("inv_id", "inv_cu_id", "inv_date").agg(F.max(F.col("inv_total") - F.col("inv_paid")).alias("amount"))
+    days = once.groupBy("inv_cu_id", "inv_date").agg(F.count("*").alias("n"), F.sum("amount").cast("decimal(38,4)").alias("amount"))
+    owners = B.filter_customer_group(customers, group).select("cu_id", statement_file_name(trim_customer_id(F.col("cu_id"))).alias("file_name")).distinct()
+    files = statements.where(F.col("length") > 0).select("path", "modification_time", file_name_of(F.col("path")).alias("file_name"))
+    newer = (F.col("inv_cu_id") == F.col("cu_id")) & (F.col("inv_date") > F.col("modification_time").cast("date"))
+    return owners.join(files, "file_name").join(days, newer).groupBy("cu_id", "path", "modification_time").agg(
+        F.sum("n").alias("newer_invoices"), F.sum("amount").cast("decimal(38,4)").alias("newer_amount"), F.max("inv_date").alias("newest_date")
+    )
+
+
+OUTDATED_STATEMENTS_SQL = """
+WITH c AS (SELECT DISTINCT cu_id FROM bill_customer WHERE p_grp_code = 'ECRE'),
+i AS (SELECT DISTINCT inv_id, inv_cu_id, inv_date, inv_total - inv_paid AS amount FROM inv_head WHERE inv_total > inv_paid),
+f AS (SELECT * FROM statement_file WHERE length > 0)
+SELECT cu_id, path, modification_time, count(*) AS newer_invoices, CAST(sum(amount) AS DECIMAL(38,4)) AS newer_amount, max(inv_date) AS newest_date
+FROM c JOIN f ON string_split(path, '/')[-1] = 'os_' || ltrim(cu_id, ' ') || '.pdf'
+JOIN i ON inv_cu_id = cu_id AND inv_date > CAST(modification_time AS DATE) GROUP BY ALL
+"""
+
+
+def _alike(text: Column) -> Column:
+    """Text without spaces at both ends and with a-z as A-Z."""
+    return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def unbilled_debts(customers: DataFrame, invoices: DataFrame, group: str = B.DEFAULT_GROUP) -> DataFrame:
+    """Open invoices that no run asks for, because an id or the group code is stored in another way.
+
+    ``group_amount`` is what only the group code keeps out; ``id_amount`` is what the
+    customer id does.
+    """
+    once = B.filter_open_invoices(invoices).groupBy("inv_id", "inv_cu_id").agg(F.max(F.col("inv_total") - F.col("inv_paid")).alias("amount"))
+    stored = once.groupBy("inv_cu_id").agg(F.count("*").alias("n"), F.sum("amount").alias("amount")).withColumn("alike", _alike(F.col("inv_cu_id")))
+    members = customers.where(_alike(F.col("p_grp_code")) == _alike(F.lit(group)))
+    exact = members.groupBy(F.col("cu_id").alias("inv_cu_id")).agg(F.max(F.col("p_grp_code") == group).alias("billed"))
+    known = members.select(_alike(F.col("cu_id")).alias("alike")).distinct()
+    missed = stored.join(exact, "inv_cu_id", "left").where(~F.coalesce("billed", F.lit(False))).join(known, "alike", "left_semi")
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,4)").alias(name)
+
+    return missed.groupBy(F.col("alike").alias("cu_id")).agg(
+        F.sum("n").alias("invoices"), total(F.col("amount"), "amount"),
+        total(F.when(F.col("billed").isNotNull(), F.col("amount")), "group_amount"), total(F.when(F.col("billed").isNull(), F.col("amount")), "id_amount"),
+    )
+
+
+UNBILLED_DEBTS_SQL = """
+WITH c AS (SELECT cu_id, p_grp_code = 'ECRE' AS exact, regexp_replace(cu_id, '^ +| +$', '', 'g') AS bare FROM bill_customer
+           WHERE regexp_full_match(p_grp_code, ' *[Ee][Cc][Rr][Ee] *')),
+i AS (SELECT DISTINCT inv_id, inv_cu_id, inv_total - inv_paid AS a, regexp_replace(inv_cu_id, '^ +| +$', '', 'g') AS bare FROM inv_head WHERE inv_total > inv_paid),
+m AS (SELECT a, translate(bare, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS cu_id, inv_cu_id IN (SELECT cu_id FROM c) AS by_group FROM i
+      WHERE inv_cu_id NOT IN (SELECT cu_id FROM c WHERE exact))
+SELECT cu_id, count(*) AS invoices, CAST(sum(a) AS DECIMAL(38,4)) AS amount, CAST(coalesce(sum(a) FILTER (by_group), 0) AS DECIMAL(38,4)) AS group_amount,
+       CAST(coalesce(sum(a) FILTER (NOT by_group), 0) AS DECIMAL(38,4)) AS id_amount
+FROM m WHERE cu_id IN (SELECT translate(bare, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') FROM c) GROUP BY cu_id
+"""

@@ -163,6 +163,41 @@ def run_to_run_changes(log: DataFrame, billing_run: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(history: DataFrame) -> DataFrame:
+    """Why messages failed, how often, and how many of those customers were reached later in the same run.
+
+    Entries that put recipient and customer before the error count under the error alone.
+    Only the first line of an error matters.  Rows are counted by cause and run first, so
+    that the most frequent cause is never one group.
+    """
+    rows = history.dropDuplicates()
+    named = F.concat(F.lit(" for cu_id "), F.col("cu_id"), F.lit(": "))
+    place = F.when(F.col("detail").startswith("Failed to send email to "), F.position(named, F.col("detail")))
+    error = F.when(place > 0, F.substring(F.col("detail"), place + F.char_length(named), F.char_length("detail"))).otherwise(F.col("detail"))
+    failed = rows.where(F.col("status") == "failed").withColumn("cause", F.regexp_extract(error, r"^[^\r\n]*", 0))
+    sent = rows.where(F.col("status") == "sent").groupBy("run_id", "cu_id").agg(F.max("ts").alias("last_sent"))
+    by_run = failed.join(sent, ["run_id", "cu_id"], "left").groupBy("cause", "run_id").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.when(F.col("last_sent") > F.col("ts"), 1)).alias("reached"),
+    )
+    return by_run.groupBy("cause").agg(
+        F.sum("n").alias("failures"), F.count("run_id").alias("runs"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("reached").alias("reached_later"),
+    )
+
+
+#: Over the table of the whole history, as the view ``history``.
+FAILURE_CAUSES_SQL = r"""
+WITH h AS (SELECT DISTINCT * FROM history),
+f AS (SELECT *, CASE WHEN starts_with(detail, 'Failed to send email to ') AND contains(detail, ' for cu_id ' || cu_id || ': ')
+                     THEN substr(detail, strpos(detail, ' for cu_id ' || cu_id || ': ') + length(' for cu_id ' || cu_id || ': ')) ELSE detail END AS error
+      FROM h WHERE status = 'failed')
+SELECT regexp_extract(error, '^[^\r\n]*') AS cause, count(*) AS failures, count(DISTINCT run_id) AS runs, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (EXISTS (SELECT 1 FROM h WHERE h.status = 'sent' AND h.run_id = f.run_id AND h.cu_id = f.cu_id AND h.ts > f.ts)) AS reached_later
+FROM f GROUP BY cause
+"""
+
+
 def format_log_line(log: DataFrame) -> DataFrame:
     """Each row as a legacy text line: ``time - LEVEL - detail`` (ms truncated)."""
     # As text, since date_format would shift times that the session's zone skips.

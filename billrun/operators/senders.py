@@ -8,6 +8,8 @@ them.  Make these importable on the executors (ship the package with the job).
 
 from __future__ import annotations
 
+import datetime as dt
+import email.utils
 import smtplib
 import urllib.error
 import urllib.request
@@ -90,6 +92,20 @@ class SmtpSender:
                 self._session = None
 
 
+def _seconds(headers) -> float | None:
+    """The wait that a ``Retry-After`` header asks for: a number of seconds or a date."""
+    value = (headers.get("Retry-After") if headers else None) or ""
+    if value.strip().isdecimal():
+        return float(value)
+    try:
+        until = email.utils.parsedate_to_datetime(value)
+    except ValueError:
+        return None
+    if until.tzinfo is None:
+        until = until.replace(tzinfo=dt.timezone.utc)
+    return max(0.0, (until - dt.datetime.now(dt.timezone.utc)).total_seconds())
+
+
 class HttpJsonSender:
     """POSTs each stored payload, a JSON request body, to one API endpoint.
 
@@ -120,7 +136,7 @@ class HttpJsonSender:
             with self._open(request, timeout=self.timeout) as response:
                 status = int(getattr(response, "status", 200))
         except urllib.error.HTTPError as exc:
-            raise SendError(f"HTTP {exc.code} {exc.reason}", exc.code) from None
+            raise SendError(f"HTTP {exc.code} {exc.reason}", exc.code, _seconds(exc.headers)) from None
         except urllib.error.URLError as exc:
             raise SendError(f"connection failed: {exc.reason}") from None
         if status >= 400:

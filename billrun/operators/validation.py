@@ -34,8 +34,7 @@ def _decode_mime(message_bytes: bytes):
     from email.header import decode_header, make_header
 
     msg = email.message_from_bytes(message_bytes)
-    to = msg.get("To")
-    subject = str(make_header(decode_header(msg.get("Subject", ""))))
+    to, subject = (str(make_header(decode_header(msg.get(name, "")))) for name in ("To", "Subject"))
     body, attachment, attachments = None, None, 0
     for part in msg.walk():
         if part.is_multipart():

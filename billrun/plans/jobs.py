@@ -9,6 +9,7 @@ cluster's shared folder, so every call starts from the store as it is.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from billrun.operators import text_log as TL
 from billrun.operators import validation as V
 from billrun.operators.ordering import with_position
 from billrun.plans import runs as RUNS
+from billrun.plans.failover import failover_run
 from billrun.session import glob_exists, new_work_folder
 from billrun.sources import statements as S
 from billrun.sources.statements import statement_content, statement_index
@@ -295,13 +297,9 @@ def statement_run(
     """
     t = _tables(spark, folder)
     settings = RUNS.RunSettings.load(t.billing_run, run_id)
-    if store is None:
-        run_folder = run_store(spark, folder, run_id)
-    else:
-        run_folder = RUNS.RunStore.in_folder(spark, store, earlier_logs=[table_path(folder, "delivery_log")])
     events = RUNS.statement_run(
         spark, t.bill_customer, t.inv_head, t.statement_file, settings,
-        run_folder, D.SimulatedSender, int(concurrency),
+        _store(spark, folder, run_id, store), D.SimulatedSender, int(concurrency),
     )
     return RUNS.run_result(events)
 
@@ -340,11 +338,8 @@ def statement_run_catch_up(spark: SparkSession, folder: str, store: str | None =
     month, attempt = "202701", f"catch-up-{uuid.uuid4().hex[:12]}"
     t = _tables(spark, folder)
     settings = RUNS.RunSettings.load(t.billing_run, "run-202701-raw")
-    if store is None:
-        run_folder = run_store(spark, folder, "catch-up")
-    else:
-        run_folder = RUNS.RunStore.in_folder(spark, store, earlier_logs=[table_path(folder, "delivery_log")])
-    files = read_table(spark, folder, "monthly_statement").where(F.col("path").startswith(DP.month_folder(month)))
+    run_folder = _store(spark, folder, "catch-up", store)
+    files = DP.month_statements(read_table(spark, folder, "monthly_statement"), month)
     events = RUNS.statement_run(
         spark, t.bill_customer, t.inv_head, files, settings, run_folder, D.SimulatedSender, int(concurrency), attempt,
         among=RUNS.unreached_customers(run_folder.log.read(), settings), expected_path=DP.month_file(month, F.col("cu_id")),
@@ -376,8 +371,9 @@ def build_outboxes(spark: SparkSession, folder: str, run_ids, store: RUNS.RunSto
     """Prepare the given runs in ``store`` and return their outbox rows."""
     t = _tables(spark, folder)
     settings = [RUNS.RunSettings.load(t.billing_run, run_id) for run_id in run_ids]
-    RUNS.prepare_runs(spark, t.bill_customer, t.inv_head, t.statement_file, settings, store, "outbox")
-    return RUNS.read_outbox(spark, store.outbox_path).where(F.col("run_id").isin(*run_ids))
+    attempt = f"outbox-{uuid.uuid4().hex[:12]}"
+    RUNS.prepare_runs(spark, t.bill_customer, t.inv_head, t.statement_file, settings, store, attempt)
+    return RUNS.read_outbox(spark, store.outbox_path, attempt=attempt)
 
 
 def outbox(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
@@ -400,49 +396,87 @@ def build_outbox_mime(spark: SparkSession, folder: str) -> DataFrame:
     return build_outboxes(spark, folder, ["run-202702-mime"], run_store(spark, folder, "outbox-mime"))
 
 
-def _dispatch_runs(spark: SparkSession, folder: str, run_ids, label: str) -> DataFrame:
-    store = run_store(spark, folder, label)
+def _dispatch_runs(
+    spark: SparkSession, folder: str, run_ids, store: RUNS.RunStore, concurrency: int, sender: D.SenderFactory = D.SimulatedSender, **pace
+) -> DataFrame:
     outbox = build_outboxes(spark, folder, run_ids, store)
     log_days = RUNS.run_log_days(read_table(spark, folder, "billing_run"))
-    outcomes = RUNS.dispatch_and_log(outbox, store, log_days, D.SimulatedSender, SENDERS)
-    return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
+    return RUNS.dispatch_and_log(outbox, store, log_days, sender, int(concurrency), **pace)
 
 
-def dispatch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def dispatch_outcomes(spark: SparkSession, folder: str, concurrency: int = SENDERS) -> DataFrame:
     """Dispatch the three February outboxes once each through the stand-in sender."""
-    return _dispatch_runs(spark, folder, FEBRUARY_RUNS, "dispatch")
+    return _dispatch_runs(spark, folder, FEBRUARY_RUNS, run_store(spark, folder, "dispatch"), concurrency).select(*D.REPORTED)
 
 
-def sink_smtp(spark: SparkSession, folder: str) -> DataFrame:
+def sink_smtp(spark: SparkSession, folder: str, concurrency: int = SENDERS) -> DataFrame:
     """Dispatch the mime outbox, one session per worker, with the stand-in sender."""
-    return _dispatch_runs(spark, folder, ["run-202702-mime"], "sink-mime")
+    return _dispatch_runs(spark, folder, ["run-202702-mime"], run_store(spark, folder, "sink-mime"), concurrency).select(*D.REPORTED)
 
 
-def sink_mail_api_raw(spark: SparkSession, folder: str) -> DataFrame:
+def sink_mail_api_raw(spark: SparkSession, folder: str, concurrency: int = SENDERS) -> DataFrame:
     """Dispatch the raw outbox with the stand-in sender."""
-    return _dispatch_runs(spark, folder, ["run-202702-raw"], "sink-raw")
+    return _dispatch_runs(spark, folder, ["run-202702-raw"], run_store(spark, folder, "sink-raw"), concurrency).select(*D.REPORTED)
 
 
-def sink_mail_api_json(spark: SparkSession, folder: str) -> DataFrame:
+def sink_mail_api_json(spark: SparkSession, folder: str, concurrency: int = SENDERS) -> DataFrame:
     """Dispatch the JSON outbox with the stand-in sender."""
-    return _dispatch_runs(spark, folder, ["run-202702-json"], "sink-json")
+    return _dispatch_runs(spark, folder, ["run-202702-json"], run_store(spark, folder, "sink-json"), concurrency).select(*D.REPORTED)
+
+
+def _store(spark: SparkSession, folder: str, label: str, store: str | None) -> RUNS.RunStore:
+    """The named store, or a fresh one, over the folder's delivery log."""
+    if store is None:
+        return run_store(spark, folder, label)
+    return RUNS.RunStore.in_folder(spark, store, earlier_logs=[table_path(folder, "delivery_log")])
+
+
+def statement_run_throttled(
+    spark: SparkSession, folder: str, store: str | None = None, concurrency: int = SENDERS, wait: float = 0.01
+) -> DataFrame:
+    """The February JSON run through a service that limits its rate; one row for each attempt.
+
+    A sender that is told to slow down hands over nothing for ``wait`` seconds (short
+    here, for a stand-in service) and then tries the same message again.  A later call
+    with the same ``store`` skips what was sent.
+    """
+    sender = functools.partial(D.SimulatedSender, reject_code=550, limit_every=11)
+    outcomes = _dispatch_runs(
+        spark, folder, ["run-202702-json"], _store(spark, folder, "throttled", store), concurrency, sender, wait=float(wait), tries=None
+    )
+    return outcomes.select("run_id", "message_id", "cu_id", "recipient", "attempt", "status", "status_code")
+
+
+def statement_run_failover(spark: SparkSession, folder: str, store: str | None = None, concurrency: int = SENDERS) -> DataFrame:
+    """February's statements over the raw channel, then JSON, then mime, until one delivers.
+
+    A later call with the same ``store`` leaves out whom any channel reached.
+    """
+    t = _tables(spark, folder)
+    runs = [RUNS.RunSettings.load(t.billing_run, run_id) for run_id in FEBRUARY_RUNS]
+    senders = [functools.partial(D.SimulatedSender, reject_every=n) for n in (3, 5, 2)]
+    return failover_run(
+        spark, t.bill_customer, t.inv_head, t.statement_file, list(zip(runs, senders)), _store(spark, folder, "failover", store), int(concurrency)
+    )
 
 
 # --------------------------------------------------------------- messages
 
 
+def _ready_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ready debtors (no override) with recipient and file name."""
+    return M.ready_rows(_balances(spark, folder), _index(spark, folder)).withColumn("recipient", F.col("email"))
+
+
 def _ready(spark: SparkSession, folder: str) -> DataFrame:
-    """Ready debtors (no override) with recipient, file name and statement bytes."""
-    t = _tables(spark, folder)
-    ready = M.ready_rows(B.balance_due(t.bill_customer, t.inv_head, GROUP),
-                         statement_index(t.statement_file))
-    return S.attach_statements(ready, t.statement_file).withColumn("recipient", F.col("email"))
+    """Ready debtors with their statement bytes too."""
+    return S.attach_statements(_ready_rows(spark, folder), read_table(spark, folder, "statement_file"))
 
 
 def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope of each ready JSON-run message."""
     run = _run_row(spark, folder, "run-202702-json")
-    return _ready(spark, folder).select(
+    return _ready_rows(spark, folder).select(
         *KEYS, MSG.envelope(run, F.col("recipient"), F.col("balance_due")).alias("envelope")
     )
 
@@ -682,16 +716,19 @@ def compact_statement_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/statements")
 
 
-def scan_sql_table(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
-    """The invoice table in ``parts`` ranges of ``inv_id``, from one scan."""
-    return read_table(spark, folder, "inv_head").repartitionByRange(parts, "inv_id")
+def scan_sql_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice table with its declared types, read in parallel.
+
+    From a live database, ``sources.jdbc`` reads it in ranges of ``inv_id``.
+    """
+    return read_table(spark, folder, "inv_head")
 
 
 #: Invoices are summed before they meet customers, so that a customer with very many is one row by then.
 TEST_MODE_BALANCE_SQL = """
 WITH owed AS (
   SELECT inv_cu_id, SUM(inv_total - inv_paid) AS amount
-  FROM {inv_head} WHERE inv_paid < inv_total GROUP BY inv_cu_id
+  FROM {inv_head} WHERE inv_total > inv_paid GROUP BY inv_cu_id
 ), billed AS (
   SELECT cu_id AS stored_id, num, bill_name, greeting, email, COUNT(*) AS copies
   FROM {bill_customer} WHERE p_grp_code = 'ECRE' GROUP BY ALL
@@ -758,6 +795,23 @@ def check_month_statements(spark: SparkSession, folder: str) -> DataFrame:
     return DP.suspect_statements(_balances(spark, folder), files, runs, "202702", "202701", "run-202701-raw")
 
 
+def outdated_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """ECRE debtors whose statement file is older than invoices in their balance."""
+    t = _tables(spark, folder)
+    return DP.outdated_statements(t.bill_customer, t.inv_head, t.statement_file)
+
+
+def unbilled_debts(spark: SparkSession, folder: str) -> DataFrame:
+    """Open invoices of ECRE customers that no run asks for."""
+    t = _tables(spark, folder)
+    return DP.unbilled_debts(t.bill_customer, t.inv_head)
+
+
+def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why messages failed over the whole sending history, old text logs included."""
+    return L.failure_causes(migrate_legacy_logs(spark, folder))
+
+
 def run_send_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Sending speed, busiest minute and longest pause of every attempt of a run."""
     return DP.send_pace(_log(spark, folder))
@@ -766,17 +820,20 @@ def run_send_pace(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_legacy_logs(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """One table of the whole sending history: the delivery log and the old text logs' entries.
 
-    ``history`` is the table to write, partitioned by log day; a new one without it.  Text
-    log files that the table holds already are skipped, so migrating again adds nothing.
+    ``history`` is the table to write, partitioned by log day; a new one without it.
+    Entries that the table holds already are skipped, so migrating again adds nothing,
+    and completes what an earlier call left half done.
     """
     history = history or new_work_folder(spark, "history")
     if not glob_exists(spark, f"{history}/_SUCCESS"):
         _log(spark, folder).write.mode("overwrite").partitionBy("log_day").parquet(history)
     held = spark.read.schema(schemas.DELIVERY_LOG).parquet(history)
     entries = TL.ingest_text_log(read_table(spark, folder, "mail_log_text")).where("status is not null")
-    new = entries.join(held.select(F.col("run_id").alias("file_name")).distinct(), "file_name", "left_anti").select(
+    entries = entries.select(
         "ts", "level", F.col("file_name").alias("run_id"), F.lit(None).cast("string").alias("message_id"), "cu_id", "recipient", "status",
         F.lit(None).cast("int").alias("status_code"), F.col("message").alias("detail"), F.regexp_extract("file_name", r"(\d{8})[^/]*$", 1).alias("log_day"),
     )
-    new.write.mode("append").partitionBy("log_day").parquet(history)
+    # An entry that a log repeats stays as often as the log has it.
+    known = held.join(entries.select("run_id").distinct(), "run_id", "left_semi").select(*entries.columns)
+    entries.exceptAll(known).write.mode("append").partitionBy("log_day").parquet(history)
     return spark.read.schema(schemas.DELIVERY_LOG).parquet(history)

@@ -21,6 +21,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +33,8 @@ from billrun.operators import balances as B
 from billrun.operators import delivery as D
 from billrun.operators import matching as M
 from billrun.operators import messages as MSG
-from billrun.session import glob_exists
-from billrun.sources.statements import statement_picks
+from billrun.session import glob_exists, glob_paths, touch
+from billrun.sources.statements import ContentReader, contents_from, statement_picks, with_content
 
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
 
@@ -109,13 +110,15 @@ def select_candidates(debtors: DataFrame, settings: RunSettings) -> DataFrame:
         recipient = F.lit(settings.recipient_override)
     else:
         recipient = F.col("email")
-    return debtors.withColumn("recipient", recipient).withColumn(
-        "message_id",
-        ids.message_id(
-            F.lit(settings.run_id), F.lit(settings.channel), F.col("stored_id"),
-            F.col("num"), F.col("bill_name"), F.col("greeting"), F.col("email"),
-        ),
-    ).withColumn("run_id", F.lit(settings.run_id))
+    return debtors.withColumn("recipient", recipient).withColumn("message_id", message_id_for(settings)).withColumn(
+        "run_id", F.lit(settings.run_id)
+    )
+
+
+def message_id_for(settings: RunSettings) -> Column:
+    """The id of a run's message to a debtor row: the same whenever the run is tried."""
+    debtor = [F.col(c) for c in ("stored_id", "num", "bill_name", "greeting", "email")]
+    return ids.message_id(F.lit(settings.run_id), F.lit(settings.channel), *debtor)
 
 
 def run_events(log: DataFrame, settings: RunSettings) -> DataFrame:
@@ -129,11 +132,10 @@ def unreached_customers(log: DataFrame, settings: RunSettings) -> DataFrame:
     return run_events(log, settings).groupBy("cu_id").agg(reached.alias("reached")).where("not reached").select("cu_id")
 
 
-def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``file_name``, the chosen statement file and the pre-send ``status``.
+def locate_statements(debtors: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``file_name`` and the file found under it: ``statement_path`` and ``statement_time``, else null.
 
-    ``statement_path`` and ``statement_time`` name the file a ready row's
-    message attaches (one per file name, from names and sizes only), so its
+    One file is chosen for each name, from names, sizes and times only, so that its
     bytes can later be fetched by a direct join.
     """
     picks = statement_picks(files).select(
@@ -141,33 +143,36 @@ def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
         F.col("path").alias("statement_path"),
         F.col("modification_time").alias("statement_time"),
     )
-    flagged = M.with_file_name(candidates).join(picks, "file_name", "left")
-    has_statement = F.col("statement_path").isNotNull()
-    return flagged.withColumn("status", M.pre_send_status(F.col("recipient"), has_statement))
+    return M.with_file_name(debtors).join(picks, "file_name", "left")
 
 
-def build_outbox(ready: DataFrame, files: DataFrame, settings: RunSettings) -> DataFrame:
-    """Outbox rows of ready candidates: bytes joined last, payload per channel.
+def classify_candidates(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """Candidates with their statement file and pre-send ``status``."""
+    located = candidates if "statement_path" in candidates.columns else locate_statements(candidates, files)
+    return located.withColumn("status", M.pre_send_status(F.col("recipient"), F.col("statement_path").isNotNull()))
+
+
+def build_outboxes(ready: list[tuple[DataFrame, RunSettings]], contents: ContentReader) -> DataFrame:
+    """Outbox rows of the ready candidates of several runs: bytes joined last, payload per channel.
 
     ``ready`` rows carry ``statement_path`` and ``statement_time`` from
-    ``classify_candidates``; ``files`` is the statement listing, and only the
-    chosen files' bytes are read.
+    ``classify_candidates``.  Only those files' bytes are joined, once for all runs.
     """
-    content = files.select(
-        F.col("path").alias("_path"), F.col("modification_time").alias("_time"), "content"
-    )
-    same_file = (ready["statement_path"] == content["_path"]) & ready["statement_time"].eqNullSafe(
-        content["_time"]
-    )
-    with_bytes = ready.join(content, same_file, "inner")
-    body = MSG.payload(
-        settings, F.col("recipient"), F.col("greeting"), F.col("balance_due"),
-        F.col("content"), F.col("file_name"), F.col("cu_id"),
-    )
-    return with_bytes.select(
-        "message_id", "cu_id", "recipient", body.alias("payload"),
-        F.lit(settings.run_id).alias("run_id"), F.lit(settings.channel).alias("channel"),
-    )
+    needed = ["run_id", "message_id", "cu_id", "recipient", "greeting", "balance_due", "file_name", "statement_path", "statement_time"]
+    rows = functools.reduce(DataFrame.unionByName, [r.select(*needed) for r, _ in ready])
+    of_run = [
+        F.when(F.col("run_id") == run.run_id, F.struct(
+            MSG.payload(run, F.col("recipient"), F.col("greeting"), F.col("balance_due"), F.col("content"), F.col("file_name"), F.col("cu_id"))
+            .alias("payload"), F.lit(run.channel).alias("channel"),
+        )) for _, run in ready
+    ]
+    built = with_content(rows, contents, "statement_path", "statement_time").withColumn("built", F.coalesce(*of_run))
+    return built.select("message_id", "cu_id", "recipient", "built.payload", "run_id", "built.channel")
+
+
+def build_outbox(ready: DataFrame, files: DataFrame, settings: RunSettings) -> DataFrame:
+    """Outbox rows of one run, with the bytes from the statement listing."""
+    return build_outboxes([(ready, settings)], contents_from(files))
 
 
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
@@ -210,6 +215,33 @@ def events_to_log(events: DataFrame, log_day: str) -> DataFrame:
     )
 
 
+def write_manifest(
+    spark: SparkSession, debtors: DataFrame, files: DataFrame, settings: RunSettings, store: RunStore, attempt: str
+) -> DataFrame:
+    """Write and return a run's candidates with status and message id.
+
+    ``debtors`` are the balances of the run's group (``balances.debtor_balances``).
+    Outcomes of earlier attempts of the run that never reached the log are
+    logged first, so their sends count as done.
+    """
+    run_days = spark.createDataFrame([(settings.run_id, settings.log_day)], "run_id string, log_day string")
+    log_earlier_attempts(spark, store.log, store.attempt_folder(settings.run_id, "*"), run_days)
+    candidates = classify_candidates(select_candidates(debtors, settings), files)
+    remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
+    manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
+    remaining.write.parquet(manifest_path)
+    return spark.read.parquet(manifest_path)
+
+
+def write_outboxes(
+    manifests: list[tuple[DataFrame, RunSettings]], contents: ContentReader, store: RunStore, attempt: str
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Write the outboxes of several runs in one pass; ``run_id -> (manifest, outbox)``, as read back."""
+    ready = [(manifest.where(F.col("status") == M.READY), run) for manifest, run in manifests]
+    write_outbox(build_outboxes(ready, contents), store.outbox_path, attempt)
+    return {run.run_id: (m, read_outbox(m.sparkSession, store.outbox_path, run.run_id, attempt)) for m, run in manifests}
+
+
 def prepare_run(
     spark: SparkSession,
     debtors: DataFrame,
@@ -217,25 +249,14 @@ def prepare_run(
     settings: RunSettings,
     store: RunStore,
     attempt: str,
+    contents: ContentReader | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write the run's manifest and outbox; return (manifest, outbox) as read back.
 
-    ``debtors`` are the balances of the run's group (``balances.debtor_balances``).
-    Outcomes of earlier attempts of the run that never reached the log are
-    logged first, so their sends count as done.
+    ``contents`` reads the statements' bytes, by default from ``files``.
     """
-    run_days = spark.createDataFrame([(settings.run_id, settings.log_day)], "run_id string, log_day string")
-    prior = recorded_outcomes(spark, f"{store.attempts_path}/run_id={settings.run_id}/attempt=*")
-    if prior is not None:
-        log_unlogged(store.log, prior, run_days)
-    candidates = classify_candidates(select_candidates(debtors, settings), files)
-    remaining = D.skip_logged_successes(candidates, run_events(store.log.read(), settings))
-    manifest_path = f"{store.attempt_folder(settings.run_id, attempt)}/manifest"
-    remaining.write.parquet(manifest_path)
-    manifest = spark.read.parquet(manifest_path)
-    outbox = build_outbox(manifest.where(F.col("status") == M.READY), files, settings)
-    write_outbox(outbox, store.outbox_path, attempt)
-    return manifest, read_outbox(spark, store.outbox_path, settings.run_id, attempt)
+    manifest = write_manifest(spark, debtors, files, settings, store, attempt)
+    return write_outboxes([(manifest, settings)], contents or contents_from(files), store, attempt)[settings.run_id]
 
 
 def prepare_runs(
@@ -247,24 +268,20 @@ def prepare_runs(
     store: RunStore,
     attempt: str,
 ) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Prepare several runs from one pass over the invoices.
+    """Prepare several runs from one pass over the invoices and one over the statements' bytes.
 
-    Balances of each billing group shared by several runs are computed once
-    and written; every run then selects its candidates from that table.  Returns
-    ``run_id -> (manifest, outbox)``.
+    Returns ``run_id -> (manifest, outbox)``.
     """
-    prepared = {}
-    groups = sorted({s.p_grp_code for s in settings})
-    for n, group in enumerate(groups):
+    manifests = []
+    for n, group in enumerate(sorted({s.p_grp_code for s in settings})):
         runs = [run for run in settings if run.p_grp_code == group]
         debtors = B.debtor_balances(customers, invoices, group)
         if len(runs) > 1:
             path = f"{store.folder}/debtors/attempt={attempt}/group={n}"
-            debtors.write.parquet(path)
+            locate_statements(debtors, files).write.parquet(path)
             debtors = spark.read.parquet(path)
-        for run in runs:
-            prepared[run.run_id] = prepare_run(spark, debtors, files, run, store, attempt)
-    return prepared
+        manifests += [(write_manifest(spark, debtors, files, run, store, attempt), run) for run in runs]
+    return write_outboxes(manifests, contents_from(files), store, attempt)
 
 
 def statement_run(
@@ -277,9 +294,10 @@ def statement_run(
     sender_factory: D.SenderFactory,
     concurrency: int = 4,
     attempt: str | None = None,
-    per_second: float | None = None,
     among: DataFrame | None = None,
     expected_path: Column | None = None,
+    contents: ContentReader | None = None,
+    **pace,
 ) -> DataFrame:
     """Run one statement run end to end and return its events.
 
@@ -287,15 +305,16 @@ def statement_run(
     The same events are appended to the delivery log.  ``among`` (``cu_id``)
     leaves all other customers out.  ``expected_path`` is where a customer's
     statement should lie, for the log; by default in the statement folder.
+    ``contents`` reads the statements' bytes, by default from ``files``.
+    ``pace`` goes to ``delivery.dispatch``: ``per_second``, ``wait`` and ``tries``.
     """
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     debtors = B.debtor_balances(customers, invoices, settings.p_grp_code)
     if among is not None:
         debtors = debtors.join(among, "cu_id", "left_semi")
-    manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt)
+    manifest, outbox = prepare_run(spark, debtors, files, settings, store, attempt, contents)
     folder = store.attempt_folder(settings.run_id, attempt)
-    outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes",
-                          per_second=per_second)
+    outcomes = D.dispatch(outbox, sender_factory, concurrency, f"{folder}/outcomes", **pace)
     presend = manifest.where(F.col("status") != M.READY).select(
         F.localtimestamp().alias("ts"), "run_id", "message_id", "cu_id", "recipient", "status",
         F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("error"),
@@ -309,6 +328,7 @@ def statement_run(
     events_to_log(presend.unionByName(sent), settings.log_day).write.parquet(events_path)
     events = spark.read.schema(schemas.DELIVERY_LOG).parquet(events_path)
     store.log.append(events)
+    mark_logged(spark, folder)
     return events
 
 
@@ -336,24 +356,44 @@ def outcome_log_rows(outcomes: DataFrame, log_days: DataFrame) -> DataFrame:
     )
 
 
-def recorded_outcomes(spark: SparkSession, attempts: str) -> DataFrame | None:
-    """Outcomes recorded under the attempt folders matching the glob ``attempts``:
+#: Marks an attempt whose outcomes are all in the log.
+LOGGED = "_logged"
+
+
+def mark_logged(spark: SparkSession, attempt_folder: str) -> None:
+    """Spare later attempts the reading of this one's outcomes."""
+    touch(spark, f"{attempt_folder}/{LOGGED}")
+
+
+def recorded_outcomes(spark: SparkSession, attempts: str | list[str]) -> DataFrame | None:
+    """Outcomes recorded under the attempt folders matching the glob ``attempts`` (or listed there):
     committed outcome tables and the send journals of attempts that died while
     sending.  None when there are none."""
     frames = []
-    if glob_exists(spark, f"{attempts}/outcomes/*.parquet"):
-        frames.append(spark.read.schema(schemas.OUTCOME).parquet(f"{attempts}/outcomes"))
-    if glob_exists(spark, f"{attempts}/_journal-outcomes/*/*.parquet"):
-        frames.append(
-            spark.read.schema(schemas.OUTCOME).option("recursiveFileLookup", "true")
-            .parquet(f"{attempts}/_journal-outcomes")
-        )
+    folders = [attempts] if isinstance(attempts, str) else attempts
+    tables = [f"{a}/outcomes" for a in folders if glob_exists(spark, f"{a}/outcomes/*.parquet")]
+    if tables:
+        frames.append(spark.read.schema(schemas.OUTCOME).parquet(*tables))
+    journals = [f"{a}/_journal-outcomes" for a in folders if glob_exists(spark, f"{a}/_journal-outcomes/*/*.parquet")]
+    if journals:
+        frames.append(spark.read.schema(schemas.OUTCOME).option("recursiveFileLookup", "true").parquet(*journals))
     if not frames:
         return None
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.dropDuplicates(["message_id", "ts"])
+    return functools.reduce(DataFrame.unionByName, frames).dropDuplicates(["message_id", "ts"])
+
+
+def log_earlier_attempts(spark: SparkSession, log: D.DeliveryLog, attempts: str, log_days: DataFrame) -> None:
+    """Log what earlier attempts sent and did not log, and mark them.
+
+    Only unmarked attempts are read, those that broke off: usually none.
+    """
+    marked = set(glob_paths(spark, f"{attempts}/{LOGGED}"))
+    unmarked = [a for a in glob_paths(spark, attempts) if f"{a}/{LOGGED}" not in marked]
+    found = recorded_outcomes(spark, unmarked) if unmarked else None
+    if found is not None:
+        log_unlogged(log, found, log_days)
+        for folder in unmarked:
+            mark_logged(spark, folder)
 
 
 def runs_log(log: D.DeliveryLog, rows: DataFrame) -> DataFrame:
@@ -386,24 +426,23 @@ def dispatch_and_log(
     sender_factory: D.SenderFactory,
     concurrency: int,
     attempt: str | None = None,
-    per_second: float | None = None,
+    **pace,
 ) -> DataFrame:
     """Dispatch an outbox, skipping logged successes, and append the outcomes to the log.
 
     Outcomes and send journals of earlier dispatch attempts in the store that
     never reached the log are logged first.  Running it again on the same
-    store hands over only what was not sent.
+    store hands over only what was not sent.  ``pace`` goes to ``delivery.dispatch``:
+    ``per_second``, ``wait`` and ``tries``.
     """
     attempts = f"{store.attempts_path}/dispatch"
-    prior = recorded_outcomes(outbox.sparkSession, f"{attempts}/attempt=*")
-    if prior is not None:
-        log_unlogged(store.log, prior, log_days)
+    log_earlier_attempts(outbox.sparkSession, store.log, f"{attempts}/attempt=*", log_days)
     attempt = attempt or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     logged = runs_log(store.log, outbox)
     outcomes = D.dispatch(outbox, sender_factory, concurrency,
-                          f"{attempts}/attempt={attempt}/outcomes", log=logged,
-                          per_second=per_second)
+                          f"{attempts}/attempt={attempt}/outcomes", log=logged, **pace)
     store.log.append(outcome_log_rows(outcomes, log_days))
+    mark_logged(outbox.sparkSession, f"{attempts}/attempt={attempt}")
     return outcomes
 
 

@@ -113,6 +113,7 @@ OUTCOME = T.StructType([
     T.StructField("status_code", T.IntegerType()),
     T.StructField("detail", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("attempt", T.IntegerType()),
 ])
 
 CUSTOMER_KEYS = ["cu_id", "num", "bill_name", "greeting", "email"]

@@ -44,8 +44,8 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark's file systems give it."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    p, fs = _hadoop(spark, path)
+    return fs.makeQualified(p).toString()
 
 
 def store_filesystem(path: str):
@@ -60,13 +60,27 @@ def store_filesystem(path: str):
     return fs.FileSystem.from_uri("s3" + path[len("s3a"):] if path.startswith("s3a://") else path)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, as Spark has them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    p, fs = _hadoop(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(p) or []]
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a Hadoop glob pattern."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return bool(glob_paths(spark, pattern))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    p, fs = _hadoop(spark, path)
+    fs.create(p, True).close()
 
 
 def check_no_speculation(spark: SparkSession) -> None:

@@ -9,15 +9,22 @@ such as a compacted archive.  Deciding who gets mail only needs the file index
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun import schemas
+from billrun.operators.prefilter import may_match
 
 STATEMENT_PREFIX = "os_"
 STATEMENT_SUFFIX = ".pdf"
 
 
+#: Reads ``path, modification_time, content`` of the files whose ``path`` a table names.
+ContentReader = Callable[[DataFrame], DataFrame]
+
+
 def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """A live folder as ``path, modification_time, length, content``.
 
@@ -28,18 +35,37 @@ def read_statement_folder(spark: SparkSession, folder: str, pattern: str = "*")
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schemas.STATEMENT_FILE)
-    df = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
-    return df.select(
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        "length",
-        "content",
-    )
+    return _read_files(spark, folder, pattern)
+
+
+def _read_files(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").load(paths)
+    written = F.col("modificationTime").cast("timestamp_ntz").alias("modification_time")
+    return files.select("path", written, "length", "content")
+
+
+def contents_from(files: DataFrame) -> ContentReader:
+    """Contents from a listing: rows that nobody wants are dropped where they are read, before any join moves them."""
+
+    def read(wanted: DataFrame) -> DataFrame:
+        return files.where(may_match(F.col("path"), wanted, "path")).select("path", "modification_time", "content")
+
+    return read
+
+
+def contents_from_folder(spark: SparkSession, folder: str, few: int = 10_000) -> ContentReader:
+    """Contents from a live folder, which has to open a file to read it.
+
+    Up to ``few`` wanted files are opened by their paths, and no other; for more, the folder is read through.
+    """
+
+    def read(wanted: DataFrame) -> DataFrame:
+        paths = [r.path for r in wanted.select("path").where("path is not null").distinct().limit(few + 1).collect()]
+        if 0 < len(paths) <= few:
+            return _read_files(spark, paths).select("path", "modification_time", "content")
+        return contents_from(read_statement_folder(spark, folder))(wanted)
+
+    return read
 
 
 def file_name_of(path: Column) -> Column:
@@ -101,14 +127,17 @@ def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner") ->
     the cluster once, in the final join on path and write time.
     """
     located = rows.join(statement_picks(files), "file_name", how)
-    content = files.select(
+    return with_content(located, contents_from(files), "path", "modification_time", how).drop("path", "modification_time")
+
+
+def with_content(rows: DataFrame, contents: ContentReader, path: str, time: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the ``content`` of the file that their columns ``path`` and ``time`` name."""
+    found = contents(rows.select(F.col(path).alias("path"))).select(
         F.col("path").alias("_path"), F.col("modification_time").alias("_time"), "content"
     )
     # a listing may lack write times: match them null-safely
-    same_file = (located["path"] == content["_path"]) & located["modification_time"].eqNullSafe(
-        content["_time"]
-    )
-    return located.join(content, same_file, how).drop("path", "modification_time", "_path", "_time")
+    same_file = (rows[path] == found["_path"]) & rows[time].eqNullSafe(found["_time"])
+    return rows.join(found, same_file, how).drop("_path", "_time")
 
 
 def statement_by_name(files: DataFrame) -> DataFrame:

@@ -55,8 +55,10 @@ def start_dispatch(
             prior.select("message_id"), "message_id", "left_anti")
         if not pending.isEmpty():
             path = f"{outcomes_root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}/outcomes"
-            D.dispatch(pending, sender_factory, concurrency, path,
-                       log=logged_before(runs_log(log, pending)))
+            logged = runs_log(log, pending)
+            # Earlier batches are only read if something might have been sent before.
+            repeats = pending.join(D.logged_successes(logged), ["run_id", "cu_id", "recipient"], "left_semi")
+            D.dispatch(pending, sender_factory, concurrency, path, log=None if repeats.isEmpty() else logged_before(logged))
         recorded = recorded_outcomes(spark, attempts)
         if recorded is not None:
             log_unlogged(log, recorded, log_days)

@@ -47,7 +47,7 @@ def stream_dispatch_outbox(spark: SparkSession, folder: str, work: str | None =
     )
     _drain(query)
     outcomes = SD.read_outcomes(spark, f"{work}/stream_outcomes")
-    return outcomes.select(*[c for c in D.OUTCOME_COLUMNS if c != "ts"])
+    return outcomes.select(*D.REPORTED)
 
 
 def stream_delivery_status_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

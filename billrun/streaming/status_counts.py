@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billrun.session import glob_paths
 from billrun.streaming.sources import committed
 
 
@@ -44,9 +45,6 @@ def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest version of the counts table."""
-    versions = spark.read.parquet(result_path)
-    latest = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, "batch_id", "left_semi").select(
-        "log_day", "status", "events", "failed_codes"
-    )
+    """The newest version of the counts table; older ones are not read."""
+    newest = max(glob_paths(spark, f"{result_path}/batch_id=*/_SUCCESS"), key=lambda path: int(path.split("batch_id=")[-1].split("/")[0]))
+    return spark.read.parquet(newest.removesuffix("/_SUCCESS")).select("log_day", "status", "events", "failed_codes")

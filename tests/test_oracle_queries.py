@@ -67,6 +67,8 @@ CASES = {
     "overstated_balances": (jobs.overstated_balances, DIS.OVERSTATED_BALANCES_SQL),
     "sent_statement_copies": (jobs.sent_statement_copies, DIS.SENT_COPIES_SQL),
     "check_month_statements": (jobs.check_month_statements, DIS.SUSPECT_STATEMENTS_SQL),
+    "outdated_statements": (jobs.outdated_statements, DIS.OUTDATED_STATEMENTS_SQL),
+    "unbilled_debts": (jobs.unbilled_debts, DIS.UNBILLED_DEBTS_SQL),
     "run_send_pace": (jobs.run_send_pace, DIS.SEND_PACE_SQL),
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from billrun.operators import balances as B
 from billrun.operators import log_reports as L
 from billrun.plans import jobs
 from billrun.plans import runs as RUNS
+from billrun.sources import statements as S
 from billrun.sources.tables import BillingTables
 from tests.conftest import store
 
@@ -34,6 +36,51 @@ def test_outbox_plans_run_without_python(spark):
         assert not [node for node in PYTHON_NODES if node in plan], plan
 
 
+def scans_of_content(plan: str) -> int:
+    return sum("FileScan" in line and "content" in line.split("ReadSchema")[-1] for line in plan.splitlines())
+
+
+def test_three_runs_read_the_statements_once(spark):
+    t = BillingTables.load(spark, store("sf0.001"))
+    debtors, ready = B.debtor_balances(t.bill_customer, t.inv_head), []
+    for run_id in jobs.FEBRUARY_RUNS:
+        settings = RUNS.RunSettings.load(t.billing_run, run_id)
+        ready.append((RUNS.classify_candidates(RUNS.select_candidates(debtors, settings), t.statement_file).where("status = 'ready'"), settings))
+    assert scans_of_content(plan_of(RUNS.build_outboxes(ready, S.contents_from(t.statement_file)))) == 1
+
+
+def test_unwanted_files_are_dropped_before_the_exchange(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = jobs.join_statement_content(spark, store("sf0.001"))
+        lines = plan_of(joined).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "content" in line.split("ReadSchema")[-1])
+        above = [line for line in reversed(lines[:scan]) if re.search(r"\b(Filter|Exchange)\b", line) and line.index("- ") < lines[scan].index("- ")]
+        assert "Filter" in above[0] and "getbit" in above[0] and "Exchange" in above[1]
+        rows = joined.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows == jobs.join_statement_content(spark, store("sf0.001")).count() > 0
+
+
+def test_envelopes_and_table_scan_move_no_bytes(spark):
+    assert scans_of_content(plan_of(jobs.build_envelope(spark, store("sf0.001")))) == 0
+    assert "Exchange" not in plan_of(jobs.scan_sql_table(spark, store("sf0.001")))
+
+
+def test_a_short_list_opens_only_its_files(spark, scratch):
+    for n in range(6):
+        with open(f"{scratch}/os_{n}.pdf", "wb") as file:
+            file.write(b"%d" % n)
+    files = S.read_statement_folder(spark, scratch)
+    wanted = files.where("path like '%os_2.pdf' or path like '%os_4.pdf'").select("path")
+    for few, opened in ((2, 2), (1, 6)):
+        found = S.contents_from_folder(spark, scratch, few)(wanted)
+        assert sorted(bytes(r.content) for r in found.collect()) == [b"2", b"4"]
+        assert len(found.inputFiles()) == opened
+
+
 def test_index_scan_reads_no_content(spark):
     plan = plan_of(jobs.classify_recipients(spark, store("sf0.001")))
     scans = [line for line in plan.splitlines() if "statement_file" in line]

@@ -6,11 +6,13 @@ import math
 import os
 import tempfile
 
+import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from billrun import schemas
+from billrun.operators import log_reports as L
 from billrun.operators import ordering
 from billrun.plans import jobs
 from billrun.sources import jdbc
@@ -141,3 +143,34 @@ def test_source_errors_fail_the_job(spark):
         jdbc.read_query(spark, url, "SELECT 1", {}).collect()
     with pytest.raises(Exception):
         jdbc.read_invoice_table(spark, url, "inv_head", {}, 1, 100, 4).collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failure_causes_match_sql_over_the_history(spark, folder, scratch):
+    history = f"{scratch}/history"
+    jobs.migrate_legacy_logs(spark, store(folder), history)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW history AS SELECT * FROM read_parquet('{history}/*/*.parquet', hive_types={{'log_day': VARCHAR}})")
+    want = con.execute(L.FAILURE_CAUSES_SQL).fetchall()
+    got = jobs.failure_causes(spark, store(folder)).collect()
+    assert len(want) > 1 and sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_migration_completes_what_broke_off(spark, scratch):
+    whole, half = f"{scratch}/whole", f"{scratch}/half"
+    rows = jobs.migrate_legacy_logs(spark, store("sf0.01"), whole)
+    legacy = rows.where("run_id like '/logs/%'")
+    # made up for the test: half of each text log arrived before the job broke off
+    jobs.read_table(spark, store("sf0.01"), "delivery_log").write.partitionBy("log_day").parquet(half)
+    legacy.where("crc32(detail) % 2 = 0").write.mode("append").partitionBy("log_day").parquet(half)
+    for _ in range(2):
+        again = jobs.migrate_legacy_logs(spark, store("sf0.01"), half)
+        assert again.count() == rows.count() and again.exceptAll(rows).isEmpty()
+
+
+def test_month_folder_leaves_out_files_below_it(spark):
+    from billrun.operators.disputes import month_statements
+
+    paths = ["202701/os_5.pdf", "202701/old/os_5.pdf", "202702/os_5.pdf", "2027010/os_5.pdf"]
+    files = spark.createDataFrame([(f"file:/data/billing/months/{p}",) for p in paths], "path string")
+    assert [r.path[-15:] for r in month_statements(files, "202701").collect()] == ["202701/os_5.pdf"]
