@@ -181,3 +181,55 @@ def test_odd_subjects_and_file_names_parse_back(spark):
         (att,) = [p for p in msg.walk() if p.get_content_disposition() == "attachment"]
         assert att.get_filename() == r.name
         assert att.get_payload(decode=True) == b"%PDF"
+
+
+def test_structured_messages_hold_their_values(spark, expected):
+    rows, runs = expected
+    run, folder = runs["run-202702-json"], store(FOLDER)
+
+    def envelope(email_, balance):
+        subject = f"{run.company} Statement {run.date_label} – Balance Due ${python_2dp(balance)}"
+        return run.sender, email_, run.reply_to, subject
+
+    def attachment(cu_id, content):
+        return [(base64.b64encode(content).decode(), f"Statement_{cu_id}.pdf", "application/pdf", "attachment")]
+
+    want = {k: (envelope(k[1], balance), attachment(k[0], content), greeting, balance) for k, (greeting, balance, content) in rows.items()}
+    envelopes = jobs.build_envelope(spark, folder).collect()
+    attachments = jobs.build_attachment(spark, folder).collect()
+    assert len(envelopes) == len(attachments) == len(rows)
+    assert all(tuple(r.envelope) == want[r.cu_id, r.email][0] for r in envelopes)
+    assert all([tuple(a) for a in r.attachments] == want[r.cu_id, r.email][1] for r in attachments)
+    messages = jobs.build_message_table(spark, folder).collect()
+    assert len(messages) == len(rows) and {r.body_type for r in messages} == {"text/html"}
+    for r in messages:
+        env, atts, greeting, balance = want[r.cu_id, r.envelope.recipient]
+        assert tuple(r.envelope) == env and [tuple(a) for a in r.attachments] == atts
+        name = html_escape("Customer" if greeting is None else greeting)
+        assert r.body == (f"<p>Dear {name}</p><p>Your {run.company} statement balance is <strong>${python_2dp(balance)}</strong>. "
+                          "Please see your invoice attached.</p>")
+
+
+def test_addresses_with_any_letters_parse_back_and_validate(spark):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from billrun.functions import mime
+    from billrun.operators.messages import raw_payload
+    from billrun.operators.validation import check_row
+
+    # addresses made up for the test
+    cases = ["jürgen@example.com", "Zoë Müller <zoë@bücher.example>", "plain@example.com", "名前" * 30 + "@example.com", "a@example.com; b@example.com"]
+    message = mime.mime_with_attachment(F.col("a"), F.col("a"), F.lit("s"), F.lit("b"), F.lit(b"%PDF").cast("binary"), F.lit("os_1.pdf"))
+    built = spark.createDataFrame([(c,) for c in cases], "a string").select("a", message.alias("mime"), raw_payload(message).alias("raw")).collect()
+    digest = hashlib.sha256(b"%PDF").hexdigest()
+    for r in built:
+        msg = email.message_from_string(r.mime)
+        assert [str(make_header(decode_header(msg[name]))) for name in ("To", "From")] == [r.a, r.a]
+        assert r.mime.partition("\r\n\r\n")[0].isascii()
+        for channel in ("mime", "raw"):
+            assert check_row(channel, r[channel], r.a, "s", "b", digest) is None
+            assert check_row(channel, r[channel], "other@example.com", "s", "b", digest) == "recipient"
+    # bytes that are no text in the header, made up for the test
+    assert check_row("mime", "To: j\udcfcrgen@example.com\r\nSubject: s\r\n\r\nb", "jürgen@example.com", "s", "b", digest) is not None

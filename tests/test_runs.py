@@ -439,3 +439,35 @@ def test_catch_up_sends_the_months_own_file_to_unreached_customers_once(spark, t
     reached = {r.cu_id for r in first if r.status == "sent"}
     second = jobs.statement_run_catch_up(spark, store(FOLDER), work).collect()
     assert sorted(r.message_id for r in second) == sorted(r.message_id for r in first if r.cu_id not in reached)
+
+
+def test_catch_up_ignores_a_newer_file_below_the_months_folder(spark, tables):
+    """The file of a run is the one that lies where the month keeps it, whatever lies deeper."""
+    from billrun.operators.disputes import month_statements
+
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202701-raw")
+    ready = jobs.classify_recipients(spark, store(FOLDER)).where("status = 'ready'").first()
+    month = "file:/data/billing/months/202701/"
+    files = spark.createDataFrame(
+        [(f"{month}os_{ready.cu_id}.pdf", dt.datetime(2026, 12, 30), 3, b"own"), (f"{month}old/os_{ready.cu_id}.pdf", dt.datetime(2027, 2, 1), 3, b"old")],
+        schemas.STATEMENT_FILE)
+    debtors = jobs._debtors(spark, store(FOLDER)).where(F.col("cu_id") == ready.cu_id)
+    located = RUNS.classify_candidates(RUNS.select_candidates(debtors, settings), month_statements(files, "202701"))
+    assert {r.statement_path for r in located.collect()} == {f"{month}os_{ready.cu_id}.pdf"}
+
+
+def test_resumed_run_tries_everyone_its_log_does_not_show_as_sent(spark, tables, scratch):
+    debtors = jobs.classify_recipients(spark, store(FOLDER))
+    # The January log with today's addresses, changed for the test: the stored ones have all been replaced since.
+    emails = debtors.groupBy("cu_id").agg(F.max("email").alias("email"))
+    log = tables.delivery_log.join(emails, "cu_id", "left").withColumn("recipient", F.coalesce("email", "recipient")).select(*tables.delivery_log.columns)
+    log.write.parquet(f"{scratch}/log")
+    st = RUNS.RunStore.in_folder(spark, f"{scratch}/store", earlier_logs=[f"{scratch}/log"])
+    sent = {(r.cu_id, r.recipient) for r in log.where("run_id = 'run-202701-raw' and status = 'sent'").collect()}
+    everyone = debtors.collect()
+    left = [(r.cu_id, r.email, expected_status(r)) for r in everyone if (r.cu_id, r.email) not in sent]
+    settings = RUNS.RunSettings.load(tables.billing_run, "run-202701-raw")
+    got = run(spark, tables, settings, st, tempfile.mkdtemp(prefix="billrun-rec-")).collect()
+    assert 0 < len(left) < len(everyone) and {r.run_id for r in got} == {"run-202701-raw"}
+    assert sorted((repr((r.cu_id, r.recipient, r.status)) for r in got)) == sorted(map(repr, left))
+    assert all(r.status_code == (202 if r.status == "sent" else None) for r in got)
