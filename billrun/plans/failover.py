@@ -54,7 +54,7 @@ def failover_run(
     for n, (run, sender) in enumerate(channels, 1):
         ready = left.withColumn("run_id", F.lit(run.run_id)).withColumn("message_id", RUNS.message_id_for(run))
         folder = store.attempt_folder(run.run_id, attempt)
-        RUNS.write_outbox(RUNS.build_outboxes([(ready, run)], contents_from(files)), store.outbox_path, attempt)
+        RUNS.write_outbox(RUNS.build_outboxes([(ready, run)], contents_from(files, RUNS.FEW)), store.outbox_path, attempt)
         outbox = RUNS.read_outbox(spark, store.outbox_path, run.run_id, attempt)
         outcomes = D.dispatch(outbox, sender, concurrency, f"{folder}/outcomes")
         store.log.append(RUNS.outcome_log_rows(outcomes, log_days))

@@ -758,7 +758,8 @@ def validate_outbox_payloads(spark: SparkSession, folder: str) -> DataFrame:
     # Hashed where they are read, so that no file's bytes cross the cluster.
     digests = t.statement_file.withColumn("content", F.sha2("content", 256))
     # A payload that no manifest row explains stays, and fails the check.
-    rows = S.attach_statements(_union(outboxes).join(_union(expected), "message_id", "left"), digests, "left")
+    listed = digests.select("path", "modification_time", "content")
+    rows = S.attach_statements(_union(outboxes).join(_union(expected), "message_id", "left"), digests, "left", lambda wanted: listed)
     return V.validate_payloads(rows.withColumnRenamed("content", "content_sha256"))
 
 

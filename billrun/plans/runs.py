@@ -36,6 +36,8 @@ from billrun.operators import messages as MSG
 from billrun.session import glob_exists, glob_paths, touch
 from billrun.sources.statements import ContentReader, contents_from, statement_picks, with_content
 
+#: Messages that Spark broadcasts to the statements: some 100 bytes each, 10 MB in all.
+FEW = 50_000
 RUN_RESULT_COLUMNS = ["run_id", "cu_id", "recipient", "status", "status_code", "message_id"]
 
 
@@ -256,7 +258,7 @@ def prepare_run(
     ``contents`` reads the statements' bytes, by default from ``files``.
     """
     manifest = write_manifest(spark, debtors, files, settings, store, attempt)
-    return write_outboxes([(manifest, settings)], contents or contents_from(files), store, attempt)[settings.run_id]
+    return write_outboxes([(manifest, settings)], contents or contents_from(files, FEW), store, attempt)[settings.run_id]
 
 
 def prepare_runs(
@@ -281,7 +283,7 @@ def prepare_runs(
             locate_statements(debtors, files).write.parquet(path)
             debtors = spark.read.parquet(path)
         manifests += [(write_manifest(spark, debtors, files, run, store, attempt), run) for run in runs]
-    return write_outboxes(manifests, contents_from(files), store, attempt)
+    return write_outboxes(manifests, contents_from(files, FEW), store, attempt)
 
 
 def statement_run(

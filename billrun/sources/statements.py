@@ -44,11 +44,18 @@ def _read_files(spark: SparkSession, paths: str | list[str], pattern: str = "*")
     return files.select("path", written, "length", "content")
 
 
-def contents_from(files: DataFrame) -> ContentReader:
-    """Contents from a listing: rows that nobody wants are dropped where they are read, before any join moves them."""
+def contents_from(files: DataFrame, few: int = 0) -> ContentReader:
+    """Contents from a listing: rows that nobody wants are dropped where they are read, before any join moves them.
+
+    Spark brings a short list of wanted files to the contents, which then stay where they
+    are.  Lists of up to ``few`` rows, which have to be counted first, are left to that.
+    """
 
     def read(wanted: DataFrame) -> DataFrame:
-        return files.where(may_match(F.col("path"), wanted, "path")).select("path", "modification_time", "content")
+        contents = files.select("path", "modification_time", "content")
+        if few and wanted.limit(few + 1).count() <= few:
+            return contents
+        return contents.where(may_match(F.col("path"), wanted, "path"))
 
     return read
 
@@ -119,7 +126,7 @@ def statement_picks(files: DataFrame) -> DataFrame:
     ).select("file_name", "pick.path", "pick.modification_time")
 
 
-def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner", contents: ContentReader | None = None) -> DataFrame:
     """``rows`` (which carry ``file_name``) with their statement's ``content``.
 
     Rows are matched to the chosen file of their name on the content-free
@@ -127,7 +134,7 @@ def attach_statements(rows: DataFrame, files: DataFrame, how: str = "inner") ->
     the cluster once, in the final join on path and write time.
     """
     located = rows.join(statement_picks(files), "file_name", how)
-    return with_content(located, contents_from(files), "path", "modification_time", how).drop("path", "modification_time")
+    return with_content(located, contents or contents_from(files), "path", "modification_time", how).drop("path", "modification_time")
 
 
 def with_content(rows: DataFrame, contents: ContentReader, path: str, time: str, how: str = "inner") -> DataFrame:
