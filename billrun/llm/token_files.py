@@ -26,8 +26,8 @@ from billrun.session import new_work_folder
 #: Ids after which a block ends; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, start long, doc_ids array<long>, lengths array<int>, bits int, ids binary"
-#: Words whose ids a Python worker remembers.
-MEMO_WORDS = 150_000
+#: Words after which a Python worker forgets those that it has not met since the last time.
+MEMO_WORDS = 400_000
 #: Documents whose new words are encoded together.
 TOGETHER = 128
 #: Words encoded in one call; their encodings take far more room than their ids.
@@ -71,7 +71,7 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.path, self.tokenizer = path, Tokenizer.from_file(path)
+        self.path, self.tokenizer, self.earlier = path, Tokenizer.from_file(path), {}
         self.model = self.tokenizer.model
         # What the model gets for each letter; none of these letters combine with each other.
         pieces = {c: self._pieces(f"a{c}a") for c in map(chr, range(LATIN)) if c.isalpha()}
@@ -107,8 +107,11 @@ class WordIds(dict):
     def texts(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self) > MEMO_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        self._learn([w for w in set(chain.from_iterable(split)) if w not in self])
+        new = [w for w in set(chain.from_iterable(split)) if w not in self]
+        self.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 

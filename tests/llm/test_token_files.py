@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from billrun.llm import token_files
 from billrun.llm.token_files import pack, read_token_files, unpack, word_ids, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -30,6 +31,18 @@ def test_words_give_the_ids_of_whole_texts():
         assert np.frombuffer(words.texts([(text or "").encode()])[0], "<u4").tolist() == whole
 
 
+def test_words_still_in_use_are_kept(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO_WORDS", 30)
+    words = token_files.WordIds(TOKENIZER)
+    learned, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: learned.extend(new) or learn(new))
+    for n in range(40):
+        text = f"often here w{n}a w{n}b w{n}c"
+        assert np.frombuffer(words.texts([text.encode()])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(words) + len(words.earlier) < 80
+    assert learned.count(b"often") == learned.count(b"here") == 1 and len(learned) == 122
+
+
 @pytest.mark.parametrize("block_ids", [1 << 18, 10])
 def test_files_hold_every_document(spark, scratch, block_ids):
     rows = [(7 * i % 100, t, "s") for i, t in enumerate(TEXTS * 3)] + [(None, "no id", None)]
