@@ -8,14 +8,16 @@ so any store that Spark reaches can hold them, and one block can be read alone.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, start long, doc_ids array<long>, lengths array<int>, bits int, ids binary"
 #: Words after which a Python worker forgets those that it has not met since the last time.
 MEMO_WORDS = 400_000
-#: Documents whose new words are encoded together.
-TOGETHER = 128
+#: Bytes of text, about, whose words are looked up together.
+TOGETHER = 1 << 22
 #: Words encoded in one call; their encodings take far more room than their ids.
 ENCODED_TOGETHER = 4096
 #: End of the Latin letters, before the first marks that combine with letters.
@@ -62,7 +64,7 @@ class WordIds(dict):
 
     A tokenizer that drops white space gives a text the ids of its words in turn.
     Each word is then encoded once and remembered.  Words of Latin letters, with or
-    without a mark at the end, go straight to the tokenizer's model, as far as the steps
+    without marks at the end, go straight to the tokenizer's model, as far as the steps
     before it treat each of their letters alone.
     """
 
@@ -79,7 +81,7 @@ class WordIds(dict):
         if any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
             self.letters = {}
         self.plain = frozenset(map(chr, self.letters))
-        self.marks = {mark: self._encode([mark])[0] for mark in ".,;:!?" if self._pieces(f"a{mark}") == ["a", mark]}
+        self.tail = functools.lru_cache(10_000)(self._tail)
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer hands to its model."""
@@ -90,29 +92,57 @@ class WordIds(dict):
     def _encode(self, words: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _tail(self, tail: str) -> bytes | None:
+        """The ids of marks at the end of a word, if the tokenizer treats them apart from it."""
+        return self._encode([tail])[0] if self._pieces(f"a{tail}") == ["a", tail] else None
+
     def _learn(self, new: list[bytes]) -> None:
         rest = []
         for word in new:
             text = word.decode("utf-8", "replace")
-            mark = self.marks.get(text[-1], b"")
-            letters = text[:-1] if mark else text
-            if letters and self.plain.issuperset(letters):
-                self[word] = array("I", [token.id for token in self.model.tokenize(letters.translate(self.letters))]).tobytes() + mark
+            letters = text.rstrip(string.punctuation)
+            end = self.tail(text[len(letters) :]) if len(letters) < len(text) else b""
+            if letters and end is not None and self.plain.issuperset(letters):
+                letters = letters.translate(self.letters)
+                ids = self.get(letters.encode()) or array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+                self[word] = ids + end
             else:
                 rest.append(word)
         for i in range(0, len(rest), ENCODED_TOGETHER):
             some = rest[i : i + ENCODED_TOGETHER]
             self.update(zip(some, self._encode([word.decode("utf-8", "replace") for word in some])))
 
-    def texts(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+    def texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of whole texts, given as UTF-8.
+
+        Arrow splits the texts and numbers their different words, so that Python only
+        handles each of those once.
+        """
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        at, distinct = words.indices.to_numpy(), words.dictionary
+        # One string that Python splits again is much faster than one value after another.
+        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(distinct)], distinct), pa.scalar("\n", distinct.type))
+        distinct = joined.view(pa.large_binary())[0].as_py().split(b"\n") if len(distinct) else []
         if len(self) > MEMO_WORDS:
             self.earlier = dict(self)
             self.clear()
-        new = [w for w in set(chain.from_iterable(split)) if w not in self]
-        self.update((w, self.earlier[w]) for w in new if w in self.earlier)
-        self._learn([w for w in new if w not in self])
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        found = list(map(self.get, distinct))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            known = self.earlier.get(distinct[i])
+            if known is not None:
+                self[distinct[i]] = known
+        self._learn([distinct[i] for i in missing if distinct[i] not in self])
+        for i in missing:
+            found[i] = self[distinct[i]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, lengths = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.append(0, np.cumsum(lengths))
+        places = np.repeat(starts[at] - ends[:-1], lengths) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        bounds = ends[split.offsets.to_numpy()] * 4
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 _words: WordIds | None = None
@@ -156,9 +186,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         names = ["part", "block", "start", "doc_ids", "lengths", "bits", "ids"]
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
         for batch in batches:
-            for i in range(0, batch.num_rows, TOGETHER):
-                some = batch.slice(i, TOGETHER)
-                for doc_id, ids in zip(some.column(0).to_pylist(), words.texts(some.column(1).to_pylist())):
+            # Rows by the bytes of text before them.
+            before = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // TOGETHER
+            starts = np.flatnonzero(np.diff(before, prepend=-1))
+            for some in (batch.slice(i, end - i) for i, end in zip(starts, [*starts[1:], batch.num_rows])):
+                for doc_id, ids in zip(some.column(0).to_pylist(), words.texts(some.column(1))):
                     doc_ids.append(doc_id)
                     texts.append(ids + end)
                     held += len(texts[-1]) // 4

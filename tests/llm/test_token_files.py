@@ -6,13 +6,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billrun.llm import token_files
 from billrun.llm.token_files import pack, read_token_files, unpack, word_ids, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = ["Hello  world's end", None, "", " \n", "don't stop ́a ΑΣ Σ. 12345", "<|endoftext|>x <|startoftext|>", "naïve café 日本語 😀 \x1c y\x0bz", "word " * 60_000, "Hello  world's end"]
+TEXTS = ["Hello  world's end", None, "", " \n", "don't stop ́a ΑΣ Σ. 12345", "<|endoftext|>x <|startoftext|>", "naïve café 日本語 😀 \x1c y\x0bz", "word " * 60_000, "Was,&&& it's' Straße... WORT!? a'S' -- x_y_ don't'", "Hello  world's end"]
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 11, 16, 17, 24, 31, 32])
@@ -28,7 +29,7 @@ def test_words_give_the_ids_of_whole_texts():
     words = word_ids(TOKENIZER)
     for text in TEXTS:
         whole = words.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(words.texts([(text or "").encode()])[0], "<u4").tolist() == whole
+        assert np.frombuffer(words.texts(pa.array([(text or "").encode()]))[0], "<u4").tolist() == whole
 
 
 def test_words_still_in_use_are_kept(monkeypatch):
@@ -38,7 +39,7 @@ def test_words_still_in_use_are_kept(monkeypatch):
     monkeypatch.setattr(words, "_learn", lambda new: learned.extend(new) or learn(new))
     for n in range(40):
         text = f"often here w{n}a w{n}b w{n}c"
-        assert np.frombuffer(words.texts([text.encode()])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.texts(pa.array([text.encode()]))[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
         assert len(words) + len(words.earlier) < 80
     assert learned.count(b"often") == learned.count(b"here") == 1 and len(learned) == 122
 
