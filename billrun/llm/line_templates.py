@@ -2,9 +2,9 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 words, then by their first words, with numbers and codes masked.  In each leaf, the most
-widespread lines set templates; lines that share most of a template's words in place
-belong to it, and the places where they differ are its variable fields.  A template found
-in enough documents is boilerplate.
+widespread lines set templates; lines that share most of a template's words in place, one
+of them not a number or code, belong to it, and the places where they differ are its
+variable fields.  A template found in enough documents is boilerplate.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.llm.common import read, settle
+from billrun.llm.common import once, read, settle
 
 #: First words that lead through the tree.
 LEADING = 3
 #: Share of words in place that a line has in common with its template.
 ALIKE = 0.8
+#: Stands for a field; no word is blank.
+FIELD = " "
 #: Documents in which a template must occur to be dropped.
 RECURRING = 3
 
@@ -32,7 +34,13 @@ def _words(line: Column) -> Column:
 
 def _masked(word: Column) -> Column:
     """A word with a digit is a field: a number, date, price, address or code."""
-    return F.when(word.rlike("[0-9]"), "*").otherwise(word)
+    return F.when(word.rlike("[0-9]"), FIELD).otherwise(word)
+
+
+def _masked_line(words: Column) -> Column:
+    """Fields masked, unless the line has nothing else: years, results and rows of figures only recur exactly."""
+    masked = F.transform(words, _masked)
+    return F.when(F.exists(masked, lambda word: word != FIELD), masked).otherwise(words)
 
 
 def _lines_in_busy_leaves(docs: DataFrame, recurring: int) -> DataFrame:
@@ -76,19 +84,25 @@ def _in_templates(kinds: DataFrame, held: DataFrame, recurring: int) -> list[Dat
     Every round tries more templates a block, so that few rounds are needed.
     """
     words = kinds.select("masked", "words")
-    left = kinds.select("masked", "docs", F.lit(False).alias("tried"), F.explode(_blocks(F.col("words"), F.col("leaf"))).alias("block"))
+    left = settle(kinds.select("masked", "docs", F.explode(_blocks(F.col("words"), F.col("leaf"))).alias("block")), "all-blocks")
+    # A line cannot set a template if all its blocks together are in too few documents.
+    shared = left.groupBy("block").agg(F.sum("docs").alias("most"), F.count("*").alias("n")).where("n > 1")
+    left = left.join(shared, "block").select("masked", "docs", "block", "most")
+    reach = left.groupBy("masked").agg((F.sum(F.col("most") - F.col("docs")) + F.max("docs")).alias("reach")).where(F.col("reach") < recurring)
+    left = left.join(reach, "masked", "left").select("masked", "docs", F.col("reach").isNotNull().alias("tried"), "block")
     found, tops = [], 1
     while True:
-        # Only a block in enough documents, with a line yet to be tried, can hold another template.
-        full = left.groupBy("block").agg(F.sum("docs").alias("most"), F.count("*").alias("n"), F.bool_and("tried").alias("done"))
-        left = settle(left.join(full.where((F.col("most") >= recurring) & (F.col("n") > 1) & ~F.col("done")), "block", "left_semi"), "blocks")
+        # Only a block with several lines, one of them yet to be tried, can hold another template.
+        full = left.groupBy("block").agg(F.count("*").alias("n"), F.bool_and("tried").alias("done"))
+        left = settle(left.join(full.where((F.col("n") > 1) & ~F.col("done")), "block", "left_semi"), "blocks")
         if left.isEmpty():
             return found
         top = left.where("not tried").groupBy("block", F.pmod("masked", F.lit(tops))).agg(F.max(F.struct("docs", "masked")).alias("top"))
         pairs = settle(left.join(top.select("block", F.col("top.masked").alias("template")), "block").select("masked", "template").distinct(), "pairs")
-        shared = F.size(F.filter(F.zip_with("words", "other", lambda a, b: a == b), lambda same: same))
+        common = F.filter(F.zip_with("words", "other", lambda a, b: F.when(a == b, a)), lambda word: word.isNotNull())
+        fits = (F.size(common) >= F.size("words") * ALIKE) & F.exists(common, lambda word: ~word.rlike("^ $|[0-9]"))
         others = words.select(F.col("masked").alias("template"), F.col("words").alias("other"))
-        alike = settle(pairs.join(words, "masked").join(others, "template").where(shared >= F.size("words") * ALIKE).select("masked", "template"), "alike")
+        alike = settle(pairs.join(words, "masked").join(others, "template").where(fits).select("masked", "template"), "alike")
         # Counted from one row for each document and template, so that a template in every document is no hot key.
         often = held.join(alike, "masked").select("doc_id", "template").distinct().groupBy("template").agg(F.count("*").alias("docs")).where(F.col("docs") >= recurring)
         found.append(settle(alike.join(often, "template", "left_semi").select("masked").distinct(), "in-templates"))
@@ -102,7 +116,7 @@ def recurring_lines(docs: DataFrame, recurring: int = RECURRING) -> DataFrame:
     """``doc_id`` and ``line`` (a hash) of lines whose template occurs in ``recurring`` documents or more."""
     own = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: F.array_contains("busy", F.xxhash64(line)))
     texts = docs.join(_lines_in_busy_leaves(docs, recurring), "doc_id").select("doc_id", F.explode_outer(own).alias("text"))
-    words = texts.withColumn("words", F.transform(_words(F.col("text")), _masked))
+    words = texts.withColumn("words", once(_words(F.col("text")), _masked_line))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))
     lines = settle(words.select("doc_id", F.xxhash64("text").alias("line"), F.xxhash64("words").alias("masked"), leaf.alias("leaf"), "words"), "lines")
     lines = lines.where("words is not null")
