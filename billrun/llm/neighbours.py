@@ -8,8 +8,12 @@ keeps the best vectors met.  Graphs are flat arrays in one table row per shard.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +26,9 @@ LINKS = 24
 CHOICE = 64
 #: Vectors that a search keeps in view.
 BEAM = 80
-QUERY_BLOCK = 4096
-INDEX = "dims int, shard int, ids array<long>, copies array<int>, vectors binary, levels array<int>, links binary"
+#: Vectors of one graph differ in length by about this factor at most.
+BAND = 1.25
+INDEX = "dims int, shard long, ids array<long>, copies array<int>, vectors binary, levels array<int>, links binary"
 
 
 def _spread(x: np.ndarray, own: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
@@ -153,16 +158,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, shard: int = SHARD) -> DataFrame:
-    """A table of graphs over all usable vectors, about ``shard`` of them in each."""
-    usable = _usable(vectors)
-    shards = max(1, -(-usable.count() // shard))
+    """A table of graphs over all usable vectors, up to about ``shard`` of them in each.
+
+    A graph holds vectors of about the same length.  Among very unequal ones, the long
+    vectors are near to everything, and a search would never find its way past them.
+    """
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v.cast("double") * v.cast("double")))
+    usable = _usable(vectors).withColumn("band", F.round(F.log(length) / math.log(BAND)).cast("long"))
+    # A few rows for each length of vector.
+    bands = usable.groupBy("dims", "band").agg(F.ceil(F.count("*") / shard).alias("parts"))
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(value=rows["embedding"].map(lambda v: v.tobytes())).drop_duplicates(["vec_id", "value"])
         graph = build_graph(rows["vec_id"].to_numpy(), np.stack(rows["embedding"]))
         return pd.DataFrame([{"dims": key[0], "shard": key[1]} | graph])
 
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return settle(dealt.groupBy("dims", "shard").applyInPandas(build, INDEX), "vector-index")
+    dealt = usable.join(bands, ["dims", "band"]).withColumn("shard", F.shiftleft("band", 32) + F.pmod(F.xxhash64("vec_id"), "parts"))
+    return settle(dealt.select("dims", "shard", "vec_id", "embedding").groupBy("dims", "shard").applyInPandas(build, INDEX), "vector-index")
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
@@ -172,20 +184,29 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> D
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  Null vectors, zero
     vectors and vectors with null or non-finite components take no part, nor do
     candidates of another length.  A vector stored twice under one id counts once.
+
+    Every graph is sent to one task, and the queries follow it in batches.
     """
-    asked = _usable(queries).dropDuplicates(["vec_id"])
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    shards = index.select(F.col("dims").alias("to_dims"), F.col("shard").alias("to_shard"))
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    sent = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")).join(shards, F.col("dims") == F.col("to_dims"))
-    sent = sent.select("vec_id", "embedding", "to_dims", "to_shard", F.col("block").alias("to_block"))
-
-    def search(graphs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if graphs.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_graph(graphs.iloc[0].to_dict(), rows["vec_id"].to_numpy(), np.stack(rows["embedding"]), k, beam)
-
-    found = copies.groupBy("dims", "shard", "block").cogroup(sent.groupBy("to_dims", "to_shard", "to_block")).applyInPandas(search, "query_id long, vec_id long, score double").distinct()
+    # One row for each number of components, with eight bytes for each graph.
+    shards = F.broadcast(index.groupBy("dims").agg(F.collect_list("shard").alias("shards")))
+    sent = _usable(queries).dropDuplicates(["vec_id"]).join(shards, "dims").select("dims", "vec_id", "embedding", F.explode("shards").alias("shard"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = None
+        for batch in batches:
+            graphs = np.flatnonzero(batch.column("vec_id").is_null().to_numpy(zero_copy_only=False))
+            for start, end in zip([-1, *graphs], [*graphs, batch.num_rows]):
+                if start >= 0:
+                    graph = batch.slice(start, 1).to_pylist()[0]
+                rows = batch.slice(start + 1, end - start - 1)
+                if rows.num_rows:
+                    asked = np.array(rows.column("embedding").to_pylist(), np.float32)
+                    found = search_graph(graph, rows.column("vec_id").to_numpy(), asked, k, beam)
+                    yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = index.unionByName(sent, allowMissingColumns=True).repartition(parts, "dims", "shard")
+    found = dealt.sortWithinPartitions("dims", "shard", "vec_id").mapInArrow(run, "query_id long, vec_id long, score double").distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

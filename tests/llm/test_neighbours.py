@@ -22,16 +22,17 @@ def search(spark, rows, k, shard, every=20, **how):
     return got
 
 
-@pytest.mark.parametrize("same_length", [True, False])
-def test_recall(spark, same_length):
+@pytest.mark.parametrize("lengths", ["same", "own", "spread"])
+def test_recall(spark, lengths):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 24)) * 3
     clustered = centres[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 24)) * 0.3
     x = np.concatenate([rng.normal(size=(2500, 24)), clustered, np.tile(rng.normal(size=24), (1500, 1))]).astype(np.float32)
-    if same_length:
+    if lengths == "same":
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-    # Long vectors crowd out the others, so unequal lengths need a wider view.
-    got, right = search(spark, rows_of(x), 20, 2500, **({} if same_length else {"beam": 400})), 0
+    if lengths == "spread":
+        x *= rng.lognormal(0, 1, (len(x), 1)).astype(np.float32)
+    got, right = search(spark, rows_of(x), 20, 2500), 0
     like = x.astype(np.float64) @ x.T.astype(np.float64)
     assert set(got) == set(range(0, 7000, 20))
     for q, found in got.items():
@@ -43,6 +44,11 @@ def test_recall(spark, same_length):
     assert right / (20 * len(got)) > 0.95
 
 
+def test_rows_stored_twice_leave_all_neighbours(spark):
+    rows = rows_of(np.random.default_rng(3).normal(size=(300, 8)))
+    assert search(spark, rows + rows, 20, 1000) == search(spark, rows, 20, 1000)
+
+
 def test_ties_odd_and_few_vectors(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [0, 0], [nan, 1], [inf, 1], [None, 1], []]
