@@ -34,7 +34,8 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, window: int =
     total = int(sizes @ counts)
     if budget >= total:
         return counts.copy()
-    take = counts * budget // max(total, 1)
+    # Python's integers: counts times budget outgrow 64 bits on a large corpus.
+    take = np.array([int(count) * budget // max(total, 1) for count in counts], np.int64)
     left = budget - int(take @ sizes)
     order = np.argsort(-sizes)
     for i in order:

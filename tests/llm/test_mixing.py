@@ -66,3 +66,10 @@ def test_mix_follows_targets(spark):
 
 def test_no_documents(spark):
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_counts_keep_an_even_share():
+    sizes, counts = np.arange(1, 2001), np.full(2000, 10**7)
+    budget = int(sizes @ counts) // 3
+    take = fit_counts(sizes, counts, budget)
+    assert int(sizes @ take) == budget and np.abs(take - 10**7 / 3).max() < 10**5
