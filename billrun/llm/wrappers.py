@@ -5,7 +5,7 @@ block tags and texts; runs of equal elements fold into one repeated element.  Al
 the streams of a host, one after another, resolves each mismatch: an element that some
 pages lack becomes optional, and a text that differs becomes a slot.  What remains is a
 regular expression without alternatives, the wrapper.  It shows where the host's pages
-hold their text.
+hold their text, and which texts within it are notices that every page repeats.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -26,9 +28,9 @@ from pyspark.sql import functions as F
 from billrun.llm.common import read, settle
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*|[^>]*)>"
+    r"<!--.*?(?:-->|(?P<cut>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\s*>|(?P<torn>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?:(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|(?P<odd>[^>]*)>)"
     r"|<[!?][^>]*>",
     re.I | re.S,
 )
@@ -46,6 +48,12 @@ ASIDE_NAMES = frozenset(
 )
 #: Parts that may hold more text than the article, and articles of their own.
 BESIDE = frozenset("related recommended comment comments commentlist disqus reply replies respond".split())
+#: Words of a name that tell an element's place or shape, not what it holds.
+SHAPE = frozenset(
+    "area article articles author bar blog block body bottom box button buttons container content count entry footer form global group header icon inner "
+    "item items label left link links list logo main meta message news outer page panel post posts primary results right row secondary section site "
+    "slot stories story text thread title top unit widget wrap wrapper".split()
+)
 #: Words before a part's name that tell how the page is laid out, not what the element is.
 LAYOUT = frozenset("no has with without".split())
 #: Parts of a page's top; an article's own header belongs to it.
@@ -58,20 +66,39 @@ OWN_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 MOST_PARTS = 2000
 #: Elements within elements that a wrapper tells apart.
 MOST_DEPTH = 60
+#: Pages of a host that must all hold a text before it can be a notice.
+NOTICE_PAGES = 4
+#: Share of a page's main text that notices stay below; pages that repeat more are copies.
+NOTICE_SHARE = 1 / 3
 
 
 def _names(rest: str) -> list[str]:
+    """The element's names in lower case, each with its words joined by hyphens."""
     found = " ".join("".join(m) for m in NAMES.findall(rest)) if "=" in rest else ""
-    return re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", found).lower().split()
+    return [name for name in ("-".join(re.findall(r"[a-z]+", name)) for name in names) if name]
+
+
+class Element:
+    """An open element: its label (tag and names), the one around it, and the labels down to it."""
+
+    __slots__ = ("tag", "label", "parent", "path", "place")
+
+    def __init__(self, tag: str, label: str, parent: Element | None):
+        self.tag, self.label, self.parent = tag, label, parent
+        above = parent.path if parent else ()
+        self.path = (*above, label) if parent and len(above) < MOST_DEPTH else above
+        #: What a reader of the page found out about the element.
+        self.place = None
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks of text in order: the labels of the elements around it, its text, and the characters in links.
+def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
+    """The page's blocks of text in order: the element around it, its text, and the characters in links.
 
-    A label is an element's tag and names.  White space is one space; character
-    references are decoded.
+    White space is one space; character references are decoded.
     """
-    path: list[tuple[str, str]] = []
+    path = [Element("", "", None)]
+    tags: Counter = Counter()
     text: list[str] = []
     linked = in_link = 0
     at = 0
@@ -80,54 +107,75 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         said = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        out = [(tuple(label for _, label in path), said, linked)] if said else []
+        out = [(path[-1], said, linked)] if said else []
         linked = 0
         return out
 
-    for m in TOKEN.finditer(page):
+    def close():
+        tags[path.pop().tag] -= 1
+
+    # No tag ends after the last bracket, so none is looked for there.
+    last = page.rfind(">") + 1
+    for m in TOKEN.finditer(page, 0, last):
         if m.start() > at:
             text.append(page[at : m.start()])
             linked += in_link and m.start() - at
-        at = m.end()
+        at = m.end() if m["cut"] is None and m["torn"] is None else len(page)
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        rest = m["rest"] or m["odd"] or ""
         if tag in INLINE or tag in ("br", "img", "input"):
             if tag == "a":
                 in_link = not m["end"]
             elif tag == "br":
                 text.append(" ")
-            names = "" if m["end"] or tag in VOID else _names(m["rest"])
-            if not names or ASIDE_NAMES.isdisjoint(names):
-                if not (m["end"] and any(t == tag for t, _ in path)):
-                    continue
+            names = [] if m["end"] or tag in VOID else _names(rest)
+            if not any(map(_names_aside, names)) and not (m["end"] and tags[tag]):
+                continue
         yield from flush()
         if m["end"]:
-            for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
-                    del path[i:]
-                    break
+            if tags[tag]:
+                while path[-1].tag != tag:
+                    close()
+                close()
             continue
-        while path and path[-1][0] in CLOSED_BY and (CLOSED_BY[path[-1][0]] is None or tag in CLOSED_BY[path[-1][0]]) and tag not in INLINE:
-            path.pop()
+        while path[-1].tag in CLOSED_BY and (CLOSED_BY[path[-1].tag] is None or tag in CLOSED_BY[path[-1].tag]) and tag not in INLINE:
+            close()
         if tag not in VOID:
-            path.append((tag, " ".join([tag, *_names(m["rest"])])))
+            path.append(Element(tag, " ".join([tag, *_names(rest)]), path[-1]))
+            tags[tag] += 1
     if at < len(page):
-        text.append(page[at:])
+        text.append(page[at:].partition("<!--")[0])
     yield from flush()
 
 
+@lru_cache(100_000)
+def _names_aside(name: str, asides: frozenset = ASIDE_NAMES) -> bool:
+    """Whether a name says aside: by its last word, or by a word beside which the others only tell place or shape.
+
+    "cookie-notice" and "ad-box" do; "ad-hoc-report" and "has-sidebar" do not.
+    """
+    words = name.split("-")
+    said = [word in asides and before not in LAYOUT for before, word in zip(["", *words], words)]
+    return said[-1] or any(said) and all(is_aside or word in SHAPE or len(word) == 1 for is_aside, word in zip(said, words))
+
+
+def _words(label: str) -> list[str]:
+    return label.replace("-", " ").split()[1:]
+
+
+@lru_cache(100_000)
 def _is_aside(label: str, top: bool) -> bool:
-    tag, *names = label.split()
+    tag, *names = label.split(" ")
     if tag in ("html", "body"):
         return False
-    names = [name for before, name in zip([tag, *names], names) if before not in LAYOUT]
-    return tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or top and (tag in TOP or not TOP.isdisjoint(names))
+    return tag in ASIDE or any(map(_names_aside, names)) or top and (tag in TOP or any(_names_aside(name, TOP) for name in names))
 
 
 def _is_main(label: str) -> bool:
-    tag, *names = label.split()
-    return tag in MAIN or tag in ("div", "section", "td") and not MAIN_NAMES.isdisjoint(names)
+    tag = label.split(" ")[0]
+    return tag in MAIN or tag in ("div", "section", "td") and not MAIN_NAMES.isdisjoint(_words(label))
 
 
 def _short(said: str) -> str:
@@ -135,13 +183,13 @@ def _short(said: str) -> str:
     return said if len(said) <= 200 else xxhash.xxh3_128_hexdigest(said.encode("utf-8", "surrogatepass"))
 
 
-def page_wrapper(page: str) -> list:
-    """A page as an expression: [label, optional, repeated, text or None for a slot, characters outside links, parts, pages]."""
+def page_wrapper(page: str | list) -> list:
+    """A page, or its blocks, as an expression: [label, optional, repeated, text or None for a slot, characters outside links, parts, pages]."""
     root = ["", False, False, "", 0, [], 1]
     last: tuple[str, ...] = ()
     open_ = [root]
-    for path, said, linked in blocks(page):
-        path = path[:MOST_DEPTH]
+    for element, said, linked in blocks(page) if isinstance(page, str) else page:
+        path = element.path
         same = 0
         while same < min(len(path), len(last)) and path[same] == last[same] and same + 1 < len(open_):
             same += 1
@@ -194,6 +242,17 @@ def align(a: list, b: list) -> list:
     return a
 
 
+def _wrapper_and_texts(page: str) -> list:
+    """The page's wrapper and its texts, long ones as hashes."""
+    found = list(blocks(page))
+    return [page_wrapper(found), sorted({_short(said) for _, said, _ in found})]
+
+
+def cover(a: list, b: list) -> list:
+    """The wrapper that covers both, and the texts that all of their pages hold."""
+    return [align(a[0], b[0]), sorted(set(a[1]).intersection(b[1]))]
+
+
 def _holders(wrapper: list) -> list[str]:
     """Labels that look like an aside's, of elements that hold more of the main text than all that stands outside asides."""
 
@@ -205,9 +264,9 @@ def _holders(wrapper: list) -> list[str]:
 
     def look(part: list) -> None:
         for p in part[5]:
-            tag, *names = p[0].split()
+            tag = p[0].split(" ")[0]
             if _is_aside(p[0], True):
-                if tag in ASIDE - {"form"} or not BESIDE.isdisjoint(names) or size(p, tag == "form" or _is_main(p[0])) <= outside:
+                if tag in ASIDE - {"form"} or not BESIDE.isdisjoint(_words(p[0])) or size(p, tag == "form" or _is_main(p[0])) <= outside:
                     continue
                 held.append(p[0])
             look(p)
@@ -269,19 +328,36 @@ def main_part(wrapper: list) -> dict:
 
 def main_text(page: str, where: dict) -> str:
     """The blocks of a page's main part, one on each line."""
+    main, down, holders = where.get("main"), where.get("path", []), where["holders"]
+
+    def place(element: Element) -> tuple[bool, bool, int]:
+        """Whether the element is within the main part, whether it is an aside, and how many labels down to the main part it follows."""
+        above = []
+        while element.place is None and element.parent:
+            above.append(element)
+            element = element.parent
+        inside, aside, depth = element.place or (False, False, 0)
+        for level, element in enumerate(reversed(above), len(element.path)):
+            inside = inside or element.label == main
+            aside = aside or element.label not in holders and _is_aside(element.label, not inside)
+            depth += depth == level < len(down) and element.label == down[level]
+            element.place = inside, aside, depth
+        return inside, aside, depth
+
     found, rest = [], []
-    for path, said, _ in blocks(page):
-        main = where.get("main")
-        inside = path.index(main) if main in path else None
-        if any(label not in where["holders"] and _is_aside(label, inside is None or i < inside) for i, label in enumerate(path)):
+    for element, said, _ in blocks(page):
+        inside, aside, depth = place(element)
+        if aside:
             continue
         rest.append(said)
-        if main is not None:
-            if inside is not None:
-                found.append(said)
-        elif list(path[: len(where["path"])]) == where["path"] and _short(said) not in where["fixed"]:
+        if inside if main is not None else depth == len(down) and _short(said) not in where["fixed"]:
             found.append(said)
-    return "\n".join(found or rest)
+    found = found or rest
+    notices = set(where["notices"])
+    own = [said for said in found if _short(said) not in notices]
+    if sum(map(len, found)) * (1 - NOTICE_SHARE) < sum(map(len, own)):
+        found = own
+    return "\n".join(found)
 
 
 def _host(url: Column) -> Column:
@@ -295,8 +371,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, list] = {}
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                new = page_wrapper(page.as_py())
-                wrappers[host] = align(wrappers[host], new) if host in wrappers else new
+                new = _wrapper_and_texts(page.as_py())
+                wrappers[host] = cover(wrappers[host], new) if host in wrappers else new
         part = TaskContext.get().partitionId()
         for host, wrapper in wrappers.items():
             yield pa.RecordBatch.from_pydict({"host": [host], "lot": pa.array([part % 64], pa.int32()), "wrapper": [json.dumps(wrapper)]})
@@ -304,14 +380,16 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     def joined(texts: pd.Series) -> list:
         wrapper = json.loads(texts.iloc[0])
         for text in texts.iloc[1:]:
-            wrapper = align(wrapper, json.loads(text))
+            wrapper = cover(wrapper, json.loads(text))
         return wrapper
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([{"host": rows["host"].iloc[0], "lot": 0, "wrapper": json.dumps(joined(rows["wrapper"].sort_values()))}])
 
     def final(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([{"host": rows["host"].iloc[0], "main": json.dumps(main_part(joined(rows["wrapper"].sort_values())))}])
+        wrapper, texts = joined(rows["wrapper"].sort_values())
+        where = main_part(wrapper) | {"notices": texts if wrapper[6] >= NOTICE_PAGES else []}
+        return pd.DataFrame([{"host": rows["host"].iloc[0], "main": json.dumps(where)}])
 
     kind = "host string, lot int, wrapper string"
     found = pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit(""))).mapInArrow(local, kind)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
-from billrun.llm.wrappers import align, extract_text, page_wrapper
+from billrun.llm.wrappers import align, blocks, extract_text, main_part, main_text, page_wrapper
 
 SCHEMA = "page_id long, url string, html string, host string, main string, text string"
 
@@ -61,6 +63,34 @@ def test_only_whole_texts_are_fixed(spark):
     assert got == [f"One {i}\n{start}but here it goes on {i}" for i in range(3)]
 
 
+def test_notices_within_the_article_go_and_copies_stay(spark):
+    page = "<article><h1>Title {0}</h1><p>" + "Story {0} " * 20 + "</p><p>Subscribe to our letter for daily news.</p><p>End {0}</p></article>"
+    got = texts(spark, [("https://g.example/", page.format(i)) for i in range(6)] + [("https://h.example/", page.format(0))] * 6)
+    for i in range(6):
+        assert got[i] == f"Title {i}\n{' '.join([f'Story {i}'] * 20)}\nEnd {i}"
+        assert "Subscribe" in got[6 + i]
+
+
+def test_a_name_is_judged_as_a_whole(spark):
+    kept = ["ad-hoc-report", "search-results-study", "no-comments", "socialScience"]
+    gone = ["ad", "ad-box", "cookieNotice", "site-footer x-sidebar", "newsletter_signup-form", "post-comments", "comment-12"]
+    page = "<article><p>Start</p>" + "".join(f'<p class="{name}">{name}</p>' for name in kept + gone) + "</article>"
+    assert texts(spark, [("https://i.example/", page)]) == ["\n".join(["Start", *kept])]
+
+
+@pytest.mark.parametrize("piece", ["a <b ", "<div>some text ", "</p><b>x", "<div class=ad>x</i>", "<div><a>x</div></a>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    page = piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    main_text(page, main_part(page_wrapper(page)) | {"notices": []})
+    assert time.process_time() - began < 20
+
+
+def test_cut_off_pages():
+    said = {"<p>a<script>x > y": "a", "<p>a<!-- x > y": "a", "<p>a<!-- x": "a", "<p>a <b": "a <b", "a < b": "a < b", "<p>a<script>x</script>b": "ab"}
+    assert {page: "\n".join(text for _, text, _ in blocks(page)) for page in said} == said
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("x", ""), ("u", "just text < 3 & more"), ("u", "<article>" + "<p>a b</p>" * 20_000), ("u", "<div><div " * 2000), ("u", "<article><p>cut off <b"), ("u", "<p title='>'>A</p>")]
     got = texts(spark, pages)
