@@ -43,6 +43,8 @@ def utf8(column: str = "text"):
 
 
 ARRAYS = "at long, array binary"
+#: Tasks that share the first step of adding up one array.
+ADDED_APART = 32
 
 
 def array_batch(at: int, array: np.ndarray) -> pa.RecordBatch:
@@ -51,7 +53,10 @@ def array_batch(at: int, array: np.ndarray) -> pa.RecordBatch:
 
 
 def add_arrays(parts: DataFrame, kind: type) -> dict[int, np.ndarray]:
-    """Add up the flat arrays of ``kind`` with the same ``at``; only the sums reach the driver."""
+    """Add up the flat arrays of ``kind`` with the same ``at``; only the sums reach the driver.
+
+    In two steps, since every task sends an array for each ``at``.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -61,4 +66,6 @@ def add_arrays(parts: DataFrame, kind: type) -> dict[int, np.ndarray]:
         for at, array in sums.items():
             yield array_batch(at, array)
 
-    return {at: np.frombuffer(bytes(array), kind) for at, array in parts.repartition("at").mapInArrow(add, ARRAYS).collect()}
+    lot = F.pmod(F.spark_partition_id(), F.lit(ADDED_APART))
+    some = parts.repartition("at", lot).mapInArrow(add, ARRAYS)
+    return {at: np.frombuffer(bytes(array), kind) for at, array in some.repartition("at").mapInArrow(add, ARRAYS).collect()}

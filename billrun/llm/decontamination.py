@@ -9,13 +9,17 @@ since equal numbers often count different things.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun.llm.common import once, read, settle
 
-#: Template words that are matched at once; shorter questions match nothing.
+#: Template words that are matched at once; a shorter question is matched as a whole.
 WINDOW = 8
+#: Questions of fewer words are ordinary phrases and match nothing.
+LEAST_WORDS = 4
 #: Share of a question's windows that a document must hold.
 COVERED = 0.5
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|ounces?|gallons?|dollars?|cents?|euros?|percent|degrees?|meters?|metres?|litres?|liters?"
@@ -35,12 +39,12 @@ def _marked(text: Column, names: bool = True) -> Column:
     return F.split(F.trim(F.regexp_replace(F.translate(out, "\u0001", "@"), r"\s+", " ")), " ")
 
 
-def _hashed(df: DataFrame, words: Column, *keep: str) -> DataFrame:
-    """One row for each window of marked words: its place and hash, placeholders without their values."""
+def _hashed(df: DataFrame, words: Column, length: int, *keep: str) -> DataFrame:
+    """One row for each window of ``length`` marked words: its place and hash, placeholders without their values."""
 
     def windows(plain: Column) -> Column:
-        spots = F.transform(F.sequence(F.lit(1), F.size(plain) - WINDOW + 1), lambda i: F.xxhash64(F.slice(plain, i, WINDOW)))
-        return F.when(F.size(plain) >= WINDOW, spots)
+        spots = F.transform(F.sequence(F.lit(1), F.size(plain) - length + 1), lambda i: F.xxhash64(F.slice(plain, i, length)))
+        return F.when(F.size(plain) >= length, spots)
 
     plain = F.split(F.regexp_replace(F.array_join(words, " "), r"([#@~])[^ ]*", "$1"), " ")
     # The outer form, since the other one makes Spark compute all windows for a filter first.
@@ -53,18 +57,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
     columns are ignored.  Returns ``doc_id``, ``item_id`` and ``share``, the part of the
     question's windows found, at least ``covered``.  Null and empty texts hold nothing.
-    Rows that repeat a doc_id or item_id count as one; null ids match nothing.
+    Rows that repeat a doc_id or item_id count as one; null ids match nothing.  Questions of
+    under ``LEAST_WORDS`` words match nothing; a copy of one of under ``WINDOW`` words has
+    to hold all of it.
     """
     items = benchmark.where("item_id is not null").select("item_id", "text")
     # Upper-case and lower-case copies show no names, so questions are matched with and without them.
     items = items.select("item_id", _marked(F.col("text")).alias("words")).union(items.select("item_id", _marked(F.col("text"), names=False)))
-    asked = settle(_hashed(items.distinct().withColumn("version", F.xxhash64("words")), F.col("words"), "item_id", "version", "words"), "benchmark-windows")
+    items = settle(items.distinct().withColumn("version", F.xxhash64("words")), "benchmark-words")
+    short = [r.n for r in items.select(F.size("words").alias("n")).where(F.col("n").between(LEAST_WORDS, WINDOW - 1)).distinct().collect()]
+    lengths = [WINDOW, *sorted(short)]
+    whole = [items if n == WINDOW else items.where(F.size("words") == n) for n in lengths]
+    asked = settle(reduce(DataFrame.union, [_hashed(some, F.col("words"), n, "item_id", "version", "words") for some, n in zip(whole, lengths)]), "benchmark-windows")
     sizes = asked.groupBy("item_id", "version").agg((F.max("at") + 1).alias("windows"))
     keys = asked.select("item_id", "version", F.col("at").alias("item_at"), "hash")
     if keys.count() <= BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").alias("said"))
-    spread = _hashed(texts, _marked(F.col("said")), "doc_id")
+    spread = reduce(DataFrame.union, [_hashed(texts, _marked(F.col("said")), n, "doc_id") for n in lengths])
     hits = settle(spread.join(keys, "hash").select("doc_id", "item_id", "version", "item_at", "at").distinct(), "benchmark-hits")
 
     # Values in placeholders, for the documents and questions that have any.

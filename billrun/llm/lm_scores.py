@@ -103,10 +103,25 @@ def train_model(docs: DataFrame, lexicon: Lexicon, start: int = START_DOCUMENTS)
             return model
         return {name: (sums[i] / sums[-1]).astype(np.float32).reshape(model[name].shape) for i, name in enumerate(names)}
 
-    first = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(start).coalesce(1)
+    # Picked by id, so that only the chosen texts move.
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    ids = docs.select("doc_id").distinct().orderBy(*order).limit(start)
+    first = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").repartition(1).sortWithinPartitions(*order, F.xxhash64("text"))
     return average(docs, average(first, model))
 
 
+def _most_frequent(counts: DataFrame, known: int) -> list:
+    """At most ``known`` words with their counts, the most frequent first, and the end; words with equal counts are all in or all out."""
+    least, words = None, 0
+    for row in counts.groupBy("c").agg(F.count("*").alias("n")).orderBy(F.desc("c")).limit(known).collect():
+        words += row.n
+        if words > known:
+            break
+        least = row.c
+    frequent = (F.col("word") == F.lit(bytearray(END))) | (F.col("c") >= F.lit(least).cast("long"))
+    return sorted(counts.where(frequent).collect(), key=lambda r: (-r.c, bytes(r.word)))
+
+
 def score_texts(docs: DataFrame, held_out: str, known: int = KNOWN_WORDS) -> DataFrame:
     """The log10 probability of every whole document, from a model that never saw the held-out ones.
 
@@ -122,7 +137,7 @@ def score_texts(docs: DataFrame, held_out: str, known: int = KNOWN_WORDS) -> Dat
     learned = docs.where(~F.col("held_out"))
     counts = settle(count_words(learned), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    lexicon = Lexicon(counts.orderBy(F.desc("c"), "word").limit(known).collect(), *total)
+    lexicon = Lexicon(_most_frequent(counts, known), *total)
     model = train_model(learned, lexicon)
     words, trained = spark.sparkContext.broadcast(lexicon), spark.sparkContext.broadcast(model)
     whole, other = total[0] + total[1] + 1, lexicon.other_tokens + lexicon.other_words + 1

@@ -39,6 +39,12 @@ def test_equal_numbers_may_differ_and_one_break_costs_its_own_windows_only(spark
     assert set(leaks(spark, texts, items=((1, fruit), (2, trip)))) == {(1, 1), (2, 2), (3, 1)}
 
 
+def test_short_questions_are_matched_as_a_whole(spark):
+    items = [(1, "Who wrote the red book?"), (2, "Add 12 and 30"), (3, "a short one"), (4, PLAIN)]
+    texts = [(1, "They asked: who wrote the RED book, and when?"), (2, "Now add 7 and 9."), (3, "who wrote the book"), (4, "a short one"), (5, PLAIN), (6, "wrote the red book who")]
+    assert leaks(spark, texts, items) == {(1, 1): 1.0, (2, 2): 1.0, (5, 4): 1.0}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, PLAIN)], items=()) == {}
