@@ -11,18 +11,23 @@ import numpy as np
 
 STATE = 16
 CLASSES = 64
-CLASS_WORDS = 32
-WORDS = CLASSES * CLASS_WORDS
+#: Symbols of the smallest model.
+WORDS = CLASSES * 32
 WINDOW = 32
 LANES = 256
 
 
+def vocabulary_size(words: int) -> int:
+    """Symbols of a model for a corpus of so many different words; eight times the words give twice the symbols."""
+    return max(WORDS, CLASSES * 2 ** round(np.log2(max(words, 1)) / 3))
+
+
 def new_model(counts: np.ndarray) -> dict[str, np.ndarray]:
-    """A model that starts from the frequencies of its WORDS words."""
+    """A model that starts from the frequencies of its words, CLASSES times the words of a class."""
     rng = np.random.default_rng(5)
-    share = np.log(counts.reshape(CLASSES, CLASS_WORDS) + 0.5)
+    share = np.log(counts.reshape(CLASSES, -1) + 0.5)
     whole = np.log(np.exp(share).sum(1))
-    shapes = {"enter": (WORDS, 3 * STATE), "carry": (STATE, 3 * STATE), "top": (STATE, CLASSES), "inner": (CLASSES, STATE, CLASS_WORDS)}
+    shapes = {"enter": (len(counts), 3 * STATE), "carry": (STATE, 3 * STATE), "top": (STATE, CLASSES), "inner": (CLASSES, STATE, share.shape[1])}
     model = {name: rng.normal(0, 0.1, shape) for name, shape in shapes.items()}
     model |= {"top_bias": whole - whole.max(), "inner_bias": share - share.max(1, keepdims=True)}
     return {name: value.astype(np.float32) for name, value in model.items()}
@@ -35,7 +40,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _predict(model: dict, states: np.ndarray, words: np.ndarray, weight: np.ndarray | None = None):
     """Log probability of each word after its state; with ``weight``, also the gradients of their weighted sum."""
     every = np.arange(len(words))
-    kind, place = words // CLASS_WORDS, words % CLASS_WORDS
+    kind, place = np.divmod(words, model["inner"].shape[2])
 
     def softmax(logits, at):
         logits = logits - logits.max(1, keepdims=True)
@@ -148,9 +153,14 @@ def train(model: dict, docs: list[np.ndarray], rate: float = 0.01) -> dict[str,
         weight = (np.arange(s, min(s + WINDOW, len(words)))[:, None] < length[None, :n]).astype(np.float32)
         grads, state = window_gradients(model, words[s : s + WINDOW, :n], first[s : s + WINDOW, :n], weight / weight.sum(), state[:n])
         for k, g in grads.items():
-            speed[k] += 0.1 * (g - speed[k])
-            size[k] += 0.01 * (g * g - size[k])
-            model[k] += rate * speed[k] / (1 - 0.9**step) / (np.sqrt(size[k] / (1 - 0.99**step)) + 1e-6)
+            # Of the words that enter, only the window's own take a step.
+            at = np.unique(words[s : s + WINDOW, :n]) if k == "enter" else slice(None)
+            g = g[at]
+            quick, wide = speed[k][at], size[k][at]
+            quick += 0.1 * (g - quick)
+            wide += 0.01 * (g * g - wide)
+            model[k][at] += rate * quick / (1 - 0.9**step) / (np.sqrt(wide / (1 - 0.99**step)) + 1e-6)
+            speed[k][at], size[k][at] = quick, wide
     return model
 
 

@@ -1,8 +1,8 @@
 """Score whole documents by a language model trained on the corpus itself.
 
 Word counts cover all training documents.  The most frequent words form the vocabulary
-of a gated recurrent model; any other word is one symbol to it, and counts share that
-symbol's probability among them.  The model starts from a few documents.  Then every
+of a gated recurrent model, which grows with the corpus; any other word is one symbol to
+it, and counts share that symbol's probability among them.  The model starts from a few documents.  Then every
 task trains a copy on its own part of the corpus, and the copies are averaged.
 """
 
@@ -61,9 +61,11 @@ class Lexicon:
         self.place = {word: i + 2 for i, (word, _) in enumerate(common)} | {END: END_AT}
         self.counts = np.array([ends, 0, *(c for _, c in common)], np.int64)
         self.tokens, self.words = tokens, words
-        own = self.counts[: gated_lm.WORDS]
+        #: Symbols of the model: the most frequent words, the end, and one for all other words.
+        self.symbols = gated_lm.vocabulary_size(words)
+        own = self.counts[: self.symbols]
         self.other_tokens, self.other_words = tokens - int(own.sum()), words - int((own > 0).sum())
-        self.model_counts = np.pad(own, (0, gated_lm.WORDS - len(own))).astype(float)
+        self.model_counts = np.pad(own, (0, self.symbols - len(own))).astype(float)
         self.model_counts[OTHER_AT] = self.other_tokens + 1
 
     def numbers(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
@@ -73,8 +75,8 @@ class Lexicon:
         return np.append(place, END_AT), [found[i] for i in np.flatnonzero(place < 0)]
 
 
-def _symbols(places: np.ndarray) -> np.ndarray:
-    return np.where((places < 0) | (places >= gated_lm.WORDS), OTHER_AT, places).astype(np.int32)
+def _symbols(places: np.ndarray, most: int) -> np.ndarray:
+    return np.where((places < 0) | (places >= most), OTHER_AT, places).astype(np.int32)
 
 
 def train_model(docs: DataFrame, lexicon: Lexicon, start: int = START_DOCUMENTS) -> dict[str, np.ndarray]:
@@ -90,7 +92,7 @@ def train_model(docs: DataFrame, lexicon: Lexicon, start: int = START_DOCUMENTS)
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = given.value, 0
             for batch in batches:
-                texts = [_symbols(words.value.numbers(text.as_py())[0]) for text in batch.column(0)]
+                texts = [_symbols(words.value.numbers(text.as_py())[0], words.value.symbols) for text in batch.column(0)]
                 if texts:
                     own, seen = gated_lm.train(own, texts), seen + sum(map(len, texts))
             if seen:
@@ -152,11 +154,11 @@ def score_texts(docs: DataFrame, held_out: str, known: int = KNOWN_WORDS) -> Dat
             for row, text in zip(batch.column(0).to_pylist(), batch.column(3)):
                 places, unknown = lexicon.numbers(text.as_py())
                 own = places[places >= 0]
-                shared = own[own >= gated_lm.WORDS]
+                shared = own[own >= lexicon.symbols]
                 n_other = len(unknown) + len(shared)
                 # The words outside the order follow from the join: both sums still lack their counts.
                 columns.append((len(places), int((lexicon.counts[own] > 0).sum()), logs[own].sum() - len(places) * np.log10(whole), logs[shared].sum() - n_other * np.log10(other)))
-                texts.append(_symbols(places))
+                texts.append(_symbols(places, lexicon.symbols))
                 rare += [(row, word, n) for word, n in Counter(unknown).items()]
             tokens, seen, base, score = map(np.array, zip(*columns))
             score = score + gated_lm.log_likelihoods(trained.value, texts) / np.log(10)
