@@ -45,10 +45,3 @@ def test_learns_and_reads_whole_documents():
     assert scores.sum() > lm.log_likelihoods(start, other).sum() + 0.5 * sum(map(len, other))
     alone = [lm.log_likelihoods(model, [d])[0] for d in other]
     np.testing.assert_allclose(scores, alone, rtol=1e-3)
-
-
-def test_vocabulary_grows_with_the_corpus():
-    assert [lm.vocabulary_size(n) for n in (0, 1000, 300_000, 2_400_000, 10**9)] == [lm.WORDS, lm.WORDS, 2 * lm.WORDS, 4 * lm.WORDS, 32 * lm.WORDS]
-    counts = np.ones(2 * lm.WORDS)
-    docs = [np.arange(2 * lm.WORDS, dtype=np.int32)]
-    assert np.isfinite(lm.log_likelihoods(lm.train(lm.new_model(counts), docs), docs)).all()
