@@ -117,11 +117,13 @@ def delivery_failures(log: DataFrame) -> DataFrame:
 def approx_distinct_recipients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per run: approximate distinct recipients (HyperLogLog++) and exact customers.
 
-    ``rsd`` 0.01 puts 5% at five standard errors.
+    ``rsd`` 0.01 puts 5% at five standard errors.  The two are counted apart: side by
+    side, Spark would keep a sketch for every customer of a run, not one for the run.
     """
-    return log.groupBy("run_id").agg(
-        F.approx_count_distinct("recipient", rsd).alias("recipients"),
-        F.countDistinct("cu_id").alias("customers"),
+    recipients = log.groupBy("run_id").agg(F.approx_count_distinct("recipient", rsd).alias("recipients"))
+    customers = log.groupBy("run_id").agg(F.countDistinct("cu_id").alias("customers"))
+    return recipients.unionByName(customers, allowMissingColumns=True).groupBy("run_id").agg(
+        F.max("recipients").alias("recipients"), F.max("customers").alias("customers")
     )
 
 

@@ -69,6 +69,12 @@ def test_envelopes_and_table_scan_move_no_bytes(spark):
     assert "Exchange" not in plan_of(jobs.scan_sql_table(spark, store("sf0.001")))
 
 
+def test_one_sketch_of_recipients_for_each_run(spark):
+    plan = plan_of(jobs.approx_distinct_recipients(spark, store("sf0.001")))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
+    assert sketches and not [line for line in sketches if "cu_id" in line.split("functions=")[0]], plan
+
+
 def test_a_short_list_opens_only_its_files(spark, scratch):
     for n in range(6):
         with open(f"{scratch}/os_{n}.pdf", "wb") as file:
