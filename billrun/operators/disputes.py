@@ -26,22 +26,22 @@ def balance_lines(customers: DataFrame, invoices: DataFrame, group: str = B.DEFA
     once if the invoice or the customer is stored repeatedly.  Undated invoices come last.
     """
     amounts = ["inv_id", "inv_no", "inv_date", "inv_total", "inv_paid"]
-    open_ = B.filter_open_invoices(invoices).groupBy("inv_cu_id", *amounts).agg(F.count("*").alias("n"))
+    owed, money = F.col("inv_total") - F.col("inv_paid"), "decimal(38,4)"
+    day = F.coalesce(F.unix_date("inv_date"), F.lit(2**31 - 1))
+    open_ = B.filter_open_invoices(invoices).where(F.col("inv_cu_id").isNotNull()).withColumn("day", day)
+    # Sums by day first: a customer with very many invoices is then neither one window nor
+    # one task, and the customer's fields come in with the days, not with every invoice.
+    days = open_.groupBy("inv_cu_id", "day").agg(F.sum(owed).cast(money).alias("owed"))
+    earlier = Window.partitionBy("inv_cu_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("before", F.coalesce(F.sum("owed").over(earlier), F.lit(0)).cast(money))
     owners = _customer_copies(customers, group)
-    lines = open_.join(owners, open_.inv_cu_id == owners.cu_id).withColumn("times_counted", F.col("n") * F.col("copies"))
-    lines = lines.withColumn("amount", (F.col("times_counted") * (F.col("inv_total") - F.col("inv_paid"))).cast("decimal(38,4)"))
-    # Sums by day first, so that a customer with very many invoices is not one window.
-    days = lines.groupBy(*B.KEYS, "inv_date").agg(F.sum("amount").cast("decimal(38,4)").alias("day"))
-    earlier = Window.partitionBy(*B.KEYS).orderBy(F.col("inv_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before", F.coalesce(F.sum("day").over(earlier), F.lit(0))).drop("day")
-    same = F.lit(True)
-    for name in [*B.KEYS, "inv_date"]:
-        same = same & F.col(f"l.{name}").eqNullSafe(F.col(f"d.{name}"))
-    within = Window.partitionBy(*B.KEYS, "inv_date").orderBy("inv_id").rowsBetween(Window.unboundedPreceding, 0)
-    summed = lines.withColumn("sum", F.sum("amount").over(within))
-    return summed.alias("l").join(days.alias("d"), same).select(
-        trim_customer_id(F.col("l.cu_id")).alias("cu_id"), *[f"l.{k}" for k in B.KEYS[1:]], *[f"l.{a}" for a in amounts], "times_counted",
-        (F.col("sum") + F.col("before")).cast("decimal(38,4)").alias("running_balance"),
+    days = days.join(owners, days.inv_cu_id == owners.cu_id).select("inv_cu_id", "day", "before", *B.KEYS, "copies")
+    lines = open_.repartition("inv_cu_id", "day").groupBy("inv_cu_id", "day", *amounts).agg(F.count("*").alias("n"))
+    within = Window.partitionBy("inv_cu_id", "day").orderBy("inv_id").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("sum", F.sum((F.col("n") * owed).cast(money)).over(within))
+    return lines.join(days, ["inv_cu_id", "day"]).select(
+        trim_customer_id(F.col("cu_id")).alias("cu_id"), *B.KEYS[1:], *amounts, (F.col("n") * F.col("copies")).alias("times_counted"),
+        (F.col("copies") * (F.col("sum") + F.col("before")).cast(money)).cast(money).alias("running_balance"),
     )
 
 

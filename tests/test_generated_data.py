@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import pandas as pd
@@ -208,3 +209,27 @@ def test_matching_queries_on_generated_folders(spark, seed):
     assert_same(M.anti_join_missing_statement(balances, index), M.ANTI_JOIN_MISSING_STATEMENT_SQL, folder)
     assert_same(M.unclaimed_statements(listing, balances), M.UNCLAIMED_STATEMENTS_SQL, folder)
     assert_same(M.join_statement_content(balances, listing), M.JOIN_STATEMENT_CONTENT_SQL, folder)
+
+
+def test_invoices_of_one_customer_are_dealt_by_day(spark):
+    from decimal import Decimal
+
+    from billrun.operators.disputes import balance_lines
+    from tests.test_plans import plan_of
+
+    customers = spark.createDataFrame([("  1", 1, "A", None, "a@example.com", "ECRE")], schemas.BILL_CUSTOMER)
+    first = dt.date(2026, 1, 1)
+    rows = [(n, f"I{n}", None if n % 41 == 40 else first + dt.timedelta(n % 41), "  1", Decimal(n + 2), Decimal(1)) for n in range(400)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = balance_lines(customers, spark.createDataFrame(rows, schemas.INV_HEAD))
+        plan, lines = plan_of(found).splitlines(), found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [line for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line and "inv_no" in below]
+    assert moved and not [line for line in moved if re.search(r"hashpartitioning\((inv_)?cu_id#\d+, \d+\)", line)], "\n".join(plan)
+    running, expected = Decimal(0), {}
+    for n, _, _, _, total, paid in sorted(rows, key=lambda r: (r[2] or dt.date.max, r[0])):
+        expected[n] = running = running + total - paid
+    assert {line.inv_id: line.running_balance for line in lines} == expected
