@@ -15,28 +15,35 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _reader(spark: SparkSession, schema, files_per_batch: int | None, bytes_per_batch: int | None):
+    """A stream reader whose batches take so many files or bytes, or all that has arrived.
+
+    Every batch has a cost of its own, so small files are better taken by their bytes.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
-                 schema=None) -> DataFrame:
+                 schema=None, bytes_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files; new files are picked up as they land.
 
     A table stored as one file is watched through its folder with a file-name
     filter, since a file stream watches folders.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema or schemas.SOURCES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, schema or schemas.SOURCES[name], files_per_batch, bytes_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
-def stream_folder(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
+                  bytes_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _reader(spark, schema, files_per_batch, bytes_per_batch).parquet(path)
 
 
 def committed(spark: SparkSession, path: str) -> bool:

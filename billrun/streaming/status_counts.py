@@ -6,6 +6,8 @@ their ``log_day`` however late they arrive: there is no watermark, and the
 state holds one row per (day, status), which grows with calendar days only.
 After every micro-batch the complete result is appended as a new version
 (``batch_id=n``); the newest version is the current table.
+
+Every batch runs one task for each partition of the state, so that small state has few.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.session import glob_paths
+from billrun.session import conf_set, glob_paths
 from billrun.streaming.sources import committed
 
+#: Partitions of the state of a new query; a restarted one keeps those of its checkpoint.
+STATE_PARTITIONS = 4
+
 
 def status_counts(log_stream: DataFrame) -> DataFrame:
     """Events and failures with a status code per log day and status."""
@@ -35,13 +40,14 @@ def start_status_counts(log_stream: DataFrame, result_path: str, checkpoint: str
         if not committed(spark, path):  # a batch re-run after its write committed adds nothing
             batch.write.mode("overwrite").parquet(path)
 
-    return (
+    writer = (
         status_counts(log_stream).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(**trigger)
-        .start()
     )
+    with conf_set(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):  # a query keeps the settings it starts with
+        return writer.start()
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:

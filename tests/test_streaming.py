@@ -171,3 +171,17 @@ def test_late_rows_count_in_their_own_day_after_a_restart(spark):
         run_until_drained(q)
     got = sorted(map(tuple, SC.current_counts(spark, f"{work}/counts").collect()))
     assert got == [("20270105", "failed", 1, 0), ("20270105", "sent", 3, 0), ("20270106", "sent", 1, 0)]
+
+
+def test_small_log_files_are_counted_in_few_batches_and_tasks(spark):
+    import datetime as dt
+    import os
+
+    work = tempfile.mkdtemp(prefix="billrun-small-files-")
+    # log rows made up for the test
+    rows = [(dt.datetime(2027, 1, 5, 9), "INFO", "run-x", None, str(n), "a@example.com", "sent", 202, "d", "20270105") for n in range(12)]
+    spark.createDataFrame(rows, schemas.DELIVERY_LOG).repartition(12).write.parquet(f"{work}/store/delivery_log.parquet")
+    counts = sjobs.stream_delivery_status_counts(spark, f"{work}/store", work=f"{work}/w")
+    assert [tuple(r) for r in counts.collect()] == [("20270105", "sent", 12, 0)]
+    assert len([name for name in os.listdir(f"{work}/w/counts") if name.startswith("batch_id=")]) == 1
+    assert len([name for name in os.listdir(f"{work}/w/checkpoint/state/0") if name.isdigit()]) <= SC.STATE_PARTITIONS < 8
